@@ -1,10 +1,12 @@
 """Exact price arithmetic.
 
-Prices have four decimals, so each is a whole number of *ticks* of RM 0.0001. Sums and ratios of
-ticks are integer arithmetic: cheaper than decimal division, independent of row order, and right
-on exact halves, which always round away from zero.
+Prices have four decimals, so each is a whole number of *ticks* of RM 0.0001. Sums of ticks do not
+depend on row order, and a ratio of ticks that is an exact half comes out as one, so it can be
+rounded away from zero. This costs a fraction of what decimal division does.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from pumphouse.schema import PRICE_TYPE
 
 TICKS_PER_RM = 10_000
 
+_JUST_ABOVE_ONE = math.nextafter(1.0, 2.0)
+
 
 def to_price(value: Column) -> Column:
     """Round a number to a price; null if it is NaN, infinite or too large."""
@@ -21,7 +25,7 @@ def to_price(value: Column) -> Column:
 def ticks(amount: Column | str) -> Column:
     """A decimal price, or a difference of prices, as a whole number of ticks."""
     column = F.col(amount) if isinstance(amount, str) else amount
-    return (column * TICKS_PER_RM).cast("long")
+    return F.rint(column.cast("double") * TICKS_PER_RM).cast("long")
 
 
 def is_finite(value: Column) -> Column:
@@ -30,24 +34,24 @@ def is_finite(value: Column) -> Column:
 
 
 def nearest_quotient(numerator: Column, denominator: Column) -> Column:
-    """The integer nearest to a ratio of whole numbers; null if the denominator is 0."""
-    nearest = F.call_function(
-        "div",
-        numerator * 2 + F.when(numerator < 0, -1).otherwise(1) * F.abs(denominator),
-        denominator * 2,
-    )
-    return F.when(denominator != 0, nearest)
+    """The whole number nearest to a ratio of whole numbers; null if the denominator is 0.
+
+    ``rint`` rounds halves to even, so the ratio is first pushed outwards by its last bit. With a
+    numerator below 10^14, no other ratio is close enough to a half to be carried across it.
+    Adding zero turns a negative zero into a plain one.
+    """
+    return F.rint(F.try_divide(numerator, denominator) * _JUST_ABOVE_ONE) + 0.0
 
 
 def percentage(part: Column, whole: Column, places: int) -> Column:
     """``100 * part / whole`` for whole numbers, rounded; null if ``whole`` is 0 or null."""
-    scale = 10**places
+    scale = 10.0**places
     return nearest_quotient(part * (100 * scale), whole) / scale
 
 
 def percent_change(price: Column, base: Column, places: int) -> Column:
     """The rounded percent change from one price to another; null on a null or zero base."""
-    return percentage(ticks(price - base), ticks(base), places)
+    return percentage(ticks(price) - ticks(base), ticks(base), places)
 
 
 def rounded_mean(total_ticks: Column, count: Column) -> Column:

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumphouse.functions.columns import ROWS_SO_FAR
+from pumphouse.functions.columns import ROWS_SO_FAR, named
 from pumphouse.schema import SOURCE
+from pumphouse.sources.scratch import materialise
 
 SALTS = 32
 
+_ROW_IDS = ("outlet_id", "price_date", "notice_id", "run_at")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -17,27 +20,49 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _measured(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that seems too large to broadcast, to learn its true size.
+
+    Spark's estimates of joins and aggregations are far too high, and believing them would cost a
+    shuffle of the big side.
+    """
+    return lookup if fits_broadcast(lookup) else materialise(lookup, "lookup")
+
+
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] = ("*",),
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows to a lookup with one row per key, where one key may hold most of the rows.
 
     Lookups such as the sources' settings grow with the data, so they are broadcast only while
     they are small. Beyond that each key is spread over ``SALTS`` tasks, which adaptive execution
-    splits further if need be. The salt is a hash of the ``spread_by`` columns, so a retried task
-    deals its rows alike. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    splits further if need be. The salt is a hash of the row's ids, not a random number, so a
+    retried task deals its rows alike. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
+    lookup = _measured(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    ids = [name for name in rows.columns if name in _ROW_IDS and name not in keys] or ["*"]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*ids), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = SOURCE) -> DataFrame:
+    """The rows, with their columns in place, whose non-null keys are among the ``wanted``.
+
+    Too many wanted sources to broadcast usually means that few are unwanted. Finding those takes
+    a scan of the keys alone, and spares the rows their shuffle.
+    """
+    wanted = _measured(wanted.select(*keys))
+    if fits_broadcast(wanted):
+        kept = join_lookup(rows, wanted, keys, "left_semi")
+    else:
+        unwanted = rows.select(*keys).distinct().join(wanted, list(keys), "left_anti")
+        kept = join_lookup(rows, unwanted, keys, "left_anti")
+    return kept.select(*map(named, rows.columns))
+
+
 def join_as_of(
     probes: DataFrame,
     history: DataFrame,

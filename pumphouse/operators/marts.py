@@ -50,7 +50,7 @@ def summarise(
     )
     latest, previous = F.col("latest_price_rm"), F.col("previous")
     total, count = F.col("trailing_total"), F.col("trailing_rows")
-    excess = ticks(latest).cast("decimal(10,0)") * count - total
+    excess = ticks(latest) * count - total
     steps = F.col("weeks_tracked") - 1
     return totals.select(
         *SERIES,

@@ -158,7 +158,7 @@ def evaluate_checks(
         "is_second_of_date", _same_date_as_row(-1, scope) & ~_same_date_as_row(-2, scope)
     )
     counts = (
-        join_lookup(rows, feeds, key, spread_by=["outlet_id"])
+        join_lookup(rows, feeds, key)
         .groupBy(*key)
         .agg(*[check.failing_rows.alias(check.name) for check in checks])
     )
@@ -198,7 +198,7 @@ def offending_rows(fact: DataFrame, sources: DataFrame, as_of: date) -> DataFram
     ]
     rows = fact.withColumn("shares_date", _same_date_as_row(-1) | _same_date_as_row(1))
     return (
-        join_lookup(rows, source_limits(sources), SOURCE, spread_by=["outlet_id"])
+        join_lookup(rows, source_limits(sources), SOURCE)
         .withColumn("as_of", F.lit(as_of))
         .where(F.greatest(*breaks.values()))
         .select("*", F.inline(F.array(*verdicts)))

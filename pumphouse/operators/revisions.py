@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import named
-from pumphouse.operators.joins import join_lookup
+from pumphouse.operators.joins import join_lookup, keep_keys
 from pumphouse.operators.manifest import profile_snapshots
 from pumphouse.operators.staging import grades_of, to_long, wide_prices
 from pumphouse.schema import OBSERVATION, OUTLET, SERIES_DAY, SNAPSHOT, SOURCE
@@ -30,7 +30,7 @@ def newest_days(snapshots: DataFrame, known_on: date | None = None) -> DataFrame
 
 def select_snapshots(snapshots: DataFrame, days: DataFrame) -> DataFrame:
     """The untouched rows of the snapshots listed in ``days``."""
-    return join_lookup(snapshots, days, SNAPSHOT, "left_semi")
+    return keep_keys(snapshots, days, SNAPSHOT)
 
 
 def detect_changes(snapshots: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -73,7 +73,7 @@ def list_revisions(snapshots: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) ->
         return F.when(~old.eqNullSafe(new), prices).alias(grade)
 
     differences = (
-        join_lookup(wide, calendar, SNAPSHOT, spread_by=["outlet_id"])
+        join_lookup(wide, calendar, SNAPSHOT)
         .select("*", F.inline("comparisons"))
         .dropna(subset=["previous_date", "later_date"])
         .groupBy(*OUTLET, "price_date", "previous_date", "later_date")
@@ -108,7 +108,7 @@ def price_versions(snapshots: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) ->
     )
     wide = wide_prices(snapshots, layout, scope=["snapshot_date"]).distinct()
     sightings = to_long(
-        join_lookup(wide, calendar, SNAPSHOT, spread_by=["outlet_id"]).repartition(
+        join_lookup(wide, calendar, SNAPSHOT).repartition(
             *OUTLET, "price_date"
         )
     )

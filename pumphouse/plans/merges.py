@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pumphouse.operators import notices as notice_rules
 from pumphouse.operators import staging
 from pumphouse.operators.fact import build_fact
-from pumphouse.operators.joins import join_lookup, with_counts
+from pumphouse.operators.joins import keep_keys, with_counts
 from pumphouse.schema import OBSERVATION, SERIES, SNAPSHOT, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 from pumphouse.sources.scratch import materialise
@@ -21,7 +21,7 @@ def merge_feed(table: KeyedTable, feed: DataFrame, layout: FeedLayout = DEFAULT_
     """
     before = table.read()
     serving = feed.select(*SOURCE).distinct()
-    stored = join_lookup(before, serving, SOURCE, "left_semi").withColumn("is_stored", F.lit(True))
+    stored = keep_keys(before, serving).withColumn("is_stored", F.lit(True))
     served = staging.to_long(staging.wide_prices(feed, layout)).withColumn("is_stored", F.lit(False))
     differences = (
         stored.unionByName(served)

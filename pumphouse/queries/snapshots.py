@@ -45,6 +45,13 @@ def ingestion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which held snapshots the manifest vouches for, and which of its entries have no rows."""
+    return manifest.audit_snapshots(
+        read_table(spark, data_dir, "feed_snapshots"), read_table(spark, data_dir, "manifest_log")
+    )
+
+
 def grade_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades that each source has added, dropped or kept since its newest snapshot."""
     return feed_health.grade_drift(

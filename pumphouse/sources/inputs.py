@@ -1,6 +1,16 @@
-"""The input tables: each is ``<name>.parquet`` in one folder, as a file or a folder of files."""
+"""Reading inputs. A table is ``<name>.parquet`` in a data folder, as a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pumphouse.schema import OUTLET
+from pumphouse.sources.tables import no_rows
+
+SOURCES_SCHEMA = (
+    "source_id bigint, url string, catalogue_page string, publisher string, licence string, "
+    "update_cadence string, price_min_rm double, price_max_rm double, max_days_since_latest int, "
+    "max_weekly_move_rm double, fail_on_error boolean"
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,3 +21,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with the schema it carries."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def with_ids(feed: DataFrame) -> DataFrame:
+    """Treat a feed that names no source or outlet, such as a national price list, as number 1."""
+    missing = [F.lit(1).cast("long").alias(name) for name in OUTLET if name not in feed.columns]
+    return feed.select(*missing, "*")
+
+
+def with_all_settings(sources: DataFrame) -> DataFrame:
+    """Add the settings that a list of sources leaves out as nulls, which stand for the defaults."""
+    template = no_rows(sources.sparkSession, SOURCES_SCHEMA)
+    return template.unionByName(sources, allowMissingColumns=True)
