@@ -11,7 +11,7 @@ MAX_IN_MEMORY_BYTES = 128 * 1024 * 1024
 
 def _streamed_sha256(uri: Column) -> Column:
     @F.udf("string")
-    def digest(location: str) -> str:
+    def digest(location):
         import hashlib
         from urllib.parse import quote
 
