@@ -13,9 +13,14 @@ ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier. Publishers' names may hold dots, blanks or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name. Publishers' names may hold dots, blanks or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def along_series(scope: Sequence[str] = ()) -> WindowSpec:

@@ -5,21 +5,31 @@ depend on row order, and a ratio of ticks that is an exact half comes out as one
 rounded away from zero. This costs a fraction of what decimal division does.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pumphouse.functions.columns import quoted
 from pumphouse.schema import PRICE_TYPE
 
 TICKS_PER_RM = 10_000
 
-_JUST_ABOVE_ONE = math.nextafter(1.0, 2.0)
+# The smallest number that no longer fits a price once it is rounded.
+_TOO_LARGE = 999_999.99995
+
+# ``rint`` rounds halves to even. This factor first pushes a value outwards by its last bits, which
+# is enough to tip a half, even one like 2.00005 that a double can only approximate.
+_OUTWARDS = 1 + 2**-51
+
 
+def to_price(column: str) -> Column:
+    """Round a numeric column to a price; null where it is NaN, infinite or too large.
 
-def to_price(value: Column) -> Column:
-    """Round a number to a price; null if it is NaN, infinite or too large."""
-    return value.try_cast(PRICE_TYPE)
+    A cast to decimal would print and re-parse every double, tripling the cost of reading a feed.
+    """
+    value = f"double({quoted(column)})"
+    whole = f"cast(bigint(rint({value} * {TICKS_PER_RM} * {_OUTWARDS!r}D)) AS decimal(11,0))"
+    price = f"try_cast({whole} * {1 / TICKS_PER_RM} AS {PRICE_TYPE})"
+    return F.expr(f"if(abs({value}) < {_TOO_LARGE}D, {price}, NULL)")
 
 
 def ticks(amount: Column | str) -> Column:
@@ -33,14 +43,18 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def clip(value: Column, bound: Column, other_bound: Column) -> Column:
+    """The point between two bounds that is nearest to the value; a null bound equals the other."""
+    return F.least(F.greatest(value, F.least(bound, other_bound)), F.greatest(bound, other_bound))
+
+
 def nearest_quotient(numerator: Column, denominator: Column) -> Column:
     """The whole number nearest to a ratio of whole numbers; null if the denominator is 0.
 
-    ``rint`` rounds halves to even, so the ratio is first pushed outwards by its last bit. With a
-    numerator below 10^14, no other ratio is close enough to a half to be carried across it.
+    With a numerator below 10^14, no ratio but an exact half is near enough to one to be tipped.
     Adding zero turns a negative zero into a plain one.
     """
-    return F.rint(F.try_divide(numerator, denominator) * _JUST_ABOVE_ONE) + 0.0
+    return F.rint(F.try_divide(numerator, denominator) * _OUTWARDS) + 0.0
 
 
 def percentage(part: Column, whole: Column, places: int) -> Column:

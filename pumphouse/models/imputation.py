@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import ROWS_SO_FAR, along_series
 from pumphouse.functions.dates import week_start
-from pumphouse.functions.exact import TICKS_PER_RM, ticks
+from pumphouse.functions.exact import TICKS_PER_RM, clip, ticks
 from pumphouse.operators.joins import join_lookup
 from pumphouse.schema import SERIES, SERIES_DAY
 from pumphouse.settings import DEFAULT_LIMITS, MAX_GAP_DAYS
@@ -28,54 +28,43 @@ def hold_out(prices: DataFrame, one_in: int = 20) -> DataFrame:
     return prices.withColumn("is_hidden", F.coalesce(is_drawn & is_inner, F.lit(False)))
 
 
-def _steps(prices: DataFrame) -> DataFrame:
-    """Each pair of consecutive visible prices, with the hidden rows between the two."""
-    series, day, price = along_series(), F.col("price_date"), F.col("price_rm")
-    is_hidden = F.col("is_hidden")
-    last_visible = F.max(F.when(~is_hidden, day)).over(series.rowsBetween(*ROWS_SO_FAR))
-    in_order = Window.partitionBy(*SERIES).orderBy("from_date")
-    return (
-        prices.withColumn("from_date", last_visible)
-        .groupBy(*SERIES, "from_date")
-        .agg(
-            F.max(F.when(~is_hidden, price)).alias("from_price"),
-            F.collect_list(F.when(is_hidden, F.struct(day, price))).alias("hidden"),
-        )
-        .withColumns(
-            {
-                "to_date": F.lead("from_date").over(in_order),
-                "to_price": F.lead("from_price").over(in_order),
-            }
-        )
-        .dropna(subset="to_date")
-    )
+def _with_neighbours(prices: DataFrame) -> DataFrame:
+    """Give each row but a series' last the visible prices that enclose the time after it."""
+    series = along_series()
+    visible = F.when(~F.col("is_hidden"), F.struct("price_date", "price_rm"))
+    neighbours = {
+        "before": F.last("visible", ignorenulls=True).over(series.rowsBetween(*ROWS_SO_FAR)),
+        "after": F.expr("lead(visible) IGNORE NULLS").over(series),
+        "next_date": F.lead("price_date").over(series),
+    }
+    enclosed = prices.withColumn("visible", visible).withColumns(neighbours)
+    return enclosed.drop("visible").dropna(subset="next_date")
 
 
-def _market_levels(steps: DataFrame) -> DataFrame:
+def _market_levels(rows: DataFrame) -> DataFrame:
     """Each grade's level by week: the running total of its series' mean weekly change."""
-    change = F.col("to_price") - F.col("from_price")
-    is_weekly = F.datediff(week_start("to_date"), week_start("from_date")) == 7
-    usable_change = F.when(is_weekly & (F.abs(change) <= _MAX_MARKET_CHANGE_RM), ticks(change))
+    change = ticks("after.price_rm") - ticks("before.price_rm")
+    week = week_start("after.price_date")
+    is_weekly = F.datediff(week, week_start("before.price_date")) == 7
+    is_believable = F.abs(change) <= _MAX_MARKET_CHANGE_RM * TICKS_PER_RM
+    mean_change = F.zeroifnull(F.avg(F.when(is_weekly & is_believable, change))) / TICKS_PER_RM
     weeks_so_far = Window.partitionBy("fuel_type").orderBy("week").rowsBetween(*ROWS_SO_FAR)
     return (
-        steps.groupBy("fuel_type", week_start("to_date").alias("week"))
-        .agg((F.zeroifnull(F.avg(usable_change)) / TICKS_PER_RM).alias("change"))
+        rows.where(~F.col("is_hidden"))
+        .groupBy("fuel_type", week.alias("week"))
+        .agg(mean_change.alias("change"))
         .select(*_MARKET_WEEK, F.sum("change").over(weeks_so_far).alias("level"))
     )
 
 
-def _open_dates(steps: DataFrame) -> DataFrame:
-    """The hidden dates and the Thursdays that lie strictly inside each step."""
-    first_thursday, last_day = F.date_add(week_start("from_date"), 7), F.date_sub("to_date", 1)
-    has_thursday = first_thursday <= last_day
-    thursdays = F.when(has_thursday, F.sequence(first_thursday, last_day, F.expr("INTERVAL 7 DAYS")))
-    dates = F.array_union(thursdays.otherwise(F.array()), "hidden.price_date")
-    return (
-        steps.where(has_thursday | (F.size("hidden") > 0))
-        .withColumn("price_date", F.explode(dates))
-        .withColumn("actual_rm", F.map_from_entries("hidden")[F.col("price_date")])
-        .drop("hidden")
-    )
+def _open_dates(rows: DataFrame) -> DataFrame:
+    """The hidden rows, and the Thursdays that lie strictly between two rows."""
+    context = [*SERIES, "before", "after"]
+    first, last = F.date_add(week_start("price_date"), 7), F.date_sub("next_date", 1)
+    thursday = F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))
+    missing = rows.where(first <= last).select(*context, thursday.alias("price_date"))
+    hidden = rows.where("is_hidden").select(*context, "price_date", "price_rm")
+    return hidden.unionByName(missing, allowMissingColumns=True)
 
 
 def _between(start: Column, end: Column, share: Column) -> Column:
@@ -90,21 +79,25 @@ def impute(prices: DataFrame) -> DataFrame:
     gap it stays between those two prices, because an outlet that ends where it began has usually
     not moved at all. Hidden prices only come back as ``actual_rm``.
     """
-    steps = materialise(_steps(prices), "steps")
-    market = materialise(_market_levels(steps), "market")
-    rows = _open_dates(steps)
-    for name in ("from_date", "price_date", "to_date"):
-        levels = market.withColumnRenamed("level", f"{name}_level")
-        rows = join_lookup(rows.withColumn("week", week_start(name)), levels, _MARKET_WEEK, "left")
-
-    start, end = F.col("from_price").cast("double"), F.col("to_price").cast("double")
-    days = F.datediff("to_date", "from_date")
-    share = F.datediff("price_date", "from_date") / days
-    market_line = _between(F.col("from_date_level"), F.col("to_date_level"), share)
-    bent = _between(start, end, share) + F.zeroifnull(F.col("price_date_level") - market_line)
-    is_pinned = (days <= MAX_GAP_DAYS) | (start == end)
-    low = F.when(is_pinned, F.least(start, end)).otherwise(DEFAULT_LIMITS.price_min_rm)
-    high = F.when(is_pinned, F.greatest(start, end)).otherwise(DEFAULT_LIMITS.price_max_rm)
-    return rows.select(
-        *SERIES_DAY, "actual_rm", F.least(F.greatest(bent, low), high).alias("estimated_rm")
+    rows = materialise(_with_neighbours(prices), "neighbours")
+    market = materialise(_market_levels(rows), "market")
+    days = {"start": "before.price_date", "now": "price_date", "end": "after.price_date"}
+    targets = _open_dates(rows)
+    for moment, day in days.items():
+        levels = market.withColumnRenamed("level", f"level_{moment}")
+        in_week = targets.withColumn("week", week_start(day))
+        targets = join_lookup(in_week, levels, _MARKET_WEEK, "left")
+
+    start, end = F.col("before.price_rm").cast("double"), F.col("after.price_rm").cast("double")
+    gap = F.datediff(days["end"], days["start"])
+    share = F.datediff(days["now"], days["start"]) / gap
+    market_bend = F.col("level_now") - _between(F.col("level_start"), F.col("level_end"), share)
+    bent = _between(start, end, share) + F.zeroifnull(market_bend)
+    is_pinned = (gap <= MAX_GAP_DAYS) | (start == end)
+    one_bound = F.when(is_pinned, start).otherwise(DEFAULT_LIMITS.price_min_rm)
+    other_bound = F.when(is_pinned, end).otherwise(DEFAULT_LIMITS.price_max_rm)
+    return targets.select(
+        *SERIES_DAY,
+        F.col("price_rm").alias("actual_rm"),
+        clip(bent, one_bound, other_bound).alias("estimated_rm"),
     )

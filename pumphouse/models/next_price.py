@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import EARLIER_ROWS, along_series
-from pumphouse.functions.exact import movement
+from pumphouse.functions.exact import clip, movement
 from pumphouse.operators.crude import crude_calendar, with_crude
 from pumphouse.operators.joins import join_lookup
 from pumphouse.schema import OBSERVATION, SERIES_DAY
@@ -60,8 +60,7 @@ def features(prices: DataFrame, quotes: DataFrame, as_of: date) -> DataFrame:
         with_crude(history, calendar), calendar.toDF("moved_on", "crude_then"), ["moved_on"], "left"
     )
 
-    older = ["second_last", "third_last"]
-    usual = F.least(F.greatest(previous, F.least(*older)), F.greatest(*older)).cast("double")
+    usual = clip(previous, F.col("second_last"), F.col("third_last")).cast("double")
     jump = previous.cast("double") - usual
     is_spike = F.abs(jump) > usual * SPIKE_SHARE
     return quoted.select(

@@ -81,7 +81,7 @@ def range_position(summary: DataFrame) -> DataFrame:
     is_flat = width < VISIBLE_AMOUNT
 
     def position(name: str) -> Column:
-        offset = to_price(F.col(name)) - low
+        offset = to_price(name) - low
         return F.when(is_flat, 0.5).otherwise(offset.cast("double") / width.cast("double"))
 
     return summary.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pumphouse.functions.columns import ALL_ROWS, ROWS_SO_FAR, along_series
 from pumphouse.functions.dates import calendar_year
 from pumphouse.functions.exact import movement, percent_change, rounded_mean, ticks
-from pumphouse.schema import SERIES_DAY
+from pumphouse.schema import OBSERVATION, SERIES_DAY
 
 FACT_SCHEMA = (
     "source_id bigint, outlet_id bigint, fuel_type string, price_date date, price_year bigint, "
@@ -53,3 +53,8 @@ def build_fact(staged: DataFrame, scope: Sequence[str] = (), rolling_rows: int =
         rounded_mean(frame_total, frame_rows).alias("rolling_avg_52w"),
         (F.col("_length") - position + 1).alias("recency_rank"),
     )
+
+
+def with_recency(prices: DataFrame) -> DataFrame:
+    """Observations with just their ``recency_rank``: 1 for the newest of each series."""
+    return build_fact(prices).select(*OBSERVATION, "recency_rank")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, along_series
 from pumphouse.functions.dates import MICROS_PER_DAY, parse_iso_day
-from pumphouse.functions.exact import TICKS_PER_RM, movement, ticks, to_price
-from pumphouse.operators.joins import join_as_of
+from pumphouse.functions.exact import movement, ticks, to_price
+from pumphouse.operators.joins import join_as_of, join_lookup
 from pumphouse.operators.quality import is_large_move, with_limits
 from pumphouse.operators.trust import is_plausible
 from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, OUTLET, SERIES, SERIES_DAY, SOURCE
@@ -17,6 +17,7 @@ from pumphouse.settings import DEFAULT_LIMITS, MAX_GAP_DAYS, Limits
 
 ACCEPTED = "accepted"
 
+NOTICE_WEEK = (*SOURCE, "fuel_type", "window_start")
 NOTICE_SCHEMA = (
     f"notice_id bigint, {OBSERVATION_SCHEMA}, withdrawn boolean, announced_at timestamp"
 )
@@ -29,7 +30,7 @@ def validate(notices: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         *OUTLET,
         F.nullif(F.lower(F.trim("fuel_type")), F.lit("")).alias("fuel_type"),
         parse_iso_day(F.col("effective_date")).alias("price_date"),
-        to_price(F.col("price")).alias("price_rm"),
+        to_price("price").alias("price_rm"),
         F.coalesce("withdrawn", F.lit(False)).alias("withdrawn"),
         "announced_at",
         "received_at",
@@ -101,45 +102,61 @@ def latest_moves(prices: DataFrame) -> DataFrame:
     )
 
 
-def weekly_stats(notices: DataFrame) -> DataFrame:
-    """Counts and prices of distinct notices per source, grade and week. Works on streams.
+def weekly_totals(notices: DataFrame) -> DataFrame:
+    """Count distinct notices, and total their prices, per source, grade and week of announcement.
 
     Spark aligns windows with 1970-01-01, so the weeks start on Thursdays at 00:00 UTC. A notice
     is late if it was received more than a day after it was announced.
     """
     price = F.when(~F.col("withdrawn"), F.col("price_rm"))
     delay = F.unix_micros("received_at") - F.unix_micros("announced_at")
-    measures = {
-        "notices": F.count("*"),
-        "withdrawals": F.count_if("withdrawn"),
-        "late_notices": F.count_if(delay > MICROS_PER_DAY),
-        "min_price_rm": F.min(price),
-        "max_price_rm": F.max(price),
-        "avg_price_rm": F.avg(ticks(price)) / TICKS_PER_RM,
-    }
     return (
-        notices.groupBy(*SOURCE, "fuel_type", F.window("announced_at", "7 days"))
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .select(*SOURCE, "fuel_type", F.col("window.start").alias("window_start"), *measures)
+        notices.withColumn("window_start", F.window("announced_at", "7 days")["start"])
+        .groupBy(*NOTICE_WEEK)
+        .agg(
+            F.count("*").alias("notices"),
+            F.count_if("withdrawn").alias("withdrawals"),
+            F.count_if(delay > MICROS_PER_DAY).alias("late_notices"),
+            F.min(price).alias("min_price_rm"),
+            F.max(price).alias("max_price_rm"),
+            F.sum(ticks(price)).alias("total_ticks"),
+        )
     )
 
 
-def move_alerts(notices: DataFrame, prices: DataFrame, sources: DataFrame) -> DataFrame:
+def add_weekly_totals(totals: DataFrame) -> DataFrame:
+    """Combine rows of :func:`weekly_totals` that belong to the same week."""
+    counts = ["notices", "withdrawals", "late_notices", "total_ticks"]
+    return totals.groupBy(*NOTICE_WEEK).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.min("min_price_rm").alias("min_price_rm"),
+        F.max("max_price_rm").alias("max_price_rm"),
+    )
+
+
+def move_alerts(notices: DataFrame, known_prices: DataFrame, sources: DataFrame) -> DataFrame:
     """Of distinct notices, those that move further from their base than the source allows.
 
-    The base is the series' last row of ``prices`` strictly before the notice's date.
+    The base is the series' last known price strictly before the notice's date. That is nearly
+    always the one with ``recency_rank`` 1, so older prices are fetched only for the few series
+    with a backdated notice.
     """
     announced = notices.where(~F.col("withdrawn")).select("notice_id", *OBSERVATION)
     probes = announced.select(*SERIES_DAY).distinct()
-    history = prices.join(probes.select(*SERIES).distinct(), list(SERIES), "left_semi").select(
-        *SERIES, F.col("price_date").alias("base_date"), F.col("price_rm").alias("base_price_rm")
+    known = known_prices.withColumnsRenamed({"price_date": "base_date", "price_rm": "base_price_rm"})
+    is_newest = F.col("recency_rank") == 1
+    backdated = (
+        probes.join(known.where(is_newest), list(SERIES))
+        .where(F.col("price_date") <= F.col("base_date"))
+        .select(*SERIES)
+        .distinct()
     )
+    older = join_lookup(known.where(~is_newest), backdated, SERIES, "left_semi")
+    history = known.where(is_newest).unionByName(older).drop("recency_rank")
     bases = join_as_of(probes, history, SERIES, "price_date", "base_date", strictly_before=True)
-    moves = announced.join(bases, list(SERIES_DAY)).withColumn(
-        "change_rm", F.col("price_rm") - F.col("base_price_rm")
-    )
     return (
-        with_limits(moves, sources)
+        with_limits(announced.join(bases, list(SERIES_DAY)), sources)
+        .withColumn("change_rm", F.col("price_rm") - F.col("base_price_rm"))
         .where(is_large_move())
         .select("notice_id", *OBSERVATION, "base_date", "base_price_rm", "change_rm")
     )

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, NumericType
 
 from pumphouse.functions.columns import along_series, named
 from pumphouse.functions.exact import to_price
-from pumphouse.schema import OUTLET, SOURCE
+from pumphouse.schema import OUTLET, PRICE_TYPE, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 
 
@@ -50,6 +50,10 @@ def _has_key(layout: FeedLayout) -> Column:
     return _price_date(layout).isNotNull() & F.col("outlet_id").isNotNull()
 
 
+def _no_price() -> Column:
+    return F.lit(None).cast(PRICE_TYPE)
+
+
 def wide_prices(
     feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,7 +71,7 @@ def wide_prices(
     # Where several columns spell one grade, each further spelling adds a layer of rows.
     layers = []
     for columns in zip_longest(*grades.values()):
-        cells = [to_price(named(column) if column else F.lit(None)) for column in columns]
+        cells = [to_price(column) if column else _no_price() for column in columns]
         layers.append(rows.select(*keys, *[cell.alias(g) for cell, g in zip(cells, grades)]))
     return reduce(DataFrame.union, layers)
 
@@ -89,7 +93,7 @@ def keep_grades(wide: DataFrame, grades: Sequence[str]) -> DataFrame:
     present = grades_of(wide)
     keys = [name for name in wide.columns if name not in present]
     cells = [
-        named(grade) if grade in present else to_price(F.lit(None)).alias(grade)
+        named(grade) if grade in present else _no_price().alias(grade)
         for grade in dict.fromkeys(grades)
     ]
     return wide.select(*keys, *cells)
@@ -162,31 +166,43 @@ def last_prices(wide: DataFrame) -> DataFrame:
 
 
 def audit_cells(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Account for every grade cell of each source: why it was left out, or that it was staged."""
-    grades = discover_grades(feed, layout)
+    """Account for every grade cell of each source: why it was left out, or that it was staged.
+
+    Cells are counted while the rows are still wide, and only the counts are unpivoted.
+    """
     wanted = _is_wanted_kind(feed, layout)
-    keyed = wanted & _has_key(layout)
+    keyed = F.col("_keyed")
 
-    def tally(position: int, grade: str) -> Column:
-        cells = [named(column) for column in grades[grade]]
-        filled = sum(F.count_if(keyed & cell.isNotNull() & ~F.isnan(cell)) for cell in cells)
-        typed = sum(F.count_if(keyed & to_price(cell).isNotNull()) for cell in cells)
+    def tally(position: int, grade: str, column: str) -> Column:
         return F.struct(
             F.lit(grade).alias("fuel_type"),
             F.lit(position).cast("long").alias("column_position"),
-            (F.count("*") * len(cells)).alias("cells"),
-            (F.count_if(~wanted) * len(cells)).alias("other_kind"),
-            (F.count_if(wanted & ~keyed) * len(cells)).alias("no_key"),
-            (F.count_if(keyed) * len(cells) - filled).alias("missing"),
-            (filled - typed).alias("rejected"),
-            typed.alias("typed"),
+            F.count(F.nanvl(named(column), F.lit(None))).alias("filled"),
+            F.count(to_price(column)).alias("typed"),
         )
 
-    tallies = F.array(*[tally(position, grade) for position, grade in enumerate(grades, start=1)])
-    counted = feed.groupBy(*SOURCE).agg(tallies.alias("tallies"))
+    def total(condition: Column, count: str) -> Column:
+        return F.sum(F.when(condition, F.expr(count)).otherwise(0))
+
+    tallies = [
+        tally(position, grade, column)
+        for position, (grade, columns) in enumerate(discover_grades(feed, layout).items(), start=1)
+        for column in columns
+    ]
     staged = stage(feed, layout).groupBy(*SOURCE, "fuel_type").count()
     return (
-        counted.select(*SOURCE, F.inline("tallies"))
+        feed.groupBy(*SOURCE, wanted.alias("_wanted"), (wanted & _has_key(layout)).alias("_keyed"))
+        .agg(F.count("*").alias("row_count"), F.array(*tallies).alias("tallies"))
+        .select("*", F.inline("tallies"))
+        .groupBy(*SOURCE, "fuel_type", "column_position")
+        .agg(
+            F.sum("row_count").alias("cells"),
+            total(~F.col("_wanted"), "row_count").alias("other_kind"),
+            total(F.col("_wanted") & ~keyed, "row_count").alias("no_key"),
+            total(keyed, "row_count - filled").alias("missing"),
+            total(keyed, "filled - typed").alias("rejected"),
+            total(keyed, "typed").alias("typed"),
+        )
         .join(staged, [*SOURCE, "fuel_type"], "left")
         .withColumn("repeated", F.col("typed") - F.zeroifnull("count"))
         .withColumn("staged", F.zeroifnull("count"))

@@ -5,12 +5,12 @@ observations that cannot be right.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import along_series, named
-from pumphouse.functions.exact import to_price
 from pumphouse.operators.staging import grades_of
 from pumphouse.schema import OUTLET
 from pumphouse.settings import DEFAULT_LIMITS, Limits
@@ -18,7 +18,7 @@ from pumphouse.settings import DEFAULT_LIMITS, Limits
 
 def is_plausible(price: Column, limits: Limits = DEFAULT_LIMITS) -> Column:
     """Whether a price lies in the believable band; both bounds pass."""
-    return price.between(to_price(F.lit(limits.price_min_rm)), to_price(F.lit(limits.price_max_rm)))
+    return price.between(Decimal(str(limits.price_min_rm)), Decimal(str(limits.price_max_rm)))
 
 
 def keep_trusted(wide: DataFrame, as_of: date, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumphouse.operators.fact import with_recency
 from pumphouse.queries.inputs import load_trusted_series
 from pumphouse.sources.inputs import read_table, table_path
 from pumphouse.sources.scratch import materialise, new_folder
@@ -15,7 +16,7 @@ def _watch(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def _known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted prices, stored so that no micro-batch has to derive them again."""
-    return materialise(load_trusted_series(spark, data_dir), "trusted")
+    return materialise(with_recency(load_trusted_series(spark, data_dir)), "trusted")
 
 
 def stream_stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,9 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute all rows now and cache them for a block of work. Lost blocks are recomputed."""
+    """Cache rows that a block of work reads twice. What an executor loses is recomputed."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

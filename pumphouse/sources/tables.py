@@ -3,7 +3,7 @@
 A DataFrame read from one of them keeps showing the table as it was at that moment.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pumphouse.sources.files import Version, VersionedFolder, mark_finished, write_folder
+from pumphouse.sources.scratch import cached
 
 # A change row with this flag set removes its key instead of giving it a row.
 DELETED = "deleted"
@@ -44,13 +45,23 @@ class AppendOnlyTable:
         self.schema = schema
         self._folder = VersionedFolder(spark, path)
 
-    def is_new(self) -> bool:
-        """Whether nothing was appended yet."""
-        return self._folder.newest() is None
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add a batch, unless its label is already stored, and return it as stored."""
+        version = self._folder.write_once(_conform(rows, self.schema), label)
+        return _read(self.spark, self.schema, [version])
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add a batch. A batch whose label is already stored is not added again."""
-        self._folder.write_once(_conform(rows, self.schema), label)
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str) -> DataFrame:
+        """Like :meth:`append`, for those of the distinct rows whose key the table does not hold.
+
+        The rows' range of the first key column is pushed into the table's scan, so that row groups
+        which cannot hold a match are skipped.
+        """
+        if self._folder.newest() is None:
+            return self.append(rows, label)
+        with cached(rows):
+            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            held = self.read().where(F.col(key[0]).between(low, high))
+            return self.append(rows.join(held, list(key), "left_anti"), label)
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
@@ -127,6 +138,13 @@ class KeyedTable:
         kept = rows.withColumn(DELETED, F.lit(False))
         self.merge(kept.unionByName(cleared, allowMissingColumns=True))
 
+    def accumulate(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
+    ) -> None:
+        """Replace each key of ``rows`` by what ``combine`` makes of its stored and new rows."""
+        stored = self.read().join(rows, self.key, "left_semi")
+        self.upsert(combine(rows.unionByName(stored)), label)
+
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
         """The newest full copy, if any, and the change sets after it."""
         change_sets = []

@@ -10,7 +10,7 @@ from pumphouse.operators.manifest import size_and_span
 from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, SNAPSHOT, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 from pumphouse.sources.tables import AppendOnlyTable, KeyedTable
-from pumphouse.streaming.job import StreamJob, TableJob, not_yet_in, watch_files
+from pumphouse.streaming.job import StreamJob, TableJob, watch_files
 
 
 class FeedStaging(TableJob):
@@ -29,8 +29,7 @@ class FeedStaging(TableJob):
         return staging.wide_prices(stream, self.layout)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        observations = staging.distinct_observations(batch)
-        self.table.append(not_yet_in(self.table, observations, OBSERVATION, batch), label)
+        self.table.append_unseen(staging.distinct_observations(batch), OBSERVATION, label)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -2,21 +2,29 @@
 
 Notices are redelivered, corrected and delayed by weeks. Every job gives the same result whatever
 the arrival order and wherever the batches are cut.
+
+Jobs that must count a notice once look its id up in a stored table. Streaming de-duplication would
+keep every id in state for ever, and would send all copies of a notice to one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumphouse.functions.exact import TICKS_PER_RM
 from pumphouse.operators import notices
-from pumphouse.operators.notices import ACCEPTED, NOTICE_SCHEMA
+from pumphouse.operators.notices import ACCEPTED, NOTICE_SCHEMA, NOTICE_WEEK
 from pumphouse.schema import OBSERVATION_SCHEMA, OUTLET, SERIES, SERIES_DAY
 from pumphouse.sources.scratch import cached
 from pumphouse.sources.tables import DELETED, AppendOnlyTable, KeyedTable
-from pumphouse.streaming.job import TableJob, not_yet_in
+from pumphouse.streaming.job import TableJob
 
 _NOTICE_ID = ["notice_id"]
 
 
+def _counted_notices(spark: SparkSession, folder: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{folder}/counted", f"{NOTICE_SCHEMA}, received_at timestamp")
+
+
 class NoticeValidation(TableJob):
     """Store each notice once, typed: valid ones in ``accepted``, the rest in ``quarantine``."""
 
@@ -27,13 +35,12 @@ class NoticeValidation(TableJob):
         self.quarantine = AppendOnlyTable(spark, f"{folder}/quarantine", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return notices.validate(stream).dropDuplicates(_NOTICE_ID)
+        return notices.validate(stream).drop("received_at")
 
     def store(self, batch: DataFrame, label: str) -> None:
         is_accepted = F.col("status") == ACCEPTED
-        with cached(batch):
-            self.accepted.append(batch.where(is_accepted), label)
-            self.quarantine.append(batch.where(~is_accepted), label)
+        self.accepted.append_unseen(batch.where(is_accepted).distinct(), _NOTICE_ID, label)
+        self.quarantine.append_unseen(batch.where(~is_accepted).distinct(), _NOTICE_ID, label)
 
     def read(self) -> DataFrame:
         return self.accepted.read().union(self.quarantine.read())
@@ -61,10 +68,11 @@ class AnnouncedPrices(TableJob):
 
 
 class LivePriceBoard(TableJob):
-    """Keep each series' newest price and move current, starting from ``known_prices``.
+    """Keep each series' newest price and move current.
 
-    Withdrawals can uncover a price of any age. Rather than hold whole histories in state, each
-    batch reworks just the series it touches from the known prices and the standing notices.
+    The board starts from ``known_prices``, a stored table of observations with their
+    ``recency_rank``. Each batch reworks just the series it touches. A withdrawal uncovers one
+    older price, so the known prices are read no deeper than the most withdrawals of any series.
     """
 
     def __init__(self, spark: SparkSession, folder: str, known_prices: DataFrame):
@@ -77,17 +85,20 @@ class LivePriceBoard(TableJob):
         self.standing = KeyedTable(spark, f"{folder}/standing_notices", NOTICE_SCHEMA, SERIES_DAY)
         self.board = KeyedTable(spark, f"{folder}/board", schema, SERIES)
         if not self.board.version():
-            self.board.replace(notices.latest_moves(known_prices))
+            self.board.replace(notices.latest_moves(self._within_reach(withdrawals=0)))
+
+    def _within_reach(self, withdrawals: int) -> DataFrame:
+        return self.known_prices.where(F.col("recency_rank") <= 2 + withdrawals)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return notices.winners(notices.accepted(stream))
 
     def store(self, batch: DataFrame, label: str) -> None:
         touched = self.standing.upsert(batch).select(*SERIES).distinct()
-        prices = notices.apply_winners(
-            self.known_prices.join(touched, list(SERIES), "left_semi"),
-            self.standing.read().join(touched, list(SERIES), "left_semi"),
-        )
+        standing = self.standing.read().join(touched, list(SERIES), "left_semi")
+        withdrawals = standing.where("withdrawn").groupBy(*SERIES).count()
+        known = self._within_reach(withdrawals.agg(F.zeroifnull(F.max("count"))).first()[0])
+        prices = notices.apply_winners(known.join(touched, list(SERIES), "left_semi"), standing)
         self.board.replace_keys(touched, notices.latest_moves(prices))
 
     def read(self) -> DataFrame:
@@ -102,25 +113,28 @@ class WeeklyNoticeStats(TableJob):
         schema = (
             "source_id bigint, fuel_type string, window_start timestamp, notices bigint, "
             "withdrawals bigint, late_notices bigint, min_price_rm decimal(10,4), "
-            "max_price_rm decimal(10,4), avg_price_rm double"
+            "max_price_rm decimal(10,4), total_ticks bigint"
         )
-        key = ["source_id", "fuel_type", "window_start"]
-        self.table = KeyedTable(spark, f"{folder}/weeks", schema, key)
+        self.counted = _counted_notices(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/weeks", schema, NOTICE_WEEK)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return notices.weekly_stats(notices.accepted(stream).dropDuplicates(_NOTICE_ID))
+        return notices.accepted(stream)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch)
+        new = self.counted.append_unseen(batch.distinct(), _NOTICE_ID, label)
+        self.table.accumulate(notices.weekly_totals(new), notices.add_weekly_totals, label)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        mean_ticks = F.try_divide("total_ticks", F.col("notices") - F.col("withdrawals"))
+        weeks = self.table.read().withColumn("avg_price_rm", mean_ticks / TICKS_PER_RM)
+        return weeks.drop("total_ticks")
 
 
 class MoveAlerts(TableJob):
-    """Append one alert for each notice that moves too far from ``known_prices``.
+    """Append one alert for each notice that moves too far from the last known price.
 
-    Alerts are rare, so redeliveries are recognised in the alert table and no state is kept.
+    ``known_prices`` is a stored table of observations with their ``recency_rank``.
     """
 
     def __init__(
@@ -136,12 +150,12 @@ class MoveAlerts(TableJob):
         self.table = AppendOnlyTable(spark, f"{folder}/alerts", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return notices.accepted(stream)
+        return notices.accepted(stream).drop("announced_at", "received_at")
 
     def store(self, batch: DataFrame, label: str) -> None:
         with cached(batch.distinct()) as distinct:
             alerts = notices.move_alerts(distinct, self.known_prices, self.sources)
-            self.table.append(not_yet_in(self.table, alerts, _NOTICE_ID, distinct), label)
+            self.table.append_unseen(alerts, _NOTICE_ID, label)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -160,16 +174,15 @@ class ReportingSessions(TableJob):
             "source_id bigint, outlet_id bigint, first_at timestamp, last_at timestamp, "
             "notices bigint, fuel_types array<string>"
         )
+        self.counted = _counted_notices(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/sessions", schema, OUTLET)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        reports = notices.accepted(stream).select(*_NOTICE_ID, *SERIES, "announced_at")
-        return reports.dropDuplicates(_NOTICE_ID)
+        return notices.accepted(stream)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        with cached(notices.activity_spans(batch)) as spans:
-            stored = self.table.read().join(spans, list(OUTLET), "left_semi")
-            self.table.upsert(notices.join_spans(spans.unionByName(stored)), label)
+        new = self.counted.append_unseen(batch.distinct(), _NOTICE_ID, label)
+        self.table.accumulate(notices.activity_spans(new), notices.join_spans, label)
 
     def read(self) -> DataFrame:
         sessions = self.table.read()

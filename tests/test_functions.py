@@ -20,7 +20,14 @@ def evaluate(function, data_type, values):
 def test_prices_round_halves_away_from_zero_and_reject_what_cannot_be_a_price():
     values = [2.00005, -2.00005, 2.0500000001, 999999.9999, 999999.99995, math.inf, math.nan, None]
     expected = [rm(2.0001), rm(-2.0001), rm(2.05), rm(999999.9999), None, None, None, None]
-    assert evaluate(exact.to_price, "double", values) == expected
+    assert evaluate(lambda _: exact.to_price("value"), "double", values) == expected
+
+
+@pytest.mark.parametrize(("start", "step"), [(-2_000_000, 1), (-(10**11), 50_005)])
+def test_prices_agree_with_a_decimal_cast_on_millions_of_five_decimal_values(spark, start, step):
+    values = spark.range(start, -start, step).select((F.col("id") / 100_000).alias("value"))
+    agrees = exact.to_price("value").eqNullSafe(F.col("value").try_cast("decimal(10,4)"))
+    assert values.where(~agrees).isEmpty()
 
 
 def test_ticks_are_exact_over_the_whole_range_of_prices():

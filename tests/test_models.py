@@ -10,14 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import EARLIER_ROWS, along_series
-from pumphouse.functions.exact import to_price
 from pumphouse.models import anomalies, clusters, imputation, next_price, premiums, trends
 from pumphouse.models.pass_through import fit_pass_through
 from pumphouse.operators.fact import build_fact
 from pumphouse.operators.regions import with_region
 from pumphouse.queries.inputs import load_trusted_series
 from pumphouse.queries.models import BACKTEST_FROM
-from pumphouse.schema import SERIES_DAY
+from pumphouse.schema import PRICE_TYPE, SERIES_DAY
 from pumphouse.sources.inputs import read_table
 from pumphouse.sources.scratch import materialise
 from tests.support import TODAY, column, day, days_ago, frame, only, prices, records, rows, weekly
@@ -45,8 +44,8 @@ def random_walk(length, seed):
 
 
 def repriced(observations, condition, factor):
-    price = F.col("price_rm")
-    return observations.withColumn("price_rm", to_price(F.when(condition, price * factor).otherwise(price)))
+    price = F.col("price_rm") * F.when(condition, factor).otherwise(1)
+    return observations.withColumn("price_rm", price.cast(PRICE_TYPE))
 
 
 def test_smoothing_follows_the_recurrence():

@@ -7,6 +7,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from pumphouse.operators.fact import with_recency
 from pumphouse.queries.inputs import load_trusted_series
 from pumphouse.sources.inputs import read_table, table_path
 from pumphouse.sources.scratch import materialise
@@ -16,7 +17,6 @@ from tests.cross_check import assert_matches, connect
 from tests.support import (
     RAW_NOTICE_SCHEMA,
     RUN_AT,
-    TODAY,
     arrow_table,
     days_ago,
     notice,
@@ -70,13 +70,17 @@ def forget_last_commit(folder):
         (commits / name).unlink(missing_ok=True)
 
 
+def known_prices(spark, data_dir):
+    return materialise(with_recency(load_trusted_series(spark, data_dir)), "known")
+
+
 def live_board(spark, path, data_dir):
-    return notices.LivePriceBoard(spark, path, load_trusted_series(spark, data_dir))
+    return notices.LivePriceBoard(spark, path, known_prices(spark, data_dir))
 
 
 def move_alerts(spark, path, data_dir):
-    known = materialise(load_trusted_series(spark, data_dir), "known")
-    return notices.MoveAlerts(spark, path, known, read_table(spark, data_dir, "feed_sources"))
+    sources = read_table(spark, data_dir, "feed_sources")
+    return notices.MoveAlerts(spark, path, known_prices(spark, data_dir), sources)
 
 
 def plain(job_class):
@@ -153,11 +157,15 @@ def test_only_a_newer_notice_revives_a_withdrawn_price(spark, inbox, folder):
 
 
 def test_withdrawals_uncover_older_prices_and_at_last_remove_the_series(spark, inbox, folder):
-    job = notices.LivePriceBoard(spark, str(folder), prices(weekly([2.0, 2.1])))
-    board = job.catch_up(inbox.announce(notice(1, None, str(TODAY), withdrawn=True)))
-    assert rows(board, "price_rm", "movement") == [(rm(2), "first_observation")]
-    board = job.catch_up(inbox.announce(notice(2, None, str(days_ago(7)), withdrawn=True)))
-    assert rows(board) == []
+    job = notices.LivePriceBoard(spark, str(folder), with_recency(prices(weekly([1, 2, 3, 4, 5]))))
+
+    def withdraw(*ages):
+        withdrawals = [notice(age, None, str(days_ago(age)), withdrawn=True) for age in ages]
+        return rows(job.catch_up(inbox.announce(*withdrawals)), "price_rm", "prev_price_rm")
+
+    assert withdraw(0, 7) == [(rm(3), rm(2))]
+    assert withdraw(21) == [(rm(3), rm(1))]
+    assert withdraw(14, 28) == []
 
 
 def test_a_late_notice_joins_two_sessions_of_a_running_job(spark, inbox, folder):
