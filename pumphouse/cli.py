@@ -60,6 +60,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> int:
+    for path in Store(spark, args.store).obsolete_folders():
+        print(path)
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     try:
         query = pkgutil.resolve_name(f"pumphouse.queries.{args.name}")
@@ -99,9 +105,12 @@ def _parser() -> argparse.ArgumentParser:
 
     export = commands.add_parser("export", parents=[store], help="write a dataset as JSON Lines")
     export.add_argument("folder", help="a folder that does not exist yet")
-    export.add_argument("--dataset", default=Dataset.DASHBOARD, help="a published dataset, or 'pages'")
+    export.add_argument("--dataset", choices=[*Dataset, "pages"], default=Dataset.DASHBOARD)
     export.set_defaults(run=_export)
 
+    obsolete = commands.add_parser("obsolete", parents=[store], help="list superseded folders")
+    obsolete.set_defaults(run=_obsolete)
+
     query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", help="topic and function, such as prices.price_summary")
     query.add_argument("--data", required=True, help="folder of the input tables")

@@ -82,7 +82,7 @@ def segment(series: pa.Array, penalty: float, min_rows: int) -> pa.Array:
 
 
 def week_equations(weeks: pa.Array, log_prices: pa.Array, axis: np.ndarray) -> np.ndarray:
-    """These series' share ``[A | b]`` of the normal equations ``A x = b`` for the weeks of ``axis``.
+    """These series' share ``[A | b]`` of the normal equations for the weeks of ``axis``.
 
     Given the weekly levels, a series' best premium is the sum of its residuals over one more than
     its number of rows. Substituting that leaves equations in the weeks alone.

@@ -49,11 +49,12 @@ def features(prices: DataFrame, quotes: DataFrame, as_of: date) -> DataFrame:
             "prev_date": F.lag("price_date").over(series),
         }
     )
+    is_new_price = ~price.eqNullSafe(previous)
     history = lagged.withColumns(
         {
             "moves": F.count_if(price != previous).over(earlier),
             "steps": F.count(previous).over(earlier),
-            "moved_on": F.max(F.when(~price.eqNullSafe(previous), F.col("price_date"))).over(earlier),
+            "moved_on": F.max(F.when(is_new_price, F.col("price_date"))).over(earlier),
         }
     ).dropna(subset="prev_price_rm")
     quoted = join_lookup(
@@ -141,7 +142,7 @@ def classify_moves(
         seen = {m: F.sum(m).over(Window.partitionBy(*names[:depth])) for m in MOVEMENTS}
         total = sum(seen.values()) + prior_rows
         model = model.withColumns(
-            {chance: (seen[m] + F.col(chance) * prior_rows) / total for chance, m in chances.items()}
+            {name: (seen[m] + F.col(name) * prior_rows) / total for name, m in chances.items()}
         )
     return join_lookup(rows.where(~is_training), materialise(model, "move-model"), names).select(
         *SERIES_DAY, "movement", *chances

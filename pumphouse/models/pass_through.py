@@ -32,13 +32,14 @@ def fit_pass_through(
         )
     )
     variables = ["rise", "fall", "pump"]
+    products = combinations_with_replacement(variables, 2)
     rises, falls = F.nullifzero("rise"), F.nullifzero("fall")
     moments = pairs.groupBy(*SERIES).agg(
         F.count("*").alias("observations"),
         F.count_if(F.col("pump") != 0).alias("moves"),
         ((F.min(rises) < F.max(rises)) & (F.min(falls) < F.max(falls))).alias("is_identified"),
         *[F.avg(name).alias(name) for name in variables],
-        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)],
+        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in products],
     )
     determinant = "(rise_rise * fall_fall - rise_fall * rise_fall)"
     slopes = {

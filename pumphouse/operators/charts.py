@@ -98,7 +98,8 @@ def range_position(summary: DataFrame) -> DataFrame:
 
 def annual_matrix(annual: DataFrame, grades: Sequence[str]) -> DataFrame:
     """Each outlet's yearly mean prices, one column per grade; null where a grade was not sold."""
-    return annual.groupBy(*OUTLET, "price_year").pivot("fuel_type", list(grades)).max("avg_price_rm")
+    outlet_years = annual.groupBy(*OUTLET, "price_year")
+    return outlet_years.pivot("fuel_type", list(grades)).max("avg_price_rm")
 
 
 def date_matrix(wide: DataFrame) -> DataFrame:

@@ -99,7 +99,9 @@ def grade_catalogue(prices: DataFrame) -> DataFrame:
     )
 
 
-def grade_drift(before: DataFrame, now: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+def grade_drift(
+    before: DataFrame, now: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Compare the grades in two versions of the feeds, for the sources of the earlier one."""
 
     def reach(feed: DataFrame, name: str) -> DataFrame:

@@ -9,15 +9,21 @@ from pumphouse.functions.columns import ROWS_SO_FAR, named
 from pumphouse.schema import SOURCE
 from pumphouse.sources.scratch import materialise
 
-SALTS = 32
+MAX_SALTS = 32
+# Salting repeats the lookup. Its copies may come to this share of the other side's size.
+MAX_SALTING_OVERHEAD = 0.25
 
 _ROW_IDS = ("outlet_id", "price_date", "notice_id", "run_at")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 def _measured(lookup: DataFrame) -> DataFrame:
@@ -35,16 +41,19 @@ def join_lookup(
     """Join rows to a lookup with one row per key, where one key may hold most of the rows.
 
     Lookups such as the sources' settings grow with the data, so they are broadcast only while
-    they are small. Beyond that each key is spread over ``SALTS`` tasks, which adaptive execution
-    splits further if need be. The salt is a hash of the row's ids, not a random number, so a
-    retried task deals its rows alike. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    they are small. Beyond that each key is spread over up to ``MAX_SALTS`` tasks, which adaptive
+    execution splits further if need be. The salt is a hash of the row's ids, not a random number,
+    so a retried task deals its rows alike. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     lookup = _measured(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+
+    affordable = _estimated_bytes(rows) * MAX_SALTING_OVERHEAD / (_estimated_bytes(lookup) + 1)
+    salts = max(1, min(MAX_SALTS, int(affordable)))
     ids = [name for name in rows.columns if name in _ROW_IDS and name not in keys] or ["*"]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*ids), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*ids), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

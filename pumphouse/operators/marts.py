@@ -17,6 +17,17 @@ from pumphouse.schema import SERIES, SERIES_DAY
 TRAILING_DAYS = 52 * 7
 
 
+def with_latest_date(fact: DataFrame) -> DataFrame:
+    """Give each row its series' ``latest_price_date``, unless it has that already.
+
+    A fact table that is stored with this column can be summarised without being shuffled.
+    """
+    if "latest_price_date" in fact.columns:
+        return fact
+    whole_series = along_series().rowsBetween(*ALL_ROWS)
+    return fact.withColumn("latest_price_date", F.max("price_date").over(whole_series))
+
+
 def summarise(
     fact: DataFrame, trailing_days: int = TRAILING_DAYS, look_back_months: int = 12
 ) -> DataFrame:
@@ -31,7 +42,7 @@ def summarise(
     trailing_price = F.when(day > F.date_sub(latest_day, trailing_days), price)
     old_rank = F.when(day <= F.add_months(latest_day, -look_back_months), F.col("recency_rank"))
     totals = (
-        fact.withColumn("latest_price_date", F.max(day).over(along_series().rowsBetween(*ALL_ROWS)))
+        with_latest_date(fact)
         .groupBy(*SERIES, "latest_price_date")
         .agg(
             F.max(F.when(is_latest, price)).alias("latest_price_rm"),

@@ -143,7 +143,9 @@ def move_alerts(notices: DataFrame, known_prices: DataFrame, sources: DataFrame)
     """
     announced = notices.where(~F.col("withdrawn")).select("notice_id", *OBSERVATION)
     probes = announced.select(*SERIES_DAY).distinct()
-    known = known_prices.withColumnsRenamed({"price_date": "base_date", "price_rm": "base_price_rm"})
+    known = known_prices.withColumnsRenamed(
+        {"price_date": "base_date", "price_rm": "base_price_rm"}
+    )
     is_newest = F.col("recency_rank") == 1
     backdated = (
         probes.join(known.where(is_newest), list(SERIES))
@@ -189,9 +191,10 @@ def join_spans(spans: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     in_order = Window.partitionBy(*OUTLET).orderBy("first_at", "last_at")
     heard_until = F.max("last_at").over(in_order.rowsBetween(*EARLIER_ROWS))
     silence = F.unix_micros("first_at") - F.unix_micros(heard_until)
+    silences_so_far = F.count_if("follows_silence").over(in_order.rowsBetween(*ROWS_SO_FAR))
     return (
         spans.withColumn("follows_silence", silence > max_gap_days * MICROS_PER_DAY)
-        .withColumn("session", F.count_if("follows_silence").over(in_order.rowsBetween(*ROWS_SO_FAR)))
+        .withColumn("session", silences_so_far)
         .groupBy(*OUTLET, "session")
         .agg(
             F.min("first_at").alias("first_at"),

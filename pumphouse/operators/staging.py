@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType
 
 from pumphouse.functions.columns import along_series, named
-from pumphouse.functions.exact import to_price
-from pumphouse.schema import OUTLET, PRICE_TYPE, SOURCE
+from pumphouse.functions.exact import is_finite, to_price
+from pumphouse.schema import OUTLET, PRICE_TYPE, SERIES, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 
 
@@ -142,11 +142,42 @@ def stage(
     """One row per distinct series, date and price of a feed.
 
     Different prices for one date all stay, as do implausible ones: hiding them here would keep
-    the quality checks from seeing that the feed is broken.
+    the quality checks from seeing that the feed is broken. A cell that cannot be typed does not
+    fail the job; it is set aside, and :func:`rejected_cells` lists it.
     """
     return distinct_observations(wide_prices(feed, layout, scope), scope)
 
 
+def rejected_cells(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The cells that :func:`stage` sets aside because their number or date cannot be typed.
+
+    Each comes as it was published, with its ``reason`` and its number of ``copies``.
+    """
+    cells = [
+        F.struct(F.lit(grade).alias("fuel_type"), named(column).cast("double").alias("value"))
+        for grade, columns in discover_grades(feed, layout).items()
+        for column in columns
+    ]
+    reason = (
+        F.when(F.isnull("price_date"), "bad_date")
+        .when(~is_finite(F.col("value")), "infinite")
+        .when(to_price("value").isNull(), "too_large")
+    )
+    return (
+        feed.where(_is_wanted_kind(feed, layout))
+        .select(
+            *OUTLET,
+            named(layout.date_column).cast("string").alias("date_text"),
+            _price_date(layout).alias("price_date"),
+            F.inline(F.array(*cells)),
+        )
+        .withColumn("reason", reason)
+        .dropna(subset=["outlet_id", "date_text", "value", "reason"])
+        .groupBy(*SERIES, "date_text", "value", "reason")
+        .agg(F.count("*").alias("copies"))
+    )
+
+
 def source_last_dates(wide: DataFrame) -> DataFrame:
     """Each source's greatest date with a price, as ``source_last_date``."""
     last_date = F.max("price_date").alias("source_last_date")
@@ -162,7 +193,7 @@ def last_prices(wide: DataFrame) -> DataFrame:
         return F.max(F.when(named(grade).isNotNull(), observation)).alias(grade)
 
     per_outlet = wide.groupBy(*OUTLET).agg(*map(last, grades))
-    return to_long(per_outlet, grades, "last").select(*OUTLET, "fuel_type", "last.*")
+    return to_long(per_outlet, grades, "last").select(*SERIES, "last.*")
 
 
 def audit_cells(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:

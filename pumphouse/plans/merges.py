@@ -13,7 +13,9 @@ from pumphouse.sources.scratch import materialise
 from pumphouse.sources.tables import DELETED, KeyedTable
 
 
-def merge_feed(table: KeyedTable, feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+def merge_feed(
+    table: KeyedTable, feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Make a staging table, keyed by observation, agree with full feeds; report by source.
 
     A source that is absent from ``feed`` keeps its rows. A revised price is one deletion and one
@@ -22,9 +24,9 @@ def merge_feed(table: KeyedTable, feed: DataFrame, layout: FeedLayout = DEFAULT_
     before = table.read()
     serving = feed.select(*SOURCE).distinct()
     stored = keep_keys(before, serving).withColumn("is_stored", F.lit(True))
-    served = staging.to_long(staging.wide_prices(feed, layout)).withColumn("is_stored", F.lit(False))
+    served = staging.to_long(staging.wide_prices(feed, layout))
     differences = (
-        stored.unionByName(served)
+        stored.unionByName(served.withColumn("is_stored", F.lit(False)))
         .groupBy(*OBSERVATION)
         .agg(F.bool_and("is_stored").alias(DELETED), F.bool_or("is_stored").alias("is_known"))
         .where(F.col(DELETED) | ~F.col("is_known"))

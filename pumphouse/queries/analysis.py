@@ -108,8 +108,8 @@ def sample_whole_outlets(
     """Store a tenth of each region's outlets as a feed for offline runs, and describe the draw."""
     feed = read_table(spark, data_dir, "fuel_feed")
     draw = materialise(sampling.draw_outlets(feed, read_table(spark, data_dir, "outlets")), "draw")
-    sample = write_folder(sampling.sample_feed(feed, draw), sample_dir or new_folder(spark, "sample"))
-    return sampling.describe_sample(draw, sample)
+    folder = sample_dir or new_folder(spark, "sample")
+    return sampling.describe_sample(draw, write_folder(sampling.sample_feed(feed, draw), folder))
 
 
 def lockstep_pricing_groups(spark: SparkSession, data_dir: str, grade: str = "ron95") -> DataFrame:

@@ -42,7 +42,7 @@ def load_trusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_regional_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trusted wide rows with their ``region``, which is attached before unpivoting multiplies them."""
+    """Trusted wide rows with their ``region``, attached before unpivoting multiplies them."""
     return with_region(load_trusted_wide(spark, data_dir), read_table(spark, data_dir, "outlets"))
 
 

@@ -19,6 +19,11 @@ def staging_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.audit_cells(read_table(spark, data_dir, "fuel_feed"))
 
 
+def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that staging set aside as untypable, to report back to their publishers."""
+    return staging.rejected_cells(read_table(spark, data_dir, "fuel_feed"))
+
+
 def weekly_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with its move, its 52-row rolling mean and its recency rank."""
     return load_fact(spark, data_dir)

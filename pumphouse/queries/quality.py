@@ -18,7 +18,9 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     history = checks.quality_history(spark, new_folder(spark, "store"))
     history.replace(read_table(spark, data_dir, "dq_history"))
     sources = read_table(spark, data_dir, "feed_sources")
-    return checks.record_checks(history, load_fact(spark, data_dir), sources, RUN_AT)
+    results = checks.record_checks(history, load_fact(spark, data_dir), sources, RUN_AT)
+    checks.signal_failures(results, sources)
+    return results
 
 
 def quality_offending_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """SHA-256 digests of data files, as evidence that landed bytes have not changed since."""
 
+import hashlib
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,19 +13,16 @@ from pumphouse.sources import files
 MAX_IN_MEMORY_BYTES = 128 * 1024 * 1024
 
 
-def _streamed_sha256(uri: Column) -> Column:
-    @F.udf("string")
-    def digest(location):
-        import hashlib
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
+def _streamed_sha256(location: Column) -> Column:
+    """Hash files piece by piece through Arrow's file systems, which know s3a as s3."""
 
-        file_system, path = FileSystem.from_uri(quote(location, ":/@").replace("s3a:", "s3:", 1))
-        with file_system.open_input_stream(path, compression=None) as stream:
+    @F.udf("string")
+    def digest(path):
+        file_system, name = FileSystem.from_uri(quote(path, ":/@").replace("s3a://", "s3://", 1))
+        with file_system.open_input_stream(name, compression=None) as stream:
             return hashlib.file_digest(stream, "sha256").hexdigest()
 
-    return digest(uri)
+    return digest(location)
 
 
 def file_digests(

@@ -104,6 +104,10 @@ class VersionedFolder:
         highest = max((version.number for version in self.started()), default=0)
         return Version(self.path, highest + 1, label)
 
+    def paths_before(self, version: Version | None) -> list[str]:
+        """The folders older than a version, complete or not; none if there is no such version."""
+        return [older.path for older in self.started() if version and older.number < version.number]
+
     def write_once(self, rows: DataFrame, label: str) -> Version:
         """Store rows under a label, unless an earlier attempt already stored them."""
         version = self.newest(label)

@@ -1,4 +1,4 @@
-"""Reading inputs. A table is ``<name>.parquet`` in a data folder, as a file or a folder of files."""
+"""Reading inputs. A table is ``<name>.parquet`` in a data folder: one file, or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -3,6 +3,7 @@
 A DataFrame read from one of them keeps showing the table as it was at that moment.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,7 +19,7 @@ from pumphouse.sources.scratch import cached
 DELETED = "deleted"
 
 _FULL_COPY = "full"
-_CHANGE_SET = "change_set"
+_ADDITION = "addition"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -37,18 +38,68 @@ def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
 
 
-class AppendOnlyTable:
-    """Rows that are only ever added, in labelled batches. A missing table is empty."""
+class _StoredTable(ABC):
+    """A full copy plus the additions stored since. A missing table is empty.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    After ``max_additions`` of them the table is folded into a new full copy, which keeps the
+    number of folders that a reader opens bounded.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_additions: int = 64):
         self.spark = spark
         self.schema = schema
+        self.max_additions = max_additions
         self._folder = VersionedFolder(spark, path)
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        write_folder(_conform(rows, self.schema), self._folder.unused(_FULL_COPY).path)
+
+    def version(self) -> int:
+        """A number that rises with every write; 0 before the first."""
+        newest = self._folder.newest()
+        return newest.number if newest else 0
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that a later full copy has made unnecessary."""
+        return self._folder.paths_before(self._folder.newest(_FULL_COPY))
+
+    def _live_versions(self) -> tuple[list[Version], list[Version]]:
+        """The newest full copy, if any, and the additions after it."""
+        additions = []
+        for version in self._folder.finished():
+            if version.label == _FULL_COPY:
+                return [version], additions
+            additions.append(version)
+        return [], additions
+
+    def _add(self, rows: DataFrame, schema: str, label: str | None) -> DataFrame:
+        """Store an addition, unless one with this label exists, and return it as stored."""
+        name = f"{_ADDITION}-{label}" if label else _ADDITION
+        version = self._folder.newest(name) if label else None
+        if version is None:
+            if len(self._live_versions()[1]) >= self.max_additions:
+                self.replace(self.read())
+            version = self._folder.unused(name)
+            number = F.lit(version.number).cast("long")
+            write_folder(_conform(rows, schema).withColumn(_ADDITION, number), version.path)
+        return _read(self.spark, schema, [version])
+
+
+class AppendOnlyTable(_StoredTable):
+    """Rows that are only ever added, in labelled batches."""
+
+    def read(self) -> DataFrame:
+        full_copy, batches = self._live_versions()
+        return _read(self.spark, self.schema, full_copy + batches)
+
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add a batch, unless its label is already stored, and return it as stored."""
-        version = self._folder.write_once(_conform(rows, self.schema), label)
-        return _read(self.spark, self.schema, [version])
+        return self._add(rows, self.schema, label)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str) -> DataFrame:
         """Like :meth:`append`, for those of the distinct rows whose key the table does not hold.
@@ -56,77 +107,46 @@ class AppendOnlyTable:
         The rows' range of the first key column is pushed into the table's scan, so that row groups
         which cannot hold a match are skipped.
         """
-        if self._folder.newest() is None:
+        if not self.version():
             return self.append(rows, label)
         with cached(rows):
             low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
             held = self.read().where(F.col(key[0]).between(low, high))
             return self.append(rows.join(held, list(key), "left_anti"), label)
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return _read(self.spark, self.schema, list(self._folder.finished()))
-
 
-class KeyedTable:
-    """A full copy plus the change sets merged since, so that a merge writes only what differs.
+class KeyedTable(_StoredTable):
+    """Rows that are merged by key, writing only what differs.
 
-    A change set replaces all rows of every key it mentions; key columns are never null. A missing
-    table is empty. After ``max_change_sets`` merges the table is folded into a new full copy,
-    which keeps reads cheap.
+    A merge replaces all rows of every key that it mentions. Key columns are never null.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        max_change_sets: int = 32,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], **options: int
     ):
-        self.spark = spark
-        self.schema = schema
+        super().__init__(spark, path, schema, **options)
         self.key = list(key)
-        self.max_change_sets = max_change_sets
-        self._change_schema = f"{schema}, {DELETED} boolean, {_CHANGE_SET} bigint"
-        self._folder = VersionedFolder(spark, path)
-
-    def version(self) -> int:
-        """A number that rises with every write; 0 before the first."""
-        newest = self._folder.newest()
-        return newest.number if newest else 0
+        self._change_schema = f"{schema}, {DELETED} boolean"
 
     def read(self) -> DataFrame:
-        """The table's current rows."""
-        full_copy, change_sets = self._live_versions()
+        full_copy, merges = self._live_versions()
         base = _read(self.spark, self.schema, full_copy)
-        if not change_sets:
+        if not merges:
             return base
-        changes = _read(self.spark, self._change_schema, change_sets)
+        changes = _read(self.spark, f"{self._change_schema}, {_ADDITION} bigint", merges)
         untouched = base.join(changes.select(*self.key).distinct(), self.key, "left_anti")
-        if len(change_sets) > 1:
-            newest = F.max(_CHANGE_SET).over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_newest", newest).where(f"{_CHANGE_SET} = _newest")
+        if len(merges) > 1:
+            newest = F.max(_ADDITION).over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("_newest", newest).where(f"{_ADDITION} = _newest")
         return changes.where(~F.col(DELETED)).select(*base.columns).unionByName(untouched)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        write_folder(_conform(rows, self.schema), self._folder.unused(_FULL_COPY).path)
-
     def merge(self, changes: DataFrame, label: str | None = None) -> DataFrame:
         """Apply rows flagged with ``DELETED``, all or nothing, and return them as stored.
 
         Work that must not be applied twice passes a ``label``; a second merge with the same
         label changes nothing and returns what the first one stored.
         """
-        version = self._folder.newest(f"changes-{label}") if label else None
-        if version is None:
-            if len(self._live_versions()[1]) >= self.max_change_sets:
-                self.replace(self.read())
-            version = self._folder.unused(f"changes-{label}" if label else "changes")
-            numbered = changes.withColumn(_CHANGE_SET, F.lit(version.number))
-            write_folder(_conform(numbered, self._change_schema), version.path)
-        return _read(self.spark, self._change_schema, [version]).drop(_CHANGE_SET)
+        return self._add(changes, self._change_schema, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """A :meth:`merge` without deletions."""

@@ -61,7 +61,9 @@ class SnapshotProfiles(TableJob):
     def __init__(self, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT):
         super().__init__(spark, folder)
         self.layout = layout
-        schema = "source_id bigint, snapshot_date date, row_count bigint, min_date date, max_date date"
+        schema = (
+            "source_id bigint, snapshot_date date, row_count bigint, min_date date, max_date date"
+        )
         self.table = KeyedTable(spark, f"{folder}/profiles", schema, SNAPSHOT)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def level(when, ron95, diesel=None, source=1, outlet=1):
 def sources(*settings):
     """Sources given by id, or by a dict of their settings."""
     listed = [s if isinstance(s, dict) else {"source_id": s} for s in settings]
-    return frame(SOURCES_SCHEMA, [{"url": f"https://{s['source_id']}.example", **s} for s in listed])
+    with_urls = [{"url": f"https://{source['source_id']}.example", **source} for source in listed]
+    return frame(SOURCES_SCHEMA, with_urls)
 
 
 def weekly(values, outlet=1, grade="ron95", source=1, last=TODAY):

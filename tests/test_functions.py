@@ -90,7 +90,8 @@ def test_money_text():
 
 
 def test_signed_text_keeps_the_sign_of_tiny_values():
-    results = evaluate(lambda value: display.signed(value, "%"), "double", [1.005, -0.004, 0.0, None])
+    values = [1.005, -0.004, 0.0, None]
+    results = evaluate(lambda value: display.signed(value, "%"), "double", values)
     assert results == ["+1.01%", "-0.00%", "no change", "n/a"]
 
 

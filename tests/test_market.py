@@ -107,9 +107,9 @@ def test_outlet_estimates_count_an_outlet_once_over_twelve_calendar_months(spark
 
     reports = reporting("2024-01", 0, 50_000).union(reporting("2024-12", 40_000, 70_000))
     estimates = sketches.reporting_outlets(reports.union(reporting("2025-01", 69_999, 70_002)))
-    assert column(estimates, "outlets", "month_start") == pytest.approx([50_000, 30_000, 3], rel=0.03)
-    expected = pytest.approx([50_000, 70_000, 30_002], rel=0.03)
-    assert column(estimates, "outlets_12m", "month_start") == expected
+    _, _, monthly, yearly = zip(*rows(estimates))
+    assert monthly == pytest.approx((50_000, 30_000, 3), rel=0.03)
+    assert yearly == pytest.approx((50_000, 70_000, 30_002), rel=0.03)
 
 
 @pytest.mark.usefixtures("as_if_large")

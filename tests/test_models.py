@@ -94,12 +94,14 @@ def test_premiums_are_the_least_squares_optimum():
     week_of = [(TODAY + timedelta(days=6) - row[3]).days // 7 for row in observations]
     weeks = np.eye(len(set(week_of)))[np.unique(week_of, return_inverse=True)[1]]
     outlets = np.eye(len(spans))[[row[1] for row in observations]]
-    design = np.block([[weeks, outlets], [np.zeros((len(spans), weeks.shape[1])), np.eye(len(spans))]])
+    penalty = [np.zeros((len(spans), weeks.shape[1])), np.eye(len(spans))]
+    design = np.block([[weeks, outlets], penalty])
     target = [math.log(row[4]) for row in observations] + [0] * len(spans)
     expected = np.exp(np.linalg.lstsq(design, target)[0][-len(spans) :])
 
     found = premiums.price_premiums(prices(observations, weekly([3, 4], outlet=9, grade="lpg")))
-    assert column(found, "price_factor", order="outlet_id") == pytest.approx([*expected, 1], rel=1e-9)
+    factors = column(found, "price_factor", order="outlet_id")
+    assert factors == pytest.approx([*expected, 1], rel=1e-9)
 
 
 def test_pass_through_is_ordinary_least_squares():
@@ -191,9 +193,10 @@ def test_imputation_beats_carrying_the_last_price_forward(market):
     expected_rows, baseline = hidden.selectExpr("count(*)", "avg(abs(price_rm - carried))").first()
 
     estimates = imputation.impute(flagged)
-    measured = estimates.selectExpr("count(actual_rm)", "avg(abs(actual_rm - estimated_rm))").first()
-    assert measured[0] == expected_rows > 1000
-    assert measured[1] < 0.8 * float(baseline)
+    miss = F.abs(F.col("actual_rm") - F.col("estimated_rm"))
+    hidden_rows, error = estimates.agg(F.count(miss), F.avg(miss)).first()
+    assert hidden_rows == expected_rows > 1000
+    assert error < 0.8 * float(baseline)
 
     blind = imputation.impute(repriced(flagged, F.col("is_hidden"), 3))
     assert rows(blind.drop("actual_rm")) == rows(estimates.drop("actual_rm"))
@@ -212,7 +215,8 @@ def test_imputation_covers_hidden_dates_and_missing_thursdays_once_each():
 def test_planted_typing_errors_are_ranked_for_review(spark, market_dir, market, quotes):
     # Made up for the test: one price in a thousand is raised by two fifths.
     is_planted = F.pmod(F.hash(*SERIES_DAY), F.lit(1000)) == 0
-    located = with_region(repriced(market, is_planted, 1.4), read_table(spark, market_dir, "outlets"))
+    outlets = read_table(spark, market_dir, "outlets")
+    located = with_region(repriced(market, is_planted, 1.4), outlets)
     ranked = anomalies.rank_for_review(anomalies.score_prices(located, quotes, TODAY))
     share_ranked = F.avg(F.isnotnull("review_rank").cast("int"))
     shares = dict(rows(ranked.groupBy(is_planted.alias("planted")).agg(share_ranked)))

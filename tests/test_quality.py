@@ -107,6 +107,13 @@ def test_the_history_is_created_grows_by_run_and_holds_each_run_once(spark, tmp_
     assert rows(stored.read().groupBy("run_at").count()) == [(RUN_AT, 8), (next_week, 8)]
 
 
+def test_a_blocked_source_is_signalled_in_the_log(caplog):
+    checks.signal_failures(history((0, "a", "warn", 3)), sources(1))
+    assert not caplog.messages
+    checks.signal_failures(history((0, "a", "error", 3)), sources(1))
+    assert caplog.messages == ["Failed checks block the publication of 1 source(s)."]
+
+
 def test_the_scorecard_shows_the_newest_run_alone():
     results = history(
         (0, "d", "error", 0), (1, "a", "error", 0), (1, "b", "warn", 1234), (1, "c", "error", 1)

@@ -5,20 +5,7 @@ import pytest
 from pumphouse.operators import charts, dashboard, marts, report
 from pumphouse.operators.fact import build_fact
 from pumphouse.operators.staging import wide_prices
-from tests.support import (
-    TODAY,
-    column,
-    dated,
-    day,
-    days_ago,
-    feed,
-    level,
-    only,
-    prices,
-    rm,
-    rows,
-    weekly,
-)
+from tests.support import TODAY, column, dated, day, days_ago, feed, level, prices, rm, rows, weekly
 
 
 def summary_of(*series):
@@ -108,11 +95,10 @@ def test_headlines_list_discontinued_movers_and_rank_short_series_last():
 def test_the_annual_table_ends_with_the_sources_last_year():
     older = dated({"2020-12-31": 2.0, "2021-01-01": 2.005})
     fact = build_fact(prices(older, weekly([2.0], outlet=2)))
-    table = report.annual_table(marts.annual_stats(fact), dashboard.last_dates_of(marts.summarise(fact)))
-    row = only(table.where("outlet_id = 1"))
-    assert list(row.values())[2:] == [
-        *(1, 2021, "RON95", "RM2.01", "RM2.01 – RM2.01", "n/a", "no change"),
-        *(1, 0, 0),
+    last_dates = dashboard.last_dates_of(marts.summarise(fact))
+    table = report.annual_table(marts.annual_stats(fact), last_dates)
+    assert rows(table.where("outlet_id = 1").drop("source_id", "outlet_id")) == [
+        (1, 2021, "RON95", "RM2.01", "RM2.01 – RM2.01", "n/a", "no change", 1, 0, 0)
     ]
 
 

@@ -16,7 +16,8 @@ def test_year_on_year_around_leap_days():
 def test_the_rolling_range_reaches_back_363_days():
     history = [weekly([price], last=days_ago(days)) for days, price in [(364, 9), (363, 2), (0, 3)]]
     names = ["observations", "low_52w_rm", "high_52w_rm", "avg_52w_rm", "new_high", "new_low"]
-    assert [row[1:] for row in rows(series.rolling_range(prices(*history)), "price_date", *names)] == [
+    by_date = rows(series.rolling_range(prices(*history)), "price_date", *names)
+    assert [row[1:] for row in by_date] == [
         (1, rm(9), rm(9), 9.0, False, False),
         (2, rm(2), rm(9), 5.5, False, True),
         (2, rm(2), rm(3), 2.5, True, False),
@@ -32,8 +33,8 @@ def test_equalling_a_record_move_is_no_record():
 
 
 def test_spells_survive_21_days_of_silence_but_no_more():
-    history = weekly([2, None, None, 2, None, None, None, 2, 3, 3, 1])
-    assert rows(series.spells(prices(history)), "start_date", "end_date", "observations", "ended_by") == [
+    spells = series.spells(prices(weekly([2, None, None, 2, None, None, None, 2, 3, 3, 1])))
+    assert rows(spells, "start_date", "end_date", "observations", "ended_by") == [
         (days_ago(70), days_ago(49), 2, "gap"),
         (days_ago(21), days_ago(21), 1, "increase"),
         (days_ago(14), days_ago(7), 2, "decrease"),
@@ -61,7 +62,9 @@ def test_monthly_bars_weigh_prices_by_their_days_in_force():
 
 
 def test_spreads_need_the_benchmark_on_the_same_date():
-    reports = feed(level(days_ago(14), None, 9.0), level(days_ago(7), 2.0, 1.9), level(TODAY, 2.0, 2.3))
+    reports = feed(
+        level(days_ago(14), None, 9.0), level(days_ago(7), 2.0, 1.9), level(TODAY, 2.0, 2.3)
+    )
     expected = [(1, 1, "diesel", 2025, 2, rm(-0.1), rm(0.3), 0.1, 1)]
     assert rows(series.grade_spreads(wide_prices(reports))) == expected
     assert rows(series.grade_spreads(wide_prices(reports.drop("ron95")))) == []

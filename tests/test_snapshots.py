@@ -57,7 +57,8 @@ def test_fingerprints_ignore_order_and_nothing_else():
 
 def test_the_audit_tells_intact_snapshots_from_the_rest():
     original = snapshots([level(OLD, 2.0)], [level(OLD, 2.0)], [level(OLD, 2.0)])
-    entries = manifest.describe_snapshots(original, sources(1).withColumn("origin", F.col("url")), RUN_AT)
+    origins = sources(1).withColumn("origin", F.col("url"))
+    entries = manifest.describe_snapshots(original, origins, RUN_AT)
     held = snapshots([level(OLD, 2.0)], [level(OLD, 2.1)], [], [level(OLD, 2.0)])
     statuses = column(manifest.audit_snapshots(held, entries), "status", "snapshot_date")
     assert statuses == ["intact", "altered", "not_held", "unrecorded"]

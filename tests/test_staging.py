@@ -57,6 +57,15 @@ def test_text_dates_and_a_missing_row_kind_are_accepted():
         [(1, 1, "2025-10-09", 2.05), (1, 1, "soon", 2.10)],
     )
     assert rows(staging.stage(plain)) == [(1, 1, "ron95", TODAY, rm(2.05))]
+    assert rows(staging.rejected_cells(plain)) == [(1, 1, "ron95", "soon", 2.1, "bad_date", 1)]
+
+
+def test_untypable_cells_are_listed_but_empty_ones_are_not():
+    dirty = feed(level(TODAY, math.inf, 1e6), level(TODAY, math.inf, math.nan), level(None, 1e6))
+    assert rows(staging.rejected_cells(dirty), "fuel_type", "reason", "copies") == [
+        ("diesel", "too_large", 1),
+        ("ron95", "infinite", 2),
+    ]
 
 
 def test_awkward_column_names_and_several_spellings_of_one_grade():

@@ -33,7 +33,7 @@ def pairs(*values):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_change_sets=3)
+    return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_additions=3)
 
 
 def test_a_missing_table_is_empty(table):
@@ -57,13 +57,25 @@ def test_a_labelled_merge_is_applied_once(table):
     assert rows(table.read()) == [(1, "first")]
 
 
-def test_change_sets_are_folded_into_a_full_copy(table):
+def test_merges_are_folded_into_a_full_copy(table):
     for number in range(5):
         table.upsert(pairs((number, "own"), (9, str(number))))
     assert rows(table.read()) == [*[(number, "own") for number in range(5)], (9, "4")]
     assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 3
 
 
+def test_appends_skip_known_keys_also_after_a_fold(spark, tmp_path):
+    log = AppendOnlyTable(spark, str(tmp_path), PAIRS, max_additions=2)
+    for number in range(4):
+        added = log.append_unseen(pairs((0, "again"), (number + 1, "new")), ["key"], f"b{number}")
+    assert rows(added) == [(4, "new")]
+    assert rows(log.read(), "key") == [(key,) for key in range(5)]
+    assert sorted(log.obsolete_folders()) == [
+        f"{tmp_path}/000001-addition-b0",
+        f"{tmp_path}/000002-addition-b1",
+    ]
+
+
 def test_a_half_written_folder_is_never_read(spark, tmp_path):
     log = AppendOnlyTable(spark, str(tmp_path), PAIRS)
     # Made up for the test: what a write that died before its success marker leaves behind.
@@ -103,7 +115,8 @@ def test_merging_a_feed_writes_only_the_differences(spark, tmp_path):
 def test_merging_notices_equals_a_rebuild_and_can_be_repeated(spark, tmp_path):
     fact = KeyedTable(spark, str(tmp_path), FACT_SCHEMA, SERIES)
     untouched, conflict = weekly([3.0, 3.1], outlet=3), weekly([9.0], last=days_ago(7))
-    fact.replace(build_fact(prices(weekly([2.0, 2.1]), conflict, weekly([2.0], outlet=2), untouched)))
+    starting_prices = prices(weekly([2.0, 2.1]), conflict, weekly([2.0], outlet=2), untouched)
+    fact.replace(build_fact(starting_prices))
     notices = [
         notice(1, 2.05, str(days_ago(7)), hour=1),
         notice(2, 2.5, str(days_ago(7))),
