@@ -36,7 +36,7 @@ def history_slice(wide: DataFrame, grades: Sequence[str], months: int | None) ->
     The last date is taken over all grades, so that switching a grade off never shifts the axis.
     Rows outside the span are dropped before they are sorted into series.
     """
-    chosen = staging.keep_grades(wide, grades)
+    chosen = staging.thin_crowded_outlets(staging.keep_grades(wide, grades))
     if months is not None:
         dated = join_lookup(chosen, staging.source_last_dates(wide), SOURCE)
         chosen = dated.where(_is_within(months)).drop("source_last_date")
@@ -57,7 +57,8 @@ def slice_extents(
             F.max(shown).alias("high_rm"),
         )
 
-    dated = join_lookup(staging.keep_grades(wide, grades), staging.source_last_dates(wide), SOURCE)
+    chosen = staging.thin_crowded_outlets(staging.keep_grades(wide, grades))
+    dated = join_lookup(chosen, staging.source_last_dates(wide), SOURCE)
     return (
         staging.distinct_observations(dated)
         .groupBy(*OUTLET)

@@ -59,7 +59,7 @@ def reconcile_changes(
     )
     step = price - F.coalesce(F.lag(price).over(along_series(scope)), price)
     compared = (
-        staging.distinct_observations(wide, scope)
+        staging.distinct_observations(staging.thin_crowded_outlets(wide), scope)
         .withColumn("step", step)
         .groupBy(*SERIES_DAY)
         .agg(

@@ -18,6 +18,12 @@ from pumphouse.functions.exact import is_finite, to_price
 from pumphouse.schema import OUTLET, PRICE_TYPE, SERIES, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 
+# An outlet with more feed rows than this is not left to a single task as it is.
+CROWDED_OUTLET_ROWS = 100_000
+# Bounds the broadcast list of such outlets. Any beyond it holds under 0.001% of the rows, and is
+# de-duplicated just as exactly on the ordinary path.
+MAX_CROWDED_OUTLETS = 100_000
+
 
 def discover_grades(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> dict[str, list[str]]:
     """Map each grade to the feed columns that spell it, in schema order.
@@ -113,26 +119,46 @@ def to_long(
     )
 
 
+def thin_crowded_outlets(wide: DataFrame, max_rows: int = CROWDED_OUTLET_ROWS) -> DataFrame:
+    """Reduce outlets with more rows than any calendar explains to their distinct observations.
+
+    Such an outlet is full of repeats, which are collapsed here on the map side and across all
+    tasks. Finding it takes a scan of the ids alone. Ordinary outlets pass through untouched, so
+    their rows are shuffled only once. No observation is lost on either path.
+    """
+    crowded = F.broadcast(
+        wide.groupBy(*OUTLET)
+        .count()
+        .where(F.col("count") > max_rows)
+        .orderBy(F.desc("count"), *OUTLET)
+        .limit(MAX_CROWDED_OUTLETS)
+        .drop("count")
+    )
+    observations = to_long(wide.join(crowded, list(OUTLET), "left_semi")).distinct()
+    fuel_type, price = F.col("fuel_type"), F.col("price_rm")
+    cells = {grade: F.when(fuel_type == grade, price) for grade in grades_of(wide)}
+    ordinary = wide.join(crowded, list(OUTLET), "left_anti")
+    return ordinary.unionByName(observations.withColumns(cells).drop("fuel_type", "price_rm"))
+
+
 def to_series(wide: DataFrame) -> DataFrame:
     """Unpivot with each outlet in one partition, so that work per series needs no shuffle.
 
-    Repeats must already be collapsed: only then is an outlet's size bounded.
+    Each outlet must be of bounded size: thinned, or reduced to one row per date.
     """
     return to_long(wide.repartition(*OUTLET))
 
 
-def distinct_observations(wide: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each observation of the wide rows once, partitioned by outlet and sorted along its series.
+def distinct_observations(thinned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each observation of thinned wide rows once, partitioned by outlet and sorted by series.
 
-    Exact copies collapse on the map side, however many there are. What remains are equal cells
-    of rows that differ in another grade; the sort that later windows need anyway puts those next
-    to each other.
+    The sort that later windows need anyway puts repeats next to each other.
     """
     series = along_series(scope)
     is_repeat = F.lag("price_date").over(series).eqNullSafe(F.col("price_date")) & (
         F.lag("price_rm").over(series) == F.col("price_rm")
     )
-    flagged = to_series(wide.distinct()).withColumn("_repeat", is_repeat)
+    flagged = to_series(thinned).withColumn("_repeat", is_repeat)
     return flagged.where(~F.col("_repeat")).drop("_repeat")
 
 
@@ -145,7 +171,7 @@ def stage(
     the quality checks from seeing that the feed is broken. A cell that cannot be typed does not
     fail the job; it is set aside, and :func:`rejected_cells` lists it.
     """
-    return distinct_observations(wide_prices(feed, layout, scope), scope)
+    return distinct_observations(thin_crowded_outlets(wide_prices(feed, layout, scope)), scope)
 
 
 def rejected_cells(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:

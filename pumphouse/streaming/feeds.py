@@ -29,7 +29,8 @@ class FeedStaging(TableJob):
         return staging.wide_prices(stream, self.layout)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.table.append_unseen(staging.distinct_observations(batch), OBSERVATION, label)
+        observations = staging.distinct_observations(staging.thin_crowded_outlets(batch))
+        self.table.append_unseen(observations, OBSERVATION, label)
 
     def read(self) -> DataFrame:
         return self.table.read()
