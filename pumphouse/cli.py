@@ -14,6 +14,7 @@ from pumphouse.plans.publication import Dataset, export_json
 from pumphouse.plans.refresh import STEPS, Refresh, Store
 from pumphouse.schema import SOURCE
 from pumphouse.session import build_session
+from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 from pumphouse.sources.inputs import with_all_settings, with_ids
 
 _log = logging.getLogger("pumphouse")
@@ -32,7 +33,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    store = Store(spark, args.store)
+    layout = FeedLayout(args.date_column, args.kind_column, args.kind, tuple(args.not_a_grade))
+    store = Store(spark, args.store, layout)
     feed_path = args.sample if args.offline else args.feed
     feed = with_ids(spark.read.parquet(feed_path)) if feed_path else None
     if args.sources:
@@ -97,6 +99,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--run-at", type=_instant, default=datetime.now(UTC), help="ISO time; default: now"
     )
+    layout = refresh.add_argument_group("feed layout")
+    layout.add_argument("--date-column", default=DEFAULT_LAYOUT.date_column)
+    layout.add_argument("--kind-column", default=DEFAULT_LAYOUT.kind_column)
+    layout.add_argument("--kind", default=DEFAULT_LAYOUT.kind, help="the kind of rows with prices")
+    layout.add_argument("--not-a-grade", action="append", default=[], metavar="COLUMN")
     refresh.set_defaults(run=_refresh)
 
     sql = commands.add_parser("sql", parents=[store, output], help="query the stored tables")
@@ -105,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = commands.add_parser("export", parents=[store], help="write a dataset as JSON Lines")
     export.add_argument("folder", help="a folder that does not exist yet")
-    export.add_argument("--dataset", choices=[*Dataset, "pages"], default=Dataset.DASHBOARD)
+    export.add_argument("--dataset", choices=[*map(str, Dataset), "pages"], default="dashboard")
     export.set_defaults(run=_export)
 
     obsolete = commands.add_parser("obsolete", parents=[store], help="list superseded folders")

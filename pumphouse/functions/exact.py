@@ -5,6 +5,8 @@ depend on row order, and a ratio of ticks that is an exact half comes out as one
 rounded away from zero. This costs a fraction of what decimal division does.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def ticks(amount: Column | str) -> Column:
     return F.rint(column.cast("double") * TICKS_PER_RM).cast("long")
 
 
+def from_ticks(count: Column) -> Column:
+    """The price of a whole number of ticks."""
+    return (count.cast("decimal(11,0)") * (Decimal(1) / TICKS_PER_RM)).cast(PRICE_TYPE)
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is a real number. Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")

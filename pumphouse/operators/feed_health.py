@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumphouse.functions.columns import along_series, named
+from pumphouse.functions.columns import named
 from pumphouse.operators import staging
 from pumphouse.operators.joins import join_lookup
 from pumphouse.schema import OUTLET, SERIES, SERIES_DAY, SOURCE
@@ -40,6 +40,36 @@ def stale_series(wide: DataFrame, as_of: date, max_age_days: int = MAX_GAP_DAYS)
     )
 
 
+def _compare_changes(observations: DataFrame) -> DataFrame:
+    """One row per series and date, with its ``computed`` and its ``published`` change.
+
+    A sound date has a level followed by a change, so its first row and the next two tell all.
+    """
+    timeline = Window.partitionBy(*SERIES).orderBy("price_date", "is_change", "price_rm")
+    day, amount, is_change = F.col("price_date"), F.col("price_rm"), F.col("is_change")
+    neighbours = {
+        "is_first": ~F.lag(day).over(timeline).eqNullSafe(day),
+        "has_second": F.lead(day).over(timeline).eqNullSafe(day),
+        "has_third": F.lead(day, 2).over(timeline).eqNullSafe(day),
+        "next_is_change": F.lead(is_change).over(timeline),
+        "next_amount": F.lead(amount).over(timeline),
+        "last_level": F.expr("lag(level) IGNORE NULLS").over(timeline),
+    }
+    has_second, level = F.col("has_second"), F.col("level")
+    has_twin = has_second & (F.col("next_is_change") == is_change)
+    return (
+        observations.withColumn("level", F.when(~is_change, amount))
+        .withColumns(neighbours)
+        .where("is_first")
+        .select(
+            *SERIES_DAY,
+            (level - F.coalesce("last_level", level)).alias("computed"),
+            F.when(is_change, amount).when(has_second, F.col("next_amount")).alias("published"),
+            (has_twin | F.col("has_third")).alias("ambiguous"),
+        )
+    )
+
+
 def reconcile_changes(
     feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT, change_kind: str = "change"
 ) -> DataFrame:
@@ -48,26 +78,12 @@ def reconcile_changes(
     Both row kinds are staged together, so they meet in one partition without a join. Sources
     that publish no changes at all are not held to them.
     """
-    kind, price = named(layout.kind_column), F.col("price_rm")
-    scope = ["is_published"]
-    is_published = F.col("is_published")
+    kind, scope = named(layout.kind_column), ["is_change"]
     both_kinds = feed.where(kind.isin(layout.kind, change_kind))
     wide = staging.wide_prices(
-        both_kinds.withColumn("is_published", kind == change_kind),
-        replace(layout, kind=None),
-        scope,
-    )
-    step = price - F.coalesce(F.lag(price).over(along_series(scope)), price)
-    compared = (
-        staging.distinct_observations(staging.thin_crowded_outlets(wide), scope)
-        .withColumn("step", step)
-        .groupBy(*SERIES_DAY)
-        .agg(
-            F.max(F.when(is_published, price)).alias("published"),
-            F.max(F.when(~is_published, F.col("step"))).alias("computed"),
-            ((F.count_if(is_published) > 1) | (F.count_if(~is_published) > 1)).alias("ambiguous"),
-        )
+        both_kinds.withColumn("is_change", kind == change_kind), replace(layout, kind=None), scope
     )
+    observations = staging.distinct_observations(staging.thin_crowded_outlets(wide), scope)
     published, computed, ambiguous = F.col("published"), F.col("computed"), F.col("ambiguous")
     problem = (
         F.when(ambiguous, "ambiguous")
@@ -75,14 +91,14 @@ def reconcile_changes(
         .when(published.isNull(), "no_change_row")
         .when(published != computed, "mismatch")
     )
-    problems = compared.select(
+    verdicts = _compare_changes(observations).select(
         *SERIES_DAY,
         problem.alias("problem"),
         F.when(~ambiguous, published).alias("published_rm"),
         F.when(~ambiguous, computed).alias("computed_rm"),
-    ).dropna(subset="problem")
-    publishers = wide.where(is_published & staging.has_price(wide)).select(*SOURCE).distinct()
-    return join_lookup(problems, publishers, SOURCE, "left_semi")
+    )
+    publishers = wide.where(F.col("is_change") & staging.has_price(wide)).select(*SOURCE).distinct()
+    return join_lookup(verdicts.dropna(subset="problem"), publishers, SOURCE, "left_semi")
 
 
 def grade_catalogue(prices: DataFrame) -> DataFrame:

@@ -9,14 +9,16 @@ from pumphouse.sources.scratch import materialise
 
 
 def quarter_signatures(prices: DataFrame, min_dates: int = 8, min_prices: int = 4) -> DataFrame:
-    """A digest of each series' quarters that are too varied to match by chance."""
-    path = F.sort_array(F.collect_list(F.struct("price_date", "price_rm")))
+    """A digest of each series' quarters; null for one so dull that it could match by chance."""
+    path = F.col("path")
+    is_varied = (F.size(path) >= min_dates) & (
+        F.size(F.array_distinct(path["price_rm"])) >= min_prices
+    )
+    digest = F.unhex(F.sha2(path.cast("string"), 256))
     return (
         prices.groupBy(*SERIES, F.trunc("price_date", "quarter"))
-        .agg(path.alias("path"))
-        .where(F.size("path") >= min_dates)
-        .where(F.size(F.array_distinct("path.price_rm")) >= min_prices)
-        .select("outlet_id", F.unhex(F.sha2(F.col("path").cast("string"), 256)).alias("signature"))
+        .agg(F.sort_array(F.collect_list(F.struct("price_date", "price_rm"))).alias("path"))
+        .select("outlet_id", F.when(is_varied, digest).alias("signature"))
     )
 
 
@@ -83,10 +85,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def lockstep_groups(prices: DataFrame) -> DataFrame:
     """Every outlet with its group: all outlets it reaches through identical quarters."""
     signatures = materialise(quarter_signatures(prices), "signatures")
-    members = connected_components(link_outlets(signatures)).toDF("outlet_id", "group_id")
+    members = connected_components(link_outlets(signatures.dropna())).toDF("outlet_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = (
-        prices.select("outlet_id")
+        signatures.select("outlet_id")
         .distinct()
         .join(members, "outlet_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "outlet_id"))

@@ -53,15 +53,15 @@ def is_large_move() -> Column:
     return F.abs("change_rm") > F.col("max_weekly_move_rm")
 
 
-def _follows_gap() -> Column:
-    return F.col("days_since_prev") > MAX_GAP_DAYS
+def _follows_gap(max_gap_days: int) -> Column:
+    return F.col("days_since_prev") > max_gap_days
 
 
 def _same_date_as_row(offset: int, scope: Sequence[str] = ()) -> Column:
     return F.lead("price_date", offset).over(along_series(scope)).eqNullSafe(F.col("price_date"))
 
 
-def standard_checks() -> list[Check]:
+def standard_checks(max_gap_days: int = MAX_GAP_DAYS) -> list[Check]:
     """The eight checks of every run. A value exactly at a limit passes."""
     is_incomplete = F.isnull("price_date") | F.isnull("fuel_type") | F.isnull("price_rm")
     days_overdue = F.datediff("as_of", "price_date") - F.col("max_days_since_latest").cast("long")
@@ -116,8 +116,8 @@ def standard_checks() -> list[Check]:
         Check(
             "reporting_gaps",
             WARN,
-            F.lit(f"Each price follows the one before within {MAX_GAP_DAYS} days."),
-            F.count_if(_follows_gap()),
+            F.lit(f"Each price follows the one before within {max_gap_days} days."),
+            F.count_if(_follows_gap(max_gap_days)),
         ),
     ]
 
@@ -178,14 +178,16 @@ def evaluate_checks(
     )
 
 
-def offending_rows(fact: DataFrame, sources: DataFrame, as_of: date) -> DataFrame:
+def offending_rows(
+    fact: DataFrame, sources: DataFrame, as_of: date, max_gap_days: int = MAX_GAP_DAYS
+) -> DataFrame:
     """The listed sources' fact rows that break a check, once for every check they break."""
     breaks = {
         "unique_grain": F.col("shares_date"),
         "price_within_plausible_range": _is_out_of_band(),
         "chronological_integrity": _is_future(),
         "implausible_weekly_move": is_large_move(),
-        "reporting_gaps": _follows_gap(),
+        "reporting_gaps": _follows_gap(max_gap_days),
     }
     verdicts = [
         F.struct(

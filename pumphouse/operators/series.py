@@ -13,6 +13,7 @@ from pumphouse.functions.columns import EARLIER_ROWS, ROWS_SO_FAR, along_series,
 from pumphouse.functions.dates import calendar_year, week_start
 from pumphouse.functions.exact import (
     TICKS_PER_RM,
+    from_ticks,
     movement,
     percent_change,
     rounded_mean,
@@ -48,28 +49,33 @@ def year_on_year(prices: DataFrame) -> DataFrame:
 
 
 def rolling_range(prices: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """Low, high and mean over the ``days`` ending with each row, and whether it sets an extreme."""
-    price = F.col("price_rm")
-    others = (
-        Window.partitionBy(*SERIES).orderBy(F.unix_date("price_date")).rangeBetween(1 - days, -1)
-    )
-    framed = prices.withColumn("_ticks", ticks(price)).withColumns(
+    """Low, high and mean over the ``days`` ending with each row, and whether it sets an extreme.
+
+    Spark works through a sliding frame anew for every row. Only the extremes need one; count and
+    total are differences of running values.
+    """
+    by_day = Window.partitionBy(*SERIES).orderBy("_day")
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    expired = by_day.rangeBetween(Window.unboundedPreceding, -days)
+    others = by_day.rangeBetween(1 - days, -1)
+    price, low, high = F.col("_ticks"), F.col("_low"), F.col("_high")
+    numeric = prices.withColumns({"_day": F.unix_date("price_date"), "_ticks": ticks("price_rm")})
+    framed = numeric.withColumns(
         {
-            "_others": F.count("*").over(others),
-            "_total": F.sum("_ticks").over(others),
+            "observations": F.count("*").over(so_far) - F.count("*").over(expired),
+            "_total": F.sum(price).over(so_far) - F.zeroifnull(F.sum(price).over(expired)),
             "_low": F.min(price).over(others),
             "_high": F.max(price).over(others),
         }
     )
-    observations = F.col("_others") + 1
     return framed.select(
         *OBSERVATION,
-        observations.alias("observations"),
-        F.least(price, "_low").alias("low_52w_rm"),
-        F.greatest(price, "_high").alias("high_52w_rm"),
-        rounded_mean(F.zeroifnull("_total") + F.col("_ticks"), observations).alias("avg_52w_rm"),
-        F.coalesce(price > F.col("_high"), F.lit(False)).alias("new_high"),
-        F.coalesce(price < F.col("_low"), F.lit(False)).alias("new_low"),
+        "observations",
+        from_ticks(F.least(price, low)).alias("low_52w_rm"),
+        from_ticks(F.greatest(price, high)).alias("high_52w_rm"),
+        rounded_mean(F.col("_total"), F.col("observations")).alias("avg_52w_rm"),
+        F.coalesce(price > high, F.lit(False)).alias("new_high"),
+        F.coalesce(price < low, F.lit(False)).alias("new_low"),
     )
 
 

@@ -1,9 +1,11 @@
 """Market-wide estimates from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumphouse.functions.columns import named
 from pumphouse.functions.dates import calendar_year
+from pumphouse.operators.staging import grades_of, to_long
 
 QUANTILES = {"p05_rm": 0.05, "p25_rm": 0.25, "p50_rm": 0.5, "p75_rm": 0.75, "p95_rm": 0.95}
 
@@ -19,28 +21,28 @@ def price_quantiles(prices: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def reporting_outlets(prices: DataFrame, precision: int = 14) -> DataFrame:
+def reporting_outlets(wide: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct outlets per grade in each month and in the twelve months that end with it.
 
-    Each month gets one HyperLogLog sketch of ``2 ** precision`` buckets (0.8% standard error by
-    default), and the yearly figure is the union of twelve. Repeated rows cannot change a sketch,
-    so the prices need not be de-duplicated.
+    Each grade and month gets one HyperLogLog sketch of ``2 ** precision`` buckets (0.8% standard
+    error by default), and the yearly figure is the union of twelve. Repeated rows cannot change a
+    sketch, so the wide rows are neither de-duplicated nor shuffled.
     """
-    month = F.col("month_start")
+    month, grades = F.col("month_start"), grades_of(wide)
     trailing_year = (
         Window.partitionBy("fuel_type")
         .orderBy(F.year(month) * 12 + F.month(month))
         .rangeBetween(-11, Window.currentRow)
     )
-    return (
-        prices.groupBy("fuel_type", F.trunc("price_date", "month").alias("month_start"))
-        .agg(F.hll_sketch_agg("outlet_id", precision).alias("sketch"))
-        .select(
-            "fuel_type",
-            month,
-            F.hll_sketch_estimate("sketch").alias("outlets"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing_year)).alias(
-                "outlets_12m"
-            ),
-        )
+
+    def sketch(grade: str) -> Column:
+        seller = F.when(named(grade).isNotNull(), F.col("outlet_id"))
+        return F.when(F.count(seller) > 0, F.hll_sketch_agg(seller, precision)).alias(grade)
+
+    monthly = wide.groupBy(F.trunc("price_date", "month").alias("month_start"))
+    return to_long(monthly.agg(*map(sketch, grades)), grades, "sketch").select(
+        "fuel_type",
+        month,
+        F.hll_sketch_estimate("sketch").alias("outlets"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing_year)).alias("outlets_12m"),
     )

@@ -99,7 +99,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reporting_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of outlets that reported each grade per month and trailing year."""
-    return sketches.reporting_outlets(to_long(load_wide(spark, data_dir)))
+    return sketches.reporting_outlets(load_wide(spark, data_dir))
 
 
 def sample_whole_outlets(

@@ -108,6 +108,12 @@ class VersionedFolder:
         """The folders older than a version, complete or not; none if there is no such version."""
         return [older.path for older in self.started() if version and older.number < version.number]
 
+    def abandoned_paths(self) -> list[str]:
+        """The unfinished folders whose work a later attempt has finished."""
+        finished = list(self.finished())
+        redone = {version.label for version in finished}
+        return [v.path for v in self.started() if v.label in redone and v not in finished]
+
     def write_once(self, rows: DataFrame, label: str) -> Version:
         """Store rows under a label, unless an earlier attempt already stored them."""
         version = self.newest(label)

@@ -165,15 +165,6 @@ class KeyedTable(_StoredTable):
         stored = self.read().join(rows, self.key, "left_semi")
         self.upsert(combine(rows.unionByName(stored)), label)
 
-    def _live_versions(self) -> tuple[list[Version], list[Version]]:
-        """The newest full copy, if any, and the change sets after it."""
-        change_sets = []
-        for version in self._folder.finished():
-            if version.label == _FULL_COPY:
-                return [version], change_sets
-            change_sets.append(version)
-        return [], change_sets
-
 
 class TableSet:
     """Tables that belong together, and that readers see only once all of them are stored."""
@@ -210,6 +201,10 @@ class TableSet:
         """Make the set visible."""
         mark_finished(self.spark, self.version.path)
 
+    def obsolete_folders(self) -> list[str]:
+        """What interrupted attempts left of tables that have since been stored."""
+        return self._folder.abandoned_paths()
+
     def table(self, name: str) -> DataFrame:
         """Read one of the set's tables."""
         if name not in self._tables:

@@ -10,12 +10,13 @@ from tests.support import TODAY, arrow_table, days_ago
 
 
 def test_a_national_price_list_without_ids_or_settings_goes_all_the_way(tmp_path, capsys):
-    price_list = [(days_ago(7), "level", 2.05), (TODAY, "level", 2.15), (TODAY, "change", 0.1)]
+    price_list = [(days_ago(7), "level", 2.05), (TODAY, "level", 2.15, 41), (TODAY, "change", 0.1)]
     feed_path, store = tmp_path / "feed.parquet", ["--store", str(tmp_path / "store")]
-    schema = "date date, series_type string, ron95 double"
+    schema = "day date, series_type string, ron95 double, week int"
     pq.write_table(arrow_table(schema, price_list), feed_path)
 
-    assert main(["refresh", *store, "--feed", str(feed_path), "--run-at", "2025-10-09"]) == 0
+    feed = ["--feed", str(feed_path), "--date-column", "day", "--not-a-grade", "week"]
+    assert main(["refresh", *store, *feed, "--run-at", "2025-10-09"]) == 0
     assert "published" in capsys.readouterr().out
 
     assert main(["sql", *store, "SELECT latest_change_pct FROM mart_fuel_price_summary"]) == 0

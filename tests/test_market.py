@@ -101,7 +101,8 @@ def test_outlet_estimates_count_an_outlet_once_over_twelve_calendar_months(spark
     def reporting(month, first, last):
         return spark.range(first, last).select(
             F.col("id").alias("outlet_id"),
-            F.lit("ron95").alias("fuel_type"),
+            F.lit(rm(2.05)).alias("ron95"),
+            F.lit(None).cast("decimal(10,4)").alias("diesel"),
             F.lit(day(f"{month}-15")).alias("price_date"),
         )
 
