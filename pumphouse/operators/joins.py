@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import ROWS_SO_FAR, named
 from pumphouse.schema import SOURCE
-from pumphouse.sources.scratch import materialise
+from pumphouse.sources.sizes import estimated_bytes, fits_broadcast, measured
 
 MAX_SALTS = 32
 # Salting repeats the lookup. Its copies may come to this share of the other side's size.
@@ -16,25 +16,6 @@ MAX_SALTING_OVERHEAD = 0.25
 _ROW_IDS = ("outlet_id", "price_date", "notice_id", "run_at")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
-
-
-def _measured(lookup: DataFrame) -> DataFrame:
-    """Store a lookup that seems too large to broadcast, to learn its true size.
-
-    Spark's estimates of joins and aggregations are far too high, and believing them would cost a
-    shuffle of the big side.
-    """
-    return lookup if fits_broadcast(lookup) else materialise(lookup, "lookup")
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -45,11 +26,11 @@ def join_lookup(
     execution splits further if need be. The salt is a hash of the row's ids, not a random number,
     so a retried task deals its rows alike. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    lookup = _measured(lookup)
+    lookup = measured(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    affordable = _estimated_bytes(rows) * MAX_SALTING_OVERHEAD / (_estimated_bytes(lookup) + 1)
+    affordable = estimated_bytes(rows) * MAX_SALTING_OVERHEAD / (estimated_bytes(lookup) + 1)
     salts = max(1, min(MAX_SALTS, int(affordable)))
     ids = [name for name in rows.columns if name in _ROW_IDS and name not in keys] or ["*"]
     salted = rows.withColumn("_salt", F.pmod(F.hash(*ids), F.lit(salts)))
@@ -63,7 +44,7 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = SOURCE)
     Too many wanted sources to broadcast usually means that few are unwanted. Finding those takes
     a scan of the keys alone, and spares the rows their shuffle.
     """
-    wanted = _measured(wanted.select(*keys))
+    wanted = measured(wanted.select(*keys))
     if fits_broadcast(wanted):
         kept = join_lookup(rows, wanted, keys, "left_semi")
     else:

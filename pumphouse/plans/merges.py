@@ -10,7 +10,7 @@ from pumphouse.operators.joins import keep_keys, with_counts
 from pumphouse.schema import OBSERVATION, SERIES, SNAPSHOT, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 from pumphouse.sources.scratch import materialise
-from pumphouse.sources.tables import DELETED, KeyedTable
+from pumphouse.sources.tables import CHANGE, DELETE, INSERT, KeyedTable
 
 
 def merge_feed(
@@ -25,18 +25,19 @@ def merge_feed(
     serving = feed.select(*SOURCE).distinct()
     stored = keep_keys(before, serving).withColumn("is_stored", F.lit(True))
     served = staging.to_long(staging.wide_prices(feed, layout))
+    change = F.when(F.bool_and("is_stored"), DELETE).when(~F.bool_or("is_stored"), INSERT)
     differences = (
         stored.unionByName(served.withColumn("is_stored", F.lit(False)))
         .groupBy(*OBSERVATION)
-        .agg(F.bool_and("is_stored").alias(DELETED), F.bool_or("is_stored").alias("is_known"))
-        .where(F.col(DELETED) | ~F.col("is_known"))
+        .agg(change.alias(CHANGE))
+        .dropna(subset=CHANGE)
     )
     applied = (
         table.merge(differences)
         .groupBy(*SOURCE)
         .agg(
-            F.count_if(~F.col(DELETED)).alias("inserted"),
-            F.count_if(DELETED).alias("deleted"),
+            F.count_if(F.col(CHANGE) == INSERT).alias("inserted"),
+            F.count_if(F.col(CHANGE) == DELETE).alias("deleted"),
             F.count_distinct("outlet_id", "fuel_type").alias("series_touched"),
         )
     )

@@ -14,9 +14,12 @@ from pyspark.sql.types import StructType
 
 from pumphouse.sources.files import Version, VersionedFolder, mark_finished, write_folder
 from pumphouse.sources.scratch import cached
+from pumphouse.sources.sizes import fits_broadcast, measured
 
-# A change row with this flag set removes its key instead of giving it a row.
-DELETED = "deleted"
+# The column that says what a merged row does, and its values. An update replaces whatever its key
+# had. An insert promises that there was nothing, which spares readers from looking.
+CHANGE = "change"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 _FULL_COPY = "full"
 _ADDITION = "addition"
@@ -126,7 +129,7 @@ class KeyedTable(_StoredTable):
     ):
         super().__init__(spark, path, schema, **options)
         self.key = list(key)
-        self._change_schema = f"{schema}, {DELETED} boolean"
+        self._change_schema = f"{schema}, {CHANGE} string"
 
     def read(self) -> DataFrame:
         full_copy, merges = self._live_versions()
@@ -134,14 +137,17 @@ class KeyedTable(_StoredTable):
         if not merges:
             return base
         changes = _read(self.spark, f"{self._change_schema}, {_ADDITION} bigint", merges)
-        untouched = base.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+        displaced = changes.where(F.col(CHANGE) != INSERT).select(*self.key).distinct()
+        if full_copy and not fits_broadcast(base):
+            displaced = measured(displaced)
+        untouched = base.join(displaced, self.key, "left_anti")
         if len(merges) > 1:
             newest = F.max(_ADDITION).over(Window.partitionBy(*self.key))
             changes = changes.withColumn("_newest", newest).where(f"{_ADDITION} = _newest")
-        return changes.where(~F.col(DELETED)).select(*base.columns).unionByName(untouched)
+        return changes.where(F.col(CHANGE) != DELETE).select(*base.columns).unionByName(untouched)
 
     def merge(self, changes: DataFrame, label: str | None = None) -> DataFrame:
-        """Apply rows flagged with ``DELETED``, all or nothing, and return them as stored.
+        """Apply rows that name their ``CHANGE``, all or nothing, and return them as stored.
 
         Work that must not be applied twice passes a ``label``; a second merge with the same
         label changes nothing and returns what the first one stored.
@@ -149,13 +155,13 @@ class KeyedTable(_StoredTable):
         return self._add(changes, self._change_schema, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """A :meth:`merge` without deletions."""
-        return self.merge(rows.withColumn(DELETED, F.lit(False)), label).drop(DELETED)
+        """A :meth:`merge` in which every row is an update."""
+        return self.merge(rows.withColumn(CHANGE, F.lit(UPDATE)), label).drop(CHANGE)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Give the listed keys exactly these rows; a listed key without any is deleted."""
-        cleared = keys.select(*self.key).withColumn(DELETED, F.lit(True))
-        kept = rows.withColumn(DELETED, F.lit(False))
+        cleared = keys.select(*self.key).withColumn(CHANGE, F.lit(DELETE))
+        kept = rows.withColumn(CHANGE, F.lit(INSERT))
         self.merge(kept.unionByName(cleared, allowMissingColumns=True))
 
     def accumulate(

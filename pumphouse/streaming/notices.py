@@ -15,7 +15,7 @@ from pumphouse.operators import notices
 from pumphouse.operators.notices import ACCEPTED, NOTICE_SCHEMA, NOTICE_WEEK
 from pumphouse.schema import OBSERVATION_SCHEMA, OUTLET, SERIES, SERIES_DAY
 from pumphouse.sources.scratch import cached
-from pumphouse.sources.tables import DELETED, AppendOnlyTable, KeyedTable
+from pumphouse.sources.tables import CHANGE, DELETE, UPDATE, AppendOnlyTable, KeyedTable
 from pumphouse.streaming.job import TableJob
 
 _NOTICE_ID = ["notice_id"]
@@ -61,7 +61,8 @@ class AnnouncedPrices(TableJob):
         return notices.winners(notices.accepted(stream))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.table.merge(batch.withColumnRenamed("withdrawn", DELETED))
+        change = F.when(F.col("withdrawn"), DELETE).otherwise(UPDATE)
+        self.table.merge(batch.withColumn(CHANGE, change))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -23,7 +23,8 @@ def assert_matches(result, connection, statement_name):
     connection.execute(f"CREATE OR REPLACE TABLE expected AS {sql.statement(statement_name)}")
     expected_types = [row[:2] for row in connection.sql("DESCRIBE expected").fetchall()]
     connection.register("actual", result.select(*[name for name, _ in expected_types]).toArrow())
-    assert [row[:2] for row in connection.sql("DESCRIBE actual").fetchall()] == expected_types
+    actual_types = [row[:2] for row in connection.sql("DESCRIBE actual").fetchall()]
+    assert actual_types == expected_types, f"Spark gives {actual_types}, SQL {expected_types}"
 
     def only_in(first, second):
         return connection.sql(f"FROM {first} EXCEPT ALL FROM {second} ORDER BY ALL").fetchall()
@@ -31,5 +32,6 @@ def assert_matches(result, connection, statement_name):
     def tolerant(value):
         return pytest.approx(value, rel=1e-9, abs=1e-11) if isinstance(value, float) else value
 
+    extra = only_in("actual", "expected")
     missing = [tuple(map(tolerant, row)) for row in only_in("expected", "actual")]
-    assert only_in("actual", "expected") == missing
+    assert extra == missing, f"Only in Spark: {extra[:3]}\nOnly in SQL: {missing[:3]}"

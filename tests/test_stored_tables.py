@@ -43,9 +43,10 @@ def test_a_missing_table_is_empty(table):
 def test_merges_insert_replace_and_delete_without_touching_stored_files(table, tmp_path):
     table.replace(pairs((1, "a"), (2, "b"), (2, "c"), (3, "d")))
     original_files, original_view = files_under(tmp_path), table.read()
-    table.merge(frame(f"{PAIRS}, deleted boolean", [(2, "x", False), (3, None, True)]))
-    assert rows(table.read()) == [(1, "a"), (2, "x")]
-    table.replace_keys(pairs((2,), (3,)), pairs((3, "y"), (3, "z")))
+    changes = [(2, "x", "update"), (3, None, "delete"), (4, "n", "insert")]
+    table.merge(frame(f"{PAIRS}, change string", changes))
+    assert rows(table.read()) == [(1, "a"), (2, "x"), (4, "n")]
+    table.replace_keys(pairs((2,), (3,), (4,)), pairs((3, "y"), (3, "z")))
     assert rows(table.read()) == [(1, "a"), (3, "y"), (3, "z")]
     assert original_files.items() <= files_under(tmp_path).items()
     assert len(rows(original_view)) == 4
