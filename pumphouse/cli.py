@@ -15,7 +15,7 @@ from pumphouse.plans.refresh import STEPS, Refresh, Store
 from pumphouse.schema import SOURCE
 from pumphouse.session import build_session
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
-from pumphouse.sources.inputs import with_all_settings, with_ids
+from pumphouse.sources.inputs import read_files, with_all_settings, with_ids
 
 _log = logging.getLogger("pumphouse")
 
@@ -36,9 +36,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     layout = FeedLayout(args.date_column, args.kind_column, args.kind, tuple(args.not_a_grade))
     store = Store(spark, args.store, layout)
     feed_path = args.sample if args.offline else args.feed
-    feed = with_ids(spark.read.parquet(feed_path)) if feed_path else None
+    feed = with_ids(read_files(spark, feed_path)) if feed_path else None
     if args.sources:
-        sources = spark.read.parquet(args.sources)
+        sources = read_files(spark, args.sources)
     else:
         known = store.raw.held_entries() if feed is None else feed
         sources = known.select(*SOURCE).distinct().withColumn("url", F.lit(args.feed))
@@ -75,7 +75,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
         query = None
     if not callable(query):
         raise ValueError(f"There is no query '{args.name}'; name one like prices.price_summary.")
-    _deliver(query(spark, args.data), args)
+    if args.folder and not args.name.startswith("streams."):
+        raise ValueError("Only the streaming queries take --folder.")
+    options = {"folder": args.folder} if args.folder else {}
+    _deliver(query(spark, args.data, **options), args)
     return 0
 
 
@@ -121,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", help="topic and function, such as prices.price_summary")
     query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--folder", help="where a streaming query keeps its tables and progress")
     query.set_defaults(run=_query)
     return parser
 

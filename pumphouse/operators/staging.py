@@ -113,6 +113,7 @@ def to_long(
     keys = [name for name in wide.columns if name not in grades]
     cells = wide.select(*keys, F.posexplode(F.array(*map(named, grades))).alias("_grade", value))
     fuel_type = F.lit(list(grades))[F.col("_grade")].alias("fuel_type")
+    # The grade completes the series' key, so it goes right after the outlet.
     split = keys.index("outlet_id") + 1 if "outlet_id" in keys else len(keys)
     return cells.where(F.col(value).isNotNull()).select(
         *keys[:split], fuel_type, *keys[split:], value

@@ -1,11 +1,16 @@
-"""The streaming jobs, each run from scratch until it has caught up with its input."""
+"""The streaming jobs, each run until it has caught up with its input.
+
+A job keeps its tables and progress in ``folder``, and a later call with the same folder takes in
+only the files that have arrived since. Without one it starts from scratch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pumphouse.operators.fact import with_recency
 from pumphouse.queries.inputs import load_trusted_series
+from pumphouse.sources.files import VersionedFolder
 from pumphouse.sources.inputs import read_table, table_path
-from pumphouse.sources.scratch import materialise, new_folder
+from pumphouse.sources.scratch import new_folder
 from pumphouse.streaming import feeds, notices
 from pumphouse.streaming.job import watch_files
 
@@ -14,57 +19,74 @@ def _watch(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return watch_files(spark, table_path(data_dir, table))
 
 
-def _known_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trusted prices, stored so that no micro-batch has to derive them again."""
-    return materialise(with_recency(load_trusted_series(spark, data_dir)), "trusted")
+def _known_prices(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The trusted prices at the job's first start, stored so that all its batches see the same."""
+    prices = with_recency(load_trusted_series(spark, data_dir))
+    stored = VersionedFolder(spark, f"{folder}/known_prices").write_once(prices, "trusted")
+    return spark.read.schema(prices.schema).parquet(stored.path)
 
 
-def stream_stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stage_prices(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The staging table, built from feed files as they land."""
-    job = feeds.FeedStaging(spark, new_folder(spark, "staging"))
+    job = feeds.FeedStaging(spark, folder or new_folder(spark, "staging"))
     return job.catch_up(_watch(spark, data_dir, "fuel_feed"))
 
 
-def stream_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_landing(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Land snapshot rows as they arrive; returns the profile of what was stored."""
+    folder = folder or new_folder(spark, "snapshots")
     arrivals = _watch(spark, data_dir, "feed_snapshots")
-    landing = feeds.SnapshotLanding(spark, new_folder(spark, "landing"), arrivals.schema)
+    landing = feeds.SnapshotLanding(spark, f"{folder}/landing", arrivals.schema)
     landing.start(arrivals).awaitTermination()
-    return feeds.SnapshotProfiles(spark, new_folder(spark, "profiles")).catch_up(landing.landed())
+    return feeds.SnapshotProfiles(spark, f"{folder}/profiling").catch_up(landing.landed())
 
 
-def stream_notice_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_notice_validation(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every notice once, typed, with the status that accepted or quarantined it."""
-    job = notices.NoticeValidation(spark, new_folder(spark, "notices"))
+    job = notices.NoticeValidation(spark, folder or new_folder(spark, "notices"))
     return job.catch_up(_watch(spark, data_dir, "price_notices"))
 
 
-def stream_notice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_notice_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The announced prices that stand after all corrections and withdrawals."""
-    job = notices.AnnouncedPrices(spark, new_folder(spark, "announced"))
+    job = notices.AnnouncedPrices(spark, folder or new_folder(spark, "announced"))
     return job.catch_up(_watch(spark, data_dir, "price_notices"))
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_prices(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The live board: each series' newest price and move, from trusted prices and notices."""
-    job = notices.LivePriceBoard(spark, new_folder(spark, "board"), _known_prices(spark, data_dir))
+    folder = folder or new_folder(spark, "board")
+    job = notices.LivePriceBoard(spark, folder, _known_prices(spark, data_dir, folder))
     return job.catch_up(_watch(spark, data_dir, "price_notices"))
 
 
-def stream_weekly_notice_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_notice_stats(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Notices, withdrawals, late arrivals and announced prices per source, grade and week."""
-    job = notices.WeeklyNoticeStats(spark, new_folder(spark, "weekly"))
+    job = notices.WeeklyNoticeStats(spark, folder or new_folder(spark, "weekly"))
     return job.catch_up(_watch(spark, data_dir, "price_notices"))
 
 
-def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_move_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The notices that move further from the last trusted price than their source allows."""
-    prices, sources = _known_prices(spark, data_dir), read_table(spark, data_dir, "feed_sources")
-    job = notices.MoveAlerts(spark, new_folder(spark, "alerts"), prices, sources)
+    folder = folder or new_folder(spark, "alerts")
+    sources = read_table(spark, data_dir, "feed_sources")
+    job = notices.MoveAlerts(spark, folder, _known_prices(spark, data_dir, folder), sources)
     return job.catch_up(_watch(spark, data_dir, "price_notices"))
 
 
-def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reporting_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each outlet's stretches of reporting, split where it fell silent for over 21 days."""
-    job = notices.ReportingSessions(spark, new_folder(spark, "sessions"))
+    job = notices.ReportingSessions(spark, folder or new_folder(spark, "sessions"))
     return job.catch_up(_watch(spark, data_dir, "price_notices"))

@@ -18,9 +18,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet with the columns of all files, so a grade that only some have is not lost."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with the schema it carries."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_files(spark, table_path(data_dir, name))
 
 
 def with_ids(feed: DataFrame) -> DataFrame:

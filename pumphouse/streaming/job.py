@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pumphouse.sources import files
+from pumphouse.sources.inputs import read_files
 
 # Late rows count however late they are, so no job has a watermark and state is never dropped.
 # It is therefore kept on disk, and only its changes are uploaded with each batch.
@@ -20,6 +21,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a file that was written a week before the newest one but moved in later.
+_ANY_FILE_AGE = "36500d"
+
 
 def watch_files(
     spark: SparkSession,
@@ -31,12 +35,13 @@ def watch_files(
 
     A backlog is worked off in batches of bounded size; a batch holds at least one file.
     """
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(schema or read_files(spark, path).schema)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+    options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    return reader.options(**options).parquet(path)
 
 
 @contextmanager

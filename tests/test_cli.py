@@ -35,6 +35,14 @@ def test_a_query_is_written_to_a_folder(spark, data_dir, tmp_path):
     assert "label" in spark.read.parquet(output).columns
 
 
+def test_a_streaming_query_resumes_from_its_folder(data_dir, tmp_path):
+    command = ["query", "streams.stream_move_alerts", "--data", data_dir, "--folder", str(tmp_path)]
+    assert main(command) == 0
+    stored = set(tmp_path.rglob("*.parquet"))
+    assert main(command) == 0
+    assert stored and set(tmp_path.rglob("*.parquet")) == stored
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

@@ -2,12 +2,14 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from pumphouse.operators import staging, trust
 from pumphouse.queries.prices import trusted_prices
 from pumphouse.settings import FeedLayout
-from tests.support import TODAY, days_ago, feed, frame, level, records, rm, rows
+from pumphouse.sources.inputs import read_files
+from tests.support import TODAY, arrow_table, days_ago, feed, frame, level, records, rm, rows
 
 
 def test_every_other_numeric_column_is_a_grade():
@@ -19,6 +21,12 @@ def test_every_other_numeric_column_is_a_grade():
     assert list(grades) == ["ron95", "ron100", "lpg"]
 
 
+def test_a_grade_that_only_one_file_has_is_found(spark, tmp_path):
+    for grade in ("ron95", "lpg"):
+        pq.write_table(arrow_table(f"date date, {grade} double", []), tmp_path / f"{grade}.parquet")
+    assert set(staging.discover_grades(read_files(spark, str(tmp_path)))) == {"ron95", "lpg"}
+
+
 def test_a_feed_without_grades_is_refused():
     with pytest.raises(ValueError, match="no grade column"):
         staging.stage(feed().drop("ron95", "diesel"))

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer across shuffled batches, stops and repeated batches."""
 
+import os
 import random
 from datetime import timedelta
 from uuid import uuid4
@@ -125,6 +126,17 @@ def test_snapshots_are_landed_unchanged_and_profiled(spark, data_dir, inbox, fol
         assert_matches(profile, connection, "stream_snapshot_landing")
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_not_skipped(spark, inbox, folder):
+    job = notices.NoticeValidation(spark, str(folder))
+    job.catch_up(inbox.announce(notice(1, 2.0)))
+    (first_file,) = inbox.folder.iterdir()
+    stream = inbox.announce(notice(2, 2.0))
+    (late_file,) = set(inbox.folder.iterdir()) - {first_file}
+    last_month = late_file.stat().st_mtime - timedelta(days=30).total_seconds()
+    os.utime(late_file, (last_month, last_month))
+    assert rows(job.catch_up(stream), "notice_id") == [(1,), (2,)]
+
+
 def test_each_bad_notice_is_quarantined_for_its_first_fault(spark, inbox, folder):
     job = notices.NoticeValidation(spark, str(folder))
     job.catch_up(
