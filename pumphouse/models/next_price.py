@@ -79,13 +79,16 @@ def features(prices: DataFrame, quotes: DataFrame, as_of: date) -> DataFrame:
 
 
 def _least_squares(rows: DataFrame, terms: Sequence[Column], target: Column) -> list[float]:
-    """Fit in one aggregation; only the few sums of the normal equations are collected."""
+    """Fit in one aggregation; only the few sums of the normal equations are collected.
+
+    The weights are rounded, so that the order in which tasks were added up leaves no trace.
+    """
     columns = [*terms, target]
     upper = np.triu_indices(len(columns))
     sums = rows.agg(*[F.zeroifnull(F.sum(columns[i] * columns[j])) for i, j in zip(*upper)]).first()
     moments = np.zeros((len(columns), len(columns)))
     moments[upper] = moments.T[upper] = tuple(sums)
-    return np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1])[0].tolist()
+    return np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1])[0].round(8).tolist()
 
 
 def forecast_prices(

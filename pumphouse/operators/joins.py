@@ -1,6 +1,7 @@
-"""Joins that Spark does not offer ready-made."""
+"""Joins and unions that Spark does not offer ready-made."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,6 +85,11 @@ def join_as_of(
     )
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts by column name; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def with_counts(per_source: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add a column per keyword with each source's number of rows in that table."""
     for name, rows in tables.items():

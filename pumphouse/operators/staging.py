@@ -6,7 +6,6 @@ so the operators shuffle wide rows where they can and unpivot afterwards.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql.types import DecimalType, NumericType
 
 from pumphouse.functions.columns import along_series, named
 from pumphouse.functions.exact import is_finite, to_price
+from pumphouse.operators.joins import union_all
 from pumphouse.schema import OUTLET, PRICE_TYPE, SERIES, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 
@@ -79,7 +79,7 @@ def wide_prices(
     for columns in zip_longest(*grades.values()):
         cells = [to_price(column) if column else _no_price() for column in columns]
         layers.append(rows.select(*keys, *[cell.alias(g) for cell, g in zip(cells, grades)]))
-    return reduce(DataFrame.union, layers)
+    return union_all(layers)
 
 
 def grades_of(wide: DataFrame) -> list[str]:

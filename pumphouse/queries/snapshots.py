@@ -1,14 +1,13 @@
 """Questions about the raw layer: what was landed, what changed, and what was known when."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumphouse.operators import feed_health, ingest_rules, manifest, revisions
 from pumphouse.operators.fact import build_fact
-from pumphouse.operators.joins import join_lookup
+from pumphouse.operators.joins import join_lookup, union_all
 from pumphouse.operators.marts import summarise
 from pumphouse.operators.staging import stage
 from pumphouse.queries.inputs import load_newest_snapshots
@@ -30,7 +29,7 @@ def source_file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         of_files = file_digests(spark, table_path(data_dir, table))
         return of_files.select(F.lit(table).alias("table_name"), "*")
 
-    return reduce(DataFrame.union, map(digests, ["fuel_feed", "feed_snapshots"]))
+    return union_all(map(digests, ["fuel_feed", "feed_snapshots"]))
 
 
 def snapshot_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
