@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. Clocks and limits are always arguments."""
+"""Transformations from DataFrames to DataFrames. Clocks and limits are always arguments.
+
+They are lazy, except where one has to measure a lookup, fix a range cut or iterate. It then stores
+an intermediate table in the shared scratch folder.
+"""

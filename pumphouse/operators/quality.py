@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pumphouse.functions.columns import along_series
 from pumphouse.functions.display import money
 from pumphouse.operators.joins import join_lookup
-from pumphouse.schema import OBSERVATION, SOURCE
+from pumphouse.schema import OBSERVATION, OUTLET, SOURCE
 from pumphouse.settings import DEFAULT_LIMITS, MAX_GAP_DAYS, Limits
+from pumphouse.sources.sizes import fits_broadcast, measured
 
 ERROR = "error"
 WARN = "warn"
@@ -140,25 +141,47 @@ def with_limits(
     return join_lookup(rows, sources.select(*SOURCE, *limits), SOURCE, "left").withColumns(limits)
 
 
+def _flag_and_join(
+    fact: DataFrame,
+    flags: dict[str, Column],
+    feeds: DataFrame,
+    key: Sequence[str],
+    raw: DataFrame | None,
+) -> DataFrame:
+    """Add window ``flags`` and the feed's limits to fact rows, shuffling those at most once.
+
+    Limits that are too many to broadcast are first handed to the feeds' outlets. They then meet
+    the rows where the window needs them anyway, and a large source is spread by its outlets.
+    """
+    rows, feeds = fact.repartition(*OUTLET).withColumns(flags), measured(feeds)
+    if fits_broadcast(feeds):
+        return join_lookup(rows, feeds, key)
+    outlet_key = [*key, "outlet_id"]
+    outlets = (fact if raw is None else raw).select(*outlet_key).distinct()
+    return rows.join(join_lookup(outlets, feeds, key), outlet_key)
+
+
 def evaluate_checks(
     fact: DataFrame,
     feeds: DataFrame,
     scope: Sequence[str] = (),
     checks: Sequence[Check] | None = None,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """One result row per feed and check, from a single pass over the fact table.
 
     ``feeds`` has a row for each feed to judge: its source, ``scope`` columns, limits and
     ``as_of`` day. Duplicate dates are found in the rows themselves, not read off a derived
     column, so that a fact table damaged after its build fails too.
+
+    If the fact is not stored, pass the ``raw`` rows it comes from. Its outlets are then listed
+    from those, instead of by building it a second time.
     """
     checks = standard_checks() if checks is None else checks
     key = [*SOURCE, *scope]
-    rows = fact.withColumn(
-        "is_second_of_date", _same_date_as_row(-1, scope) & ~_same_date_as_row(-2, scope)
-    )
+    flags = {"is_second_of_date": _same_date_as_row(-1, scope) & ~_same_date_as_row(-2, scope)}
     counts = (
-        join_lookup(rows, feeds, key)
+        _flag_and_join(fact, flags, feeds, key, raw)
         .groupBy(*key)
         .agg(*[check.failing_rows.alias(check.name) for check in checks])
     )
@@ -179,9 +202,16 @@ def evaluate_checks(
 
 
 def offending_rows(
-    fact: DataFrame, sources: DataFrame, as_of: date, max_gap_days: int = MAX_GAP_DAYS
+    fact: DataFrame,
+    sources: DataFrame,
+    as_of: date,
+    max_gap_days: int = MAX_GAP_DAYS,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
-    """The listed sources' fact rows that break a check, once for every check they break."""
+    """The listed sources' fact rows that break a check, once for every check they break.
+
+    ``raw`` is as for :func:`evaluate_checks`.
+    """
     breaks = {
         "unique_grain": F.col("shares_date"),
         "price_within_plausible_range": _is_out_of_band(),
@@ -198,9 +228,9 @@ def offending_rows(
         for check in standard_checks()
         if check.name in breaks
     ]
-    rows = fact.withColumn("shares_date", _same_date_as_row(-1) | _same_date_as_row(1))
+    flags = {"shares_date": _same_date_as_row(-1) | _same_date_as_row(1)}
     return (
-        join_lookup(rows, source_limits(sources), SOURCE)
+        _flag_and_join(fact, flags, source_limits(sources), SOURCE, raw)
         .withColumn("as_of", F.lit(as_of))
         .where(F.greatest(*breaks.values()))
         .select("*", F.inline(F.array(*verdicts)))

@@ -7,7 +7,7 @@ from pumphouse.operators import feed_health, quality, quality_history
 from pumphouse.operators.fact import build_fact
 from pumphouse.operators.staging import stage
 from pumphouse.plans import checks
-from pumphouse.queries.inputs import RUN_AT, TODAY, load_fact, load_wide
+from pumphouse.queries.inputs import RUN_AT, TODAY, load_wide
 from pumphouse.schema import SNAPSHOT
 from pumphouse.sources.inputs import read_table
 from pumphouse.sources.scratch import materialise, new_folder
@@ -18,7 +18,8 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     history = checks.quality_history(spark, new_folder(spark, "store"))
     history.replace(read_table(spark, data_dir, "dq_history"))
     sources = read_table(spark, data_dir, "feed_sources")
-    results = checks.record_checks(history, load_fact(spark, data_dir), sources, RUN_AT)
+    feed = read_table(spark, data_dir, "fuel_feed")
+    results = checks.record_checks(history, build_fact(stage(feed)), sources, RUN_AT, raw=feed)
     checks.signal_failures(results, sources)
     return results
 
@@ -26,16 +27,18 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_offending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind each failed check, to tell a publisher what to fix."""
     sources = read_table(spark, data_dir, "feed_sources")
-    return quality.offending_rows(load_fact(spark, data_dir), sources, TODAY)
+    feed = read_table(spark, data_dir, "fuel_feed")
+    return quality.offending_rows(build_fact(stage(feed)), sources, TODAY, raw=feed)
 
 
 def snapshot_quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on every held snapshot as of its own day, to see when a fault came in."""
     snapshots, scope = read_table(spark, data_dir, "feed_snapshots"), ["snapshot_date"]
     days = snapshots.select(*SNAPSHOT).distinct().withColumn("as_of", F.col("snapshot_date"))
-    feeds = quality.with_limits(days, read_table(spark, data_dir, "feed_sources"))
+    sources = read_table(spark, data_dir, "feed_sources")
+    feeds = materialise(quality.with_limits(days, sources), "feeds")
     fact = build_fact(stage(snapshots, scope=scope), scope)
-    return quality.evaluate_checks(fact, materialise(feeds, "feeds"), scope).drop("description")
+    return quality.evaluate_checks(fact, feeds, scope, raw=snapshots).drop("description")
 
 
 def publication_gate_history(spark: SparkSession, data_dir: str) -> DataFrame:
