@@ -5,13 +5,15 @@ from types import SimpleNamespace
 import pytest
 
 from pumphouse.operators.fact import FACT_SCHEMA, build_fact
+from pumphouse.operators.manifest import ENTRY_SCHEMA
 from pumphouse.operators.staging import stage
 from pumphouse.plans import merges
-from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, SERIES
+from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, SERIES, SNAPSHOT
 from pumphouse.sources import scratch
 from pumphouse.sources.tables import AppendOnlyTable, KeyedTable
 from tests.support import (
     RAW_NOTICE_SCHEMA,
+    RUN_AT,
     TODAY,
     days_ago,
     feed,
@@ -113,6 +115,22 @@ def test_merging_a_feed_writes_only_the_differences(spark, tmp_path):
     assert rows(merges.merge_feed(staged, served), "inserted", "deleted") == [(0, 0), (0, 0)]
 
 
+def test_manifest_entries_are_inserted_replaced_or_kept(spark, tmp_path):
+    def entries(origin, *days):
+        return frame(ENTRY_SCHEMA, [(1, day, RUN_AT, origin) for day in days])
+
+    manifest = KeyedTable(spark, str(tmp_path), ENTRY_SCHEMA, SNAPSHOT)
+    merges.upsert_entries(manifest, entries("old", days_ago(14), days_ago(7)))
+    merged = merges.upsert_entries(manifest, entries("new", days_ago(7), TODAY))
+    assert rows(merged, "snapshot_date", "action", "origin") == [
+        (days_ago(14), "kept", "old"),
+        (days_ago(7), "replaced", "new"),
+        (TODAY, "inserted", "new"),
+    ]
+    again = merges.upsert_entries(manifest, entries("new", days_ago(7), TODAY))
+    assert rows(again.drop("action")) == rows(merged.drop("action"))
+
+
 def test_merging_notices_equals_a_rebuild_and_can_be_repeated(spark, tmp_path):
     fact = KeyedTable(spark, str(tmp_path), FACT_SCHEMA, SERIES)
     untouched, conflict = weekly([3.0, 3.1], outlet=3), weekly([9.0], last=days_ago(7))
