@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumphouse.operators.crude import crude_calendar, weekly_changes, with_crude
+from pumphouse.operators.crude import crude_calendar, quote_change, weekly_changes, with_crude
 from pumphouse.schema import SERIES
 
 
@@ -19,8 +19,10 @@ def fit_pass_through(
     regressors, least squares has a closed form in the covariances, so every series is fitted by
     one aggregation. Series with too few rows, moves or distinct crude changes are left out.
     """
-    calendar = crude_calendar(quotes, as_of, {"crude_to": 7, "crude_from": 28})
-    crude_change = F.col("crude_to") - F.col("crude_from")
+    calendar = crude_calendar(quotes, as_of, {"crude_to": 7, "crude_from": 28}).select(
+        "price_date", quote_change("crude_to", "crude_from").alias("crude_change")
+    )
+    crude_change = F.col("crude_change")
     pairs = (
         with_crude(weekly_changes(prices), calendar)
         .where(crude_change.isNotNull())

@@ -4,21 +4,39 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONFIG = {
+# Settings that can only be made before the session starts.
+STARTUP_CONFIG = {
     "spark.ui.enabled": "false",
+    # A refresh generates several times the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Defaults that give way to whatever the caller, the submitter or the cluster has set.
+RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A feed row takes about 5 bytes in Parquet and 15 in a shuffle, but some 250 once it is
+    # unpivoted and sorted. Tasks of the default sizes would be few, slow and spilling.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default INT96, these timestamps carry statistics that filters can skip on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A refresh generates several times the 100 classes that Spark keeps compiled by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make those of the settings that the session does not have yet, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -26,4 +44,6 @@ def build_session(
     builder = SparkSession.builder.appName("pumphouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_CONFIG, **(config or {})}).getOrCreate()
+    apply_defaults(spark, RECOMMENDED_CONFIG)
+    return spark

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from pumphouse.session import apply_defaults
 from pumphouse.sources import files
 from pumphouse.sources.inputs import read_files
 
@@ -47,13 +48,11 @@ def watch_files(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state defaults that the session does not set itself, while a query starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+    applied = apply_defaults(spark, _STATE_DEFAULTS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
@@ -65,7 +64,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.progress_folder = f"{folder}/progress"
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -77,7 +76,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input at an interval such as '1 minute', or else what is there and stop."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+        writer = self.writer(stream).option("checkpointLocation", self.progress_folder)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _state_on_disk(self.spark):
             return writer.trigger(**trigger).start()
@@ -96,8 +95,12 @@ class TableJob(StreamJob):
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = self.transform(stream).writeStream.outputMode("update")
-        return updates.foreachBatch(lambda batch, number: self.store(batch, f"batch{number}"))
+        def store_labelled(batch: DataFrame, number: int) -> None:
+            # Batch numbers start again when the progress folder is new, but the query's id changes.
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.store(batch, f"{query_id[:8]}-batch{number}")
+
+        return self.transform(stream).writeStream.outputMode("update").foreachBatch(store_labelled)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -82,6 +82,13 @@ def test_the_crude_calendar_carries_the_last_usable_quote():
     assert column(calendar, "earlier") == [None, None, 70.0, 70.0, 70.0]
 
 
+def test_there_is_no_correlation_with_crude_that_rises_evenly():
+    rising = [(days_ago(7 * week), round(64.3 - 0.1 * week, 2)) for week in range(20)]
+    quotes = frame("quote_date date, usd_per_barrel double", rising)
+    found = crude.lag_correlation(in_one_region(weekly([2.0, 2.1, 2.1, 2.4, 2.2])), quotes, TODAY)
+    assert rows(found, "lag_weeks", "pairs", "correlation") == [(lag, 4, None) for lag in range(9)]
+
+
 def test_estimated_quantiles_are_real_prices_within_a_percent_of_their_rank(spark, data_dir):
     estimates = records(analysis.approx_price_quantiles(spark, data_dir))
     grouped = "SELECT (fuel_type, year(price_date)), list(price_rm) FROM ({}) GROUP BY ALL"

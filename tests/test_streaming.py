@@ -137,6 +137,14 @@ def test_a_file_that_was_written_long_before_it_arrived_is_not_skipped(spark, in
     assert rows(job.catch_up(stream), "notice_id") == [(1,), (2,)]
 
 
+def test_a_job_that_starts_over_with_its_tables_counts_each_notice_once(spark, inbox, folder):
+    job = notices.WeeklyNoticeStats(spark, str(folder))
+    job.catch_up(inbox.announce(notice(1, 2.0)))
+    job.progress_folder = str(folder / "new_progress")
+    stats = job.catch_up(inbox.announce(notice(2, 3.0)))
+    assert rows(stats, "notices", "avg_price_rm") == [(2, 2.5)]
+
+
 def test_each_bad_notice_is_quarantined_for_its_first_fault(spark, inbox, folder):
     job = notices.NoticeValidation(spark, str(folder))
     job.catch_up(
