@@ -41,9 +41,13 @@ def discover_grades(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> dic
     return grades
 
 
+def has_row_kinds(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> bool:
+    """Whether the feed has a column that tells prices from other rows."""
+    return layout.kind_column.lower() in {name.lower() for name in feed.columns}
+
+
 def _is_wanted_kind(feed: DataFrame, layout: FeedLayout) -> Column:
-    has_kinds = layout.kind_column.lower() in {name.lower() for name in feed.columns}
-    if layout.kind is None or not has_kinds:
+    if layout.kind is None or not has_row_kinds(feed, layout):
         return F.lit(True)
     return named(layout.kind_column).eqNullSafe(layout.kind)
 
