@@ -8,9 +8,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumphouse.session import session_defaults
 from pumphouse.sources.files import write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -41,9 +43,12 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and keep them in the shared folder.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner how large
-    the rows really are.
+    the rows really are. The shuffle files that led to them are of no further use, so Spark is asked
+    to free them at once, not at some later garbage collection.
     """
-    return write_folder(rows, new_folder(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    with session_defaults(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        return write_folder(rows, new_folder(spark, purpose))
 
 
 @contextmanager
