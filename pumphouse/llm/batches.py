@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 # Text that a kernel works on at a time. Its working arrays are many times larger.
 BATCH_BYTES = 1 << 19
 _ROW_OVERHEAD_BYTES = 64
+_SLABS = 256
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -45,6 +46,38 @@ def map_batches(
     return rows.mapInArrow(typed, spark_schema)
 
 
+def sum_arrays(
+    rows: DataFrame, add_batch: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The array of fixed shape to which ``add_batch`` adds every small batch of texts.
+
+    Each task keeps one running sum. Those are added slab by slab across the cluster, so only the
+    total is fetched, however many tasks there are.
+    """
+
+    def within_task(batches: Batches):
+        total = np.zeros(shape)
+        for batch in small_batches(batches):
+            add_batch(total, batch)
+        slabs = enumerate(np.array_split(total.ravel(), _SLABS))
+        yield as_columns((number, slab.tobytes()) for number, slab in slabs if slab.any())
+
+    def across_tasks(batches: Batches):
+        totals = {}
+        for batch in batches:
+            for number, slab in zip(batch["slab"].to_pylist(), batch["sums"]):
+                totals[number] = totals.get(number, 0) + np.frombuffer(slab.as_buffer())
+        yield as_columns((number, slab.tobytes()) for number, slab in totals.items())
+
+    schema = "slab int, sums binary"
+    partial = map_batches(rows, within_task, schema).repartition("slab")
+    total = np.zeros(shape)
+    slabs = np.array_split(total.ravel(), _SLABS)
+    for number, sums in map_batches(partial, across_tasks, schema).collect():
+        slabs[number][:] = np.frombuffer(sums)
+    return total
+
+
 def as_columns(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows turned into the columns that a kernel yields."""
     return list(zip(*rows))

@@ -1,15 +1,21 @@
 """Ready-made corpus queries: each applies one operator to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumphouse.llm.chunked_bpe import decode_documents, encode_documents
+from pumphouse.llm.decontamination import find_leaks
+from pumphouse.llm.embedding_duplicates import embedding_groups
+from pumphouse.llm.language import fit_languages, identify_languages
+from pumphouse.llm.near_duplicates import OddSketches, near_duplicate_groups
+from pumphouse.llm.personal_data import BASE_KINDS, find_personal_data
+from pumphouse.llm.repeated_passages import find_repeats, with_originals
 from pumphouse.llm.token_counts import count_tokens
 from pumphouse.llm.token_files import read_token_files, write_token_files
 from pumphouse.llm.tokenizer import id_count, tokenizer_file
 from pumphouse.llm.url_filter import judge_urls
 from pumphouse.sources.inputs import read_table
-from pumphouse.sources.scratch import new_folder
+from pumphouse.sources.scratch import materialise, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
@@ -75,3 +81,56 @@ def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -
         id_count("token_ids").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        own = F.filter(base, lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["is_base"])
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that documents share, with the earlier one it repeats."""
+    repeats = find_repeats(read_table(spark, data_dir, "documents"))
+    return with_originals(materialise(repeats, "repeats"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, from a cosine of 0.93."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, which share 85% of their three-word shingles."""
+    method = OddSketches(shingle_words=3, threshold=0.85)
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), method)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third are held out of training, to measure it by."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_languages(documents.where(~held_out))
+    return identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, word for word or reworded, with the evidence."""
+    documents = read_table(spark, data_dir, "documents")
+    return find_leaks(documents, read_table(spark, data_dir, "benchmark"))
