@@ -71,8 +71,10 @@ class OddSketches:
 
     def _minima(self, shingle_set: np.ndarray) -> np.ndarray:
         minima = np.full(self.samples, np.iinfo(np.uint32).max, np.uint32)
-        for first in range(0, len(shingle_set), _SHINGLES_AT_ONCE):
-            part = shingle_set[first : first + _SHINGLES_AT_ONCE].astype(np.uint32)
+        # Odd factors permute the odd numbers. A zero would be the minimum of every permutation.
+        odd = shingle_set.astype(np.uint32) | 1
+        for first in range(0, len(odd), _SHINGLES_AT_ONCE):
+            part = odd[first : first + _SHINGLES_AT_ONCE]
             np.minimum(minima, (part[:, None] * self._permutations).min(axis=0), out=minima)
         return minima
 
