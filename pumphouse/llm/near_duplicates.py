@@ -182,12 +182,13 @@ def _links(members: DataFrame, suspects: DataFrame, method: OddSketches) -> Data
 
     anchored = _confirmed_links(_anchor_tiles(crowded), suspects, method)
     grouped = members.join(anchored, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    largest = (
+    largest = materialise(
         grouped.where(is_crowded)
         .groupBy("bucket", "group")
         .agg(F.sum("weight").alias("load"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("load", "group")).alias("largest"))
+        .agg(F.max(F.struct("load", "group")).alias("largest")),
+        "largest-groups",
     )
     settled = F.col("group") == F.col("largest.group"), F.coalesce("largest.load", F.lit(0))
     tiles = cut_tiles(grouped.join(largest, "bucket", "left"), method.block_size, settled)

@@ -20,13 +20,15 @@ _PAIRS_AT_ONCE = 1 << 12
 def shared_buckets(items: DataFrame) -> DataFrame:
     """From ``id``, ``weight`` and ``buckets``, a row for each bucket that an item is not alone in.
 
-    The rows also tell the bucket's total weight as ``load``, and its ``lowest`` id.
+    The rows also tell the bucket's total weight as ``load``, and its ``lowest`` id. Those are
+    stored before they are joined back, since Spark splits no hot key of a join with an aggregation.
     """
     members = items.select("id", "weight", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.sum("weight").alias("load"), F.min("id").alias("lowest"), F.count("*").alias("members")
     )
-    return members.join(buckets.where(F.col("members") > 1).drop("members"), "bucket")
+    shared = materialise(buckets.where(F.col("members") > 1).drop("members"), "buckets")
+    return members.join(shared, "bucket")
 
 
 def cut_tiles(
