@@ -26,7 +26,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def texts_of(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and the :func:`whole_text`."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return documents.select(F.col("doc_id").cast("long"), whole_text()).toDF("doc_id", "text")
 
 
 def map_batches(
@@ -106,7 +106,7 @@ def small_batches(
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings in one array, and the offsets that divide them. Nothing is copied."""
+    """A view of the bytes of all strings, and the offsets that divide them."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]

@@ -52,6 +52,10 @@ class _Run(NamedTuple):
     source_start: int
     source_end: int
 
+    def gap_to(self, later: "_Run") -> int:
+        """The distance to a later run, in whichever text it is greater."""
+        return max(later.start - self.end, abs(later.source_start - self.source_end))
+
 
 class _Source:
     """A text that passages may be copied from."""
@@ -82,7 +86,8 @@ class CompactWindows:
     """What counts as a repeated passage, and the min-hashes that find one.
 
     Two passages of ``min_words`` become candidates if ``agreeing`` of their ``hashes`` min-hashes
-    are equal. At similarity 0.8 three of six are, 98 times in 100; a longer passage has more chances.
+    are equal. At similarity 0.8 three of six are, 98 times in 100; a longer passage has more
+    chances.
     """
 
     min_words: int = 50
@@ -143,7 +148,7 @@ class CompactWindows:
                 if (similarity := common / (len(own) + len(other) - common)) >= self.threshold:
                     yield _Run(runs[0].start, runs[-1].end, low, high), similarity
                     continue
-            gaps = [max(b.start - a.end, abs(b.source_start - a.source_end)) for a, b in pairwise(runs)]
+            gaps = [earlier.gap_to(later) for earlier, later in pairwise(runs)]
             cut = 1 + max(range(len(gaps)), key=lambda n: (gaps[n], -abs(2 * n - len(gaps))))
             pending += [runs[:cut], runs[cut:]]
 
@@ -154,9 +159,9 @@ class CompactWindows:
             copies = self._shingles(batch["excerpt"]).per_text()
             distinct = batch["text"].dictionary_encode()
             sources = self._shingles(distinct.dictionary).per_text()
-            places = zip(*batch.select(["doc_id", "source_id", "start"]).to_pydict().values())
+            places = batch.select(["doc_id", "source_id", "start"]).to_pydict().values()
             found = []
-            for (doc_id, source_id, at), copy, n in zip(places, copies, distinct.indices.to_numpy()):
+            for doc_id, source_id, at, copy, n in zip(*places, copies, distinct.indices.to_numpy()):
                 if not np.array_equal(held, sources[n]):
                     held, source = sources[n], _Source(sources[n].tolist())
                 for run, similarity in self.similar_passages(copy.tolist(), source):
@@ -166,7 +171,7 @@ class CompactWindows:
             yield as_columns(found)
 
     def fingerprints(self, batches: Batches):
-        """Kernel: a hash of the words of every shortest passage in each document's ``stretches``."""
+        """Kernel: a hash of the words of every shortest passage in the ``stretches``."""
         for batch in small_batches(batches):
             words = split_words(batch["text"])
             starts, ends = map(np.asarray, batch["stretches"].flatten().flatten())

@@ -109,10 +109,10 @@ def embedding_groups(embeddings: DataFrame, method: StableHashing = StableHashin
     threshold. A component is named after its lowest id, which is the one kept. Equal vectors are
     collapsed first and counted by their number, and links are counted where they are found.
 
-    A row is linked with nothing if its label is null, or if its vector is null, empty, zero or holds
-    a null or non-finite number. Vectors of different lengths are never linked. Rows that repeat an
-    id give one row, for the greatest label and vector among them; rows without an id give none, and
-    neither does an empty table.
+    A row is linked with nothing if its label is null, or if its vector is null, empty, zero or
+    holds a null or non-finite number. Vectors of different lengths are never linked. Rows that
+    repeat an id give one row, for the greatest label and vector among them; rows without an id give
+    none, and neither does an empty table.
     """
     # Two 64-bit hashes stand for the label and the vector.
     digest = F.struct(F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label"))

@@ -51,7 +51,7 @@ _EXCERPT_CHARS = (12, 48, 192, 480)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes and offsets, in lower case and with one blank for each run of non-letters."""
+    """The texts' bytes and offsets, in lower case, with one blank for a run of non-letters."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     data = _LETTERS_ONLY.take(data)
     follows_letter = np.append(False, data != ord(" "))
@@ -145,7 +145,7 @@ def fit_languages(
     """
     spark = labelled.sparkSession
     sample = materialise(_training_sample(labelled, per_language), "language-sample")
-    languages = sorted(row.lang for row in sample.where(F.col("rank") == 1).select("lang").collect())
+    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     if not languages:
         return LanguageModel((), np.zeros((0, 1 << _FEATURE_BITS), np.float32))
 
@@ -179,7 +179,8 @@ def fit_languages(
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
     """``lang_pred`` and ``score`` of the text, as a struct."""
-    languages, weights = model.languages, documents.sparkSession.sparkContext.broadcast(model.weights)
+    languages = model.languages
+    weights = documents.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -196,18 +197,20 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, ``lang_pred`` and ``score``, from its whole text and without a shuffle.
+    """Each row's ``doc_id``, ``lang_pred`` and ``score``, from its whole text, without a shuffle.
 
     The score is the winning language's output, cut to the range 0 to 1; it is low for a text unlike
-    all languages. A tie goes to the first language in order. A text that is null or has no letter is
-    'und' with score 0. Any other is null with score 0 if the model knows no language. Repeated rows
-    and rows without an id are scored like any other, and an empty table gives no rows.
+    all languages. A tie goes to the first language in order. A text that is null or has no letter
+    is 'und' with score 0. Any other is null with score 0 if the model knows no language. Repeated
+    rows and rows without an id are scored like any other, and an empty table gives no rows.
     """
     texts = texts_of(documents)
-    return texts.select("doc_id", _prediction(texts, model).alias("guess")).select("doc_id", "guess.*")
+    return texts.withColumn("guess", _prediction(texts, model)).select("doc_id", "guess.*")
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.2
+) -> DataFrame:
     """The documents, with all columns, that some language claims with at least ``min_score``.
 
     A model that knows no language rejects only the texts without a letter.

@@ -69,9 +69,10 @@ class Bootstrap:
     """How cautious the bootstrap is.
 
     A pattern's score is the summed confidence of its instances of one kind, over the number of all
-    its instances plus ``doubt``; from ``min_pattern_score`` it is reliable. An instance is accepted,
-    with the score of its best pattern as confidence, if its patterns score ``min_instance_score``
-    on average. That keeps out common strings that only stray into a reliable pattern.
+    its instances plus ``doubt``; from ``min_pattern_score`` it is reliable. An instance is
+    accepted, with the score of its best pattern as confidence, if its patterns score
+    ``min_instance_score`` on average. That keeps out common strings that only stray into a reliable
+    pattern.
     """
 
     iterations: int = 3
@@ -156,9 +157,9 @@ def _gather(edges: DataFrame, scored: DataFrame, sender: str, receiver: str) ->
     return (
         edges.join(scored, sender, "left")
         .groupBy(receiver, "kind")
-        .agg(F.count("*").alias("edges"), F.sum("score").alias("mass"), F.max("score").alias("best"))
+        .agg(F.count("*").alias("n"), F.sum("score").alias("mass"), F.max("score").alias("best"))
         .groupBy(receiver)
-        .agg(F.sum("edges").alias("degree"), F.max(F.struct("mass", "best", "kind")).alias("top"))
+        .agg(F.sum("n").alias("degree"), F.max(F.struct("mass", "best", "kind")).alias("top"))
         .select(receiver, "degree", "top.*")
     )
 

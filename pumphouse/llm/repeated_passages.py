@@ -144,8 +144,8 @@ def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()
 
     The passage is ``doc_id``, ``start_word`` and ``end_word``, counting words between white space
     from 0, end exclusive. The same three with ``source_`` in front give the earlier passage, and
-    ``similarity`` is the Jaccard similarity of their shingles. Passages of one document may overlap.
-    Repeats within a single document are not looked for, and clean documents have no rows.
+    ``similarity`` is the Jaccard similarity of their shingles. Passages of one document may
+    overlap. Repeats within a single document are not looked for, and clean documents have no rows.
 
     Null, empty and short texts hold no passage. Rows that repeat an id are one document, with the
     greatest of their texts; rows without an id are left out. An empty table gives no rows.
@@ -165,7 +165,7 @@ def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()
 
 
 def with_originals(repeats: DataFrame) -> DataFrame:
-    """Add a row for each passage that others repeat, as its own source; ``is_repeat`` tells which."""
+    """Add each passage that others repeat, as its own source; ``is_repeat`` tells them apart."""
     place = ["doc_id", "start_word", "end_word"]
     originals = (
         repeats.select(*(f"source_{name}" for name in place))
@@ -179,7 +179,9 @@ def with_originals(repeats: DataFrame) -> DataFrame:
 def _without_words(text: Column, stretches: Column) -> Column:
     """The text without the words of stretches that do not overlap, nor the blanks between them."""
 
-    def cut(whole: pa.Array, removed: list[dict]) -> str:
+    def cut(whole: pa.Array, removed: list[dict] | None) -> str | None:
+        if not removed or whole.null_count:
+            return whole[0].as_py()
         words, (data, _) = split_words(whole), flat_bytes(whole)
         is_kept = np.ones(len(data), bool)
         for one in removed:
@@ -190,8 +192,7 @@ def _without_words(text: Column, stretches: Column) -> Column:
     @F.arrow_udf("string")
     def cut_all(texts: pa.Array, listed: pa.Array) -> pa.Array:
         rows = enumerate(listed.to_pylist())
-        kept = [cut(texts[n : n + 1], own) if own and texts[n].is_valid else texts[n] for n, own in rows]
-        return pa.array(kept, pa.string())
+        return pa.array([cut(texts[row : row + 1], removed) for row, removed in rows], pa.string())
 
     return cut_all(text, stretches)
 

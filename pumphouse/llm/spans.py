@@ -50,7 +50,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap, for a pattern that never matches emptily.
 
-    Each has its ``value``, ``start`` and ``end``, and a little of the text ``before`` and ``after``.
+    Each has its ``value``, ``start`` and ``end``, and a little of the text ``before`` and
+    ``after``.
     """
 
     def located(values: Column, gaps: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumphouse.llm.batches import Batches, balanced_ranges, map_batches, spread
+from pumphouse.sources.scratch import materialise
 
 _ROWS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 1 << 12
@@ -75,7 +76,7 @@ def map_tiles(
     return map_batches(ordered, lambda batches: kernel(whole_tiles(batches)), schema)
 
 
-def tile_pairs(batch: pa.RecordBatch, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tile_pairs(batch: pa.RecordBatch, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Slabs of the row numbers to compare, given every row's bucket in each hash table.
 
     Two rows that share several buckets are paired only in the first of them. In a tile without a

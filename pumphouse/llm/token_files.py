@@ -93,7 +93,7 @@ class SequenceFile:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
     def documents(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The documents' ids, all their tokens without padding, and the offsets that divide them."""
+        """The documents' ids, their tokens without padding, and the offsets that divide those."""
         rows = self._reader.read_all().combine_chunks().to_batches()[0]
         tokens = rows["input_ids"].flatten().filter(rows["attention_mask"].flatten()).to_numpy()
         row_starts = rows["doc_starts"].value_parent_indices().to_numpy() * self.sequence_length
@@ -184,7 +184,8 @@ def write_token_files(
             yield [[_file_bytes(doc_ids, encoded, sequence_length, place)]]
             place["offset"] += held
 
-    ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = texts_of(documents).repartitionByRange("doc_id")
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     contents = map_batches(ordered, pack, "content binary").select(F.col("content").cast("string"))
     contents.write.option("maxRecordsPerFile", 1).text(
         f"{path}/sequences", compression="none", lineSep=_MAGIC

@@ -76,7 +76,7 @@ def judge_urls(
 
     def ranked(rule: Column) -> Column:
         verdict = F.when(blocks.holds(rule), "block").otherwise("allow")
-        return F.struct(F.length(rule).alias("length"), verdict.alias("verdict"), rule.alias("rule"))
+        return F.struct(F.length(rule), verdict.alias("verdict"), rule.alias("rule"))
 
     winner = F.array_max(F.transform(F.filter(keys, is_rule.holds), ranked))
     return parsed.withColumn("winner", winner).select(

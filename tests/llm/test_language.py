@@ -55,7 +55,8 @@ def test_a_text_scores_alike_whatever_its_neighbours(model):
 
 def test_short_shouted_and_mixed_texts_go_to_their_main_language(model):
     texts = [speech(lang, count) for lang in SYLLABLES for count in (1, 30)]
-    texts += [speech("ak", 30).upper().replace(" ", "!! "), speech("ka", 900) + speech("kl", 40_000)]
+    texts += [speech("ak", 30).upper().replace(" ", "!! ")]
+    texts += [speech("ka", 900) + speech("kl", 40_000)]
     found = identify_languages(corpus(texts), model)
     assert model.languages == ("ak", "ka", "kl")
     assert column(found, "lang_pred", "doc_id") == ["ka", "ka", "ak", "ak", "kl", "kl", "ak", "kl"]
@@ -76,7 +77,7 @@ def test_without_labelled_rows_nothing_is_predicted_and_no_prose_rejected(model)
     assert rows(identify_languages(corpus([]), model)) == []
 
 
-def test_the_query_is_accurate_on_held_out_documents_without_their_labels(spark, data_dir, tmp_path):
+def test_the_query_is_accurate_without_the_held_out_labels(spark, data_dir, tmp_path):
     given = rows(read_table(spark, data_dir, "documents"), "doc_id", "text", "lang")
     truth = {n: lang for n, _, lang in given if zlib.crc32(str(n).encode()) % 3 == 1}
     masked = [(n, text, "leak" if n in truth else lang) for n, text, lang in given]

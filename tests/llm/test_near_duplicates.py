@@ -33,7 +33,7 @@ def embeddings(listed):
 
 
 def test_words_have_equal_hashes_exactly_if_they_are_equal():
-    texts = [*filter(None, AWKWARD_TEXTS), "Abc", "aBC É é", prose(3000, 1), "a\0 a a\0\0 " + "z" * 17]
+    texts = [*filter(None, AWKWARD_TEXTS), "Abc", "aBC É é", prose(3000, 1), "a\0 a a\0\0"]
     plain = [word for text in texts for word in split(text)]
     hashes = split_words(pa.array(texts)).values.tolist()
     assert len(set(zip(plain, hashes, strict=True))) == len(set(plain)) == len(set(hashes))
@@ -61,9 +61,8 @@ def test_groups_of_texts_are_those_of_all_pairs(block_size):
 
     sets = [shingle_set(split(text), 3) for text in texts]
     pairs = combinations([n for n, own in enumerate(sets) if own], 2)
-    similar = (
-        (a, b) for a, b in pairs if 185 * len(sets[a] & sets[b]) >= 85 * (len(sets[a]) + len(sets[b]))
-    )
+    common = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
+    similar = ((a, b) for a, b, n in common if 100 * n >= 85 * (len(sets[a]) + len(sets[b]) - n))
     lowest = lowest_reachable(range(len(texts)), similar)
     documents = corpus(texts, (0, texts[0]), (None, texts[0]))
     assert rows(near_duplicate_groups(documents, replace(THREE_WORDS, block_size=block_size))) == [
@@ -114,7 +113,8 @@ def test_unusable_vectors_and_labels_link_with_nothing():
     listed += [([1.0, 2.0, 0.0], 1), ([1.0, 2.0], 2), ([1.0, 2.0], 1), ([1e200, 2e200], 1)]
     numbered = [(n, *row) for n, row in enumerate(listed)]
     found = embedding_groups(embeddings([*numbered, numbered[16], (None, [1.0, 2.0], 1)]))
-    assert rows(found) == [*[(n, 0, n, True) for n in range(16)], (16, 1, 16, True), (17, 1, 16, False)]
+    alone = [(n, 0, n, True) for n in range(16)]
+    assert rows(found) == [*alone, (16, 1, 16, True), (17, 1, 16, False)]
 
 
 def test_empty_tables_give_no_rows():

@@ -45,14 +45,15 @@ def base_spans(text):
 
 
 def spans_of(found, is_base):
-    return {
-        row["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["is_base"] == is_base]
-        for row in records(found)
-    }
+    def listed(spans):
+        return [(s["kind"], s["start"], s["end"]) for s in spans if s["is_base"] == is_base]
+
+    return {row["doc_id"]: listed(row["spans"]) for row in records(found)}
 
 
 def test_base_spans_are_those_of_the_plain_expressions():
-    pieces = [*"a_.@- +()😀\n", "1", "25", "256", "007", ".1", "4111 1111 ", "b@c.d", "+1 555", "9.9"]
+    pieces = [*"a_.@- +()😀\n", "1", "25", "256", "007", ".1"]
+    pieces += ["4111 1111 ", "b@c.d", "+1 555", "9.9"]
     texts = ["".join(random.Random(seed).choices(pieces, k=150)) for seed in range(300)]
     texts += [*AWKWARD_TEXTS, "a@b.c_d@e.f", "4111 1111 1111 1111", "1.2.3.4 é " * 700]
     expected = {doc_id: base_spans(text) for doc_id, text in enumerate(texts)}
@@ -83,7 +84,8 @@ def test_seeds_teach_patterns_whose_finds_teach_further_ones(iterations):
     ]
     found = spans_of(find_personal_data(corpus(texts), None, Bootstrap(iterations)), is_base=False)
     second_hand = [("phone", 11, 19)] if iterations > 1 else []
-    assert [found[n] for n in range(5)] == [[("phone", 18, 26)], second_hand, [], [("phone", 5, 13)], []]
+    expected = [[("phone", 18, 26)], second_hand, [], [("phone", 5, 13)], []]
+    assert [found[n] for n in range(5)] == expected
 
 
 def test_redaction_covers_given_kinds_and_keeps_all_rows_and_columns():
