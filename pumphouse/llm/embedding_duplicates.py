@@ -7,7 +7,7 @@ at least one table. Only vectors that share a bucket have their exact cosine tak
 """
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from pumphouse.llm.batches import Batches, as_lists, map_batches, spread
 from pumphouse.llm.components import lowest_linked, unite
-from pumphouse.llm.tiles import cut_tiles, map_tiles, shared_buckets, tile_pairs
+from pumphouse.llm.tiles import cut_tiles, map_tiles, pick_anchors, shared_buckets, tile_pairs
 from pumphouse.llm.words import combine, mix
 from pumphouse.sources.scratch import materialise
 
 _VECTORS_AT_ONCE = 512
+# How many unrelated vectors each may expect to meet in one table.
+_CHANCE_MEETINGS = 1 / 8
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -36,11 +38,10 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 class StableHashing:
     """The cosine that links, and the hash tables that find such pairs.
 
-    There are enough tables to find a pair at the threshold with probability ``recall``; closer
-    pairs are found more surely. ``cell_width`` is in units of the distance at the threshold. Each
-    further projection leaves unrelated vectors 2.6 times fewer meetings per table and needs a
-    quarter more tables, so raise ``projections`` by two or three for every tenfold growth of a
-    label beyond 100,000 vectors.
+    A table has at least ``projections``, and there are enough tables to find a pair at the
+    threshold with probability ``recall``; closer pairs are found more surely. ``cell_width`` is in
+    units of the distance at the threshold, and ``block_size`` is the number of vectors in a
+    bucket's block.
     """
 
     threshold: float = 0.93
@@ -50,13 +51,27 @@ class StableHashing:
     block_size: int = 512
     _directions: dict[int, np.ndarray] = field(default_factory=dict, init=False, compare=False)
 
+    @property
+    def _reach(self) -> float:
+        """The distance between unit vectors at the threshold."""
+        return math.sqrt(max(2 - 2 * self.threshold, 1e-9))
+
+    def _same_cell(self, distance: float) -> float:
+        """The chance that one projection does not part two vectors so far apart."""
+        width = self.cell_width * self._reach / distance
+        straddles = math.sqrt(2 / math.pi) / width * -math.expm1(-(width**2) / 2)
+        return math.erf(width / math.sqrt(2)) - straddles
+
     @property
     def tables(self) -> int:
         """The number of tables that the recall takes."""
-        width = self.cell_width
-        straddles = math.sqrt(2 / math.pi) / width * -math.expm1(-(width**2) / 2)
-        same_cell = math.erf(width / math.sqrt(2)) - straddles
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-(same_cell**self.projections)))
+        same_bucket = self._same_cell(self._reach) ** self.projections
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-same_bucket))
+
+    def sized_for(self, n_vectors: int) -> "StableHashing":
+        """The same recall, with the projections that keep chance meetings rare among so many."""
+        needed = math.log(_CHANCE_MEETINGS / max(n_vectors, 1), self._same_cell(math.sqrt(2)))
+        return replace(self, projections=max(self.projections, math.ceil(needed)))
 
     def buckets(self, units: np.ndarray, scopes: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in every table. Different scopes have different buckets."""
@@ -64,7 +79,7 @@ class StableHashing:
         if size not in self._directions:
             # A longer matrix starts with the rows of a shorter one, so padding changes no bucket.
             self._directions[size] = np.random.default_rng(0).standard_normal((size, count))
-        width = self.cell_width * math.sqrt(max(2 - 2 * self.threshold, 1e-9))
+        width = self.cell_width * self._reach
         shifts = np.random.default_rng(1).random(count)
         cells = np.floor(units @ self._directions[size] / width + shifts).astype(np.int64)
         salts = mix((scopes[:, None] + np.arange(self.tables)).view(np.uint64))
@@ -79,15 +94,28 @@ class StableHashing:
                 buckets = self.buckets(_unit_rows(part["embedding"]), part["scope"].to_numpy())
                 yield part["id"], as_lists(buckets)
 
+    def join_anchors(self, batches: Batches):
+        """Kernel: the vectors within half the threshold's angle of their anchor.
+
+        By the triangle inequality those are all linked with each other.
+        """
+        half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-12
+        for batch in batches:
+            cosines = np.vecdot(_unit_rows(batch["embedding"]), _unit_rows(batch["centre"]))
+            joining = batch.filter(cosines > half_angle_cosine)
+            yield joining["id"], joining["anchor"], joining["copies"]
+
     def link(self, batches: Batches):
-        """Kernel: each linked vector's number of links in some tiles, and the lowest id reached."""
+        """Kernel: each vector's links to other groups in some tiles, and the lowest id reached."""
         for batch in batches:
             units, copies = _unit_rows(batch["embedding"]), batch["copies"].to_numpy()
+            groups = batch["group"].to_numpy()
             ids, places = np.unique(batch["id"].to_numpy(), return_inverse=True)
             n_links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
             # Hashing again is cheaper than shuffling the buckets, which outweigh the vectors.
             for left, right in tile_pairs(batch, self.buckets(units, batch["scope"].to_numpy())):
                 is_linked = np.einsum("ij,ij->i", units[left], units[right]) >= self.threshold
+                is_linked &= groups[left] != groups[right]
                 left, right = left[is_linked], right[is_linked]
                 np.add.at(n_links, places[left], copies[right])
                 np.add.at(n_links, places[right], copies[left])
@@ -102,6 +130,30 @@ def _has_direction(vector: str) -> Column:
     return (extent > 0) & (extent < math.inf) & ~F.exists(vector, F.isnull)
 
 
+def _links(distinct: DataFrame, method: StableHashing) -> DataFrame:
+    """Rows of ``id``, a part of its ``n_links``, and a ``lowest`` id that it is connected to."""
+    largest_scope = distinct.groupBy("scope").count().agg(F.max("count")).first()[0]
+    method = method.sized_for(largest_scope or 0)
+    vectors = distinct.drop("digest")
+    hashed = map_batches(vectors, method.hash_vectors, "id long, buckets array<long>")
+    members = shared_buckets(hashed.withColumn("weight", F.lit(1)))
+
+    def between(groups: DataFrame | None) -> DataFrame:
+        tiles = cut_tiles(members, method.block_size, groups).join(vectors, "id")
+        return map_tiles(tiles, method.link, "id long, n_links long, lowest long")
+
+    if (anchors := pick_anchors(members, method.block_size)) is None:
+        return between(None)
+    centres = vectors.select("id", "embedding").toDF("anchor", "centre")
+    pairs = anchors.join(vectors, "id").join(centres, "anchor")
+    groups = materialise(
+        map_batches(pairs, method.join_anchors, "id long, group long, copies long"), "groups"
+    )
+    sizes = materialise(groups.groupBy("group").agg(F.sum("copies").alias("size")), "group-sizes")
+    within = groups.join(sizes, "group").select("id", F.col("size") - F.col("copies"), "group")
+    return between(groups.drop("copies")).union(within)
+
+
 def embedding_groups(embeddings: DataFrame, method: StableHashing = StableHashing()) -> DataFrame:
     """Each vector's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -139,19 +191,8 @@ def embedding_groups(embeddings: DataFrame, method: StableHashing = StableHashin
         ),
         "distinct-vectors",
     )
-    hashed = map_batches(
-        distinct.select("id", "scope", "embedding"),
-        method.hash_vectors,
-        "id long, buckets array<long>",
-    )
-    tiles = cut_tiles(shared_buckets(hashed.withColumn("weight", F.lit(1))), method.block_size)
-    filled = tiles.select("tile", "side", "bucket", "id").join(distinct.drop("digest"), "id")
-    found = materialise(
-        map_tiles(filled, method.link, "id long, n_links long, lowest long")
-        .groupBy("id", "lowest")
-        .agg(F.sum("n_links").alias("n_links")),
-        "links",
-    )
+    counts = _links(distinct, method).groupBy("id", "lowest").agg(F.sum("n_links").alias("n_links"))
+    found = materialise(counts, "links")
     classes = (
         distinct.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
         .join(lowest_linked(found.select("id", "lowest")), "id", "left")

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from pumphouse.functions.columns import named
 from pumphouse.llm.batches import Batches, as_lists, as_matrix, map_batches, small_batches, texts_of
 from pumphouse.llm.components import lowest_linked, unite
-from pumphouse.llm.tiles import cut_tiles, map_tiles, shared_buckets, tile_pairs
+from pumphouse.llm.tiles import (
+    TILE_COLUMNS,
+    TILE_SCHEMA,
+    cut_tiles,
+    map_tiles,
+    pick_anchors,
+    shared_buckets,
+    tile_pairs,
+)
 from pumphouse.llm.words import combine, mix, shingles, split_words
 from pumphouse.sources.scratch import materialise
 
@@ -31,8 +39,6 @@ _SHINGLES_AT_ONCE = 256
 _SHINGLES_PER_WEIGHT = 2048
 # The screen lets pairs pass whose estimate is this many standard errors below the threshold.
 _SCREEN_MARGIN = 4.5
-_TILE_SCHEMA = "tile long, side byte, bucket long, id long, group long"
-_TILE_COLUMNS = ["tile", "side", "bucket", "id", "group"]
 
 
 def _sorted_set(values: np.ndarray) -> np.ndarray:
@@ -123,7 +129,7 @@ class OddSketches:
             has_partner = np.zeros(len(batch), bool)
             for left, right in self._plausible_pairs(batch):
                 has_partner[left] = has_partner[right] = True
-            yield batch.select(_TILE_COLUMNS).filter(has_partner).columns
+            yield batch.select(TILE_COLUMNS).filter(has_partner).columns
 
     def confirm(self, batches: Batches):
         """Kernel: links between groups. Pairs that are connected already are not compared."""
@@ -149,50 +155,24 @@ class OddSketches:
 
 def _confirmed_links(tiles: DataFrame, suspects: DataFrame, method: OddSketches) -> DataFrame:
     """Stored pairs of ``id`` and a lower ``group``, which connect all that the tiles link."""
-    sketched = tiles.select(*_TILE_COLUMNS).join(suspects.drop("text"), "id")
-    screened = map_tiles(sketched, method.screen, _TILE_SCHEMA)
+    sketched = tiles.join(suspects.drop("text"), "id")
+    screened = map_tiles(sketched, method.screen, TILE_SCHEMA)
     links = map_tiles(screened.join(suspects, "id"), method.confirm, "id long, group long")
     return materialise(links, "links")
 
 
-def _anchor_tiles(crowded: DataFrame) -> DataFrame:
-    """A tile for each member of crowded buckets, with the id that is lowest in most of them."""
-    anchors = (
-        crowded.where(F.col("lowest") < F.col("id"))
-        .groupBy(F.col("id").alias("tile"))
-        .agg(F.mode("lowest", deterministic=True).alias("anchor"))
-    )
-    return anchors.select("tile", F.explode(F.array("tile", "anchor")).alias("id")).withColumns(
-        {"side": F.lit(0).cast("byte"), "bucket": F.lit(None).cast("long"), "group": F.col("id")}
-    )
-
-
 def _links(members: DataFrame, suspects: DataFrame, method: OddSketches) -> DataFrame:
-    """Links that connect whatever all confirmed candidate pairs would.
-
-    A crowded bucket is mostly one family of near copies. Its members are first linked to an anchor,
-    at one comparison each. The largest group so connected needs no comparing within, which leaves
-    only the pairs with an outsider.
-    """
-    is_crowded = F.col("load") > method.block_size
-    crowded = members.where(is_crowded)
-    if crowded.isEmpty():
-        tiles = cut_tiles(members.withColumn("group", F.col("id")), method.block_size)
-        return _confirmed_links(tiles, suspects, method)
-
-    anchored = _confirmed_links(_anchor_tiles(crowded), suspects, method)
-    grouped = members.join(anchored, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    largest = materialise(
-        grouped.where(is_crowded)
-        .groupBy("bucket", "group")
-        .agg(F.sum("weight").alias("load"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("load", "group")).alias("largest")),
-        "largest-groups",
+    """Links that connect whatever all confirmed candidate pairs would."""
+    if (anchors := pick_anchors(members, method.block_size)) is None:
+        return _confirmed_links(cut_tiles(members, method.block_size, None), suspects, method)
+    # Each member gets a tile of two with its anchor.
+    pairs = anchors.select("id", F.explode(F.array("id", "anchor"))).toDF("tile", "id")
+    tiles = pairs.withColumns(
+        {"side": F.lit(0).cast("byte"), "bucket": F.lit(None).cast("long"), "group": F.col("id")}
     )
-    settled = F.col("group") == F.col("largest.group"), F.coalesce("largest.load", F.lit(0))
-    tiles = cut_tiles(grouped.join(largest, "bucket", "left"), method.block_size, settled)
-    return anchored.union(_confirmed_links(tiles, suspects, method))
+    groups = _confirmed_links(tiles, suspects, method)
+    tiles = cut_tiles(members, method.block_size, groups)
+    return groups.union(_confirmed_links(tiles, suspects, method))
 
 
 def near_duplicate_groups(documents: DataFrame, method: OddSketches = OddSketches()) -> DataFrame:
@@ -215,7 +195,7 @@ def near_duplicate_groups(documents: DataFrame, method: OddSketches = OddSketche
     )
     weight = (F.col("n_shingles") / _SHINGLES_PER_WEIGHT + 1).cast("int")
     distinct = signed.join(firsts, ["id", "digest"], "left_semi").withColumn("weight", weight)
-    members = materialise(shared_buckets(distinct.dropDuplicates(["id", "digest"])), "candidates")
+    members = shared_buckets(distinct.dropDuplicates(["id", "digest"]))
     suspects = materialise(
         signed.join(members.select("id").distinct(), "id")
         .join(texts.withColumnRenamed("doc_id", "id"), "id")

@@ -2,18 +2,25 @@
 
 A bucket is dealt into blocks of bounded weight, and each pair of blocks is a tile. Tiles are spread
 over the tasks, which go through a tile's pairs in slabs. Pairs never become rows.
+
+A crowded bucket is mostly one family of near copies. Its members are therefore first held against
+an anchor, at one comparison each. Those that pass form a group that needs no comparing within,
+which leaves only the pairs with an outsider.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumphouse.llm.batches import Batches, balanced_ranges, map_batches, spread
 from pumphouse.sources.scratch import materialise
 
+TILE_COLUMNS = ["tile", "side", "bucket", "id", "group"]
+TILE_SCHEMA = "tile long, side byte, bucket long, id long, group long"
+
 _ROWS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 1 << 12
 
@@ -29,19 +36,42 @@ def shared_buckets(items: DataFrame) -> DataFrame:
         F.sum("weight").alias("load"), F.min("id").alias("lowest"), F.count("*").alias("members")
     )
     shared = materialise(buckets.where(F.col("members") > 1).drop("members"), "buckets")
-    return members.join(shared, "bucket")
+    return materialise(members.join(shared, "bucket"), "candidates")
 
 
-def cut_tiles(
-    members: DataFrame, block_weight: int, settled: tuple[Column, Column] | None = None
-) -> DataFrame:
-    """Repeat each row of :func:`shared_buckets` for every ``tile`` that it belongs to.
+def pick_anchors(members: DataFrame, block_weight: int) -> DataFrame | None:
+    """For each ``id`` in buckets of over a block, the ``anchor`` that is lowest in most of them.
+
+    None if there is no such bucket.
+    """
+    crowded = members.where(F.col("load") > block_weight)
+    if crowded.isEmpty():
+        return None
+    return crowded.groupBy("id").agg(F.mode("lowest", deterministic=True).alias("anchor"))
+
+
+def cut_tiles(members: DataFrame, block_weight: int, groups: DataFrame | None) -> DataFrame:
+    """For each row of :func:`shared_buckets`, the ``TILE_COLUMNS`` of every tile that it is in.
 
-    ``side`` is 0 where a block meets itself, and -1 or 1 where two blocks meet. ``settled`` says
-    which members need no comparing among themselves, and their total weight in the bucket. They get
-    blocks of their own, which only meet the other blocks.
+    ``side`` is 0 where a block meets itself, and -1 or 1 where two blocks meet. ``groups`` gives
+    the ``group`` of each ``id`` that has joined an anchor; any other is a group of its own. The
+    largest group of a crowded bucket gets blocks to itself, which only meet the other blocks.
     """
-    is_settled, settled_load = settled or (F.lit(False), F.lit(0))
+    if groups is None:
+        members = members.withColumn("group", F.col("id"))
+        is_settled, settled_load = F.lit(False), F.lit(0)
+    else:
+        grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+        largest = (
+            grouped.where(F.col("load") > block_weight)
+            .groupBy("bucket", "group")
+            .agg(F.sum("weight").alias("load"))
+            .groupBy("bucket")
+            .agg(F.max(F.struct("load", "group")).alias("largest"))
+        )
+        members = grouped.join(materialise(largest, "largest-groups"), "bucket", "left")
+        is_settled = F.col("group") == F.col("largest.group")
+        settled_load = F.zeroifnull("largest.load")
     n_open = F.ceil((F.col("load") - settled_load) / block_weight)
     n_settled = F.ceil(settled_load / block_weight)
     draw = F.xxhash64("id")
@@ -53,6 +83,7 @@ def cut_tiles(
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumns({"tile": tile, "side": F.sign(F.col("block") - F.col("other")).cast("byte")})
+        .select(*TILE_COLUMNS)
     )
 
 

@@ -88,7 +88,8 @@ def test_groups_of_vectors_are_those_of_all_pairs(block_size):
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((12, 16))[draw.geometric(0.3, 150) % 12]
     vectors = centres + 0.25 * draw.standard_normal((150, 16))
-    vectors = np.vstack([vectors, vectors[:20], 3 * vectors[:10]])
+    tight = vectors[0] + 0.1 * draw.standard_normal((60, 16))
+    vectors = np.vstack([vectors, tight, vectors[:20], 3 * vectors[:10]])
     labels = np.arange(len(vectors)) % 2
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
@@ -105,6 +106,9 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised():
     other, scopes = 0.93 * one + math.sqrt(1 - 0.93**2) * across, np.zeros(3000, np.int64)
     assert (method.buckets(one, scopes) == method.buckets(other, scopes)).any(1).mean() > 0.98
     assert (method.buckets(one, scopes) == method.buckets(across, scopes)).any(1).mean() < 0.01
+    larger = method.sized_for(10**5)
+    assert larger.projections > method.projections
+    assert (larger.buckets(one, scopes) == larger.buckets(other, scopes)).any(1).mean() > 0.98
 
 
 def test_unusable_vectors_and_labels_link_with_nothing():
