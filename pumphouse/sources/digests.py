@@ -1,54 +1,29 @@
 """SHA-256 digests of data files, as evidence that landed bytes have not changed since."""
 
-import hashlib
-from urllib.parse import quote
-
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumphouse.sources import files
 
-# Spark's binary reader holds a whole file in one row, so larger files are streamed instead.
-MAX_IN_MEMORY_BYTES = 128 * 1024 * 1024
-
-
-def _streamed_sha256(location: Column) -> Column:
-    """Hash files piece by piece through Arrow's file systems, which know s3a as s3."""
-
-    @F.udf("string")
-    def digest(path):
-        file_system, name = FileSystem.from_uri(quote(path, ":/@").replace("s3a://", "s3://", 1))
-        with file_system.open_input_stream(name, compression=None) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
 
-    return digest(location)
-
-
-def file_digests(
-    spark: SparkSession, path: str, max_in_memory_bytes: int = MAX_IN_MEMORY_BYTES
-) -> DataFrame:
+def file_digests(spark: SparkSession, path: str) -> DataFrame:
     """Name, size and digest of each data file of a table, which is a file or a folder.
 
-    Files are hashed by the executors. Names are relative to the table's folder; hidden files,
-    such as success markers and checksums, are skipped.
+    Executors read the files through the session's Hadoop file system, each as one value. Spark
+    refuses a file of 2 GB or more for that. Names are relative to the table's folder; hidden
+    files, such as success markers and checksums, are skipped.
     """
     table = files.qualified(spark, path)
     folder = table.rpartition("/")[0] if files.is_file(spark, path) else table
-    listing = (
+    return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(path)
         .withColumn("file_name", F.substr("path", F.lit(len(folder) + 2)))
         .where(~F.col("file_name").rlike(r"(^|/)[._][^/]*$"))
+        .select(
+            "file_name",
+            F.col("length").alias("size_bytes"),
+            F.sha2("content", 256).alias("sha256"),
+        )
     )
-
-    def report(rows: DataFrame, digest: Column) -> DataFrame:
-        return rows.select("file_name", F.col("length").alias("size_bytes"), digest.alias("sha256"))
-
-    fits = F.col("length") <= max_in_memory_bytes
-    digests = report(listing.where(fits), F.sha2("content", 256))
-    large = listing.where(~fits).drop("content")
-    if large.isEmpty():
-        return digests
-    return digests.union(report(large, _streamed_sha256(F.col("path"))))
