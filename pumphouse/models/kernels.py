@@ -81,19 +81,11 @@ def segment(series: pa.Array, penalty: float, min_rows: int) -> pa.Array:
     return pa.array(splits, pa.struct({"cost": pa.float64(), "starts": pa.list_(pa.int32())}))
 
 
-def week_equations(weeks: pa.Array, log_prices: pa.Array, axis: np.ndarray) -> np.ndarray:
-    """These series' share ``[A | b]`` of the normal equations for the weeks of ``axis``.
+def without_premiums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What is left of the series' values, laid end to end, after each takes its best premium.
 
-    Given the weekly levels, a series' best premium is the sum of its residuals over one more than
-    its number of rows. Substituting that leaves equations in the weeks alone.
+    With a unit ridge penalty, that premium is the sum of its values over one more than their
+    number.
     """
-    week_starts, _, lengths = _unpack(weeks)
-    week, week_count = np.searchsorted(axis, week_starts), len(axis)
-    log_price = log_prices.flatten().to_numpy()
-    series = np.repeat(np.arange(len(weeks)), lengths)
-    presence = np.zeros((len(weeks), week_count))
-    np.add.at(presence, (series, week), 1)
-    shrunk = presence / (lengths[:, None] + 1)
-    matrix = np.diag(presence.sum(axis=0)) - shrunk.T @ presence
-    totals = np.bincount(week, log_price, week_count) - shrunk.T @ np.bincount(series, log_price)
-    return np.column_stack([matrix, totals])
+    series = np.repeat(np.arange(len(lengths)), lengths)
+    return values - (np.bincount(series, values, len(lengths)) / (lengths + 1))[series]

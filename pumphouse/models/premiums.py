@@ -2,64 +2,65 @@
 
 Per grade, a log price is its week's level plus its series' premium, with a unit ridge penalty on
 the premiums. There are as many premiums as series but only as many levels as weeks, so the
-premiums are eliminated algebraically. One pass then sums up a weeks-by-weeks system, whose exact
-solution replaces the many passes of alternating least squares.
+premiums are eliminated algebraically. Conjugate gradients then solve for the levels. Each step is
+one pass over the series, and nothing larger than a number per grade and week is ever held.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumphouse.functions.dates import week_start
-from pumphouse.models.kernels import week_equations
+from pumphouse.models.kernels import without_premiums
 from pumphouse.operators.joins import join_lookup
 from pumphouse.schema import SERIES
 from pumphouse.sources.scratch import materialise
 
+_CELL = ["fuel_type", "week"]
+# The solution stands once the residual has shrunk by this factor.
+_TOLERANCE = 1e-11
 
-def _sum_equations(series: DataFrame, axis: np.ndarray) -> DataFrame:
-    """One row of the normal equations for each grade and week of ``axis``."""
+
+def _residual_sums(
+    series: DataFrame, cells: pd.MultiIndex, levels: np.ndarray, price_weight: float
+) -> np.ndarray:
+    """For each grade and week, the sum of what levels and premiums leave of weighted log prices."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
+        sums = np.zeros(len(cells))
         for batch in batches:
-            for grade in pc.unique(batch["fuel_type"]).to_pylist():
-                rows = batch.filter(pc.equal(batch["fuel_type"], grade))
-                share = week_equations(rows["weeks"], rows["log_prices"], axis)
-                sums[grade] = sums.get(grade, 0) + share
-        for grade, matrix in sums.items():
-            yield pa.record_batch(
-                {"fuel_type": [grade] * len(axis), "week": axis, "equation": list(matrix)}
-            )
+            lengths = batch["weeks"].value_lengths().to_numpy()
+            grades = pd.Categorical(batch["fuel_type"].to_pandas()).repeat(lengths)
+            weeks = batch["weeks"].flatten().to_numpy()
+            places = cells.get_indexer(pd.MultiIndex.from_arrays([grades, weeks]))
+            values = price_weight * batch["log_prices"].flatten().to_numpy() - levels[places]
+            sums += np.bincount(places, without_premiums(values, lengths), len(cells))
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "share": sums[sums != 0]})
 
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("equation"))))
-    return (
-        series.select("fuel_type", "weeks", "log_prices")
-        .mapInArrow(partial_sums, "fuel_type string, week int, equation array<double>")
-        .groupBy("fuel_type", "week")
-        .agg(total.alias("equation"))
+    shares = series.select("fuel_type", "weeks", "log_prices").mapInArrow(
+        partial_sums, "cell long, share double"
     )
+    places, totals = shares.groupBy("cell").sum("share").toArrow().columns
+    return np.bincount(places.to_numpy(), totals.to_numpy(), len(cells))
 
 
-def _solve_levels(equations: DataFrame) -> DataFrame:
-    """The market ``level`` of each grade in each week in which it was sold."""
-
-    def solve(grade: pa.Table) -> pa.Table:
-        grade = grade.sort_by("week")
-        system = np.stack(grade["equation"].to_numpy())
-        sold = np.flatnonzero(system.diagonal())
-        levels = np.linalg.solve(system[np.ix_(sold, sold)], system[sold, -1])
-        return grade.select(["fuel_type", "week"]).take(sold).append_column("level", [levels])
-
-    return equations.groupBy("fuel_type").applyInArrow(
-        solve, "fuel_type string, week int, level double"
-    )
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve ``multiply(x) = target`` for a positive definite matrix of about that diagonal."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    error = first_error = residual @ direction
+    while error > _TOLERANCE**2 * first_error:
+        product = multiply(direction)
+        step = error / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        error, previous_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous_error * direction
+    return solution
 
 
 def price_premiums(prices: DataFrame) -> DataFrame:
@@ -73,12 +74,18 @@ def price_premiums(prices: DataFrame) -> DataFrame:
     weeks = series.select(*SERIES, F.inline(F.arrays_zip("weeks", "log_prices"))).toDF(
         *SERIES, "week", "log_price"
     )
-    # The weeks are bounded by the calendar, however many outlets there are.
-    axis = np.sort(weeks.select("week").distinct().toArrow()["week"].to_numpy())
-    levels = materialise(_solve_levels(_sum_equations(series, axis)), "levels")
+    # The grades' weeks are bounded by the calendar, however many outlets there are.
+    sold = weeks.groupBy(*_CELL).count().toArrow()
+    cells = pd.MultiIndex.from_frame(sold.select(_CELL).to_pandas())
+    solution = _conjugate_gradients(
+        lambda levels: _residual_sums(series, cells, -levels, price_weight=0),
+        _residual_sums(series, cells, np.zeros(len(cells)), price_weight=1),
+        sold["count"].to_numpy(),
+    )
+    levels = prices.sparkSession.createDataFrame(sold.append_column("level", [solution]))
     premium = F.sum(F.col("log_price") - F.col("level")) / (F.count("*") + 1)
     return (
-        join_lookup(weeks, levels, ["fuel_type", "week"])
+        join_lookup(weeks, levels, _CELL)
         .groupBy(*SERIES)
         .agg(F.count("*").alias("observations"), F.exp(premium).alias("price_factor"))
     )

@@ -104,6 +104,15 @@ def test_premiums_are_the_least_squares_optimum():
     assert factors == pytest.approx([*expected, 1], rel=1e-9)
 
 
+def test_stray_weeks_change_no_other_premium_and_need_no_matrix():
+    market = [weekly(random_walk(20, outlet), outlet) for outlet in range(3)]
+    stray = weekly([2.0 + week % 7 / 10 for week in range(20_000)], outlet=9, last=days_ago(700))
+    expected = column(premiums.price_premiums(prices(*market)), "price_factor", "outlet_id")
+    found = premiums.price_premiums(prices(*market, stray))
+    assert column(found, "observations", "outlet_id") == [20, 20, 20, 20_000]
+    assert column(found, "price_factor", "outlet_id") == pytest.approx([*expected, 1], rel=1e-6)
+
+
 def test_pass_through_is_ordinary_least_squares():
     crude = np.array(random_walk(60, 1)) * 12
     quoted = [(days_ago(7 * (59 - week)), quote) for week, quote in enumerate(crude)]
