@@ -1,16 +1,19 @@
 """The command line: run a refresh, look into a store, or run one of the ready-made queries."""
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumphouse.plans.publication import Dataset, export_json
+from pumphouse.plans.raw_layer import DEFAULT_SAMPLE_NAME
 from pumphouse.plans.refresh import STEPS, Refresh, Store
 from pumphouse.schema import SOURCE
 from pumphouse.session import build_session
@@ -36,7 +39,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     layout = FeedLayout(args.date_column, args.kind_column, args.kind, tuple(args.not_a_grade))
     store = Store(spark, args.store, layout)
     feed_path = args.sample if args.offline else args.feed
-    feed = with_ids(read_files(spark, feed_path)) if feed_path else None
+    feed = with_ids(read_files(spark, feed_path, layout)) if feed_path else None
     if args.sources:
         sources = read_files(spark, args.sources)
     else:
@@ -44,9 +47,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
         sources = known.select(*SOURCE).distinct().withColumn("url", F.lit(args.feed))
 
     _log.info("To resume this run if it stops, add --run-at %s", args.run_at.isoformat())
-    refresh = Refresh(store, with_all_settings(sources), args.run_at)
+    sample_name = PurePosixPath(args.sample or DEFAULT_SAMPLE_NAME).name
+    refresh = Refresh(store, with_all_settings(sources), args.run_at, sample_name=sample_name)
     report = refresh.run(args.step, feed, args.offline, args.force)
-    _deliver(report, args)
+    _deliver(report.orderBy(F.desc("exit_code"), *SOURCE), args)
     return report.agg(F.zeroifnull(F.max("exit_code"))).first()[0]
 
 
@@ -75,8 +79,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
         query = None
     if not callable(query):
         raise ValueError(f"There is no query '{args.name}'; name one like prices.price_summary.")
-    if args.folder and not args.name.startswith("streams."):
-        raise ValueError("Only the streaming queries take --folder.")
+    if args.folder and "folder" not in inspect.signature(query).parameters:
+        raise ValueError(f"The query '{args.name}' keeps nothing, so it takes no --folder.")
     options = {"folder": args.folder} if args.folder else {}
     _deliver(query(spark, args.data, **options), args)
     return 0
@@ -124,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", help="topic and function, such as prices.price_summary")
     query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--folder", help="where a streaming query keeps its tables and progress")
+    query.add_argument("--folder", help="where a query keeps its tables and progress")
     query.set_defaults(run=_query)
     return parser
 

@@ -2,13 +2,20 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from pumphouse.functions.columns import named
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DAY_OR_TIME = (
+    r"\A\s*(?!0000)\d{4}-\d\d-\d\d"
+    r"([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\s*\z"
+)
 
 
 def week_start(day: Column | str) -> Column:
@@ -31,6 +38,17 @@ def parse_iso_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def to_day(rows: DataFrame, name: str) -> Column:
+    """The day in a column of dates, timestamps, or ISO text of either; null for any other text.
+
+    A bare cast would read '2025' as New Year's Day and a spreadsheet's '45939' as a year.
+    """
+    value = named(name)
+    if isinstance(rows.select(value).schema[0].dataType, StringType):
+        value = F.when(value.rlike(_ISO_DAY_OR_TIME), value)
+    return value.try_cast("date")
+
+
 def run_stamp(run_at: datetime) -> str:
     """A run's time in UTC, in a form that is safe in folder names."""
     return f"{run_at.astimezone(UTC):%Y%m%dT%H%M%S.%f}".removesuffix(".000000")

@@ -100,7 +100,15 @@ def range_position(summary: DataFrame) -> DataFrame:
 def annual_matrix(annual: DataFrame, grades: Sequence[str]) -> DataFrame:
     """Each outlet's yearly mean prices, one column per grade; null where a grade was not sold."""
     outlet_years = annual.groupBy(*OUTLET, "price_year")
-    return outlet_years.pivot("fuel_type", list(grades)).max("avg_price_rm")
+    matrix = outlet_years.pivot("fuel_type", [*map(staging.grade_name, grades)]).max("avg_price_rm")
+    return matrix.toDF(*OUTLET, "price_year", *grades)
+
+
+def to_wide(observations: DataFrame, grades: Sequence[str]) -> DataFrame:
+    """Observations as wide rows with one price each. Their partitioning is kept."""
+    fuel_type, price = F.col("fuel_type"), F.col("price_rm")
+    cells = [F.when(fuel_type == staging.grade_name(name), price).alias(name) for name in grades]
+    return observations.select(*OUTLET, "price_date", *cells)
 
 
 def date_matrix(wide: DataFrame) -> DataFrame:
@@ -122,7 +130,8 @@ def aligned_by_outlet(matrix: DataFrame) -> DataFrame:
     grades = staging.grades_of(matrix)
     row = F.struct("price_date", *[named(grade).cast("double").alias(grade) for grade in grades])
     rows = F.col("rows")
-    lines = F.map_from_arrays(F.lit(sorted(grades)), F.array(*[rows[g] for g in sorted(grades)]))
+    names = F.lit([staging.grade_name(grade) for grade in sorted(grades)])
+    lines = F.map_from_arrays(names, F.array(*[rows[grade] for grade in sorted(grades)]))
     return (
         matrix.groupBy(*OUTLET)
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))

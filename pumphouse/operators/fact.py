@@ -58,3 +58,16 @@ def build_fact(staged: DataFrame, scope: Sequence[str] = (), rolling_rows: int =
 def with_recency(prices: DataFrame) -> DataFrame:
     """Observations with just their ``recency_rank``: 1 for the newest of each series."""
     return build_fact(prices).select(*OBSERVATION, "recency_rank")
+
+
+def with_depth(ranked: DataFrame) -> DataFrame:
+    """Add ``depth``, the ``recency_rank`` rounded down to a power of four, to store prices by."""
+    rank = F.col("recency_rank")
+    return ranked.withColumn("depth", F.greatest(*[F.when(rank >= n, n) for n in (1, 4, 16, 64)]))
+
+
+def newest_prices(ranked: DataFrame, count: int) -> DataFrame:
+    """Each series' newest ``count`` prices. If stored by ``depth``, deeper folders stay unread."""
+    if "depth" in ranked.columns:
+        ranked = ranked.where(F.col("depth") <= count).drop("depth")
+    return ranked.where(F.col("recency_rank") <= count)

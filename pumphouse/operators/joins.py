@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import ROWS_SO_FAR, named
-from pumphouse.schema import SOURCE
+from pumphouse.schema import OUTLET, SOURCE
 from pumphouse.sources.sizes import estimated_bytes, fits_broadcast, measured
 
 MAX_SALTS = 32
@@ -39,13 +39,30 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_at_outlets(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], ids: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """:func:`join_lookup` for rows that are partitioned by outlet and are to stay where they are.
+
+    A lookup too large to broadcast is first handed to the distinct outlets of ``ids``, a cheap
+    table with at least those of the rows. It then meets the rows in their own partitions.
+    """
+    lookup = measured(lookup)
+    if fits_broadcast(lookup):
+        return join_lookup(rows, lookup, keys, how)
+    outlet_keys = list(dict.fromkeys([*OUTLET, *keys]))
+    handed = join_lookup(ids.select(*outlet_keys).distinct(), lookup, keys)
+    typed = handed.withColumns({name: F.col(name).cast("long") for name in OUTLET})
+    return rows.join(typed, outlet_keys, how)
+
+
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] = SOURCE) -> DataFrame:
     """The rows, with their columns in place, whose non-null keys are among the ``wanted``.
 
     Too many wanted sources to broadcast usually means that few are unwanted. Finding those takes
     a scan of the keys alone, and spares the rows their shuffle.
     """
-    wanted = measured(wanted.select(*keys))
+    rows, wanted = rows.dropna(subset=list(keys)), measured(wanted.select(*keys))
     if fits_broadcast(wanted):
         kept = join_lookup(rows, wanted, keys, "left_semi")
     else:

@@ -1,5 +1,7 @@
 """The three marts over the fact table. None needs a join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,19 +19,11 @@ from pumphouse.schema import SERIES, SERIES_DAY
 TRAILING_DAYS = 52 * 7
 
 
-def with_latest_date(fact: DataFrame) -> DataFrame:
-    """Give each row its series' ``latest_price_date``, unless it has that already.
-
-    A fact table that is stored with this column can be summarised without being shuffled.
-    """
-    if "latest_price_date" in fact.columns:
-        return fact
-    whole_series = along_series().rowsBetween(*ALL_ROWS)
-    return fact.withColumn("latest_price_date", F.max("price_date").over(whole_series))
-
-
 def summarise(
-    fact: DataFrame, trailing_days: int = TRAILING_DAYS, look_back_months: int = 12
+    fact: DataFrame,
+    trailing_days: int = TRAILING_DAYS,
+    look_back_months: int = 12,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Put each series' latest price in the context of its own history.
 
@@ -41,9 +35,10 @@ def summarise(
     is_latest = F.col("recency_rank") == 1
     trailing_price = F.when(day > F.date_sub(latest_day, trailing_days), price)
     old_rank = F.when(day <= F.add_months(latest_day, -look_back_months), F.col("recency_rank"))
+    whole_series = along_series(scope).rowsBetween(*ALL_ROWS)
     totals = (
-        with_latest_date(fact)
-        .groupBy(*SERIES, "latest_price_date")
+        fact.withColumn("latest_price_date", F.max(day).over(whole_series))
+        .groupBy(*scope, *SERIES, "latest_price_date")
         .agg(
             F.max(F.when(is_latest, price)).alias("latest_price_rm"),
             F.max(F.when(is_latest, F.col("prev_price_rm"))).alias("previous"),
@@ -64,6 +59,7 @@ def summarise(
     excess = ticks(latest) * count - total
     steps = F.col("weeks_tracked") - 1
     return totals.select(
+        *scope,
         *SERIES,
         latest_day,
         latest,

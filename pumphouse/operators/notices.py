@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pumphouse.functions.columns import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, along_series
 from pumphouse.functions.dates import MICROS_PER_DAY, parse_iso_day
 from pumphouse.functions.exact import movement, ticks, to_price
+from pumphouse.operators.fact import newest_prices
 from pumphouse.operators.joins import join_as_of, join_lookup
 from pumphouse.operators.quality import is_large_move, with_limits
 from pumphouse.operators.trust import is_plausible
 from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, OUTLET, SERIES, SERIES_DAY, SOURCE
 from pumphouse.settings import DEFAULT_LIMITS, MAX_GAP_DAYS, Limits
+from pumphouse.sources.sizes import measured
 
 ACCEPTED = "accepted"
 
@@ -138,23 +140,25 @@ def move_alerts(notices: DataFrame, known_prices: DataFrame, sources: DataFrame)
     """Of distinct notices, those that move further from their base than the source allows.
 
     The base is the series' last known price strictly before the notice's date. That is nearly
-    always the one with ``recency_rank`` 1, so older prices are fetched only for the few series
-    with a backdated notice.
+    always the one with ``recency_rank`` 1. Older prices are fetched only for the few series with
+    a backdated notice, and, as a day has one price at most, no deeper than those reach back.
     """
     announced = notices.where(~F.col("withdrawn")).select("notice_id", *OBSERVATION)
     probes = announced.select(*SERIES_DAY).distinct()
-    known = known_prices.withColumnsRenamed(
-        {"price_date": "base_date", "price_rm": "base_price_rm"}
-    )
-    is_newest = F.col("recency_rank") == 1
-    backdated = (
-        probes.join(known.where(is_newest), list(SERIES))
+
+    def known(count: int) -> DataFrame:
+        names = {"price_date": "base_date", "price_rm": "base_price_rm"}
+        return newest_prices(known_prices, count).withColumnsRenamed(names)
+
+    backdated = measured(
+        probes.join(known(1), list(SERIES))
         .where(F.col("price_date") <= F.col("base_date"))
-        .select(*SERIES)
-        .distinct()
+        .groupBy(*SERIES)
+        .agg((F.max(F.datediff("base_date", "price_date")) + 2).alias("reach"))
     )
-    older = join_lookup(known.where(~is_newest), backdated, SERIES, "left_semi")
-    history = known.where(is_newest).unionByName(older).drop("recency_rank")
+    reach = backdated.agg(F.zeroifnull(F.max("reach"))).first()[0]
+    older = join_lookup(known(reach).where("recency_rank > 1"), backdated, SERIES, "left_semi")
+    history = known(1).unionByName(older).drop("recency_rank")
     bases = join_as_of(probes, history, SERIES, "price_date", "base_date", strictly_before=True)
     return (
         with_limits(announced.join(bases, list(SERIES_DAY)), sources)

@@ -4,15 +4,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import along_series
 from pumphouse.functions.display import money
-from pumphouse.operators.joins import join_lookup
-from pumphouse.schema import OBSERVATION, OUTLET, SOURCE
+from pumphouse.operators.joins import join_at_outlets, join_lookup
+from pumphouse.schema import OBSERVATION, SOURCE
 from pumphouse.settings import DEFAULT_LIMITS, MAX_GAP_DAYS, Limits
-from pumphouse.sources.sizes import fits_broadcast, measured
 
 ERROR = "error"
 WARN = "warn"
@@ -148,17 +147,8 @@ def _flag_and_join(
     key: Sequence[str],
     raw: DataFrame | None,
 ) -> DataFrame:
-    """Add window ``flags`` and the feed's limits to fact rows, shuffling those at most once.
-
-    Limits that are too many to broadcast are first handed to the feeds' outlets. They then meet
-    the rows where the window needs them anyway, and a large source is spread by its outlets.
-    """
-    rows, feeds = fact.repartition(*OUTLET).withColumns(flags), measured(feeds)
-    if fits_broadcast(feeds):
-        return join_lookup(rows, feeds, key)
-    outlet_key = [*key, "outlet_id"]
-    outlets = (fact if raw is None else raw).select(*outlet_key).distinct()
-    return rows.join(join_lookup(outlets, feeds, key), outlet_key)
+    """Add window ``flags`` and the feed's limits to fact rows, in their partitions by outlet."""
+    return join_at_outlets(fact.withColumns(flags), feeds, key, fact if raw is None else raw)
 
 
 def evaluate_checks(
@@ -256,3 +246,44 @@ def judge_runs(results: DataFrame, sources: DataFrame, expected_checks: int = 8)
         (F.col("checks") >= expected_checks).alias("complete"),
         ((F.col("failed_errors") > 0) & F.col("fail_on_error")).alias("blocked"),
     )
+
+
+def digest_checks(
+    results: DataFrame, sources: DataFrame, checks: Sequence[Check] | None = None
+) -> DataFrame:
+    """One row per check of a run: how many sources and rows failed it, and the worst source.
+
+    ``status`` is 'PASS' or the severity in upper case. ``position`` puts failed errors first, then
+    failed warnings, and otherwise keeps the order of the checks.
+    """
+    checks = standard_checks() if checks is None else checks
+    names = [
+        F.struct(F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity"))
+        for check in checks
+    ]
+    listed = results.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.array(*names)))
+    worst = F.min(F.struct(-F.col("failing_rows"), "source_id"))["source_id"]
+    counts = {
+        "sources_failed": F.count("*"),
+        "sources_blocked": F.count_if((F.col("severity") == ERROR) & F.col("fail_on_error")),
+        "failing_rows": F.sum("failing_rows"),
+    }
+    failures = (
+        with_limits(results.where(~F.col("passed")), sources)
+        .groupBy("check_name")
+        .agg(*[count.alias(name) for name, count in counts.items()], worst.alias("worst_source_id"))
+    )
+    status = F.when(F.col("sources_failed") > 0, F.upper("severity")).otherwise("PASS")
+    failures_first = Window.orderBy(status == "PASS", status, "pos")
+    return (
+        listed.select("pos", "col.*")
+        .join(failures, "check_name", "left")
+        .select(
+            F.row_number().over(failures_first).cast("long").alias("position"),
+            "check_name",
+            "severity",
+            status.alias("status"),
+            *[F.zeroifnull(name).alias(name) for name in counts],
+            "worst_source_id",
+        )
+    )

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType
 
 from pumphouse.functions.columns import along_series, named
+from pumphouse.functions.dates import to_day
 from pumphouse.functions.exact import is_finite, to_price
 from pumphouse.operators.joins import union_all
-from pumphouse.schema import OUTLET, PRICE_TYPE, SERIES, SOURCE
+from pumphouse.schema import OBSERVATION, OUTLET, PRICE_TYPE, SERIES, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 
 # An outlet with more feed rows than this is not left to a single task as it is.
@@ -24,6 +25,29 @@ CROWDED_OUTLET_ROWS = 100_000
 # de-duplicated just as exactly on the ordinary path.
 MAX_CROWDED_OUTLETS = 100_000
 
+# Columns that stand beside the grades in wide rows, as do all that start with an underscore.
+_WORKING_NAMES = {
+    *OBSERVATION,
+    "snapshot_date",
+    "region",
+    "source_last_date",
+    "has_conflict",
+    "price_year",
+    "month_start",
+}
+_GRADE_PREFIX = "grade:"
+
+
+def wide_column(grade: str) -> str:
+    """A grade's column in wide rows: its name, with a prefix if another column may have that."""
+    is_taken = grade in _WORKING_NAMES or grade.startswith(("_", _GRADE_PREFIX))
+    return _GRADE_PREFIX + grade if is_taken else grade
+
+
+def grade_name(column: str) -> str:
+    """The grade that a :func:`wide_column` holds."""
+    return column.removeprefix(_GRADE_PREFIX)
+
 
 def discover_grades(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> dict[str, list[str]]:
     """Map each grade to the feed columns that spell it, in schema order.
@@ -52,12 +76,8 @@ def _is_wanted_kind(feed: DataFrame, layout: FeedLayout) -> Column:
     return named(layout.kind_column).eqNullSafe(layout.kind)
 
 
-def _price_date(layout: FeedLayout) -> Column:
-    return named(layout.date_column).try_cast("date")
-
-
-def _has_key(layout: FeedLayout) -> Column:
-    return _price_date(layout).isNotNull() & F.col("outlet_id").isNotNull()
+def _has_key(feed: DataFrame, layout: FeedLayout) -> Column:
+    return to_day(feed, layout.date_column).isNotNull() & F.col("outlet_id").isNotNull()
 
 
 def _no_price() -> Column:
@@ -72,17 +92,17 @@ def wide_prices(
     Cells that cannot be a price become null. ``scope`` names further key columns to keep.
     """
     grades = discover_grades(feed, layout)
-    rows = feed.where(_is_wanted_kind(feed, layout) & _has_key(layout))
+    rows = feed.where(_is_wanted_kind(feed, layout) & _has_key(feed, layout))
     keys = [
         *scope,
         *[F.col(name).cast("long").alias(name) for name in OUTLET],
-        _price_date(layout).alias("price_date"),
+        to_day(feed, layout.date_column).alias("price_date"),
     ]
     # Where several columns spell one grade, each further spelling adds a layer of rows.
-    layers = []
+    layers, names = [], [wide_column(grade) for grade in grades]
     for columns in zip_longest(*grades.values()):
         cells = [to_price(column) if column else _no_price() for column in columns]
-        layers.append(rows.select(*keys, *[cell.alias(g) for cell, g in zip(cells, grades)]))
+        layers.append(rows.select(*keys, *[cell.alias(name) for cell, name in zip(cells, names)]))
     return union_all(layers)
 
 
@@ -104,7 +124,7 @@ def keep_grades(wide: DataFrame, grades: Sequence[str]) -> DataFrame:
     keys = [name for name in wide.columns if name not in present]
     cells = [
         named(grade) if grade in present else _no_price().alias(grade)
-        for grade in dict.fromkeys(grades)
+        for grade in dict.fromkeys(map(wide_column, grades))
     ]
     return wide.select(*keys, *cells)
 
@@ -116,7 +136,7 @@ def to_long(
     grades = grades_of(wide) if grades is None else grades
     keys = [name for name in wide.columns if name not in grades]
     cells = wide.select(*keys, F.posexplode(F.array(*map(named, grades))).alias("_grade", value))
-    fuel_type = F.lit(list(grades))[F.col("_grade")].alias("fuel_type")
+    fuel_type = F.lit([*map(grade_name, grades)])[F.col("_grade")].alias("fuel_type")
     # The grade completes the series' key, so it goes right after the outlet.
     split = keys.index("outlet_id") + 1 if "outlet_id" in keys else len(keys)
     return cells.where(F.col(value).isNotNull()).select(
@@ -124,12 +144,13 @@ def to_long(
     )
 
 
-def thin_crowded_outlets(wide: DataFrame, max_rows: int = CROWDED_OUTLET_ROWS) -> DataFrame:
-    """Reduce outlets with more rows than any calendar explains to their distinct observations.
+def split_crowded_outlets(
+    wide: DataFrame, max_rows: int = CROWDED_OUTLET_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary outlets, and of those with more rows than any calendar explains.
 
-    Such an outlet is full of repeats, which are collapsed here on the map side and across all
-    tasks. Finding it takes a scan of the ids alone. Ordinary outlets pass through untouched, so
-    their rows are shuffled only once. No observation is lost on either path.
+    Telling them apart takes a scan of the ids alone. Where there is no crowded outlet, adaptive
+    execution removes whatever was planned for them.
     """
     crowded = F.broadcast(
         wide.groupBy(*OUTLET)
@@ -139,22 +160,36 @@ def thin_crowded_outlets(wide: DataFrame, max_rows: int = CROWDED_OUTLET_ROWS) -
         .limit(MAX_CROWDED_OUTLETS)
         .drop("count")
     )
-    observations = to_long(wide.join(crowded, list(OUTLET), "left_semi")).distinct()
+    outlet = list(OUTLET)
+    return wide.join(crowded, outlet, "left_anti"), wide.join(crowded, outlet, "left_semi")
+
+
+def thin_crowded_outlets(wide: DataFrame, max_rows: int = CROWDED_OUTLET_ROWS) -> DataFrame:
+    """Reduce crowded outlets to their distinct observations.
+
+    Such an outlet is full of repeats, which are collapsed here on the map side and across all
+    tasks. Ordinary outlets pass through untouched, so their rows are shuffled only once. No
+    observation is lost on either path.
+    """
+    ordinary, crowded = split_crowded_outlets(wide, max_rows)
     fuel_type, price = F.col("fuel_type"), F.col("price_rm")
-    cells = {grade: F.when(fuel_type == grade, price) for grade in grades_of(wide)}
-    ordinary = wide.join(crowded, list(OUTLET), "left_anti")
-    return ordinary.unionByName(observations.withColumns(cells).drop("fuel_type", "price_rm"))
+    cells = {name: F.when(fuel_type == grade_name(name), price) for name in grades_of(wide)}
+    thinned = to_long(crowded).distinct().withColumns(cells).drop("fuel_type", "price_rm")
+    return ordinary.unionByName(thinned)
 
 
-def to_series(wide: DataFrame) -> DataFrame:
+def to_series(wide: DataFrame, partitions: int | None = None) -> DataFrame:
     """Unpivot with each outlet in one partition, so that work per series needs no shuffle.
 
     Each outlet must be of bounded size: thinned, or reduced to one row per date.
     """
-    return to_long(wide.repartition(*OUTLET))
+    count = [partitions] if partitions else []
+    return to_long(wide.repartition(*count, *OUTLET))
 
 
-def distinct_observations(thinned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def distinct_observations(
+    thinned: DataFrame, scope: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
     """Each observation of thinned wide rows once, partitioned by outlet and sorted by series.
 
     The sort that later windows need anyway puts repeats next to each other.
@@ -163,20 +198,28 @@ def distinct_observations(thinned: DataFrame, scope: Sequence[str] = ()) -> Data
     is_repeat = F.lag("price_date").over(series).eqNullSafe(F.col("price_date")) & (
         F.lag("price_rm").over(series) == F.col("price_rm")
     )
-    flagged = to_series(thinned).withColumn("_repeat", is_repeat)
+    flagged = to_series(thinned, partitions).withColumn("_repeat", is_repeat)
     return flagged.where(~F.col("_repeat")).drop("_repeat")
 
 
 def stage(
-    feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT, scope: Sequence[str] = ()
+    feed: DataFrame,
+    layout: FeedLayout = DEFAULT_LAYOUT,
+    scope: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per distinct series, date and price of a feed.
 
     Different prices for one date all stay, as do implausible ones: hiding them here would keep
     the quality checks from seeing that the feed is broken. A cell that cannot be typed does not
     fail the job; it is set aside, and :func:`rejected_cells` lists it.
+
+    The rows come partitioned by outlet, unless an outlet is crowded. That one is never gathered
+    here, and later windows then deal the rows by series.
     """
-    return distinct_observations(thin_crowded_outlets(wide_prices(feed, layout, scope)), scope)
+    ordinary, crowded = split_crowded_outlets(wide_prices(feed, layout, scope))
+    staged = distinct_observations(ordinary, scope, partitions)
+    return staged.unionByName(to_long(crowded).distinct())
 
 
 def rejected_cells(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -199,7 +242,7 @@ def rejected_cells(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> Data
         .select(
             *OUTLET,
             named(layout.date_column).cast("string").alias("date_text"),
-            _price_date(layout).alias("price_date"),
+            to_day(feed, layout.date_column).alias("price_date"),
             F.inline(F.array(*cells)),
         )
         .withColumn("reason", reason)
@@ -233,7 +276,7 @@ def audit_cells(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFra
     Cells are counted while the rows are still wide, and only the counts are unpivoted.
     """
     wanted = _is_wanted_kind(feed, layout)
-    keyed = F.col("_keyed")
+    is_keyed, keyed = wanted & _has_key(feed, layout), F.col("_keyed")
 
     def tally(position: int, grade: str, column: str) -> Column:
         return F.struct(
@@ -253,7 +296,7 @@ def audit_cells(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFra
     ]
     staged = stage(feed, layout).groupBy(*SOURCE, "fuel_type").count()
     return (
-        feed.groupBy(*SOURCE, wanted.alias("_wanted"), (wanted & _has_key(layout)).alias("_keyed"))
+        feed.groupBy(*SOURCE, wanted.alias("_wanted"), is_keyed.alias("_keyed"))
         .agg(F.count("*").alias("row_count"), F.array(*tallies).alias("tallies"))
         .select("*", F.inline("tallies"))
         .groupBy(*SOURCE, "fuel_type", "column_position")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import along_series, named
-from pumphouse.operators.staging import grades_of
+from pumphouse.operators.staging import grades_of, split_crowded_outlets
 from pumphouse.schema import OUTLET
 from pumphouse.settings import DEFAULT_LIMITS, Limits
 
@@ -33,6 +33,16 @@ def keep_trusted(wide: DataFrame, as_of: date, limits: Limits = DEFAULT_LIMITS)
     return wide.where(F.col("price_date") <= as_of).groupBy(*OUTLET, "price_date").agg(*highest)
 
 
+def trusted_by_outlet(wide: DataFrame, as_of: date, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The rows of :func:`keep_trusted`, partitioned by outlet at the cost of a single shuffle.
+
+    Only crowded outlets are reduced beforehand, so that no task gets more than a row per date.
+    """
+    ordinary, crowded = split_crowded_outlets(wide)
+    bounded = ordinary.unionByName(keep_trusted(crowded, as_of, limits))
+    return keep_trusted(bounded.repartition(*OUTLET), as_of, limits)
+
+
 def set_aside(staged: DataFrame, as_of: date, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The staged observations that :func:`keep_trusted` leaves out, each with its ``reason``."""
     day = F.col("price_date")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumphouse.functions.fingerprint import FINGERPRINT_METHOD
 from pumphouse.operators import notices as notice_rules
 from pumphouse.operators import staging
 from pumphouse.operators.fact import build_fact
 from pumphouse.operators.joins import keep_keys, with_counts
+from pumphouse.operators.manifest import profile_snapshots
 from pumphouse.schema import OBSERVATION, SERIES, SNAPSHOT, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 from pumphouse.sources.scratch import materialise
@@ -72,3 +74,12 @@ def upsert_entries(manifest: KeyedTable, entries: DataFrame) -> DataFrame:
         *SNAPSHOT, F.when(F.col("was_listed"), "replaced").otherwise("inserted").alias("action")
     )
     return actions.join(manifest.read(), list(SNAPSHOT), "right").fillna({"action": "kept"})
+
+
+def record_unlisted(manifest: KeyedTable, snapshots: DataFrame) -> None:
+    """Fingerprint the snapshots that have no entry yet, and add theirs. No entry is replaced."""
+    unlisted = snapshots.select(*SNAPSHOT).distinct().join(manifest.read(), list(SNAPSHOT), "anti")
+    unlisted = materialise(unlisted, "unlisted")
+    if not unlisted.isEmpty():
+        profiles = profile_snapshots(keep_keys(snapshots, unlisted, SNAPSHOT))
+        manifest.upsert(profiles.withColumn("digest_method", F.lit(FINGERPRINT_METHOD)))

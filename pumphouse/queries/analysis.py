@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pumphouse.operators import crude, lockstep, regions, sampling, series, sketches
-from pumphouse.operators.staging import keep_grades, to_long, to_series
+from pumphouse.operators.staging import keep_grades, to_long
 from pumphouse.queries.inputs import (
     TODAY,
     load_fact,
-    load_regional_wide,
+    load_regional_series,
     load_trusted_series,
     load_trusted_wide,
     load_wide,
@@ -66,29 +66,29 @@ def cheapest_outlets_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible prices that lie far from what the region's other outlets charged that day."""
-    return regions.peer_outliers(to_long(load_regional_wide(spark, data_dir)))
+    return regions.peer_outliers(load_regional_series(spark, data_dir))
 
 
 def weekly_movement_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many prices rose, fell or held in each region, grade and week."""
-    fact = regions.with_region(load_fact(spark, data_dir), read_table(spark, data_dir, "outlets"))
-    return regions.movement_breadth(fact)
+    outlets, wide = read_table(spark, data_dir, "outlets"), load_wide(spark, data_dir)
+    return regions.movement_breadth(regions.with_region(load_fact(spark, data_dir), outlets, wide))
 
 
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly index per region and grade that outlets opening and closing do not distort."""
-    return regions.chained_index(to_series(load_regional_wide(spark, data_dir)))
+    return regions.chained_index(load_regional_series(spark, data_dir))
 
 
 def crude_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely pump prices follow crude oil at lags of up to eight weeks."""
-    prices = to_series(load_regional_wide(spark, data_dir))
+    prices = load_regional_series(spark, data_dir)
     return crude.lag_correlation(prices, read_table(spark, data_dir, "crude_quotes"), TODAY)
 
 
 def real_prices_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean prices deflated by the regional cost of living."""
-    prices = to_long(load_regional_wide(spark, data_dir))
+    prices = load_regional_series(spark, data_dir)
     return regions.real_prices(prices, read_table(spark, data_dir, "region_cpi"))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pumphouse.operators.fact import build_fact
 from pumphouse.operators.regions import with_region
 from pumphouse.operators.revisions import newest_days, select_snapshots
-from pumphouse.operators.staging import stage, to_series, wide_prices
-from pumphouse.operators.trust import keep_trusted
+from pumphouse.operators.staging import stage, to_long, wide_prices
+from pumphouse.operators.trust import keep_trusted, trusted_by_outlet
 from pumphouse.sources.inputs import read_table
 
 # The queries report as of one fixed run, so that their results can be reproduced.
@@ -38,12 +38,13 @@ def load_trusted_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_trusted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted prices as observations, partitioned for work along each series."""
-    return to_series(load_trusted_wide(spark, data_dir))
+    return to_long(trusted_by_outlet(load_wide(spark, data_dir), TODAY))
 
 
-def load_regional_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trusted wide rows with their ``region``, attached before unpivoting multiplies them."""
-    return with_region(load_trusted_wide(spark, data_dir), read_table(spark, data_dir, "outlets"))
+def load_regional_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same observations with their ``region``, attached before unpivoting multiplies them."""
+    wide, outlets = load_wide(spark, data_dir), read_table(spark, data_dir, "outlets")
+    return to_long(with_region(trusted_by_outlet(wide, TODAY), outlets, wide))
 
 
 def load_newest_snapshots(

@@ -1,16 +1,14 @@
 """Checking the feeds, and reading the history of past checks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pumphouse.operators import feed_health, quality, quality_history
 from pumphouse.operators.fact import build_fact
 from pumphouse.operators.staging import stage
-from pumphouse.plans import checks
+from pumphouse.plans import backfill, checks
 from pumphouse.queries.inputs import RUN_AT, TODAY, load_wide
-from pumphouse.schema import SNAPSHOT
 from pumphouse.sources.inputs import read_table
-from pumphouse.sources.scratch import materialise, new_folder
+from pumphouse.sources.scratch import new_folder
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +22,15 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
+def failed_check_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why today's run blocks sources: each check's failing sources and rows, failures first."""
+    history = checks.quality_history(spark, new_folder(spark, "store"))
+    sources = read_table(spark, data_dir, "feed_sources")
+    feed = read_table(spark, data_dir, "fuel_feed")
+    results = checks.record_checks(history, build_fact(stage(feed)), sources, RUN_AT, raw=feed)
+    return checks.signal_failures(results, sources)
+
+
 def quality_offending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind each failed check, to tell a publisher what to fix."""
     sources = read_table(spark, data_dir, "feed_sources")
@@ -33,12 +40,18 @@ def quality_offending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on every held snapshot as of its own day, to see when a fault came in."""
-    snapshots, scope = read_table(spark, data_dir, "feed_snapshots"), ["snapshot_date"]
-    days = snapshots.select(*SNAPSHOT).distinct().withColumn("as_of", F.col("snapshot_date"))
+    snapshots = read_table(spark, data_dir, "feed_snapshots")
+    sources = read_table(spark, data_dir, "feed_sources")
+    return backfill.check_snapshots(snapshots, sources).drop("description")
+
+
+def backfill_publications(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """What readers would have seen after a refresh on each held snapshot, oldest first."""
+    snapshots = read_table(spark, data_dir, "feed_snapshots")
     sources = read_table(spark, data_dir, "feed_sources")
-    feeds = materialise(quality.with_limits(days, sources), "feeds")
-    fact = build_fact(stage(snapshots, scope=scope), scope)
-    return quality.evaluate_checks(fact, feeds, scope, raw=snapshots).drop("description")
+    return backfill.replay_refreshes(snapshots, sources, folder or new_folder(spark, "backfill"))
 
 
 def publication_gate_history(spark: SparkSession, data_dir: str) -> DataFrame:

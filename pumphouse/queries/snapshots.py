@@ -10,11 +10,14 @@ from pumphouse.operators.fact import build_fact
 from pumphouse.operators.joins import join_lookup, union_all
 from pumphouse.operators.marts import summarise
 from pumphouse.operators.staging import stage
+from pumphouse.plans.merges import record_unlisted
 from pumphouse.queries.inputs import load_newest_snapshots
-from pumphouse.schema import SOURCE
+from pumphouse.schema import SNAPSHOT, SOURCE
 from pumphouse.sources.digests import file_digests
+from pumphouse.sources.files import write_folder
 from pumphouse.sources.inputs import read_table, table_path
-from pumphouse.sources.scratch import materialise
+from pumphouse.sources.scratch import new_folder
+from pumphouse.sources.tables import KeyedTable
 
 
 def replay_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +47,20 @@ def ingestion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which held snapshots the manifest vouches for, and which of its entries have no rows."""
-    return manifest.audit_snapshots(
-        read_table(spark, data_dir, "feed_snapshots"), read_table(spark, data_dir, "manifest_log")
-    )
+def manifest_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Whether each held snapshot is as it was when it was first recorded.
+
+    The record is kept in ``folder``. It starts from the given manifest, whose foreign digests can't
+    be verified, and takes in every snapshot that is new. A later audit sees what has changed since.
+    """
+    folder = folder or new_folder(spark, "audit")
+    record = KeyedTable(spark, folder, manifest.DIGEST_SCHEMA, SNAPSHOT)
+    if not record.version():
+        given = read_table(spark, data_dir, "manifest_log")
+        record.replace(given.withColumn("digest_method", F.lit(None)))
+    snapshots = read_table(spark, data_dir, "feed_snapshots")
+    record_unlisted(record, snapshots)
+    return manifest.audit_snapshots(snapshots, record.read())
 
 
 def grade_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +75,12 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.list_revisions(read_table(spark, data_dir, "feed_snapshots"))
 
 
-def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the audit table of when each published price stood."""
+def price_version_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store, in a new ``folder``, and return the table of when each published price stood."""
     versions = revisions.price_versions(read_table(spark, data_dir, "feed_snapshots"))
-    return materialise(versions, "price-versions")
+    return write_folder(versions, folder or new_folder(spark, "price-versions"))
 
 
 def summary_as_known_on(

@@ -6,7 +6,7 @@ only the files that have arrived since. Without one it starts from scratch.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumphouse.operators.fact import with_recency
+from pumphouse.operators.fact import with_depth, with_recency
 from pumphouse.queries.inputs import load_trusted_series
 from pumphouse.sources.files import VersionedFolder
 from pumphouse.sources.inputs import read_table, table_path
@@ -21,8 +21,9 @@ def _watch(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def _known_prices(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The trusted prices at the job's first start, stored so that all its batches see the same."""
-    prices = with_recency(load_trusted_series(spark, data_dir))
-    stored = VersionedFolder(spark, f"{folder}/known_prices").write_once(prices, "trusted")
+    prices = with_depth(with_recency(load_trusted_series(spark, data_dir)))
+    versions = VersionedFolder(spark, f"{folder}/known_prices")
+    stored = versions.write_once(prices, "trusted-by-depth", ["depth"])
     return spark.read.schema(prices.schema).parquet(stored.path)
 
 
@@ -36,11 +37,8 @@ def stream_snapshot_landing(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Land snapshot rows as they arrive; returns the profile of what was stored."""
-    folder = folder or new_folder(spark, "snapshots")
-    arrivals = _watch(spark, data_dir, "feed_snapshots")
-    landing = feeds.SnapshotLanding(spark, f"{folder}/landing", arrivals.schema)
-    landing.start(arrivals).awaitTermination()
-    return feeds.SnapshotProfiles(spark, f"{folder}/profiling").catch_up(landing.landed())
+    job = feeds.SnapshotLanding(spark, folder or new_folder(spark, "snapshots"))
+    return job.catch_up(_watch(spark, data_dir, "feed_snapshots"))
 
 
 def stream_notice_validation(

@@ -5,16 +5,27 @@ write goes to a new one, which counts from the moment it holds a success marker.
 half-way leaves nothing that a reader would pick up.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _MARKER = "_SUCCESS"
 
+# Versions are kept on shelves of so many, the first in the folder itself and the rest in
+# subfolders, so that finding the recent ones never means listing all.
+SHELF_VERSIONS = 100
+_SHELF = "from-"
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -35,7 +46,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    statuses = file_system.listStatus(hadoop_path)
+    if not len(statuses):
+        return []
+    # The paths cross from the JVM as one string, "{a,b}", since every call takes a round trip.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -43,15 +66,25 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return is_file(spark, f"{path}/{_MARKER}")
 
 
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, marker = _resolve(spark, path)
+    file_system.createNewFile(marker)
+
+
 def mark_finished(spark: SparkSession, path: str) -> None:
     """Declare a folder of several tables complete."""
-    file_system, marker = _resolve(spark, f"{path}/{_MARKER}")
-    file_system.createNewFile(marker)
+    leave_marker(spark, f"{path}/{_MARKER}")
+
+
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves a success marker, whatever the cluster's default."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def write_folder(rows: DataFrame, path: str) -> DataFrame:
+def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a folder that must not exist yet, and return them as stored."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    marking_writer(rows).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -81,19 +114,49 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
+    def _walk(self, below: Callable[[], float] = lambda: math.inf) -> Iterator[Version]:
+        """Versions from the newest down, listing each shelf only when it is reached.
+
+        ``below`` is asked again at every step, so a caller can skip whole shelves by lowering it.
+        """
+        top = list_names(self.spark, self.path)
+        shelves = {int(name.removeprefix(_SHELF)) for name in top if name.startswith(_SHELF)}
+        for first in sorted(shelves | {0}, reverse=True):
+            if first < below():
+                shelf = self._shelf(first)
+                names = list_names(self.spark, shelf) if first else top
+                parts = (name.partition("-") for name in names)
+                found = [Version(shelf, int(n), label) for n, _, label in parts if n.isdigit()]
+                found.sort(key=lambda version: version.number, reverse=True)
+                yield from (version for version in found if version.number < below())
+
+    def _shelf(self, number: int) -> str:
+        first = number - number % SHELF_VERSIONS
+        return f"{self.path}/{_SHELF}{first:06d}" if first else self.path
+
     def started(self, label: str | None = None) -> list[Version]:
         """All versions, or those with a label, complete or not; newest first."""
-        parts = (name.partition("-") for name in list_names(self.spark, self.path))
-        versions = [
-            Version(self.path, int(number), own_label)
-            for number, _, own_label in parts
-            if number.isdigit() and label in (None, own_label)
-        ]
-        return sorted(versions, key=lambda version: version.number, reverse=True)
+        return [version for version in self._walk() if label in (None, version.label)]
+
+    def recent(self) -> list[Version]:
+        """The newest ``SHELF_VERSIONS`` of :meth:`started`."""
+        return list(islice(self._walk(), SHELF_VERSIONS))
+
+    def standing(self, first_replaced: Callable[[Version], int]) -> list[Version]:
+        """The complete versions that no later one replaces; newest first.
+
+        A version replaces all earlier ones from the number that ``first_replaced`` gives for it.
+        """
+        versions = []
+        for version in self._walk(lambda: first_replaced(versions[-1]) if versions else math.inf):
+            if is_finished(self.spark, version.path):
+                versions.append(version)
+        return versions
 
     def finished(self, label: str | None = None) -> Iterator[Version]:
         """The complete versions, or those with a label; newest first."""
-        return (version for version in self.started(label) if is_finished(self.spark, version.path))
+        labelled = (version for version in self._walk() if label in (None, version.label))
+        return (version for version in labelled if is_finished(self.spark, version.path))
 
     def newest(self, label: str | None = None) -> Version | None:
         """The first of :meth:`finished`, if there is one."""
@@ -101,8 +164,8 @@ class VersionedFolder:
 
     def unused(self, label: str) -> Version:
         """A version numbered after all others, abandoned ones included."""
-        highest = max((version.number for version in self.started()), default=0)
-        return Version(self.path, highest + 1, label)
+        number = next((version.number for version in self._walk()), 0) + 1
+        return Version(self._shelf(number), number, label)
 
     def paths_before(self, version: Version | None) -> list[str]:
         """The folders older than a version, complete or not; none if there is no such version."""
@@ -114,10 +177,10 @@ class VersionedFolder:
         redone = {version.label for version in finished}
         return [v.path for v in self.started() if v.label in redone and v not in finished]
 
-    def write_once(self, rows: DataFrame, label: str) -> Version:
+    def write_once(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Version:
         """Store rows under a label, unless an earlier attempt already stored them."""
         version = self.newest(label)
         if version is None:
             version = self.unused(label)
-            write_folder(rows, version.path)
+            write_folder(rows, version.path, partition_by)
         return version

@@ -1,11 +1,23 @@
 """Reading inputs. A table is ``<name>.parquet`` in a data folder: one file, or a folder of them."""
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumphouse.functions.columns import named
+from pumphouse.operators.joins import join_lookup
+from pumphouse.operators.staging import has_row_kinds
 from pumphouse.schema import OUTLET
+from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 from pumphouse.sources.tables import no_rows
 
+# The URI of the file that a row was read from.
+FILE_URI = "_metadata.file_path"
+
 SOURCES_SCHEMA = (
     "source_id bigint, url string, catalogue_page string, publisher string, licence string, "
     "update_cadence string, price_min_rm double, price_max_rm double, max_days_since_latest int, "
@@ -18,9 +30,57 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which no character acts as a wildcard."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
+def _merged(spark: SparkSession, uris: Sequence[str], **options: str) -> DataFrame:
+    return spark.read.options(mergeSchema=True, **options).parquet(*map(_literal_path, uris))
+
+
+def _without_kinds(spark: SparkSession, uris: list[str], layout: FeedLayout) -> list[str]:
+    """Those of the files that have no column for row kinds, found by halving."""
+    if not uris or not has_row_kinds(_merged(spark, uris), layout):
+        return uris
+    halves = (uris[::2], uris[1::2]) if len(uris) > 1 else ()
+    return [uri for half in halves for uri in _without_kinds(spark, half, layout)]
+
+
+def _with_implied_kinds(rows: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Mark the rows of files without row kinds as prices, where other files have kinds.
+
+    Such a file holds only prices, but merging the schemas gives its rows a null kind, which would
+    drop them from staging. Finding these files takes a scan of that one column.
+    """
+    if not has_row_kinds(rows, layout) or len(rows.inputFiles()) < 2:
+        return rows
+    spark, kind = rows.sparkSession, named(layout.kind_column)
+    located = rows.withColumn("_file", F.col(FILE_URI))
+    blank = located.groupBy("_file").agg(F.count(kind).alias("kinds")).where(F.col("kinds") == 0)
+    plain = _without_kinds(spark, [uri for uri, _ in blank.collect()], layout)
+    if not plain:
+        return rows
+    listed = spark.createDataFrame(pa.table({"_file": plain}))
+    marked = join_lookup(located, listed.withColumn("_kind", F.lit(layout.kind)), ["_file"], "left")
+    return marked.withColumn(layout.kind_column, F.coalesce(kind, "_kind")).drop("_file", "_kind")
+
+
+def read_files(spark: SparkSession, path: str, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Read Parquet with the columns of all files, so a grade that only some have is not lost."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    return _with_implied_kinds(spark.read.option("mergeSchema", True).parquet(path), layout)
+
+
+def read_listed_files(
+    spark: SparkSession,
+    uris: Sequence[str],
+    columns: Sequence[str],
+    layout: FeedLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """:func:`read_files` for some files of a table, whose folder names may hold ``columns``."""
+    partition = re.search(f"/({'|'.join(map(re.escape, columns))})=", unquote(uris[0]))
+    options = {"basePath": unquote(uris[0])[: partition.start()]} if partition else {}
+    return _with_implied_kinds(_merged(spark, uris, **options), layout)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +90,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def with_ids(feed: DataFrame) -> DataFrame:
     """Treat a feed that names no source or outlet, such as a national price list, as number 1."""
-    missing = [F.lit(1).cast("long").alias(name) for name in OUTLET if name not in feed.columns]
+    present = {name.lower() for name in feed.columns}
+    missing = [F.lit(1).cast("long").alias(name) for name in OUTLET if name not in present]
     return feed.select(*missing, "*")
 
 

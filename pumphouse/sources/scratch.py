@@ -12,7 +12,13 @@ from pumphouse.session import session_defaults
 from pumphouse.sources.files import write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_WRITE_DEFAULTS = {
+    # Shuffle files are of no use once their result is stored, and need not wait for a collector.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hot keys are split even in a session that was not set up by this library.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 @cache
@@ -43,11 +49,10 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and keep them in the shared folder.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner how large
-    the rows really are. The shuffle files that led to them are of no further use, so Spark is asked
-    to free them at once, not at some later garbage collection.
+    the rows really are.
     """
     spark = rows.sparkSession
-    with session_defaults(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+    with session_defaults(spark, _WRITE_DEFAULTS):
         return write_folder(rows, new_folder(spark, purpose))
 
 

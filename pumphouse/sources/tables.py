@@ -8,10 +8,12 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pumphouse.sources import files
+from pumphouse.sources.buckets import read_folder, write_buckets
 from pumphouse.sources.files import Version, VersionedFolder, mark_finished, write_folder
 from pumphouse.sources.scratch import cached
 from pumphouse.sources.sizes import fits_broadcast, measured
@@ -23,6 +25,8 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 _FULL_COPY = "full"
 _ADDITION = "addition"
+_FOLD = "fold-from-"
+_PART = "part"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -31,10 +35,21 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def _read(spark: SparkSession, schema: str, versions: Sequence[Version]) -> DataFrame:
-    if not versions:
+def _read(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    if not paths:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*[version.path for version in versions])
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _paths(versions: Sequence[Version]) -> list[str]:
+    return [version.path for version in versions]
+
+
+def _first_replaced(version: Version) -> int:
+    """A full copy replaces all before it, a fold the additions that it holds, an addition none."""
+    if version.label.startswith(_FOLD):
+        return int(version.label.removeprefix(_FOLD))
+    return 0 if version.label == _FULL_COPY else version.number
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -44,14 +59,16 @@ def _conform(rows: DataFrame, schema: str) -> DataFrame:
 class _StoredTable(ABC):
     """A full copy plus the additions stored since. A missing table is empty.
 
-    After ``max_additions`` of them the table is folded into a new full copy, which keeps the
-    number of folders that a reader opens bounded.
+    After every ``max_additions`` of them the newer ones are folded into one, which keeps the
+    folders that a reader opens few. A fold takes in older additions only while they are no larger
+    than itself, and never the full copy, so a row is rewritten only a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, max_additions: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_additions: int = 24):
         self.spark = spark
         self.schema = schema
         self.max_additions = max_additions
+        self._addition_schema = schema
         self._folder = VersionedFolder(spark, path)
 
     @abstractmethod
@@ -60,7 +77,7 @@ class _StoredTable(ABC):
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        write_folder(_conform(rows, self.schema), self._folder.unused(_FULL_COPY).path)
+        self._write(_conform(rows, self.schema), self._folder.unused(_FULL_COPY))
 
     def version(self) -> int:
         """A number that rises with every write; 0 before the first."""
@@ -68,54 +85,122 @@ class _StoredTable(ABC):
         return newest.number if newest else 0
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that a later full copy has made unnecessary."""
-        return self._folder.paths_before(self._folder.newest(_FULL_COPY))
+        """The folders that a later full copy or fold has made unnecessary."""
+        standing = self._folder.standing(_first_replaced)
+        earlier = self._folder.paths_before(standing[0] if standing else None)
+        return [path for path in earlier if path not in _paths(standing)]
+
+    def added_as(self, label: str) -> DataFrame | None:
+        """The rows that one of the recent additions stored under a label, if any did."""
+        for version in self._folder.recent():
+            is_labelled = version.label == f"{_ADDITION}-{label}"
+            if is_labelled and files.is_finished(self.spark, version.path):
+                return _read(self.spark, self._addition_schema, [version.path])
+        return None
 
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
-        """The newest full copy, if any, and the additions after it."""
-        additions = []
-        for version in self._folder.finished():
-            if version.label == _FULL_COPY:
-                return [version], additions
-            additions.append(version)
-        return [], additions
-
-    def _add(self, rows: DataFrame, schema: str, label: str | None) -> DataFrame:
-        """Store an addition, unless one with this label exists, and return it as stored."""
-        name = f"{_ADDITION}-{label}" if label else _ADDITION
-        version = self._folder.newest(name) if label else None
-        if version is None:
-            if len(self._live_versions()[1]) >= self.max_additions:
-                self.replace(self.read())
-            version = self._folder.unused(name)
-            number = F.lit(version.number).cast("long")
-            write_folder(_conform(rows, schema).withColumn(_ADDITION, number), version.path)
-        return _read(self.spark, schema, [version])
+        """The newest full copy, if any, and the additions after it, newest first."""
+        standing = self._folder.standing(_first_replaced)
+        additions = [version for version in standing if version.label != _FULL_COPY]
+        return standing[len(additions) :], additions
+
+    def _numbered(self, additions: Sequence[Version]) -> DataFrame:
+        """The additions' rows, each with the number of the addition that first brought it."""
+        return _read(self.spark, f"{self._addition_schema}, {_ADDITION} bigint", _paths(additions))
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        write_folder(rows, version.path)
+
+    @abstractmethod
+    def _folded(self, numbered: DataFrame) -> DataFrame:
+        """One addition with the effect of several."""
+
+    def _fold(self, additions: list[Version]) -> None:
+        sizes = [files.stored_bytes(self.spark, version.path) for version in additions]
+        count = self.max_additions // 2 + 1
+        while count < len(additions) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        fold = self._folder.unused(f"{_FOLD}{_first_replaced(additions[count - 1])}")
+        self._write(self._folded(self._numbered(additions[:count])), fold)
+
+    def _add(self, rows: DataFrame, label: str | None) -> DataFrame:
+        """Store an addition, unless a recent one has this label, and return it as stored."""
+        if label and (stored := self.added_as(label)) is not None:
+            return stored
+        _, additions = self._live_versions()
+        newest = additions[: self.max_additions]
+        if sum(version.label.startswith(_ADDITION) for version in newest) == self.max_additions:
+            self._fold(additions)
+        version = self._folder.unused(f"{_ADDITION}-{label}" if label else _ADDITION)
+        number = F.lit(version.number).cast("long")
+        self._write(_conform(rows, self._addition_schema).withColumn(_ADDITION, number), version)
+        return _read(self.spark, self._addition_schema, [version.path])
 
 
 class AppendOnlyTable(_StoredTable):
-    """Rows that are only ever added, in labelled batches."""
+    """Rows that are only ever added, in labelled batches.
+
+    ``part`` is an optional integer expression with few values. Each value's rows get folders of
+    their own, and rows with equal keys must have the same.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        part: Column | None = None,
+        **options: int,
+    ):
+        super().__init__(spark, path, schema, **options)
+        self.part = part
 
     def read(self) -> DataFrame:
-        full_copy, batches = self._live_versions()
-        return _read(self.spark, self.schema, full_copy + batches)
+        return _read(self.spark, self.schema, _paths(self._folder.standing(_first_replaced)))
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        if self.part is None:
+            super()._write(rows, version)
+        else:
+            parts = files.marking_writer(rows.withColumn(_PART, self.part)).partitionBy(_PART)
+            parts.parquet(version.path)
+
+    def _folded(self, numbered: DataFrame) -> DataFrame:
+        if self.part is None:
+            return numbered
+        return numbered.withColumn(_PART, self.part).hint("rebalance", _PART)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add a batch, unless its label is already stored, and return it as stored."""
-        return self._add(rows, self.schema, label)
+        return self._add(rows, label)
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str) -> DataFrame:
-        """Like :meth:`append`, for those of the distinct rows whose key the table does not hold.
+    def near(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that may share a key with ``rows``.
 
-        The rows' range of the first key column is pushed into the table's scan, so that row groups
-        which cannot hold a match are skipped.
+        Only the parts that those touch are opened, and their range of each key column is pushed
+        into the scan, so that row groups which cannot hold a match are skipped.
         """
+        # The bounds travel as text, because Python cannot hold every date that Spark can.
+        ranges = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in key]
+        part = F.lit(0) if self.part is None else self.part
+        parts, *bounds = rows.agg(F.collect_set(part), *ranges).first()
+        paths = _paths(self._folder.standing(_first_replaced))
+        if self.part is not None:
+            touched = {f"{_PART}={value}" for value in parts}
+            listed = ((path, files.list_names(self.spark, path)) for path in paths)
+            paths = [f"{path}/{name}" for path, names in listed for name in touched & set(names)]
+        held = _read(self.spark, self.schema, paths)
+        for name, texts in zip(key, bounds):
+            low, high = (F.lit(text).cast(held.schema[name].dataType) for text in texts)
+            held = held.where(F.col(name).between(low, high))
+        return held
+
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], label: str) -> DataFrame:
+        """Like :meth:`append`, for those of the distinct rows whose key the table does not hold."""
         if not self.version():
             return self.append(rows, label)
         with cached(rows):
-            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            held = self.read().where(F.col(key[0]).between(low, high))
-            return self.append(rows.join(held, list(key), "left_anti"), label)
+            return self.append(rows.join(self.near(rows, key), list(key), "left_anti"), label)
 
 
 class KeyedTable(_StoredTable):
@@ -129,30 +214,37 @@ class KeyedTable(_StoredTable):
     ):
         super().__init__(spark, path, schema, **options)
         self.key = list(key)
-        self._change_schema = f"{schema}, {CHANGE} string"
+        self._addition_schema = f"{schema}, {CHANGE} string"
 
     def read(self) -> DataFrame:
         full_copy, merges = self._live_versions()
-        base = _read(self.spark, self.schema, full_copy)
+        base = _read(self.spark, self.schema, _paths(full_copy))
         if not merges:
             return base
-        changes = _read(self.spark, f"{self._change_schema}, {_ADDITION} bigint", merges)
+        changes = self._numbered(merges)
         displaced = changes.where(F.col(CHANGE) != INSERT).select(*self.key).distinct()
         if full_copy and not fits_broadcast(base):
             displaced = measured(displaced)
         untouched = base.join(displaced, self.key, "left_anti")
         if len(merges) > 1:
-            newest = F.max(_ADDITION).over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_newest", newest).where(f"{_ADDITION} = _newest")
+            changes = self._folded(changes)
         return changes.where(F.col(CHANGE) != DELETE).select(*base.columns).unionByName(untouched)
 
+    def _folded(self, numbered: DataFrame) -> DataFrame:
+        """Each key's newest change. An insert that follows other changes becomes an update."""
+        same_key, is_insert = Window.partitionBy(*self.key), F.col(CHANGE) == INSERT
+        change = F.when(is_insert & ~F.bool_and(is_insert).over(same_key), UPDATE)
+        newest = F.max(_ADDITION).over(same_key)
+        settled = numbered.withColumns({CHANGE: F.coalesce(change, CHANGE), "_newest": newest})
+        return settled.where(F.col(_ADDITION) == F.col("_newest")).drop("_newest")
+
     def merge(self, changes: DataFrame, label: str | None = None) -> DataFrame:
         """Apply rows that name their ``CHANGE``, all or nothing, and return them as stored.
 
         Work that must not be applied twice passes a ``label``; a second merge with the same
         label changes nothing and returns what the first one stored.
         """
-        return self._add(changes, self._change_schema, label)
+        return self._add(changes, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """A :meth:`merge` in which every row is an update."""
@@ -187,19 +279,25 @@ class TableSet:
         attempts = folder.started(label)
         return cls(folder.spark, attempts[0] if attempts else folder.unused(label))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table unless the set already holds it, and return it as stored."""
-        path = self._folder.write_once(rows, name).path
-        self._tables[name] = self.spark.read.schema(rows.schema).parquet(path)
-        return self._tables[name]
-
-    def store_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def store(self, name: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Store a table, in ``buckets`` by outlet if given, unless the set already holds it."""
+        if buckets is None:
+            path = self._folder.write_once(rows, name).path
+            self._tables[name] = self.spark.read.schema(rows.schema).parquet(path)
+        elif self._folder.newest(name) is None:
+            write_buckets(rows, self._folder.unused(name).path, buckets)
+        return self.table(name)
+
+    def store_all(
+        self, tables: Mapping[str, DataFrame], buckets: Mapping[str, int] | None = None
+    ) -> None:
         """Store independent tables as concurrent jobs, so that small ones leave no cores idle."""
+
+        def store(name: str) -> None:
+            self.store(name, tables[name], (buckets or {}).get(name))
+
         with ThreadPoolExecutor(len(tables)) as pool:
-            jobs = [
-                pool.submit(inheritable_thread_target(self.spark)(self.store), name, rows)
-                for name, rows in tables.items()
-            ]
+            jobs = [pool.submit(inheritable_thread_target(self.spark)(store), n) for n in tables]
         for job in jobs:
             job.result()
 
@@ -217,5 +315,5 @@ class TableSet:
             stored = self._folder.newest(name)
             if stored is None:
                 raise FileNotFoundError(f"There is no table {name} in {self.version.path}.")
-            self._tables[name] = self.spark.read.parquet(stored.path)
+            self._tables[name] = read_folder(self.spark, stored.path)
         return self._tables[name]

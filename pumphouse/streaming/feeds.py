@@ -1,78 +1,107 @@
 """Streaming jobs over feed and snapshot files."""
 
+import uuid
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from pumphouse.operators import staging
+from pumphouse.operators.joins import keep_keys
 from pumphouse.operators.manifest import size_and_span
-from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, SNAPSHOT, SOURCE
+from pumphouse.operators.staging import stage
+from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, OUTLET, SNAPSHOT, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
+from pumphouse.sources.inputs import FILE_URI, read_files, read_listed_files
 from pumphouse.sources.tables import AppendOnlyTable, KeyedTable
-from pumphouse.streaming.job import StreamJob, TableJob, watch_files
+from pumphouse.streaming.job import TableJob
 
+_PROFILE_SCHEMA = (
+    "source_id bigint, snapshot_date date, row_count bigint, min_date date, max_date date"
+)
+# Stored rows are found by this number, so it cannot change while a staging table lives.
+_OUTLET_PARTS = 8
 
-class FeedStaging(TableJob):
-    """Stage feed files as they land, storing each observation once.
 
-    A repeat may come years later, so every observation must be remembered. The staging table
-    already does that; streaming state would be a second, uncompressed copy of it.
+class FeedJob(TableJob):
+    """A job over feed files, whose columns may change while it runs.
+
+    A stream's schema is fixed when it starts. The stream therefore only tells which files have
+    arrived, and each batch reads those with the columns that they have.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT):
         super().__init__(spark, folder)
         self.layout = layout
-        self.table = AppendOnlyTable(spark, f"{folder}/staged", OBSERVATION_SCHEMA)
+        self._columns: list[str] = []
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return staging.wide_prices(stream, self.layout)
+        self._columns = stream.columns
+        return stream.select(FILE_URI)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        observations = staging.distinct_observations(staging.thin_crowded_outlets(batch))
-        self.table.append_unseen(observations, OBSERVATION, label)
+        if uris := [uri for (uri,) in batch.distinct().collect()]:
+            self.store_rows(read_listed_files(self.spark, uris, self._columns, self.layout), label)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    @abstractmethod
+    def store_rows(self, rows: DataFrame, label: str) -> None:
+        """Store the rows of one batch's files."""
 
 
-class SnapshotLanding(StreamJob):
-    """Store snapshot rows unchanged under ``snapshot_date=YYYY-MM-DD``, exactly once."""
+class FeedStaging(FeedJob):
+    """Stage feed files as they land, storing each observation once.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        super().__init__(spark, folder)
-        self.schema = schema
-        self.path = f"{folder}/raw"
+    A repeat may come years later, so every observation must be remembered. The staging table
+    already does that; streaming state would be a second, uncompressed copy of it. The table is laid
+    out by year and outlet, so that a batch looks only where its own rows would be.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT):
+        super().__init__(spark, folder, layout)
+        part = F.year("price_date") * 100 + F.pmod(F.hash(*OUTLET), _OUTLET_PARTS)
+        self.table = AppendOnlyTable(spark, f"{folder}/staged", OBSERVATION_SCHEMA, part)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        sink = stream.writeStream.format("parquet").option("path", self.path)
-        return sink.partitionBy("snapshot_date")
+    def store_rows(self, rows: DataFrame, label: str) -> None:
+        self.table.append_unseen(stage(rows, self.layout), OBSERVATION, label)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.table.read()
 
-    def landed(self) -> DataFrame:
-        """The stored rows as a stream of their own. It only ever shows committed files."""
-        return watch_files(self.spark, self.path, self.schema)
 
+def _add_profiles(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy(*SNAPSHOT).agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
+    )
 
-class SnapshotProfiles(TableJob):
-    """Keep each snapshot's row count and date span current while its rows come in."""
+
+class SnapshotLanding(FeedJob):
+    """Store snapshot rows under ``snapshot_date=YYYY-MM-DD``, and keep each snapshot's profile.
+
+    Every attempt at a batch writes to ``arrival=`` folders of its own. They count once the log of
+    arrivals names them, so rows are landed exactly once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT):
-        super().__init__(spark, folder)
-        self.layout = layout
-        schema = (
-            "source_id bigint, snapshot_date date, row_count bigint, min_date date, max_date date"
-        )
-        self.table = KeyedTable(spark, f"{folder}/profiles", schema, SNAPSHOT)
+        super().__init__(spark, folder, layout)
+        self.path = f"{folder}/raw"
+        self.log = AppendOnlyTable(spark, f"{folder}/log", f"{_PROFILE_SCHEMA}, arrival string")
+        self.profiles = KeyedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, SNAPSHOT)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(*SNAPSHOT).agg(*size_and_span(self.layout))
+    def store_rows(self, rows: DataFrame, label: str) -> None:
+        if (logged := self.log.added_as(label)) is None:
+            arrived = rows.withColumn("arrival", F.lit(str(uuid.uuid4())))
+            arrived.write.parquet(self.path, "append", ["snapshot_date", "arrival"])
+            profiles = arrived.groupBy(*SNAPSHOT, "arrival").agg(*size_and_span(rows, self.layout))
+            logged = self.log.append(profiles, label)
+        self.profiles.accumulate(logged.drop("arrival"), _add_profiles, label)
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch)
+    def landed(self) -> DataFrame:
+        """The stored rows, with every column that any of them arrived with."""
+        rows = read_files(self.spark, self.path, self.layout)
+        logged = self.log.read().select("arrival").distinct()
+        return keep_keys(rows, logged, ["arrival"]).drop("arrival")
 
     def read(self) -> DataFrame:
         newest = F.max("snapshot_date").over(Window.partitionBy(*SOURCE))
-        return self.table.read().withColumn("is_latest", F.col("snapshot_date") == newest)
+        return self.profiles.read().withColumn("is_latest", F.col("snapshot_date") == newest)

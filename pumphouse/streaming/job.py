@@ -1,14 +1,12 @@
 """What all streaming jobs share: reading files as they land, starting, and resuming."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pumphouse.session import apply_defaults
+from pumphouse.session import session_defaults
 from pumphouse.sources import files
 from pumphouse.sources.inputs import read_files
 
@@ -45,62 +43,39 @@ def watch_files(
     return reader.options(**options).parquet(path)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state defaults that the session does not set itself, while a query starts."""
-    applied = apply_defaults(spark, _STATE_DEFAULTS)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+class TableJob(ABC):
+    """A streaming query that stores each micro-batch in tables under one folder.
 
-
-class StreamJob(ABC):
-    """A streaming query whose progress and tables live under one folder.
-
-    A job that is started again on the same folder resumes where it stopped.
+    A job that is started again on the same folder resumes where it stopped. After a failure Spark
+    hands over the last batch again, under the same label. Storing a batch twice must leave the same
+    tables as storing it once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.progress_folder = f"{folder}/progress"
 
-    @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The query from the input stream to its sink."""
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The job's result as stored so far."""
-
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input at an interval such as '1 minute', or else what is there and stop."""
-        writer = self.writer(stream).option("checkpointLocation", self.progress_folder)
+
+        def store_labelled(batch: DataFrame, number: int) -> None:
+            # Batch numbers start again when the progress folder is new, but the query's id changes.
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.store(batch, f"{query_id[:8]}-batch{number}")
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_on_disk(self.spark):
-            return writer.trigger(**trigger).start()
+        writer = self.transform(stream).writeStream.foreachBatch(store_labelled).trigger(**trigger)
+        with session_defaults(self.spark, _STATE_DEFAULTS):
+            return writer.start(outputMode="update", checkpointLocation=self.progress_folder)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
 
-
-class TableJob(StreamJob):
-    """A job that stores each micro-batch in tables itself.
-
-    After a failure Spark hands over the last batch again, under the same label. Storing a batch
-    twice must leave the same tables as storing it once.
-    """
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def store_labelled(batch: DataFrame, number: int) -> None:
-            # Batch numbers start again when the progress folder is new, but the query's id changes.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.store(batch, f"{query_id[:8]}-batch{number}")
-
-        return self.transform(stream).writeStream.outputMode("update").foreachBatch(store_labelled)
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result as stored so far."""
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:

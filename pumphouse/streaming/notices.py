@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pumphouse.functions.exact import TICKS_PER_RM
 from pumphouse.operators import notices
+from pumphouse.operators.fact import newest_prices
 from pumphouse.operators.notices import ACCEPTED, NOTICE_SCHEMA, NOTICE_WEEK
 from pumphouse.schema import OBSERVATION_SCHEMA, OUTLET, SERIES, SERIES_DAY
 from pumphouse.sources.scratch import cached
@@ -89,7 +90,7 @@ class LivePriceBoard(TableJob):
             self.board.replace(notices.latest_moves(self._within_reach(withdrawals=0)))
 
     def _within_reach(self, withdrawals: int) -> DataFrame:
-        return self.known_prices.where(F.col("recency_rank") <= 2 + withdrawals)
+        return newest_prices(self.known_prices, 2 + withdrawals)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return notices.winners(notices.accepted(stream))

@@ -1,10 +1,12 @@
 """Builders of small inputs, and helpers to look at results."""
 
+import re
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -127,6 +129,26 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(result):
+    """The plan that adaptive execution really ran."""
+    result.collect()
+    return plan_of(result).partition("== Initial Plan ==")[0]
+
+
+def price_shuffles(result, capsys):
+    """How many shuffles of the plan that really ran carry single prices or moves."""
+    result.collect()
+    result.explain("formatted")
+    explained = capsys.readouterr().out
+    ran = re.findall(r"- Exchange \((\d+)\)", explained.partition("== Initial Plan ==")[0])
+    inputs = [re.search(rf"\({number}\) Exchange\nInput(.*)", explained)[1] for number in ran]
+    return sum(bool(re.search(r"\b(ron95|price_rm|change_rm)#", columns)) for columns in inputs)
+
+
+def write_table(path, schema, records):
+    pq.write_table(arrow_table(schema, records), path)
+
+
 def files_under(folder):
     """Every file below a folder with the time it was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

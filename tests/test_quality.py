@@ -107,11 +107,16 @@ def test_the_history_is_created_grows_by_run_and_holds_each_run_once(spark, tmp_
     assert rows(stored.read().groupBy("run_at").count()) == [(RUN_AT, 8), (next_week, 8)]
 
 
-def test_a_blocked_source_is_signalled_in_the_log(caplog):
-    checks.signal_failures(history((0, "a", "warn", 3)), sources(1))
-    assert not caplog.messages
-    checks.signal_failures(history((0, "a", "error", 3)), sources(1))
-    assert caplog.messages == ["Failed checks block the publication of 1 source(s)."]
+def test_the_log_names_every_check_with_the_failures_first(caplog):
+    results = history((0, "reporting_gaps", "warn", 3), (0, "source_freshness", "error", 1))
+    with caplog.at_level("INFO", "pumphouse"):
+        checks.signal_failures(results, sources(1))
+    assert [record.levelname for record in caplog.records] == ["ERROR", "WARNING"] + ["INFO"] * 6
+    assert caplog.messages[:3] == [
+        "ERROR source_freshness: 1 offending row(s) in 1 source(s), 1 blocked.",
+        "WARN reporting_gaps: 3 offending row(s) in 1 source(s), 0 blocked.",
+        "PASS not_null_core_fields: 0 offending row(s) in 0 source(s), 0 blocked.",
+    ]
 
 
 def test_the_scorecard_shows_the_newest_run_alone():

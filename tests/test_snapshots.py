@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pumphouse.operators import ingest_rules, manifest, revisions
-from pumphouse.queries.snapshots import replay_ingest_requests
+from pumphouse.queries.snapshots import (
+    manifest_audit,
+    price_version_history,
+    replay_ingest_requests,
+    summary_as_known_on,
+)
 from pumphouse.sources.digests import file_digests
 from tests.support import (
     RUN_AT,
@@ -23,6 +28,7 @@ from tests.support import (
     rm,
     rows,
     sources,
+    write_table,
 )
 
 REQUEST_SCHEMA = (
@@ -146,12 +152,57 @@ def test_coverage_of_sources_with_and_without_entries():
     ]
 
 
-@pytest.mark.parametrize("max_in_memory_bytes", [1000, 4])
-def test_file_digests_are_the_same_in_memory_and_streamed(spark, tmp_path, max_in_memory_bytes):
+def test_file_digests_cover_every_visible_file(spark, tmp_path):
     contents = {"a.parquet": b"abc", "day=1 %20/b.parquet.gz": b"longer content"}
     for name, content in {**contents, "_SUCCESS": b"x", "_metadata": b"x", ".hidden": b"x"}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
     expected = [(n, len(data), hashlib.sha256(data).hexdigest()) for n, data in contents.items()]
-    assert rows(file_digests(spark, str(tmp_path), max_in_memory_bytes)) == expected
+    assert rows(file_digests(spark, str(tmp_path))) == expected
     assert rows(file_digests(spark, str(tmp_path / "a.parquet"))) == expected[:1]
+
+
+def test_a_large_file_is_hashed_through_the_sessions_file_system(spark, tmp_path, mounted):
+    size = 129 * 1024 * 1024
+    with (tmp_path / "large.parquet").open("wb") as large:
+        large.truncate(size)
+    digest = hashlib.sha256(bytes(size)).hexdigest()
+    assert rows(file_digests(spark, mounted)) == [("large.parquet", size, digest)]
+
+
+def hold(folder, *contents):
+    """Write one source's weekly snapshots into a data folder."""
+    held = [(day, *row) for day, content in zip(DAYS, contents) for row in content]
+    write_table(folder / "feed_snapshots.parquet", SNAPSHOT_SCHEMA, held)
+    return str(folder)
+
+
+def test_a_later_audit_sees_what_was_altered_since_the_first(spark, tmp_path):
+    foreign = {"source_id": 1, "snapshot_date": DAYS[2], "row_count": 1, "sha256": "0" * 64}
+    write_table(tmp_path / "manifest_log.parquet", manifest.ENTRY_SCHEMA, [foreign])
+
+    def audit(*prices):
+        data_dir = hold(tmp_path, *[[level(OLD, price)] for price in prices])
+        audited = manifest_audit(spark, data_dir, str(tmp_path / "record"))
+        return column(audited, "status", "snapshot_date")
+
+    assert audit(2.0, 2.0, 2.0) == ["intact", "intact", "unverifiable"]
+    assert audit(2.0, 2.1) == ["intact", "altered", "not_held"]
+
+
+def test_the_summary_of_an_earlier_day_knows_that_days_snapshot_and_no_later(spark, tmp_path):
+    data_dir = hold(tmp_path, [level(OLD, 2.0)], [level(OLD, 2.1), level(DAYS[0], 2.4)])
+
+    def known_on(day):
+        summary = summary_as_known_on(spark, data_dir, day)
+        return rows(summary, "snapshot_date", "latest_price_rm", "latest_change_rm")
+
+    assert known_on(DAYS[0] - timedelta(days=1)) == []
+    assert known_on(DAYS[1] - timedelta(days=1)) == [(DAYS[0], rm(2), None)]
+    assert known_on(DAYS[1]) == [(DAYS[1], rm(2.4), rm(0.3))]
+
+
+def test_the_version_history_is_stored_where_it_is_asked_for(spark, tmp_path):
+    output = str(tmp_path / "versions")
+    returned = price_version_history(spark, hold(tmp_path, [level(OLD, 2.0)]), output)
+    assert rows(spark.read.parquet(output)) == rows(returned) != []

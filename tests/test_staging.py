@@ -5,11 +5,23 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from pumphouse.operators import staging, trust
+from pumphouse.operators import charts, manifest, staging, trust
 from pumphouse.queries.prices import trusted_prices
 from pumphouse.settings import FeedLayout
-from pumphouse.sources.inputs import read_files
-from tests.support import TODAY, arrow_table, days_ago, feed, frame, level, records, rm, rows
+from pumphouse.sources.inputs import read_files, with_ids
+from tests.support import (
+    FEED_SCHEMA,
+    TODAY,
+    arrow_table,
+    days_ago,
+    feed,
+    frame,
+    level,
+    records,
+    rm,
+    rows,
+    write_table,
+)
 
 
 def test_every_other_numeric_column_is_a_grade():
@@ -129,3 +141,35 @@ def test_the_stored_quarantine_complements_the_trusted_prices(spark, data_dir, t
     staged = staging.stage(spark.read.parquet(f"{data_dir}/fuel_feed.parquet"))
     assert records(quarantine)
     assert rows(kept.union(quarantine.drop("reason"))) == rows(staged)
+
+
+def test_text_that_only_resembles_a_date_is_rejected():
+    good = ["2025-10-09", "2025-10-09T08:30:00+08:00", " 2025-10-09 23:59 "]
+    bad = ["2025", "2025-10", "2025-10-02 junk", "45939"]
+    schema = "source_id int, outlet_id int, date string, ron95 double"
+    served = frame(schema, [(1, 1, text, 2.0) for text in good + bad])
+    assert rows(staging.stage(served), "price_date") == [(TODAY,)]
+    assert rows(staging.rejected_cells(served), "date_text", "reason") == [
+        (text, "bad_date") for text in bad
+    ]
+    assert rows(served.agg(*manifest.size_and_span(served))) == [(7, TODAY, TODAY)]
+
+
+def test_grades_may_have_the_names_of_working_columns():
+    names = ["_grade", "fuel_type", "price_date", "price_rm", "region"]
+    schema = "Outlet_ID int, date date, " + ", ".join(f"{name} double" for name in names)
+    served = with_ids(frame(schema, [(7, TODAY, 1.0, 2.0, 3.0, 4.0, 5.0)]))
+    expected = [(1, 7, name, TODAY, rm(price)) for price, name in enumerate(names, start=1)]
+    wide = staging.wide_prices(served)
+    assert rows(staging.stage(served)) == expected
+    assert rows(staging.to_long(staging.thin_crowded_outlets(wide, max_rows=0))) == expected
+    arrays = charts.aligned_by_series(charts.date_matrix(wide))
+    assert rows(arrays, "fuel_type") == [(name,) for name in names]
+
+
+def test_a_file_without_row_kinds_keeps_its_prices_beside_files_with_them(spark, tmp_path):
+    plain_schema = "source_id bigint, outlet_id bigint, date date, ron95 double"
+    write_table(tmp_path / "kinds.parquet", FEED_SCHEMA, [level(TODAY, 2.0)])
+    write_table(tmp_path / "null kinds.parquet", FEED_SCHEMA, [(1, 2, None, TODAY, 2.0)])
+    write_table(tmp_path / "plain [1] 100%.parquet", plain_schema, [(1, 3, TODAY, 2.0)])
+    assert rows(staging.stage(read_files(spark, str(tmp_path))), "outlet_id") == [(1,), (3,)]

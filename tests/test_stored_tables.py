@@ -1,6 +1,8 @@
 """Write-once folders, the tables built on them, and merges into those."""
 
+import random
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,7 +11,7 @@ from pumphouse.operators.manifest import ENTRY_SCHEMA
 from pumphouse.operators.staging import stage
 from pumphouse.plans import merges
 from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, SERIES, SNAPSHOT
-from pumphouse.sources import scratch
+from pumphouse.sources import files, scratch
 from pumphouse.sources.tables import AppendOnlyTable, KeyedTable
 from tests.support import (
     RAW_NOTICE_SCHEMA,
@@ -60,13 +62,47 @@ def test_a_labelled_merge_is_applied_once(table):
     assert rows(table.read()) == [(1, "first")]
 
 
-def test_merges_are_folded_into_a_full_copy(table):
+def test_merges_are_folded_into_few_folders(table):
     for number in range(5):
         table.upsert(pairs((number, "own"), (9, str(number))))
     assert rows(table.read()) == [*[(number, "own") for number in range(5)], (9, "4")]
     assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 3
 
 
+def test_a_fold_leaves_the_full_copy_alone_and_keeps_every_change(table):
+    table.replace(pairs((1, "a"), (2, "b"), (3, "c")))
+    base_files = set(table.read().inputFiles())
+    changes = [(1, None, "delete"), (2, None, "delete"), (1, "back", "insert")]
+    for change in [*changes, *[(4, str(number), "update") for number in range(4)]]:
+        table.merge(frame(f"{PAIRS}, change string", [change]))
+    assert rows(table.read()) == [(1, "back"), (3, "c"), (4, "3")]
+    assert base_files < set(table.read().inputFiles())
+
+
+def test_a_large_addition_is_not_rewritten_with_small_ones(spark, tmp_path):
+    log = AppendOnlyTable(spark, str(tmp_path), PAIRS, max_additions=4)
+    backlog = spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS value")
+    backlog_files = set(log.append(backlog, "backlog").inputFiles())
+    for number in range(7):
+        log.append(pairs((-number, "small")), f"b{number}")
+    assert log.read().count() == 50_007 and backlog_files < set(log.read().inputFiles())
+
+
+def test_an_append_lists_only_the_shelves_that_hold_live_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "SHELF_VERSIONS", 3)
+    log = AppendOnlyTable(spark, str(tmp_path), PAIRS, max_additions=2)
+    # The batches grow, so that every fold takes in all that came before.
+    for number in range(9):
+        log.append(pairs((number, random.randbytes(1000 << number).hex())), f"b{number}")
+    listing = Mock(wraps=files.list_names)
+    monkeypatch.setattr(files, "list_names", listing)
+    for _ in range(2):
+        log.append(pairs((9, "last")), "b9")
+    assert rows(log.read(), "key") == [(number,) for number in range(10)]
+    listed = {call.args[1] for call in listing.call_args_list}
+    assert listed == {str(tmp_path), f"{tmp_path}/from-000009", f"{tmp_path}/from-000012"}
+
+
 def test_appends_skip_known_keys_also_after_a_fold(spark, tmp_path):
     log = AppendOnlyTable(spark, str(tmp_path), PAIRS, max_additions=2)
     for number in range(4):

@@ -2,28 +2,36 @@
 
 import os
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
-from pumphouse.operators.fact import with_recency
+from pumphouse.operators.fact import newest_prices, with_depth, with_recency
 from pumphouse.queries.inputs import load_trusted_series
+from pumphouse.schema import OBSERVATION
+from pumphouse.sources.files import write_folder
 from pumphouse.sources.inputs import read_table, table_path
 from pumphouse.sources.scratch import materialise
 from pumphouse.streaming import feeds, notices
 from pumphouse.streaming.job import watch_files
 from tests.cross_check import assert_matches, connect
 from tests.support import (
+    FEED_SCHEMA,
     RAW_NOTICE_SCHEMA,
     RUN_AT,
+    SNAPSHOT_SCHEMA,
+    TODAY,
     arrow_table,
     days_ago,
+    level,
     notice,
+    plan_of,
     prices,
     rm,
     rows,
+    sources,
     weekly,
 )
 
@@ -113,13 +121,11 @@ def test_restarts_lose_and_repeat_nothing(
 
 def test_snapshots_are_landed_unchanged_and_profiled(spark, data_dir, inbox, folder):
     original = read_table(spark, data_dir, "feed_snapshots")
-    landing = feeds.SnapshotLanding(spark, str(folder / "landing"), original.schema)
-    profiles = feeds.SnapshotProfiles(spark, str(folder / "profiles"))
+    landing = feeds.SnapshotLanding(spark, str(folder / "landing"))
     for part in shuffled_parts(data_dir, "feed_snapshots", redeliver=False):
-        stored = landing.catch_up(inbox.receive(part)).select(*original.columns)
-        profile = profiles.catch_up(landing.landed())
+        profile = landing.catch_up(inbox.receive(part))
+        stored = landing.landed().select(*original.columns)
         forget_last_commit(folder / "landing")
-        forget_last_commit(folder / "profiles")
     assert stored.count() == original.count() and stored.exceptAll(original).isEmpty()
     assert list((folder / "landing" / "raw").glob("snapshot_date=2025-*"))
     with connect(data_dir) as connection:
@@ -203,3 +209,79 @@ def test_a_late_notice_joins_two_sessions_of_a_running_job(spark, inbox, folder)
         (RUN_AT + timedelta(hours=1008), 3, 2),
         (RUN_AT + timedelta(hours=1513), 1, 1),
     ]
+
+
+def test_a_grade_that_is_added_under_running_jobs_is_staged_and_landed(spark, inbox, folder):
+    staging = feeds.FeedStaging(spark, str(folder / "staging"))
+    landing = feeds.SnapshotLanding(spark, str(folder / "landing"))
+    stream = inbox.receive(arrow_table(SNAPSHOT_SCHEMA, [(TODAY, *level(days_ago(7), 2.0))]))
+    running = [job.start(stream, every="100 milliseconds") for job in (staging, landing)]
+    try:
+        wider = (TODAY, *level(TODAY, 2.1), None, 4.5)
+        inbox.receive(arrow_table(f"{SNAPSHOT_SCHEMA}, ron100 double", [wider]))
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert ("ron100", rm(4.5)) in rows(staging.read(), "fuel_type", "price_rm")
+    assert rows(landing.landed(), "ron95", "ron100") == [(2.0, None), (2.1, 4.5)]
+
+
+def test_snapshots_may_arrive_in_folders_named_for_their_day(spark, inbox, folder):
+    day_inbox = Inbox(spark, inbox.folder / f"snapshot_date={TODAY}")
+    day_inbox.receive(arrow_table(FEED_SCHEMA, [level(days_ago(7), 2.0)]))
+    stream = watch_files(spark, str(inbox.folder))
+    profile = feeds.SnapshotLanding(spark, str(folder)).catch_up(stream)
+    assert rows(profile) == [(1, TODAY, 1, days_ago(7), days_ago(7), True)]
+
+
+def test_a_small_batch_opens_few_of_the_staged_files(spark, data_dir, folder):
+    job = feeds.FeedStaging(spark, str(folder))
+    staged = job.catch_up(watch_files(spark, table_path(data_dir, "fuel_feed")))
+    batch = prices(rows(staged.limit(1)))
+    near = job.table.near(batch, OBSERVATION)
+    assert rows(near) == rows(batch)
+    assert len(near.inputFiles()) * 30 < len(staged.inputFiles())
+
+
+def test_the_newest_known_prices_are_read_without_the_older_ones(tmp_path):
+    ranked = with_depth(with_recency(prices(weekly(range(1, 80)))))
+    newest = newest_prices(write_folder(ranked, str(tmp_path / "known"), ["depth"]), 5)
+    assert rows(newest, "price_rm") == [(rm(price),) for price in range(75, 80)]
+    assert "PartitionFilters: [isnotnull(depth" in plan_of(newest)
+
+
+def test_an_alert_needs_more_than_the_limit_against_the_last_earlier_price(spark, inbox, folder):
+    known = with_recency(prices(weekly([4.0, 2.0])))
+    job = notices.MoveAlerts(spark, str(folder), known, sources(1))
+    alerts = job.catch_up(
+        inbox.announce(
+            notice(1, 3.5),
+            notice(2, 3.5001),
+            notice(3, 2.0, str(TODAY)),
+            notice(4, 9.0, str(days_ago(7))),
+            notice(5, 9.0, withdrawn=True),
+        )
+    )
+    assert rows(alerts, "notice_id", "base_date", "change_rm") == [
+        (2, TODAY, rm(1.5001)),
+        (3, days_ago(7), rm(-2)),
+    ]
+
+
+def test_weeks_start_on_thursday_at_midnight_and_late_means_over_a_day(spark, inbox, folder):
+    thursday, tick = datetime(2025, 10, 16, tzinfo=UTC), timedelta(microseconds=1)
+    friday = thursday + timedelta(days=1)
+    stats = notices.WeeklyNoticeStats(spark, str(folder)).catch_up(
+        inbox.announce(
+            notice(1, None, announced_at=thursday - tick, received_at=friday, withdrawn=True),
+            notice(2, 2.0, announced_at=thursday, received_at=friday),
+            notice(3, 3.0, announced_at=thursday, received_at=friday + tick),
+        )
+    )
+    names = ["window_start", "notices", "withdrawals", "late_notices", "avg_price_rm"]
+    assert rows(stats, *names) == [
+        (thursday - timedelta(weeks=1), 1, 1, 1, None),
+        (thursday, 2, 0, 1, 2.5),
+    ]
