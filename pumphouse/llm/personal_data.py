@@ -86,27 +86,25 @@ def _searched(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), whole_text(text)).otherwise("")
 
 
-def _span(match: Column, order: int, kind: Column) -> Column:
-    """Spans sort by start, then by the order of the base kinds, then the discovered ones."""
+def _span(match: Column, kind: Column, is_base: bool) -> Column:
+    """Spans sort by start, then by the order of the base kinds, then any other kind."""
+    order = F.array_position(F.array_append(F.lit(list(BASE_KINDS)), kind), kind)
     return F.struct(
         match["start"].alias("start"),
-        F.lit(order).alias("order"),
+        order.alias("order"),
         match["end"].alias("end"),
         kind.alias("kind"),
-        F.lit(order < len(BASE_KINDS)).alias("is_base"),
+        F.lit(is_base).alias("is_base"),
     )
 
 
 def _base_spans(text: Column) -> Column:
-    def of_kind(searched: Column, order: int, kind: str) -> Column:
+    def of_kind(searched: Column, kind: str) -> Column:
         pattern, is_valid = BASE_KINDS[kind]
         valid = F.filter(matches(searched, pattern), lambda match: is_valid(match["value"]))
-        return F.transform(valid, lambda match: _span(match, order, F.lit(kind)))
+        return F.transform(valid, lambda match: _span(match, F.lit(kind), is_base=True))
 
-    return let(
-        _searched(text),
-        lambda searched: F.concat(*(of_kind(searched, *one) for one in enumerate(BASE_KINDS))),
-    )
+    return let(_searched(text), lambda own: F.concat(*(of_kind(own, kind) for kind in BASE_KINDS)))
 
 
 def _row_key(doc_id: Column, text: Column) -> Column:
@@ -208,7 +206,7 @@ def _with_spans(documents: DataFrame, seeds: DataFrame | None, settings: Bootstr
         mentions.where(F.isnull("base_kind"))
         .join(known, "value")
         .groupBy("key")
-        .agg(F.collect_set(_span(F.col("place"), len(BASE_KINDS), F.col("kind"))).alias("more")),
+        .agg(F.collect_set(_span(F.col("place"), F.col("kind"), is_base=False)).alias("more")),
         "discovered-spans",
     )
     rows = documents.select(

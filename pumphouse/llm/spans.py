@@ -4,6 +4,7 @@ Positions count code points from 0, and ends are exclusive. The expressions work
 their time stays close to linear in the text even where it holds very many spans.
 """
 
+import codecs
 import operator
 from collections.abc import Callable
 
@@ -77,20 +78,23 @@ def matches(text: Column, pattern: str) -> Column:
 def replace_spans(text: Column, spans: Column, marker: Callable[[Column], Column]) -> Column:
     """The text with a marker in place of each span, given in order of ``start``.
 
-    Spans that overlap share the marker of the first.
+    Spans that overlap share the marker of the first. The text is cut as UTF-32, in which finding a
+    position does not take a scan from the start.
     """
 
-    def rebuilt(characters: Column, reached: Column) -> Column:
+    def rebuilt(wide: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, n: Column) -> Column:
             piece = F.concat(between(reached[n], span["start"]), marker(span))
             return F.when(span["start"] >= reached[n], piece)
 
-        tail = between(F.element_at(reached, -1), F.size(characters))
+        tail = between(F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), tail)
 
     ends = F.array_prepend(running(spans["end"], F.greatest), 0)
-    replaced = let(F.split(text, ""), lambda own: let(ends, lambda reached: rebuilt(own, reached)))
+    encoded = F.encode(text, "UTF-32")
+    replaced = let(encoded, lambda wide: let(ends, lambda reached: rebuilt(wide, reached)))
     return F.when(F.size(spans) > 0, replaced).otherwise(text)

@@ -95,6 +95,7 @@ def test_redaction_covers_given_kinds_and_keeps_all_rows_and_columns():
         "😀 a@b.org, then 10.0.0.1": "😀 [EMAIL], then [IP]",
         "+1.2.3.4 5678 90@c.de ok": "[PHONE] ok",
         'token = "0a1b2c3d4e"\n': 'token = "[SECRET]"\n',
+        "\ufeffa@b.org\ufeff" * 20_000: "\ufeff[EMAIL]\ufeff" * 20_000,
         "Version 2.0 of 1999": "Version 2.0 of 1999",
         "": "",
         None: None,
