@@ -51,18 +51,29 @@ def _sorted_set(values: np.ndarray) -> np.ndarray:
 class OddSketches:
     """What counts as a near duplicate, and the sizes of the signatures that find one.
 
-    With these bands a pair at similarity 0.8 is missed 3 times in 1,000, and at 0.85 4 times in
-    100,000. ``block_size`` is the number of short documents in a block of a bucket.
+    There are enough bands to miss a pair at the threshold with no more than ``miss_rate``; a lower
+    threshold takes more ``samples`` or fewer ``band_samples``. ``block_size`` is the number of
+    short documents in a block of a bucket.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    miss_rate: float = 5e-5
     samples: int = 512
     sketch_bits: int = 1024
-    bands: int = 32
     band_samples: int = 8
     block_size: int = 512
 
+    def __post_init__(self) -> None:
+        if self.bands * self.band_samples > self.samples:
+            raise ValueError(f"{self.samples} samples are too few for {self.bands} bands.")
+
+    @property
+    def bands(self) -> int:
+        """The number of bands that the miss rate takes."""
+        band_differs = 1 - self.threshold**self.band_samples
+        return math.ceil(math.log(self.miss_rate, band_differs)) if band_differs else 1
+
     def shingle_sets(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         """Each text's distinct shingles, sorted."""
         return [
