@@ -123,10 +123,13 @@ def _chunk_uses(texts: DataFrame, mean_bytes: int) -> DataFrame:
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str, mean_chunk_bytes: int = 512
+    documents: DataFrame, tokenizer_path: str, mean_chunk_bytes: int = 512, decode: bool = False
 ) -> DataFrame:
     """Each row's ``doc_id``, packed ``token_ids``, ``n_chunks`` and ``n_shared_chunks``.
 
+    With ``decode`` the ids are also decoded again, as ``text``. That is what
+    :func:`decode_documents` would add, without a second Python worker for every task.
+
     The texts are shuffled once, by a key of their own. Only fingerprints and ids are shuffled by
     chunk, in an aggregation that starts on the map side and in a join that Spark can split, so a
     chunk may be in any number of documents.
@@ -155,7 +158,8 @@ def encode_documents(
             else:
                 parts.append(tokenizer.encode(b"".join(chunk for _, chunk in run).decode()))
         reused = sum(fingerprint in known for fingerprint, _ in chunks)
-        return repair_joins(parts, tokenizer).tobytes(), len(chunks), reused
+        ids = repair_joins(parts, tokenizer)
+        return ids.tobytes(), len(chunks), reused, tokenizer.decode(ids) if decode else None
 
     def encode_rest(batches: Batches):
         for batch, rows in _chunked(batches, mean_chunk_bytes):
@@ -180,8 +184,9 @@ def encode_documents(
         .groupBy("key")
         .agg(F.collect_set(F.struct("fingerprint", "ids")).alias("shared"))
     )
-    schema = "doc_id long, token_ids binary, n_chunks long, n_shared_chunks long"
-    return map_batches(bodies.join(shared, "key", "left"), encode_rest, schema)
+    schema = "doc_id long, token_ids binary, n_chunks long, n_shared_chunks long, text string"
+    finished = map_batches(bodies.join(shared, "key", "left"), encode_rest, schema)
+    return finished if decode else finished.drop("text")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

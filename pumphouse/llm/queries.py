@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumphouse.llm.chunked_bpe import decode_documents, encode_documents
+from pumphouse.llm.chunked_bpe import encode_documents
 from pumphouse.llm.decontamination import find_leaks
 from pumphouse.llm.embedding_duplicates import embedding_groups
 from pumphouse.llm.language import fit_languages, identify_languages
@@ -58,9 +58,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    tokenizer = tokenizer_file(TOKENIZER)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    documents = read_table(spark, data_dir, "documents")
+    return encode_documents(documents, tokenizer_file(TOKENIZER), decode=True).select(
         "doc_id",
         id_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

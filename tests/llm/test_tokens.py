@@ -1,6 +1,8 @@
 """Token counts, chunked BPE and token files against the tokenizers' own libraries."""
 
+import hashlib
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +12,12 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pumphouse.llm import queries
 from pumphouse.llm.chunked_bpe import decode_documents, encode_documents, repair_joins, split_chunks
 from pumphouse.llm.token_counts import count_tokens, token_count
 from pumphouse.llm.token_files import SequenceFile, read_token_files, write_token_files
 from pumphouse.llm.tokenizer import load_tokenizer, tokenizer_file, unpack_ids
+from pumphouse.sources.inputs import read_table
 from tests.llm.support import AWKWARD_TEXTS, bpe_file, corpus, prose
 from tests.support import column, final_plan, frame, records, rows
 
@@ -82,6 +86,18 @@ def test_reused_chunks_give_the_ids_of_whole_texts_and_decode_back(expected_ids)
     assert "ReusedExchange" in final_plan(encoded)
 
 
+def test_the_queries_digest_what_the_library_gives(spark, data_dir, expected_ids):
+    digests, checksums, start = [], [], 0
+    for doc_id, text in rows(read_table(spark, data_dir, "documents"), "doc_id", "text"):
+        ids = np.array([*expected_ids(text), 2], "<u4")
+        hashed = [hashlib.sha256(content).hexdigest() for content in (ids[:-1], text.encode())]
+        digests.append((doc_id, len(ids) - 1, *hashed))
+        checksums.append((doc_id, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert [row[:4] for row in rows(queries.bpe_round_trip(spark, data_dir))] == digests
+    assert rows(queries.token_files(spark, data_dir)) == checksums
+
+
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters():
     ids = [50256, 47249, 99_999, 64]
     packed = frame("token_ids binary", [(np.array(ids, "<u4").tobytes(),), (None,)])
