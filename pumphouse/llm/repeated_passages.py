@@ -39,13 +39,16 @@ def _one_text_each(documents: DataFrame) -> DataFrame:
 def _shared_windows(texts: DataFrame, method: CompactWindows) -> DataFrame:
     """The windows whose signature several documents have, with the earliest as ``source_id``.
 
-    The ``signature`` itself is kept for the first hash function only.
+    The ``signature`` itself is kept for the first hash function only. The sources are stored before
+    they are joined back, since Spark splits no hot key of a join with an aggregation.
     """
     windows = map_batches(texts, method.windows, "doc_id long, signature long, start int, end int")
-    sources = (
+    sources = materialise(
         windows.groupBy("signature")
         .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
         .where(F.col("source_id") < F.col("latest"))
+        .drop("latest"),
+        "sources",
     )
     is_first_function = F.col("signature") % (1 << FUNCTION_BITS) == 0
     return windows.join(sources, "signature").select(
@@ -112,10 +115,11 @@ def _verbatim(windows: DataFrame, texts: DataFrame, method: CompactWindows) -> D
         ),
         "fingerprints",
     )
-    earliest = (
+    earliest = materialise(
         passages.groupBy("fingerprint")
         .agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("latest"))
-        .where(F.col("source.doc_id") < F.col("latest"))
+        .where(F.col("source.doc_id") < F.col("latest")),
+        "earliest-passages",
     )
     repeats = (
         passages.join(earliest, "fingerprint")
