@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from pumphouse.llm.batches import Batches, map_batches
 from pumphouse.operators.lockstep import connected_components
+from pumphouse.sources.scratch import materialise
 
 LINKS_PER_TASK = 1 << 20
 
@@ -35,9 +36,10 @@ def _stars(batches: Batches):
 def lowest_linked(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``id`` and ``component_id`` of every id that stored pairs of ids connect to a lower one.
 
-    Tasks of bounded size first contract the links that they hold, which leaves fewer passes to the
-    distributed algorithm that finishes the job.
+    Tasks of bounded size first contract the links that they hold. Where there are several, the
+    distributed star algorithm then joins up what they have found.
     """
-    dealt = links.repartition(max(1, math.ceil(links.count() / links_per_task)))
-    stars = map_batches(dealt, _stars, "node long, parent long")
-    return connected_components(stars).toDF("id", "component_id")
+    tasks = max(1, math.ceil(links.count() / links_per_task))
+    stars = map_batches(links.repartition(tasks), _stars, "node long, parent long")
+    joined = connected_components(stars) if tasks > 1 else materialise(stars, "components")
+    return joined.toDF("id", "component_id")

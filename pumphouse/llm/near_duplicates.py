@@ -3,8 +3,8 @@
 Bands of MinHash samples propose candidates. An odd sketch (Mitzenmacher, Pagh and Pham, "Efficient
 Estimation for High Similarities Using Odd Sketches", 2014) folds all samples into one bitmap of
 parities. Equal samples cancel in the XOR of two sketches, so its population count measures high
-similarities about as well as the samples would, in a sixteenth of their space. Only the documents
-that pass this screen have their texts moved, for the exact comparison that confirms a link.
+similarities about as well as the samples would, in a sixteenth of their space. Only the pairs that
+pass this screen get the exact comparison that confirms a link.
 """
 
 import math
@@ -164,26 +164,24 @@ class OddSketches:
             yield groups[is_follower], groups[labels[is_follower]]
 
 
-def _confirmed_links(tiles: DataFrame, suspects: DataFrame, method: OddSketches) -> DataFrame:
-    """Stored pairs of ``id`` and a lower ``group``, which connect all that the tiles link."""
-    sketched = tiles.join(suspects.drop("text"), "id")
-    screened = map_tiles(sketched, method.screen, TILE_SCHEMA)
-    links = map_tiles(screened.join(suspects, "id"), method.confirm, "id long, group long")
-    return materialise(links, "links")
+def _links(members: DataFrame, suspects: DataFrame, method: OddSketches) -> DataFrame:
+    """Stored pairs of ``id`` and a lower ``group`` that connect what all candidate links would."""
 
+    def confirmed(tiles: DataFrame) -> DataFrame:
+        links = map_tiles(tiles.join(suspects, "id"), method.confirm, "id long, group long")
+        return materialise(links, "links")
+
+    def between(groups: DataFrame | None) -> DataFrame:
+        tiles = cut_tiles(members, method.block_size, groups).join(suspects.drop("text"), "id")
+        return confirmed(map_tiles(tiles, method.screen, TILE_SCHEMA))
 
-def _links(members: DataFrame, suspects: DataFrame, method: OddSketches) -> DataFrame:
-    """Links that connect whatever all confirmed candidate pairs would."""
     if (anchors := pick_anchors(members, method.block_size)) is None:
-        return _confirmed_links(cut_tiles(members, method.block_size, None), suspects, method)
+        return between(None)
     # Each member gets a tile of two with its anchor.
     pairs = anchors.select("id", F.explode(F.array("id", "anchor"))).toDF("tile", "id")
-    tiles = pairs.withColumns(
-        {"side": F.lit(0).cast("byte"), "bucket": F.lit(None).cast("long"), "group": F.col("id")}
-    )
-    groups = _confirmed_links(tiles, suspects, method)
-    tiles = cut_tiles(members, method.block_size, groups)
-    return groups.union(_confirmed_links(tiles, suspects, method))
+    rest = {"side": F.lit(0).cast("byte"), "bucket": F.lit(None).cast("long"), "group": F.col("id")}
+    groups = confirmed(pairs.withColumns(rest))
+    return groups.union(between(groups))
 
 
 def near_duplicate_groups(documents: DataFrame, method: OddSketches = OddSketches()) -> DataFrame:
@@ -200,22 +198,22 @@ def near_duplicate_groups(documents: DataFrame, method: OddSketches = OddSketche
     texts = texts_of(documents).dropna(subset="doc_id")
     schema = "id long, n_shingles long, digest binary, buckets array<long>, sketch array<long>"
     signed = materialise(map_batches(texts, method.signatures, schema), "signatures")
-    firsts = materialise(
-        signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("id").alias("id")),
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch")]
+    distinct = materialise(
+        signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), *alike),
         "distinct-sets",
     )
     weight = (F.col("n_shingles") / _SHINGLES_PER_WEIGHT + 1).cast("int")
-    distinct = signed.join(firsts, ["id", "digest"], "left_semi").withColumn("weight", weight)
-    members = shared_buckets(distinct.dropDuplicates(["id", "digest"]))
+    members = shared_buckets(distinct.withColumn("weight", weight))
     suspects = materialise(
-        signed.join(members.select("id").distinct(), "id")
+        distinct.join(members.select("id").distinct(), "id")
         .join(texts.withColumnRenamed("doc_id", "id"), "id")
         .select("id", "buckets", "sketch", "text")
         .dropDuplicates(["id"]),
         "suspects",
     )
     components = lowest_linked(_links(members, suspects, method))
-    classes = firsts.join(components, "id", "left").select(
+    classes = distinct.join(components, "id", "left").select(
         "digest", F.coalesce("component_id", "id").alias("component_id")
     )
     return (
