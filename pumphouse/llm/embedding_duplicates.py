@@ -95,15 +95,15 @@ class StableHashing:
                 yield part["id"], as_lists(buckets)
 
     def join_anchors(self, batches: Batches):
-        """Kernel: the vectors within half the threshold's angle of their anchor.
+        """Kernel: each vector's group: its anchor if within half the threshold's angle, or itself.
 
-        By the triangle inequality those are all linked with each other.
+        By the triangle inequality the vectors of a group are all linked with each other.
         """
         half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-12
         for batch in batches:
             cosines = np.vecdot(_unit_rows(batch["embedding"]), _unit_rows(batch["centre"]))
-            joining = batch.filter(cosines > half_angle_cosine)
-            yield joining["id"], joining["anchor"], joining["copies"]
+            groups = np.where(cosines > half_angle_cosine, batch["anchor"], batch["id"])
+            yield batch["id"], groups, batch["copies"]
 
     def link(self, batches: Batches):
         """Kernel: each vector's links to other groups in some tiles, and the lowest id reached."""

@@ -89,7 +89,10 @@ def test_groups_of_vectors_are_those_of_all_pairs(block_size):
     centres = draw.standard_normal((12, 16))[draw.geometric(0.3, 150) % 12]
     vectors = centres + 0.25 * draw.standard_normal((150, 16))
     tight = vectors[0] + 0.1 * draw.standard_normal((60, 16))
-    vectors = np.vstack([vectors, tight, vectors[:20], 3 * vectors[:10]])
+    # An arc has many anchors, whose groups border on each other.
+    angles = draw.uniform(0, 3, 200)
+    arc = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), ((0, 0), (0, 14)))
+    vectors = np.vstack([vectors, tight, arc, vectors[:20], 3 * vectors[:10]])
     labels = np.arange(len(vectors)) % 2
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
@@ -100,6 +103,14 @@ def test_groups_of_vectors_are_those_of_all_pairs(block_size):
     assert rows(found) == [(n, linked[n].sum() - 1, low, low == n) for n, low in lowest.items()]
 
 
+def test_a_vector_too_far_from_its_anchor_stays_in_the_group_that_it_anchors():
+    near, far = [1.0, 0.01], [1.0, 0.3]
+    pairs = {"id": [2, 3], "anchor": [1, 2], "embedding": [[1.0, 0.0], near], "copies": [1, 1]}
+    batch = pa.record_batch(pairs | {"centre": [far, [1.0, 0.0]]})
+    ((_, groups, _),) = StableHashing().join_anchors([batch])
+    assert groups.tolist() == [2, 2]
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_promised():
     method, draw = StableHashing(), np.random.default_rng(2)
     one, across = np.linalg.qr(draw.standard_normal((3000, 64, 2))).Q.transpose(2, 0, 1)
