@@ -257,33 +257,31 @@ def digest_checks(
     failed warnings, and otherwise keeps the order of the checks.
     """
     checks = standard_checks() if checks is None else checks
-    names = [
-        F.struct(F.lit(check.name).alias("check_name"), F.lit(check.severity).alias("severity"))
-        for check in checks
-    ]
-    listed = results.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.array(*names)))
-    worst = F.min(F.struct(-F.col("failing_rows"), "source_id"))["source_id"]
-    counts = {
-        "sources_failed": F.count("*"),
-        "sources_blocked": F.count_if((F.col("severity") == ERROR) & F.col("fail_on_error")),
-        "failing_rows": F.sum("failing_rows"),
-    }
-    failures = (
-        with_limits(results.where(~F.col("passed")), sources)
+    names = F.lit([check.name for check in checks])
+    failures = with_limits(results.where(~F.col("passed")), sources)
+    # A row without a source for each check keeps those that nobody fails in the digest.
+    listed = results.sparkSession.range(1, numPartitions=1).select(F.explode(names))
+    totals = (
+        failures.unionByName(listed.toDF("check_name"), allowMissingColumns=True)
         .groupBy("check_name")
-        .agg(*[count.alias(name) for name, count in counts.items()], worst.alias("worst_source_id"))
-    )
-    status = F.when(F.col("sources_failed") > 0, F.upper("severity")).otherwise("PASS")
-    failures_first = Window.orderBy(status == "PASS", status, "pos")
-    return (
-        listed.select("pos", "col.*")
-        .join(failures, "check_name", "left")
-        .select(
-            F.row_number().over(failures_first).cast("long").alias("position"),
-            "check_name",
-            "severity",
-            status.alias("status"),
-            *[F.zeroifnull(name).alias(name) for name in counts],
-            "worst_source_id",
+        .agg(
+            F.count("source_id").alias("sources_failed"),
+            F.count_if((F.col("severity") == ERROR) & F.col("fail_on_error")).alias("blocked"),
+            F.zeroifnull(F.sum("failing_rows")).alias("total"),
+            F.min(F.struct(-F.zeroifnull("failing_rows"), "source_id")).alias("worst"),
         )
     )
+    number = F.array_position(names, F.col("check_name")).cast("int")
+    severity = F.element_at(F.lit([check.severity for check in checks]), number)
+    status = F.when(F.col("sources_failed") > 0, F.upper(severity)).otherwise("PASS")
+    failures_first = Window.orderBy(status == "PASS", status, number)
+    return totals.coalesce(1).select(
+        F.row_number().over(failures_first).cast("long").alias("position"),
+        "check_name",
+        severity.alias("severity"),
+        status.alias("status"),
+        "sources_failed",
+        F.col("blocked").alias("sources_blocked"),
+        F.col("total").alias("failing_rows"),
+        F.col("worst.source_id").alias("worst_source_id"),
+    )
