@@ -158,8 +158,8 @@ def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()
     shared = materialise(_shared_windows(texts, method), "windows")
     later = shared.where(F.col("source_id") < F.col("doc_id"))
     verified = materialise(_verified(later.drop("signature"), texts, method), "passages")
-    unsettled = shared.join(_unsettled(later, verified, method), "signature")
-    verbatim = _verbatim(unsettled, texts, method)
+    unsettled = materialise(_unsettled(later, verified, method), "unsettled")
+    verbatim = _verbatim(shared.join(unsettled, "signature"), texts, method)
     is_contained = F.expr(
         "own.doc_id = other.doc_id"
         " AND own.start_word >= other.start_word AND own.end_word <= other.end_word"
