@@ -1,11 +1,16 @@
 """Allowing and blocking pages by host and path, without joining them to the rules."""
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumphouse.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
+from pumphouse.llm.bloom_cascade import build_cascade
+from pumphouse.sources.scratch import materialise
+
+# Even among a trillion other keys, the cascade of so many rules takes under 20 MB.
+RULES_PER_CASCADE = 1 << 22
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -32,11 +37,24 @@ def _possible_rules(rules: DataFrame) -> Column:
     )
 
 
+def _best_rule(pages: DataFrame, rules: DataFrame) -> Column:
+    """A page's deciding rule, as a struct greater than those it beats; null if none fits."""
+    keys = _possible_rules(rules)
+    is_rule = build_cascade(rules, pages.select(F.explode(keys).alias("key")))
+    blocks = build_cascade(rules.where(F.col("verdict") == "block"), rules)
+
+    def ranked(rule: Column) -> Column:
+        verdict = F.when(blocks.holds(rule), "block").otherwise("allow").alias("verdict")
+        return F.struct(F.length(rule).alias("length"), verdict, rule.alias("rule"))
+
+    return F.array_max(F.transform(F.filter(keys, is_rule.holds), ranked))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
     default: str = "allow",
-    max_cascade_bytes: int = MAX_CASCADE_BYTES,
+    rules_per_cascade: int = RULES_PER_CASCADE,
 ) -> DataFrame:
     """Each page's ``page_id``, ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
@@ -47,7 +65,8 @@ def judge_urls(
 
     Two Bloom cascades replace the join. One tells the rules from all other suffixes and prefixes in
     ``pages``, the other the blocking rules from the allowing ones. Pages are never shuffled, so one
-    host may hold most of them.
+    host may hold most of them. A list of more than ``rules_per_cascade`` is dealt into shares of
+    about that size. Each takes a pass of its own over the hosts and paths, with the same result.
 
     A url that is null or has no ``://`` has an empty host and path. Repeated rows and rows without
     an id are judged like any other, and an empty table gives no rows. Rules without a host or a
@@ -68,18 +87,14 @@ def judge_urls(
         )
         .withColumn("key", F.concat("host", "path"))
     )
-    keys = _possible_rules(rules)
-    universe = parsed.select(F.explode(keys).alias("key"))
-    is_rule = build_cascade(rules, universe, max_bytes=max_cascade_bytes)
-    blocking = rules.where(F.col("verdict") == "block")
-    blocks = build_cascade(blocking, rules, max_bytes=max_cascade_bytes)
-
-    def ranked(rule: Column) -> Column:
-        verdict = F.when(blocks.holds(rule), "block").otherwise("allow")
-        return F.struct(F.length(rule), verdict.alias("verdict"), rule.alias("rule"))
-
-    winner = F.array_max(F.transform(F.filter(keys, is_rule.holds), ranked))
-    return parsed.withColumn("winner", winner).select(
+    n_shares = max(1, math.ceil(rules.count() / rules_per_cascade))
+    first, *others = (rules.where(F.pmod(F.hash("key"), n_shares) == n) for n in range(n_shares))
+    judged = parsed.withColumn("winner", _best_rule(parsed, first))
+    for share in others:
+        # Storing the winners so far keeps the earlier cascades out of the next plan.
+        judged = materialise(judged, "judged-urls")
+        judged = judged.withColumn("winner", F.greatest("winner", _best_rule(judged, share)))
+    return judged.select(
         "page_id",
         "host",
         "path",

@@ -1,6 +1,8 @@
 """The Bloom cascade against a set, and the URL rules against a plain join."""
 
+import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +57,29 @@ def test_blocking_wins_a_tie_and_incomplete_rules_are_ignored():
     assert rows(judged, "page_id", "rule", "verdict") == [(1, "a.org", "block"), (2, None, "block")]
 
 
+@pytest.mark.parametrize("rules_per_cascade", [1000, 12])
+def test_a_list_of_any_length_decides_as_a_search_of_all_rules(rules_per_cascade):
+    hosts = [".".join(labels) for depth in (1, 2, 3) for labels in product("abc", repeat=depth)]
+    places = list(product(hosts, ["", "/", "/x", "/x/", "/x/y", "/y"]))
+    draw = random.Random(0)
+    rules = [(*one, draw.choice(["allow", "block"])) for one in draw.choices(places[6:90], k=36)]
+
+    def decision(host, path):
+        fitting = [
+            (len(suffix + prefix), verdict, suffix + prefix)
+            for suffix, prefix, verdict in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
+        return max(fitting, default=(0, "allow", None))[1:]
+
+    listed = pages(*((n, f"http://{host}{path}") for n, (host, path) in enumerate(places)))
+    judged = judge_urls(listed, frame(RULE_SCHEMA, rules), rules_per_cascade=rules_per_cascade)
+    assert rows(judged, "page_id", "verdict", "rule") == [
+        (n, *decision(*place)) for n, place in enumerate(places)
+    ]
+    assert not re.search("Join|Exchange|Python|Arrow", final_plan(judged))
+
+
 def test_empty_tables(spark):
     assert rows(judge_urls(pages(), spark.sql(queries.URL_RULES_SQL))) == []
     unruled = judge_urls(pages((1, "http://a.net/")), frame(RULE_SCHEMA, []))
