@@ -11,9 +11,10 @@ from pumphouse.llm.near_duplicates import OddSketches, near_duplicate_groups
 from pumphouse.llm.personal_data import BASE_KINDS, find_personal_data
 from pumphouse.llm.repeated_passages import find_repeats, with_originals
 from pumphouse.llm.token_counts import count_tokens
-from pumphouse.llm.token_files import read_token_files, write_token_files
+from pumphouse.llm.token_files import SMALL_TRANSFERS, read_token_files, write_token_files
 from pumphouse.llm.tokenizer import id_count, tokenizer_file
 from pumphouse.llm.url_filter import judge_urls
+from pumphouse.session import session_defaults
 from pumphouse.sources.inputs import read_table
 from pumphouse.sources.scratch import materialise, new_folder
 
@@ -74,12 +75,14 @@ def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -
     folder = folder or new_folder(spark, "token-files")
     documents = read_table(spark, data_dir, "documents")
     write_token_files(documents, folder, tokenizer_file(TOKENIZER), END_OF_DOCUMENT_ID)
-    return read_token_files(spark, folder).select(
+    checksums = read_token_files(spark, folder).select(
         "doc_id",
         "start",
         id_count("token_ids").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
     )
+    with session_defaults(spark, SMALL_TRANSFERS):
+        return materialise(checksums, "token-checksums")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,12 +38,18 @@ from pumphouse.llm.batches import (
     texts_of,
 )
 from pumphouse.llm.tokenizer import ID_TYPE, load_tokenizer, narrowest_id_type
+from pumphouse.session import session_defaults
 from pumphouse.sources.files import write_folder
 from pumphouse.sources.scratch import materialise
 
 # Every Arrow file ends with these bytes. The text writer adds them, as its line separator.
 _MAGIC = "ARROW1"
 _ROWS_PER_BATCH = 1024
+# A file's schema follows its padded opening magic, and has a fixed size well below this bound.
+_SCHEMA_AT, _SCHEMA_BYTES = 8, 4096
+
+# By default Spark gathers 64 MB for a Python worker, and holds several copies of them on the way.
+SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def _file_bytes(
@@ -71,20 +77,22 @@ def _file_bytes(
     return sink.getvalue()[: -len(_MAGIC)].to_pybytes()
 
 
+def _described(schema: pa.Schema) -> tuple[int, int, int, int]:
+    """The task that wrote a file, the tokens it had written before, the file's tokens and rows."""
+    part, offset, total = (int(schema.metadata[name]) for name in (b"part", b"offset", b"n_tokens"))
+    return part, offset, total, -(-total // schema.field("input_ids").type.list_size)
+
+
 class SequenceFile:
     """Random access to the sequences of one file, such as ``pa.memory_map(path)``."""
 
     def __init__(self, source: pa.NativeFile | pa.Buffer):
         self._reader = pa.ipc.open_file(source)
-        metadata = self._reader.schema.metadata
-        # The task that wrote the file, the tokens it had written before, and the file's own.
-        self.part = int(metadata[b"part"])
-        self.offset = int(metadata[b"offset"])
-        self.n_tokens = int(metadata[b"n_tokens"])
+        self.part, self.offset, self.n_tokens, self._n_sequences = _described(self._reader.schema)
         self.sequence_length = self._reader.schema.field("input_ids").type.list_size
 
     def __len__(self) -> int:
-        return -(-self.n_tokens // self.sequence_length)
+        return self._n_sequences
 
     def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """A sequence's ids and mask, as views of the file's memory."""
@@ -94,8 +102,10 @@ class SequenceFile:
 
     def documents(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The documents' ids, their tokens without padding, and the offsets that divide those."""
-        rows = self._reader.read_all().combine_chunks().to_batches()[0]
-        tokens = rows["input_ids"].flatten().filter(rows["attention_mask"].flatten()).to_numpy()
+        table = self._reader.read_all()
+        padded = np.concatenate([ids.flatten().to_numpy() for ids in table["input_ids"].chunks])
+        tokens = padded[: sum(mask.flatten().true_count for mask in table["attention_mask"].chunks)]
+        rows = table.select(["doc_ids", "doc_starts"]).combine_chunks().to_batches()[0]
         row_starts = rows["doc_starts"].value_parent_indices().to_numpy() * self.sequence_length
         starts = row_starts + rows["doc_starts"].flatten().to_numpy()
         return rows["doc_ids"].flatten(), tokens, np.append(starts, len(tokens))
@@ -106,10 +116,10 @@ def _stored_files(spark: SparkSession, path: str) -> DataFrame:
     return contents.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
-def _opened(batches: Batches) -> Iterator[tuple[str, SequenceFile]]:
+def _contents(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            yield name, SequenceFile(content.as_buffer())
+            yield name, content.as_buffer()
 
 
 def _write_index(spark: SparkSession, path: str) -> DataFrame:
@@ -117,15 +127,17 @@ def _write_index(spark: SparkSession, path: str) -> DataFrame:
 
     def describe(batches: Batches):
         yield as_columns(
-            (name, file.part, file.offset, file.n_tokens, len(file))
-            for name, file in _opened(batches)
+            (name, *_described(pa.ipc.read_schema(head))) for name, head in _contents(batches)
         )
 
     def before(name: str, window):
         return F.sum(name).over(window.rowsBetween(*ROWS_SO_FAR)) - F.col(name)
 
     schema = "file_name string, part int, offset long, n_tokens long, n_sequences long"
-    files = materialise(map_batches(_stored_files(spark, path), describe, schema), "token-index")
+    heads = _stored_files(spark, path).withColumn(
+        "content", F.substring("content", _SCHEMA_AT + 1, _SCHEMA_BYTES)
+    )
+    files = materialise(map_batches(heads, describe, schema), "token-index")
     parts = (
         files.groupBy("part")
         .agg(F.sum("n_tokens").alias("tokens"), F.sum("n_sequences").alias("sequences"))
@@ -187,19 +199,24 @@ def write_token_files(
     ranges = texts_of(documents).repartitionByRange("doc_id")
     ordered = ranges.sortWithinPartitions("doc_id", "text")
     contents = map_batches(ordered, pack, "content binary").select(F.col("content").cast("string"))
-    contents.write.option("maxRecordsPerFile", 1).text(
-        f"{path}/sequences", compression="none", lineSep=_MAGIC
-    )
+    with session_defaults(spark, SMALL_TRANSFERS):
+        contents.write.option("maxRecordsPerFile", 1).text(
+            f"{path}/sequences", compression="none", lineSep=_MAGIC
+        )
     return _write_index(spark, path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the corpus and packed ``token_ids``."""
+    """Each stored document's ``doc_id``, ``start`` in the corpus and packed ``token_ids``.
+
+    Run under the settings of ``SMALL_TRANSFERS``, a task holds about one file at a time.
+    """
     # One number for each task that wrote, which spares the tokens a join.
     part_starts = dict(spark.read.parquet(f"{path}/index").groupBy("part").min("start").collect())
 
     def unpack(batches: Batches):
-        for _, file in _opened(batches):
+        for _, content in _contents(batches):
+            file = SequenceFile(content)
             doc_ids, tokens, offsets = file.documents()
             starts = part_starts[file.part] + file.offset + offsets
             for first, end in balanced_ranges(np.diff(offsets), BATCH_BYTES):

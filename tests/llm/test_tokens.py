@@ -138,6 +138,16 @@ def test_token_files_hold_the_corpus_in_order(
     assert tokens == [token for ids in encoded for token in ids] and index.count() > 4
 
 
+def test_a_document_may_span_the_record_batches_of_its_file(spark, tmp_path, expected_ids):
+    texts, path = [prose(700, n) for n in range(12)], str(tmp_path / "tokens")
+    index = write_token_files(corpus(texts), path, bpe_file(), 2, sequence_length=3)
+    name = index.orderBy("n_tokens").tail(1)[0].file_name
+    assert pa.ipc.open_file(f"{path}/sequences/{name}").num_record_batches > 1
+    assert rows(read_token_files(spark, path), "doc_id", unpack_ids("token_ids")) == [
+        (n, [*expected_ids(text), 2]) for n, text in enumerate(texts)
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert rows(count_tokens(corpus([]), bpe_file())) == []
     assert rows(decode_documents(encode_documents(corpus([]), bpe_file()), bpe_file())) == []
