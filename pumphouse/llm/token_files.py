@@ -45,6 +45,8 @@ from pumphouse.sources.scratch import materialise
 # Every Arrow file ends with these bytes. The text writer adds them, as its line separator.
 _MAGIC = "ARROW1"
 _ROWS_PER_BATCH = 1024
+# The more text is encoded together, the more of its words are repeats.
+_TEXT_BYTES_AT_ONCE = 1 << 21
 # A file's schema follows its padded opening magic, and has a fixed size well below this bound.
 _SCHEMA_AT, _SCHEMA_BYTES = 8, 4096
 
@@ -179,10 +181,11 @@ def write_token_files(
 
     def shards(batches: Batches):
         doc_ids, encoded, held = [], [], 0
-        for batch in small_batches(batches):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        for batch in small_batches(batches, budget=_TEXT_BYTES_AT_ONCE):
+            per_text = tokenizer.encode_texts(batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), per_text):
                 doc_ids.append(doc_id)
-                encoded.append(np.append(tokenizer.encode(text), end_id).astype(id_type))
+                encoded.append(np.append(ids, end_id).astype(id_type))
                 held += len(encoded[-1])
                 if held >= file_tokens:
                     yield doc_ids, encoded, held

@@ -19,7 +19,7 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pumphouse.llm.batches import flat_bytes
+from pumphouse.llm.batches import flat_bytes, offsets_of
 
 # Token ids travel between operators as one binary value of these per text.
 ID_TYPE = np.dtype("<u4")
@@ -31,6 +31,10 @@ _BYTE_LEVEL_PATTERN = (
 )
 _PROBE = "It is one of the 12 words, à la carte.\n\nAnd so  on to the end"
 
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
+# A safe boundary in UTF-8: a byte that ends no white space, then a blank or a line feed.
+_BEFORE_BOUNDARY = ~np.isin(np.arange(256), [space.encode()[-1] for space in _WHITE_SPACE])
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
@@ -61,6 +65,10 @@ class Tokenizer:
         parts = [np.asarray(self.encode_batch([piece])[0], ID_TYPE) for piece in self.pieces(text)]
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
+    def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """:meth:`encode` for each of several texts, none of them null."""
+        return [self.encode(text) for text in texts.to_pylist()]
+
     def survives_cuts(self) -> bool:
         """Whether a probe keeps its tokens when it is cut at every boundary."""
         cut = chain.from_iterable(self.encode_batch(list(self.pieces(_PROBE, 1))))
@@ -95,6 +103,14 @@ class JsonTokenizer(Tokenizer):
         return [encoding.ids for encoding in encodings]
 
 
+def _safe_boundaries(data: np.ndarray) -> np.ndarray:
+    """Whether byte-level BPE starts afresh, for each position in some UTF-8 and for its end."""
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_blank = (data[1:] == ord(" ")) | (data[1:] == ord("\n"))
+    is_safe[1:-1] = is_blank & _BEFORE_BOUNDARY[data[:-1]]
+    return is_safe
+
+
 class ByteBpe(JsonTokenizer):
     """Plain byte-level BPE, for which ``tiktoken`` gives the same ids seven times as fast."""
 
@@ -107,6 +123,8 @@ class ByteBpe(JsonTokenizer):
         texts = [fast.decode([token]) for token in range(self.vocabulary_size)]
         self._opens_word = np.array([text[0] in " \n" for text in texts])
         self._closes_word = np.array([not re.match(r"[\s�]", text[-1]) for text in texts])
+        spellings = fast.decode_tokens_bytes(range(self.vocabulary_size))
+        self._token_bytes = np.array([len(spelling) for spelling in spellings], np.uint16)
 
     def encode_batch(self, pieces: list[str]) -> list[Sequence[int]]:
         fast = self._fast.value
@@ -118,6 +136,29 @@ class ByteBpe(JsonTokenizer):
             for piece in pieces
         ]
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. Neighbours that meet at a safe boundary are encoded in one call."""
+        data, offsets = flat_bytes(words)
+        runs = pairwise(offsets[~_safe_boundaries(data)[offsets]].tolist())
+        parts = [self.encode(data[start:end].tobytes().decode()) for start, end in runs]
+        ids = np.concatenate([np.empty(0, ID_TYPE), *parts])
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+    def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """Most words of any language recur, so each distinct one is encoded only once."""
+        data, offsets = flat_bytes(texts)
+        is_edge = _safe_boundaries(data)
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        distinct = words.dictionary_encode()
+        encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
+        ids = encoded.values.to_numpy()
+        firsts = encoded.offsets.to_numpy()[np.searchsorted(edges, offsets)]
+        return [ids[start:end] for start, end in pairwise(firsts.tolist())]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text, with special tokens. Unknown ids are skipped, broken characters are U+FFFD."""
         return self._fast.value.decode(ids[ids < self.vocabulary_size].tolist())

@@ -23,6 +23,7 @@ from tests.support import column, final_plan, frame, records, rows
 
 LONG_TEXTS = [prose(12_000, "long"), "x" * 140_000, " " * 140_000 + "y"]
 FRAGMENTS = ["a", "The", "'s", "'", "12", ".", "é", "語", " ", "\n", "\u00a0", "<|endoftext|>"]
+RARE_SPACES = "\t\r\x1c\x85\u1680\u2003\u2028\u202f\u205f\u3000"
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,14 @@ def test_repair_undoes_any_cuts(spark, expected_ids, text, cuts):
     assert repair_joins(parts, tokenizer).tolist() == expected_ids(text)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *RARE_SPACES])).map("".join)))
+def test_encoding_each_distinct_word_once_changes_no_id(spark, expected_ids, texts):
+    batch = pa.array(["before", *texts, *texts], pa.string())[1:]
+    encoded = load_tokenizer(spark, bpe_file()).encode_texts(batch)
+    assert [ids.tolist() for ids in encoded] == [expected_ids(text) for text in texts] * 2
+
+
 def test_chunks_depend_on_content_and_not_on_position():
     shared = prose(2000, "shared") + " 語é" * 50
     texts = [shared, "", prose(33, 1) + shared]
