@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pumphouse.llm.batches import Batches, as_columns, flat_bytes, small_batches, spread
+from pumphouse.llm.batches import Batches, as_columns, flat_bytes, offsets_of, small_batches, spread
 from pumphouse.llm.words import Hashes, combine, mix, shingles, split_words
 
 # The lowest bits of a signature tell which hash function it belongs to.
@@ -44,6 +44,15 @@ def cartesian_nodes(hashes: Hashes, min_width: int) -> tuple[np.ndarray, np.ndar
     return tuple(np.hstack(nodes))
 
 
+def _per_row(lists: pa.Array) -> Iterator[np.ndarray]:
+    """Each list of numbers as an array, or each list of structs as a matrix with a row for each."""
+    values = lists.flatten()
+    is_struct = pa.types.is_struct(values.type)
+    values = np.column_stack(values.flatten()) if is_struct else values.to_numpy()
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    return (values[start:end] for start, end in pairwise(offsets.tolist()))
+
+
 class _Run(NamedTuple):
     """Shingles in a row that a copy has in common with its source."""
 
@@ -180,3 +189,79 @@ class CompactWindows:
             firsts = words.offsets[rows] + starts[stretch] + step
             hashes = combine(words.values[firsts + word] for word in range(self.min_words))
             yield batch["doc_id"].take(rows), starts[stretch] + step, hashes.view(np.int64)
+
+    def hashed_excerpts(self, batches: Batches):
+        """Kernel: the shingles of each document's ``stretches`` of words."""
+        for batch in small_batches(batches):
+            tokens = self._shingles(batch["text"])
+            rows = batch["stretches"].value_parent_indices().to_numpy()
+            starts, ends = map(np.asarray, batch["stretches"].flatten().flatten())
+            n_shingles = np.diff(tokens.offsets)[rows]
+            sizes = np.minimum(ends - self.shingle_words + 1, n_shingles) - starts
+            stretch, step = spread(sizes)
+            values = tokens.values[(tokens.offsets[rows] + starts)[stretch] + step].view(np.int64)
+            lists = pa.ListArray.from_arrays(offsets_of(sizes), values)
+            yield batch["doc_id"].take(rows), starts, lists
+
+    def _within_reach(
+        self, is_common: np.ndarray, is_single: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Where a passage that takes in one of the starts may lie, if only some shingles can match.
+
+        It begins and ends with common shingles, and they are ``threshold`` of it at least. As sets
+        are compared, a shingle that the excerpt repeats is not counted against it.
+        """
+        gains = np.where(is_common, 1 - self.threshold + 1e-9, -self.threshold * is_single)
+        sums = np.append(0, np.cumsum(gains))
+        lowest = np.minimum.accumulate(np.where(is_common, sums[:-1], np.inf))
+        highest = np.maximum.accumulate(np.where(is_common, sums[1:], -np.inf)[::-1])[::-1]
+        starts = starts[highest[starts + self.min_shingles - 1] >= lowest[starts]]
+        firsts = np.searchsorted(-lowest, -highest[starts + self.min_shingles - 1])
+        ends = np.searchsorted(-highest, -lowest[starts], "right")
+        steps = np.bincount(firsts, minlength=len(sums)) - np.bincount(ends, minlength=len(sums))
+        return np.cumsum(steps[:-1]) > 0
+
+    def probe_places(self, copy: np.ndarray, holders: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Shingles of which every source of a passage at any of the starts must have one.
+
+        They are taken from the rarest on, until the remaining ones cannot make up a passage.
+        """
+        _, inverse, counts = np.unique(copy, return_inverse=True, return_counts=True)
+        is_single, is_left, is_probe = counts[inverse] == 1, holders > 0, np.zeros(len(copy), bool)
+        while (is_left := is_left & self._within_reach(is_left, is_single, starts)).any():
+            is_probe |= is_left & (holders < 2 * holders[is_left].min())
+            is_left &= ~is_probe
+        return np.flatnonzero(is_probe)
+
+    def probes(self, batches: Batches):
+        """Kernel: the excerpts that may repeat a passage at the ``stretches``, and their probes."""
+        for batch in batches:
+            kept, listed = [], []
+            lists = (_per_row(batch[name]) for name in ("shingles", "held", "stretches"))
+            for row, (at, copy, held, own) in enumerate(zip(batch["start"].to_pylist(), *lists)):
+                holders = np.zeros(len(copy), np.int64)
+                holders[held[:, 0]] = held[:, 1]
+                words = at + np.arange(len(copy) - self.min_shingles + 1)
+                starts = np.flatnonzero(np.searchsorted(np.sort(own, None), words, "right") % 2)
+                if len(starts) and len(places := self.probe_places(copy, holders, starts)):
+                    kept.append(row)
+                    listed.append(list({*zip(copy[places].tolist(), holders[places].tolist())}))
+            if kept:
+                excerpts = batch.select(["doc_id", "start", "shingles", "held"]).take(kept)
+                yield *excerpts.columns, listed
+
+    def verify_hashed(self, batches: Batches):
+        """Kernel: as :meth:`verify`, for two excerpts given as ``shingles`` and ``source``."""
+        overhang, held, source = self.shingle_words - 1, None, None
+        for batch in batches:
+            places = batch.select(["doc_id", "start", "source_id", "source_start"]).to_pydict()
+            pairs = zip(*places.values(), _per_row(batch["shingles"]), _per_row(batch["source"]))
+            found = []
+            for doc_id, at, source_id, shift, copy, hashes in pairs:
+                if not np.array_equal(held, hashes):
+                    held, source = hashes, _Source(hashes.tolist())
+                for run, similarity in self.similar_passages(copy.tolist(), source):
+                    own = doc_id, at + run.start, at + run.end + overhang
+                    other = source_id, shift + run.source_start, shift + run.source_end + overhang
+                    found.append((*own, *other, similarity))
+            yield as_columns(found)

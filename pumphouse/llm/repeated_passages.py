@@ -7,11 +7,17 @@ name the same source overlap, the text there is verified against that source.
 The earliest holder of a signature may share less than a whole passage, and so hide the true source.
 Signatures for which that may have happened are settled exactly, by comparing the words of all their
 shortest passages. No repeat that is word for word is therefore ever missed.
+
+What is then left of the stretches with enough shared windows is held against all other holders, in
+growing portions, until it is verified or no holder is left. A prefix filter spares the holders that
+cannot be similar, such as those that share only a common line.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import ROWS_SO_FAR
@@ -19,6 +25,7 @@ from pumphouse.llm.batches import flat_bytes, map_batches, texts_of
 from pumphouse.llm.compact_windows import FUNCTION_BITS, CompactWindows
 from pumphouse.llm.intervals import along, overlaps, sweep
 from pumphouse.llm.words import split_words
+from pumphouse.operators.joins import union_all
 from pumphouse.sources.scratch import materialise
 
 _PAIR = ["doc_id", "source_id"]
@@ -26,6 +33,10 @@ _PASSAGE_SCHEMA = (
     "doc_id long, start_word long, end_word long, "
     "source_doc_id long, source_start_word long, source_end_word long, similarity double"
 )
+_EXCERPT = ["doc_id", "start"]
+_SOURCE_EXCERPT = ["source_id", "source_start"]
+# Each portion of a shingle's holders is so many times as large as the one before.
+_GROWTH = 16
 
 
 def _one_text_each(documents: DataFrame) -> DataFrame:
@@ -39,8 +50,8 @@ def _one_text_each(documents: DataFrame) -> DataFrame:
 def _shared_windows(texts: DataFrame, method: CompactWindows) -> DataFrame:
     """The windows whose signature several documents have, with the earliest as ``source_id``.
 
-    The ``signature`` itself is kept for the first hash function only. The sources are stored before
-    they are joined back, since Spark splits no hot key of a join with an aggregation.
+    The sources are stored before they are joined back, since Spark splits no hot key of a join with
+    an aggregation.
     """
     windows = map_batches(texts, method.windows, "doc_id long, signature long, start int, end int")
     sources = materialise(
@@ -50,10 +61,7 @@ def _shared_windows(texts: DataFrame, method: CompactWindows) -> DataFrame:
         .drop("latest"),
         "sources",
     )
-    is_first_function = F.col("signature") % (1 << FUNCTION_BITS) == 0
-    return windows.join(sources, "signature").select(
-        *_PAIR, "start", "end", F.when(is_first_function, F.col("signature")).alias("signature")
-    )
+    return windows.join(sources, "signature").select(*_PAIR, "start", "end", "signature")
 
 
 def _beside_texts(stretches: DataFrame, texts: DataFrame, *fields: str) -> DataFrame:
@@ -61,17 +69,22 @@ def _beside_texts(stretches: DataFrame, texts: DataFrame, *fields: str) -> DataF
     return texts.join(listed, "doc_id")
 
 
-def _verified(later: DataFrame, texts: DataFrame, method: CompactWindows) -> DataFrame:
-    """Join the windows of each document and source, and verify where enough of them overlap."""
+def _candidates(windows: DataFrame, keys: list[str], method: CompactWindows) -> DataFrame:
+    """The stretches of words, with a margin, where enough windows of the same keys overlap."""
     margin = method.min_words // 2
-    widened = overlaps(later.repartition("doc_id"), _PAIR, method.agreeing).withColumns(
+    widened = overlaps(windows.repartition("doc_id"), keys, method.agreeing).withColumns(
         {
             "start": F.greatest(F.col("start") - margin, F.lit(0)),
             "end": F.col("end") + method.min_words + margin,
         }
     )
+    return overlaps(widened, keys)
+
+
+def _verified(later: DataFrame, texts: DataFrame, method: CompactWindows) -> DataFrame:
+    """Join the windows of each document and source, and verify where enough of them overlap."""
     excerpts = map_batches(
-        _beside_texts(overlaps(widened, _PAIR), texts, "source_id", "start", "end"),
+        _beside_texts(_candidates(later, _PAIR, method), texts, "source_id", "start", "end"),
         method.excerpts,
         "doc_id long, source_id long, start int, excerpt binary",
     )
@@ -80,31 +93,50 @@ def _verified(later: DataFrame, texts: DataFrame, method: CompactWindows) -> Dat
     return map_batches(paired.drop(F.col("sources.doc_id")), method.verify, _PASSAGE_SCHEMA)
 
 
-def _unsettled(later: DataFrame, verified: DataFrame, method: CompactWindows) -> DataFrame:
-    """A signature of each passage that is not verified though all its min-hashes occur earlier."""
+def _open_sweep(
+    starts: DataFrame, verified: DataFrame, depth: int, method: CompactWindows
+) -> DataFrame:
+    """A sweep that ``is_open`` up to ``end`` where ``depth`` intervals of starts are unverified."""
     explained = verified.select(
         "doc_id",
         F.col("start_word").alias("start"),
         (F.col("end_word") - method.min_words + 1).alias("end"),
         F.lit(1).alias("explains"),
     )
-    intervals = later.drop("source_id").unionByName(explained, allowMissingColumns=True)
+    intervals = starts.drop("source_id").unionByName(explained, allowMissingColumns=True)
     order = along(["doc_id"])
     so_far = order.rowsBetween(*ROWS_SO_FAR)
-    opened = F.when(F.col("step") == 1, F.col("signature"))
     is_open = (
-        (F.col("depth") >= method.hashes)
+        (F.col("depth") >= depth)
         & (F.lead("at").over(order) > F.col("at"))
         & (F.sum(F.col("step") * F.coalesce("explains", F.lit(0))).over(so_far) == 0)
     )
+    swept = sweep(intervals.repartition("doc_id"), ["doc_id"])
+    return swept.withColumns({"is_open": is_open, "end": F.lead("at").over(order)})
+
+
+def _unsettled(later: DataFrame, verified: DataFrame, method: CompactWindows) -> DataFrame:
+    """A signature of each passage that is not verified though all its min-hashes occur earlier."""
+    is_first_function = F.col("signature") % (1 << FUNCTION_BITS) == 0
+    opened = F.when((F.col("step") == 1) & is_first_function, F.col("signature"))
+    latest = F.last(opened, ignorenulls=True).over(along(["doc_id"]).rowsBetween(*ROWS_SO_FAR))
     return (
-        sweep(intervals.repartition("doc_id"), ["doc_id"])
-        .select(F.when(is_open, F.last(opened, ignorenulls=True).over(so_far)).alias("signature"))
+        _open_sweep(later, verified, method.hashes, method)
+        .select(F.when(F.col("is_open"), latest).alias("signature"))
         .dropna()
         .distinct()
     )
 
 
+def _unverified(
+    starts: DataFrame, verified: DataFrame, depth: int, method: CompactWindows
+) -> DataFrame:
+    """The starts of shortest passages that ``depth`` intervals cover and nothing verified does."""
+    swept = _open_sweep(starts.select("doc_id", "start", "end"), verified, depth, method)
+    pieces = swept.where("is_open").withColumnRenamed("at", "start")
+    return materialise(overlaps(pieces, ["doc_id"]), "unverified")
+
+
 def _verbatim(windows: DataFrame, texts: DataFrame, method: CompactWindows) -> DataFrame:
     """The repeats, word for word, among the shortest passages of some windows."""
     passages = materialise(
@@ -143,6 +175,108 @@ def _verbatim(windows: DataFrame, texts: DataFrame, method: CompactWindows) -> D
     )
 
 
+def _holder_excerpts(
+    shared: DataFrame, unverified: DataFrame, texts: DataFrame, method: CompactWindows
+) -> DataFrame:
+    """The ``shingles`` wherever a document has enough signatures of unverified stretches."""
+    meets = F.expr("own.doc_id = other.doc_id AND own.start < other.end AND other.start < own.end")
+    later = shared.where(F.col("source_id") < F.col("doc_id"))
+    wanted = later.alias("own").join(unverified.alias("other"), meets, "left_semi")
+    signatures = materialise(wanted.select("signature").distinct(), "signatures")
+    held = _candidates(shared.join(signatures, "signature"), ["doc_id"], method)
+    return map_batches(
+        _beside_texts(held, texts, "start", "end"),
+        method.hashed_excerpts,
+        "doc_id long, start int, shingles array<long>",
+    )
+
+
+def _with_holder_counts(excerpts: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add as ``held`` the place of each shingle that occurs earlier, and its number of holders."""
+    counts = holders.groupBy("shingle").agg(
+        F.min("source_id").alias("source_id"), F.count("*").alias("holders")
+    )
+    held = (
+        excerpts.select(*_EXCERPT, F.posexplode("shingles").alias("place", "shingle"))
+        .join(materialise(counts.where(F.col("holders") > 1), "holder-counts"), "shingle")
+        .where(F.col("source_id") < F.col("doc_id"))
+        .groupBy(*_EXCERPT)
+        .agg(F.collect_list(F.struct("place", "holders")).alias("held"))
+    )
+    return excerpts.join(held, _EXCERPT)
+
+
+def _additions(passages: DataFrame, unverified: DataFrame, method: CompactWindows) -> DataFrame:
+    """The passages that take in an unverified start and lie within no other."""
+    settles = F.expr(
+        "own.doc_id = other.doc_id AND own.start_word < other.end"
+        f" AND other.start <= own.end_word - {method.min_words}"
+    )
+    order = Window.partitionBy("doc_id").orderBy(
+        "start_word", F.desc("end_word"), "source_doc_id", "source_start_word", "source_end_word"
+    )
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.alias("own")
+        .join(unverified.alias("other"), settles, "left_semi")
+        .withColumn("reached", F.zeroifnull(reached))
+        .where(F.col("end_word") > F.col("reached"))
+        .drop("reached")
+    )
+
+
+def _near_copies(
+    excerpts: DataFrame, unverified: DataFrame, method: CompactWindows
+) -> Iterator[DataFrame]:
+    """The repeats in unverified stretches, for one portion of their holders after the other.
+
+    A large family of near copies is mostly settled by the first portion, so only what is similar to
+    none of its holders meets them all. Identical excerpts are one holder, the earliest.
+    """
+    earliest = excerpts.groupBy("shingles").agg(F.min(F.struct(*_EXCERPT)).alias("first"))
+    sources = materialise(
+        earliest.select("first.*", "shingles").toDF(*_SOURCE_EXCERPT, "source"), "distinct-excerpts"
+    )
+    shingle = F.explode(F.array_distinct("source")).alias("shingle")
+    holders = sources.select(*_SOURCE_EXCERPT, shingle)
+
+    def probed(copies: DataFrame, stretches: DataFrame) -> DataFrame:
+        return map_batches(
+            _beside_texts(stretches, copies, "start", "end"),
+            method.probes,
+            "doc_id long, start int, shingles array<long>, "
+            "held array<struct<place int, holders long>>, "
+            "probes array<struct<shingle long, holders long>>",
+        )
+
+    pending = materialise(probed(_with_holder_counts(excerpts, holders), unverified), "probes")
+    if pending.isEmpty():
+        return
+    # A holder comes equally early for all its shingles, so that a portion names few documents.
+    turn = F.pmod(F.xxhash64("source_id"), 1 << 32) / (1 << 32) * F.col("holders")
+    wanted = materialise(pending.select(F.inline("probes")).distinct(), "probed-shingles")
+    queue = holders.join(wanted, "shingle").withColumn("turn", turn).drop("holders")
+    queue, low, high = materialise(queue, "holders"), 0, _GROWTH
+    while not pending.isEmpty():
+        pairs = (
+            pending.select(*_EXCERPT, F.inline("probes"))
+            .join(queue.where((F.col("turn") >= low) & (F.col("turn") < high)), "shingle")
+            .where(F.col("source_id") < F.col("doc_id"))
+            .select(*_EXCERPT, *_SOURCE_EXCERPT)
+            .distinct()
+        )
+        paired = pairs.join(pending.drop("held", "probes"), _EXCERPT).join(sources, _SOURCE_EXCERPT)
+        passages = map_batches(paired, method.verify_hashed, _PASSAGE_SCHEMA)
+        found = materialise(_additions(passages, unverified, method), "passages")
+        yield found
+        low, high = high, high * _GROWTH
+        has_more = F.array_max("probes.holders") > low
+        if (pending := pending.where(has_more)).isEmpty():
+            return
+        unverified = _unverified(unverified.join(pending, "doc_id", "left_semi"), found, 1, method)
+        pending = materialise(probed(pending.drop("probes"), unverified).where(has_more), "probes")
+
+
 def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()) -> DataFrame:
     """A row for each passage that repeats one in a document with a lower id.
 
@@ -165,7 +299,10 @@ def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()
         " AND own.start_word >= other.start_word AND own.end_word <= other.end_word"
     )
     further = verbatim.alias("own").join(verified.alias("other"), is_contained, "left_anti")
-    return verified.union(further)
+    found = verified.union(materialise(further, "passages"))
+    unverified = _unverified(later, found, method.agreeing, method)
+    excerpts = materialise(_holder_excerpts(shared, unverified, texts, method), "excerpts")
+    return union_all([found, *_near_copies(excerpts, unverified, method)])
 
 
 def with_originals(repeats: DataFrame) -> DataFrame:
