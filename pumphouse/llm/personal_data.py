@@ -59,7 +59,8 @@ _INSTANCE = (
     r"|(?<![A-Za-z0-9._%+/-])(?=[A-Za-z._%+/-]*+[0-9@])"
     r"[A-Za-z0-9]++(?:[._%+@/-]++[A-Za-z0-9]++)*+"
 )
-_INSTANCE_CHARS = (6, 256)
+_MIN_INSTANCE_CHARS = 6
+_UNHASHED_CHARS = 256
 # An instance assigned to one of these names is a seed of the kind 'secret'.
 _SECRET_CUE = r"""(?i)(token|secret|password|api[_-]?key)["']? ?[=:] ?["']?\z"""
 
@@ -112,6 +113,12 @@ def _row_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"))
 
 
+def _instance_key(value: Column) -> Column:
+    """The value, or a hash if it is long, so that the rows of the graph stay small."""
+    hashed = F.concat(F.lit("#"), F.sha2(value.cast("string"), 256))
+    return F.when(F.length(value) > _UNHASHED_CHARS, hashed).otherwise(value)
+
+
 def _mentions(documents: DataFrame) -> DataFrame:
     """Every occurrence of an instance, with its patterns, and its kind if it is a seed."""
     value, before = F.col("value"), F.lower("before")
@@ -138,10 +145,10 @@ def _mentions(documents: DataFrame) -> DataFrame:
             _row_key(F.col("doc_id"), F.col("text")).alias("key"),
             F.inline(let(_searched(F.col("text")), lambda text: matches(text, _INSTANCE))),
         )
-        .where(F.length(value).between(*_INSTANCE_CHARS))
+        .where(F.length(value) >= _MIN_INSTANCE_CHARS)
         .select(
             "key",
-            "value",
+            _instance_key(value).alias("value"),
             F.struct("start", "end").alias("place"),
             F.array_compact(patterns).alias("patterns"),
             F.coalesce(*base_kinds).alias("base_kind"),
@@ -200,7 +207,8 @@ def _with_spans(documents: DataFrame, seeds: DataFrame | None, settings: Bootstr
     edges = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
     all_seeds = mentions.select("value", F.coalesce("base_kind", "cued_kind").alias("kind"))
     if seeds is not None:
-        all_seeds = all_seeds.union(seeds.select("value", "kind"))
+        given = seeds.select(_instance_key(F.col("value")), "kind")
+        all_seeds = all_seeds.union(given)
     known = bootstrap_instances(materialise(edges, "pattern-graph"), all_seeds, settings)
     discovered = materialise(
         mentions.where(F.isnull("base_kind"))

@@ -106,6 +106,20 @@ def test_redaction_covers_given_kinds_and_keeps_all_rows_and_columns():
     assert redacted.columns == expected.columns and rows(redacted) == rows(expected)
 
 
+def test_identifiers_of_any_length_are_redacted_and_told_apart():
+    # Made up for the test: neither value is a real credential.
+    token, badge = "eyJ0." + "a1B2" * 70 + "." + "c3" * 7, "B7" * 50_000
+    redactions = {
+        f'token = "{token}"': 'token = "[SECRET]"',
+        f"Sent {token} again": "Sent [SECRET] again",
+        f"Built {token}x today": f"Built {token}x today",
+        f"Badge {badge} was seen": "Badge [BADGE] was seen",
+    }
+    seeds = frame("value string, kind string", [(badge, "badge")])
+    redacted = redact_personal_data(corpus(redactions), seeds)
+    assert rows(redacted) == rows(corpus(redactions.values()))
+
+
 def test_the_query_lists_counts_and_digests_the_spans(spark, tmp_path):
     write_table(tmp_path / "documents.parquet", DOCUMENT_SCHEMA, [(1, "é 1.2.3.4@a.b"), (2, None)])
     listed = "email:2:13,ip:2:9"
