@@ -11,7 +11,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,8 @@ FUNCTION_BITS = 6
 # Scatters positions reversibly. Equal hashes are ranked by it, which keeps their tree shallow.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
+_CELLS_AT_ONCE = 1 << 15
+_ROUNDING = 1e-4
 
 
 def cartesian_nodes(hashes: Hashes, min_width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +51,7 @@ def _per_row(lists: pa.Array) -> Iterator[np.ndarray]:
     values = lists.flatten()
     is_struct = pa.types.is_struct(values.type)
     values = np.column_stack(values.flatten()) if is_struct else values.to_numpy()
-    offsets = offsets_of(lists.value_lengths().to_numpy())
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
     return (values[start:end] for start, end in pairwise(offsets.tolist()))
 
 
@@ -90,6 +92,38 @@ class _Source:
             start = end
 
 
+class Holders:
+    """Several sources, with an entry for each distinct shingle of each, in order of shingle.
+
+    Shingles that their source has only once are counted along it: an entry tells how many lie
+    ``before`` its last occurrence, and how many ``through`` its first.
+    """
+
+    def __init__(self, sources: list[np.ndarray]):
+        self.sources, self._opened = sources, {}
+        values = np.concatenate(sources)
+        owners = np.repeat(np.arange(len(sources)), [len(source) for source in sources])
+        order = np.argsort(values, kind="stable")
+        is_edge = np.ones(len(values) + 1, bool)
+        is_edge[1:-1] = np.diff(values[order]) | np.diff(owners[order])
+        firsts, lasts = order[is_edge[:-1]], order[is_edge[1:]]
+        self.shingles, self.owners, self.is_single = values[firsts], owners[firsts], firsts == lasts
+        singles = offsets_of(np.bincount(firsts[self.is_single], minlength=len(values)))
+        self.before, self.through = singles[lasts], singles[firsts + 1]
+
+    def entries(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every entry of some distinct shingles: which of them it is, and its number."""
+        firsts = np.searchsorted(self.shingles, wanted)
+        which, step = spread(np.searchsorted(self.shingles, wanted, "right") - firsts)
+        return which, firsts[which] + step
+
+    def source(self, number: int) -> _Source:
+        """One of the sources, ready to be aligned with."""
+        if number not in self._opened:
+            self._opened[number] = _Source(self.sources[number].tolist())
+        return self._opened[number]
+
+
 @dataclass(frozen=True)
 class CompactWindows:
     """What counts as a repeated passage, and the min-hashes that find one.
@@ -234,9 +268,13 @@ class CompactWindows:
         return np.flatnonzero(is_probe)
 
     def probes(self, batches: Batches):
-        """Kernel: the excerpts that may repeat a passage at the ``stretches``, and their probes."""
+        """Kernel: the excerpts that may repeat a passage at the ``stretches``, and their probes.
+
+        Beside them come the starts in question, and a family: the excerpt's commonest shingle that
+        is not much commoner than its probes. Excerpts that need the same holders mostly share it.
+        """
         for batch in batches:
-            kept, listed = [], []
+            found = []
             lists = (_per_row(batch[name]) for name in ("shingles", "held", "stretches"))
             for row, (at, copy, held, own) in enumerate(zip(batch["start"].to_pylist(), *lists)):
                 holders = np.zeros(len(copy), np.int64)
@@ -244,24 +282,76 @@ class CompactWindows:
                 words = at + np.arange(len(copy) - self.min_shingles + 1)
                 starts = np.flatnonzero(np.searchsorted(np.sort(own, None), words, "right") % 2)
                 if len(starts) and len(places := self.probe_places(copy, holders, starts)):
-                    kept.append(row)
-                    listed.append(list({*zip(copy[places].tolist(), holders[places].tolist())}))
-            if kept:
-                excerpts = batch.select(["doc_id", "start", "shingles", "held"]).take(kept)
-                yield *excerpts.columns, listed
-
-    def verify_hashed(self, batches: Batches):
-        """Kernel: as :meth:`verify`, for two excerpts given as ``shingles`` and ``source``."""
-        overhang, held, source = self.shingle_words - 1, None, None
+                    listed = list({*zip(copy[places].tolist(), holders[places].tolist())})
+                    most = holders[holders <= 2 * holders[places].max()].max()
+                    found.append((row, listed, starts.tolist(), copy[holders == most].min()))
+            if found:
+                kept, *added = as_columns(found)
+                excerpts = batch.select(["doc_id", "start", "shingles", "held"]).take(list(kept))
+                yield *excerpts.columns, *added
+
+    def possible_sources(
+        self, copy: np.ndarray, starts: np.ndarray, holders: Holders, numbers: list[int]
+    ) -> Iterator[int]:
+        """Those of the numbered holders that a passage at any of the starts may be similar to.
+
+        This is the bound of :meth:`_within_reach` for each holder by itself, which also counts the
+        shingles that the holder has in between and the copy lacks. It rules out no true source.
+        """
+        distinct, inverse, counts = np.unique(copy, return_inverse=True, return_counts=True)
+        shingle, entries = holders.entries(distinct)
+        lines = np.full(len(holders.sources), -1)
+        lines[numbers] = np.arange(len(numbers))
+        step, share = max(1, _CELLS_AT_ONCE // len(copy)), self.threshold
+        slabs, lines = (own[holders.owners[entries]] for own in np.divmod(lines, step))
+        losses = -share * (counts[inverse] == 1)
+        for slab, first in enumerate(range(0, len(numbers), step)):
+            own, listed = numbers[first : first + step], np.flatnonzero(slabs == slab)
+            table = np.full((len(own), len(distinct)), -1)
+            table[lines[listed], shingle[listed]] = entries[listed]
+            table = table.take(inverse, axis=1)
+            is_common = table >= 0
+            gains = np.where(is_common, 1 - share + share * holders.is_single[table], losses)
+            sums = np.cumsum(gains, axis=1)
+            opening = np.where(is_common, sums - gains - share * holders.before[table], np.inf)
+            closing = np.where(is_common, sums - share * holders.through[table], -np.inf)
+            lowest = np.minimum.accumulate(opening, axis=1)[:, starts]
+            highest = np.maximum.accumulate(closing[:, ::-1], axis=1)[:, ::-1]
+            is_possible = highest[:, starts + self.min_shingles - 1] >= lowest - _ROUNDING
+            yield from compress(own, is_possible.any(axis=1))
+
+    def verify_tiles(self, batches: Batches, turns: tuple[int, int]):
+        """Kernel: as :meth:`verify`, for the copies of each tile and its holders on ``side`` -1.
+
+        A copy meets a holder if that has one of its probes, at a turn within the given range.
+        """
+        overhang = self.shingle_words - 1
         for batch in batches:
-            places = batch.select(["doc_id", "start", "source_id", "source_start"]).to_pydict()
-            pairs = zip(*places.values(), _per_row(batch["shingles"]), _per_row(batch["source"]))
-            found = []
-            for doc_id, at, source_id, shift, copy, hashes in pairs:
-                if not np.array_equal(held, hashes):
-                    held, source = hashes, _Source(hashes.tolist())
-                for run, similarity in self.similar_passages(copy.tolist(), source):
-                    own = doc_id, at + run.start, at + run.end + overhang
-                    other = source_id, shift + run.source_start, shift + run.source_end + overhang
-                    found.append((*own, *other, similarity))
+            names = ["tile", "side", "doc_id", "start"]
+            tiles, sides, doc_ids, shifts = batch.select(names).to_pydict().values()
+            hashes, starts, probes = (
+                list(_per_row(batch[name])) for name in ("shingles", "starts", "probes")
+            )
+            draws, found = batch["draw"].fill_null(0).to_numpy(), []
+            for _, group in groupby(range(len(batch)), tiles.__getitem__):
+                rows = list(group)
+                copies = [row for row in rows if sides[row] > 0]
+                if len(copies) in (0, len(rows)):
+                    continue
+                holders = Holders(hashes[rows[0] : copies[0]])
+                for row in copies:
+                    probe, entries = holders.entries(probes[row][:, 0])
+                    met = holders.owners[entries]
+                    turn = draws[rows[0] + met] * probes[row][probe, 1]
+                    due = np.flatnonzero(np.bincount(met[(turn >= turns[0]) & (turn < turns[1])]))
+                    due = [n for n in due.tolist() if doc_ids[rows[0] + n] < doc_ids[row]]
+                    if len(due) > 1:
+                        due = self.possible_sources(hashes[row], starts[row], holders, due)
+                    copy, at = hashes[row].tolist(), shifts[row]
+                    for n in due:
+                        source_id, shift = doc_ids[rows[0] + n], shifts[rows[0] + n]
+                        for run, similarity in self.similar_passages(copy, holders.source(n)):
+                            own = doc_ids[row], at + run.start, at + run.end + overhang
+                            other = shift + run.source_start, shift + run.source_end + overhang
+                            found.append((*own, source_id, *other, similarity))
             yield as_columns(found)

@@ -10,10 +10,12 @@ shortest passages. No repeat that is word for word is therefore ever missed.
 
 What is then left of the stretches with enough shared windows is held against all other holders, in
 growing portions, until it is verified or no holder is left. A prefix filter spares the holders that
-cannot be similar, such as those that share only a common line.
+cannot be similar, such as those that share only a common line. Copies ask for their holders as a
+family and meet them in tiles of bounded size, so pairs never become rows.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pumphouse.functions.columns import ROWS_SO_FAR
 from pumphouse.llm.batches import flat_bytes, map_batches, texts_of
 from pumphouse.llm.compact_windows import FUNCTION_BITS, CompactWindows
 from pumphouse.llm.intervals import along, overlaps, sweep
+from pumphouse.llm.tiles import map_tiles
 from pumphouse.llm.words import split_words
 from pumphouse.operators.joins import union_all
 from pumphouse.sources.scratch import materialise
@@ -37,6 +40,8 @@ _EXCERPT = ["doc_id", "start"]
 _SOURCE_EXCERPT = ["source_id", "source_start"]
 # Each portion of a shingle's holders is so many times as large as the one before.
 _GROWTH = 16
+# A tile has about so many shingles of copies, and as many of holders.
+_BLOCK_SHINGLES = 1 << 18
 
 
 def _one_text_each(documents: DataFrame) -> DataFrame:
@@ -93,6 +98,15 @@ def _verified(later: DataFrame, texts: DataFrame, method: CompactWindows) -> Dat
     return map_batches(paired.drop(F.col("sources.doc_id")), method.verify, _PASSAGE_SCHEMA)
 
 
+def _unexplained(windows: DataFrame, verified: DataFrame, method: CompactWindows) -> DataFrame:
+    """The windows whose shortest passages do not all lie within one verified passage."""
+    is_within = F.expr(
+        "own.doc_id = other.doc_id AND own.start >= other.start_word"
+        f" AND own.end <= other.end_word - {method.min_words - 1}"
+    )
+    return windows.alias("own").join(verified.alias("other"), is_within, "left_anti")
+
+
 def _open_sweep(
     starts: DataFrame, verified: DataFrame, depth: int, method: CompactWindows
 ) -> DataFrame:
@@ -176,11 +190,14 @@ def _verbatim(windows: DataFrame, texts: DataFrame, method: CompactWindows) -> D
 
 
 def _holder_excerpts(
-    shared: DataFrame, unverified: DataFrame, texts: DataFrame, method: CompactWindows
+    shared: DataFrame,
+    later: DataFrame,
+    unverified: DataFrame,
+    texts: DataFrame,
+    method: CompactWindows,
 ) -> DataFrame:
     """The ``shingles`` wherever a document has enough signatures of unverified stretches."""
     meets = F.expr("own.doc_id = other.doc_id AND own.start < other.end AND other.start < own.end")
-    later = shared.where(F.col("source_id") < F.col("doc_id"))
     wanted = later.alias("own").join(unverified.alias("other"), meets, "left_semi")
     signatures = materialise(wanted.select("signature").distinct(), "signatures")
     held = _candidates(shared.join(signatures, "signature"), ["doc_id"], method)
@@ -225,6 +242,55 @@ def _additions(passages: DataFrame, unverified: DataFrame, method: CompactWindow
     )
 
 
+def _draw() -> Column:
+    """A holder comes equally early for all its shingles, so that a portion names few documents."""
+    return F.pmod(F.xxhash64("source_id"), 1 << 32) / (1 << 32)
+
+
+def _family_tiles(pending: DataFrame, portion: DataFrame, sources: DataFrame) -> DataFrame:
+    """Tiles in which each block of a family's copies meets each block of its probes' holders."""
+    asked = (
+        pending.select("family", "doc_id", F.explode("probes.shingle").alias("shingle"))
+        .groupBy("family", "shingle")
+        .agg(F.max("doc_id").alias("latest"))
+    )
+    members = materialise(
+        asked.join(portion, "shingle")
+        .where(F.col("source_id") < F.col("latest"))
+        .select("family", *_SOURCE_EXCERPT, "weight")
+        .distinct(),
+        "family-holders",
+    )
+    loads = union_all([members, pending.select("family", F.size("shingles").alias("own"))])
+    blocks = loads.groupBy("family").agg(
+        F.ceil(F.sum("own") / _BLOCK_SHINGLES).alias("copy_blocks"),
+        F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("holder_blocks"),
+    )
+    crowded = blocks.where(F.col("copy_blocks") * F.zeroifnull("holder_blocks") != 1)
+    holders = members.join(sources, _SOURCE_EXCERPT).select(
+        "family", *_SOURCE_EXCERPT, "source", _draw(), F.lit(-1)
+    )
+    rows = union_all(
+        [
+            pending.drop("held").withColumn("side", F.lit(1)),
+            holders.toDF("family", *_EXCERPT, "shingles", "draw", "side"),
+        ]
+    )
+
+    def met(side: int, name: str) -> Column:
+        count = F.coalesce(name, F.lit(1))
+        own, every = F.array(F.pmod(F.xxhash64(*_EXCERPT), count)), F.sequence(F.lit(0), count - 1)
+        return F.explode(F.when(F.col("side") == side, own).otherwise(every))
+
+    return (
+        rows.join(materialise(crowded, "family-blocks"), "family", "left")
+        .where(F.isnull("copy_blocks") | F.isnotnull("holder_blocks"))
+        .withColumn("copy_block", met(1, "copy_blocks"))
+        .withColumn("holder_block", met(-1, "holder_blocks"))
+        .select(F.xxhash64("family", "copy_block", "holder_block").alias("tile"), *rows.columns)
+    )
+
+
 def _near_copies(
     excerpts: DataFrame, unverified: DataFrame, method: CompactWindows
 ) -> Iterator[DataFrame]:
@@ -238,35 +304,30 @@ def _near_copies(
         earliest.select("first.*", "shingles").toDF(*_SOURCE_EXCERPT, "source"), "distinct-excerpts"
     )
     shingle = F.explode(F.array_distinct("source")).alias("shingle")
-    holders = sources.select(*_SOURCE_EXCERPT, shingle)
+    holders = sources.withColumn("weight", F.size("source")).select(
+        *_SOURCE_EXCERPT, "weight", shingle
+    )
 
     def probed(copies: DataFrame, stretches: DataFrame) -> DataFrame:
         return map_batches(
-            _beside_texts(stretches, copies, "start", "end"),
+            _beside_texts(stretches, copies.select(*_EXCERPT, "shingles", "held"), "start", "end"),
             method.probes,
             "doc_id long, start int, shingles array<long>, "
             "held array<struct<place int, holders long>>, "
-            "probes array<struct<shingle long, holders long>>",
+            "probes array<struct<shingle long, holders long>>, starts array<int>, family long",
         )
 
     pending = materialise(probed(_with_holder_counts(excerpts, holders), unverified), "probes")
     if pending.isEmpty():
         return
-    # A holder comes equally early for all its shingles, so that a portion names few documents.
-    turn = F.pmod(F.xxhash64("source_id"), 1 << 32) / (1 << 32) * F.col("holders")
+    turn = _draw() * F.col("holders")
     wanted = materialise(pending.select(F.inline("probes")).distinct(), "probed-shingles")
     queue = holders.join(wanted, "shingle").withColumn("turn", turn).drop("holders")
     queue, low, high = materialise(queue, "holders"), 0, _GROWTH
     while not pending.isEmpty():
-        pairs = (
-            pending.select(*_EXCERPT, F.inline("probes"))
-            .join(queue.where((F.col("turn") >= low) & (F.col("turn") < high)), "shingle")
-            .where(F.col("source_id") < F.col("doc_id"))
-            .select(*_EXCERPT, *_SOURCE_EXCERPT)
-            .distinct()
-        )
-        paired = pairs.join(pending.drop("held", "probes"), _EXCERPT).join(sources, _SOURCE_EXCERPT)
-        passages = map_batches(paired, method.verify_hashed, _PASSAGE_SCHEMA)
+        portion = queue.where((F.col("turn") >= low) & (F.col("turn") < high))
+        verify = partial(method.verify_tiles, turns=(low, high))
+        passages = map_tiles(_family_tiles(pending, portion, sources), verify, _PASSAGE_SCHEMA)
         found = materialise(_additions(passages, unverified, method), "passages")
         yield found
         low, high = high, high * _GROWTH
@@ -274,7 +335,7 @@ def _near_copies(
         if (pending := pending.where(has_more)).isEmpty():
             return
         unverified = _unverified(unverified.join(pending, "doc_id", "left_semi"), found, 1, method)
-        pending = materialise(probed(pending.drop("probes"), unverified).where(has_more), "probes")
+        pending = materialise(probed(pending, unverified).where(has_more), "probes")
 
 
 def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()) -> DataFrame:
@@ -292,6 +353,7 @@ def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()
     shared = materialise(_shared_windows(texts, method), "windows")
     later = shared.where(F.col("source_id") < F.col("doc_id"))
     verified = materialise(_verified(later.drop("signature"), texts, method), "passages")
+    later = materialise(_unexplained(later, verified, method), "windows")
     unsettled = materialise(_unsettled(later, verified, method), "unsettled")
     verbatim = _verbatim(shared.join(unsettled, "signature"), texts, method)
     is_contained = F.expr(
@@ -301,7 +363,7 @@ def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()
     further = verbatim.alias("own").join(verified.alias("other"), is_contained, "left_anti")
     found = verified.union(materialise(further, "passages"))
     unverified = _unverified(later, found, method.agreeing, method)
-    excerpts = materialise(_holder_excerpts(shared, unverified, texts, method), "excerpts")
+    excerpts = materialise(_holder_excerpts(shared, later, unverified, texts, method), "excerpts")
     return union_all([found, *_near_copies(excerpts, unverified, method)])
 
 
