@@ -47,7 +47,10 @@ def map_batches(
 
 
 def sum_arrays(
-    rows: DataFrame, add_batch: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
+    rows: DataFrame,
+    add_batch: Callable[[np.ndarray, pa.RecordBatch], None],
+    shape: tuple[int, ...],
+    shuffled_as: type = np.float64,
 ) -> np.ndarray:
     """The array of fixed shape to which ``add_batch`` adds every small batch of texts.
 
@@ -59,14 +62,15 @@ def sum_arrays(
         total = np.zeros(shape)
         for batch in small_batches(batches):
             add_batch(total, batch)
-        slabs = enumerate(np.array_split(total.ravel(), _SLABS))
+        slabs = enumerate(np.array_split(total.ravel().astype(shuffled_as, copy=False), _SLABS))
         yield as_columns((number, slab.tobytes()) for number, slab in slabs if slab.any())
 
     def across_tasks(batches: Batches):
         totals = {}
         for batch in batches:
             for number, slab in zip(batch["slab"].to_pylist(), batch["sums"]):
-                totals[number] = totals.get(number, 0) + np.frombuffer(slab.as_buffer())
+                sums = np.frombuffer(slab.as_buffer(), shuffled_as).astype(float)
+                totals[number] = totals.get(number, 0) + sums
         yield as_columns((number, slab.tobytes()) for number, slab in totals.items())
 
     schema = "slab int, sums binary"

@@ -57,9 +57,9 @@ _GRANTED = 0.6
 class LeakSearch:
     """The latent index, and what counts as a leak.
 
-    The basis has ``rank`` dimensions. It is fitted in ``svd_passes`` passes over whole documents
-    drawn to hold about ``fit_passages`` passages. Term weights and the search cover all documents.
-    ``block_bytes`` of the benchmark are searched for at a time.
+    The basis has ``rank`` dimensions. It is fitted in ``svd_passes`` passes over all documents,
+    which the term weights and the search cover too. ``block_bytes`` of the benchmark are searched
+    for at a time.
 
     A passage is a candidate from ``min_cosine``, or with enough of an item's terms around it. It is
     a leak if the document has ``min_share`` of the item's terms in their order, or
@@ -69,7 +69,6 @@ class LeakSearch:
 
     rank: int = 192
     svd_passes: int = 2
-    fit_passages: int = 50_000
     block_bytes: int = 1 << 20
     min_cosine: float = 0.3
     min_share: float = 0.5
@@ -242,13 +241,12 @@ def find_leaks(
     """
     texts = texts_of(documents)
     idf, n_passages = term_weights(texts)
-    share = min(1, settings.fit_passages / max(n_passages, 1))
     found = [no_rows(documents.sparkSession, _SCHEMA)]
     for items in _benchmark_blocks(benchmark, settings.block_bytes):
         queries = Passages(items["text"])
         if n_passages and len(queries.rows):
             space = TermSpace.around(queries, idf)
-            basis = fit_basis(texts, share, queries, space, settings.rank, settings.svd_passes)
+            basis = fit_basis(texts, 1, queries, space, settings.rank, settings.svd_passes)
             found.append(_search(texts, (items, idf, space.columns, basis), settings))
     return union_all(found)
 

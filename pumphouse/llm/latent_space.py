@@ -14,11 +14,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pumphouse.llm.batches import offsets_of, spread, sum_arrays
 from pumphouse.llm.words import Hashes, split_terms
-from pumphouse.sources.scratch import materialise
 
 STRIDE = 16
 PASSAGE_TERMS = 2 * STRIDE
@@ -35,6 +33,21 @@ def term_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - _TERM_BITS).astype(np.int32)
 
 
+def _row_sums(matrix: np.ndarray, runs: np.ndarray, rows: np.ndarray, n_runs: int) -> np.ndarray:
+    """For each of some short runs, the sum of its rows of the matrix. ``runs`` is in order."""
+    counts = np.bincount(runs, minlength=n_runs)
+    firsts, order = offsets_of(counts), np.argsort(-counts)[: np.count_nonzero(counts)]
+    sums = np.zeros((n_runs, matrix.shape[1]), np.float32)
+    for first in range(0, len(order), _ROWS_AT_ONCE):
+        own = order[first : first + _ROWS_AT_ONCE]
+        starts, sizes = firsts[own], counts[own]
+        block = matrix.take(rows[starts], axis=0)
+        for step, longer in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0])).tolist(), 1):
+            block[:longer] += matrix.take(rows[starts[:longer] + step], axis=0)
+        sums[own] = block
+    return sums
+
+
 class Passages:
     """The passages of some texts. Neighbours share a half, so sums are taken by halves."""
 
@@ -91,15 +104,43 @@ class TermSpace:
         """A matrix with a row for each column of the space, times the weights of their terms."""
         return basis * np.append(np.float32(0), self.idf[self.columns > 0])[:, None]
 
+    def _cells(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The half and the column of every term of the space that the passages have."""
+        columns = self.columns.take(passages.halves).ravel()
+        cells = np.flatnonzero(columns)
+        return cells // STRIDE, columns[cells]
+
     def project(self, passages: Passages, weighted_basis: np.ndarray) -> np.ndarray:
         """The passages' unit vectors times a basis, given as :meth:`weighted`."""
-        sums = np.zeros((len(passages.halves), weighted_basis.shape[1]), np.float32)
-        for first in range(0, len(sums), _ROWS_AT_ONCE):
-            own = slice(first, first + _ROWS_AT_ONCE)
-            for columns in self.columns.take(passages.halves[own].T):
-                sums[own] += weighted_basis.take(columns, axis=0)
-        totals = sums[passages.firsts] + sums[passages.firsts + 1]
-        return totals / passages.lengths(self.idf)[:, None]
+        sums = _row_sums(weighted_basis, *self._cells(passages), len(passages.halves))
+        totals = (sums[:-1] + sums[1:]).take(passages.firsts, axis=0)
+        totals /= passages.lengths(self.idf)[:, None]
+        return totals
+
+    def add_gram_product(
+        self, total: np.ndarray, passages: Passages, weighted_factor: np.ndarray
+    ) -> None:
+        """Add the passages' Gram matrix times a factor, given as :meth:`weighted`.
+
+        The total is still to be weighted in turn. The cost follows the passages' terms, however
+        many columns the space has.
+        """
+        halves, columns = self._cells(passages)
+        sums = _row_sums(weighted_factor, halves, columns, len(passages.halves))
+        scales = np.zeros(len(sums), np.float32)
+        scales[passages.firsts] = passages.lengths(self.idf) ** -2
+        sums[:-1] += sums[1:]
+        sums *= scales[:, None]
+        sums[1:] += sums[:-1]
+        # A common term's halves are summed in pieces, as the longest run sets the number of steps.
+        columns, halves = np.divmod(np.sort(columns.astype(np.int64) << 32 | halves), 1 << 32)
+        while len(columns):
+            counts = np.diff(np.flatnonzero(np.diff(columns, prepend=-1, append=-1)))
+            is_first = spread(counts)[1] % STRIDE == 0
+            sums = _row_sums(sums, np.cumsum(is_first) - 1, halves, is_first.sum())
+            columns, is_whole = columns[is_first], np.repeat(counts <= STRIDE, counts)[is_first]
+            total[columns[is_whole]] += sums[is_whole]
+            columns, halves = columns[~is_whole], np.flatnonzero(~is_whole)
 
     def dense(self, passages: Passages) -> Iterator[np.ndarray]:
         """The passages' unit vectors within the space, some rows at a time."""
@@ -128,37 +169,36 @@ def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def fit_basis(
-    texts: DataFrame, share: float, queries: Passages, space: TermSpace, rank: int, passes: int
+    texts: DataFrame, weight: float, queries: Passages, space: TermSpace, rank: int, passes: int
 ) -> np.ndarray:
-    """The leading right singular vectors of the passages of a ``share`` of the texts and queries.
+    """The leading right singular vectors of all passages of the texts and the queries.
 
-    The queries weigh as much as all other passages together; otherwise their rare terms, which tell
-    them apart, would fall outside the basis. Every pass multiplies the current subspace by the Gram
-    matrix of the passages, and the last product yields the singular vectors.
+    Together the texts have ``weight`` times that of the queries, however many they are; otherwise
+    the queries' rare terms, which tell them apart, would fall outside the basis. Every pass
+    multiplies the current subspace by the Gram matrix of the passages, and the last product yields
+    the singular vectors.
     """
-    spark = texts.sparkSession
-    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), 1 << 52) < share * (1 << 52)
-    drawn = texts.where(is_drawn).select("text").distinct()
-    sample = materialise(drawn.repartition(spark.sparkContext.defaultParallelism), "passages")
 
     def gram_product(subspace: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast((space.idf, space.columns, subspace))
+        context = texts.sparkSession.sparkContext
+        shared = context.broadcast((space.idf, space.columns, space.weighted(subspace)))
 
         def add_product(total: np.ndarray, passages: Passages) -> None:
             idf, columns, factor = shared.value
-            for block in TermSpace(idf, columns).dense(passages):
-                total += block.T @ (block @ factor)
+            TermSpace(idf, columns).add_gram_product(total, passages, factor)
             # No term has row 0, so it is free to count the passages.
             total[0] += len(passages.rows)
 
         of_texts = sum_arrays(
-            sample, lambda total, batch: add_product(total, Passages(batch["text"])), subspace.shape
+            texts.select("text"),
+            lambda total, batch: add_product(total, Passages(batch["text"])),
+            subspace.shape,
+            np.float32,
         )
         add_product(of_queries := np.zeros(subspace.shape), queries)
         shared.destroy()
-        product = of_texts / max(of_texts[0, 0], 1) + of_queries / of_queries[0, 0]
-        product[0] = 0
-        return product.astype(np.float32)
+        product = weight * of_texts / max(of_texts[0, 0], 1) + of_queries / of_queries[0, 0]
+        return space.weighted(product).astype(np.float32)
 
     shape = space.columns.max() + 1, rank + _OVERSAMPLING
     product = np.random.default_rng(0).standard_normal(shape, np.float32)

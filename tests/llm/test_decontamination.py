@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pumphouse.llm.batches import texts_of
+from pumphouse.llm import latent_space
+from pumphouse.llm.batches import sum_arrays, texts_of
 from pumphouse.llm.decontamination import LeakSearch, common_subsequence, drop_leaks, find_leaks
 from pumphouse.llm.latent_space import Passages, TermSpace, fit_basis, term_weights
 from tests.llm.support import AWKWARD_TEXTS, corpus, edited, with_clashes, words
@@ -61,6 +62,32 @@ def test_the_randomised_basis_captures_as_much_as_an_exact_svd():
     assert np.sum((matrix @ basis) ** 2) > 0.95 * np.sum(np.linalg.svdvals(matrix)[:10] ** 2)
 
 
+def test_the_gram_product_equals_that_of_the_dense_matrix():
+    passages = Passages(pa.array([*(" ".join(zipf(70 * n, n)) for n in range(20)), "", "short"]))
+    draw = np.random.default_rng(0)
+    idf = np.append(1 + draw.random(1 << 20), 0).astype(np.float32)
+    space = TermSpace.around(Passages(pa.array([" ".join(zipf(300, "queries"))])), idf)
+    matrix = np.vstack([*space.dense(passages)])
+    factor = draw.standard_normal((matrix.shape[1], 5), np.float32)
+    space.add_gram_product(total := np.zeros(factor.shape), passages, space.weighted(factor))
+    assert space.weighted(total) == pytest.approx(matrix.T @ (matrix @ factor), abs=1e-3)
+
+
+def test_the_basis_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+    fitted = []
+
+    def recording(*arguments):
+        total = sum_arrays(*arguments)
+        fitted.extend([total[0, 0]] if total.ndim == 2 else [])
+        return total
+
+    monkeypatch.setattr(latent_space, "sum_arrays", recording)
+    text = "repeat(concat('w', id, ' '), 16 * 301) AS text"
+    documents = spark.range(200).selectExpr("id AS doc_id", text)
+    assert rows(find_leaks(documents, benchmark((1, " ".join(words(20, "item")))))) == []
+    assert fitted == [200 * 300] * LeakSearch().svd_passes
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 1 << 16])
 def test_verbatim_and_reworded_items_are_found_and_clean_texts_are_not(block_bytes):
     items = [zipf(16 + n % 50, ("item", n)) for n in range(400)]
