@@ -73,7 +73,8 @@ def test_the_gram_product_equals_that_of_the_dense_matrix():
     assert space.weighted(total) == pytest.approx(matrix.T @ (matrix @ factor), abs=1e-3)
 
 
-def test_the_basis_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch):
+@pytest.mark.parametrize(("search", "n_rows"), [(find_leaks, 0), (drop_leaks, 200)])
+def test_the_basis_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypatch, search, n_rows):
     fitted = []
 
     def recording(*arguments):
@@ -84,7 +85,7 @@ def test_the_basis_is_fitted_on_every_passage_of_a_large_corpus(spark, monkeypat
     monkeypatch.setattr(latent_space, "sum_arrays", recording)
     text = "repeat(concat('w', id, ' '), 16 * 301) AS text"
     documents = spark.range(200).selectExpr("id AS doc_id", text)
-    assert rows(find_leaks(documents, benchmark((1, " ".join(words(20, "item")))))) == []
+    assert search(documents, benchmark((1, " ".join(words(20, "item"))))).count() == n_rows
     assert fitted == [200 * 300] * LeakSearch().svd_passes
 
 
