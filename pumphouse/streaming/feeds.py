@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pumphouse.operators.joins import keep_keys
 from pumphouse.operators.manifest import size_and_span
 from pumphouse.operators.staging import stage
-from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, OUTLET, SNAPSHOT, SOURCE
+from pumphouse.schema import OBSERVATION, OBSERVATION_SCHEMA, OUTLET, OUTLET_PARTS, SNAPSHOT, SOURCE
 from pumphouse.settings import DEFAULT_LAYOUT, FeedLayout
 from pumphouse.sources.inputs import FILE_URI, read_files, read_listed_files
 from pumphouse.sources.tables import AppendOnlyTable, KeyedTable
@@ -18,8 +18,6 @@ from pumphouse.streaming.job import TableJob
 _PROFILE_SCHEMA = (
     "source_id bigint, snapshot_date date, row_count bigint, min_date date, max_date date"
 )
-# Stored rows are found by this number, so it cannot change while a staging table lives.
-_OUTLET_PARTS = 8
 
 
 class FeedJob(TableJob):
@@ -57,7 +55,7 @@ class FeedStaging(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT):
         super().__init__(spark, folder, layout)
-        part = F.year("price_date") * 100 + F.pmod(F.hash(*OUTLET), _OUTLET_PARTS)
+        part = F.year("price_date") * 100 + F.pmod(F.hash(*OUTLET), OUTLET_PARTS)
         self.table = AppendOnlyTable(spark, f"{folder}/staged", OBSERVATION_SCHEMA, part)
 
     def store_rows(self, rows: DataFrame, label: str) -> None:
