@@ -83,7 +83,8 @@ def reconcile_changes(
     wide = staging.wide_prices(
         both_kinds.withColumn("is_change", kind == change_kind), replace(layout, kind=None), scope
     )
-    observations = staging.distinct_observations(staging.thin_crowded_outlets(wide), scope)
+    thinned, partitions = staging.thin_crowded_outlets(wide), staging.outlet_partitions(wide)
+    observations = staging.distinct_observations(thinned, scope, partitions)
     published, computed, ambiguous = F.col("published"), F.col("computed"), F.col("ambiguous")
     problem = (
         F.when(ambiguous, "ambiguous")
