@@ -109,28 +109,29 @@ class LanguageModel:
         return outputs
 
 
-def _training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """A repeatable draw of whole texts, ranked within each language, each with its excerpts."""
-    usable = labelled.select(
-        F.col("lang").cast("string").alias("lang"),
-        whole_text().alias("text"),
-        (F.pmod(F.xxhash64("text"), 1 << 52) / (1 << 52)).alias("draw"),
-    ).where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    # Thinning to about twice the bound comes first, so no task ever ranks a whole language.
-    rate = 2 * per_language / F.approx_count_distinct("draw")
-    rates = usable.groupBy("lang").agg(rate.alias("rate"))
+def _excerpts() -> Column:
+    """A passage of the text for each of ``_EXCERPT_CHARS``, placed by its ``draw``."""
 
     def excerpt(chars: int) -> Column:
         places = F.greatest(F.length("text") - chars, F.lit(1))
         return F.substring("text", F.pmod(F.hash("draw"), places) + 1, chars)
 
+    return F.array(*map(excerpt, _EXCERPT_CHARS))
+
+
+def _landmark_passages(usable: DataFrame, sizes: DataFrame, landmarks: int) -> pa.Array:
+    """Excerpts of the texts with the lowest draws, taken from the languages in turn."""
+    # Thinning to a few times the number wanted comes first, so no task ranks a whole language.
     return (
-        join_lookup(usable, rates, ["lang"])
-        .where(F.col("draw") < F.col("rate"))
+        join_lookup(usable, sizes, ["lang"])
+        .where(F.col("draw") * F.col("texts") < 4 * landmarks + 64)
         .distinct()
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-        .where(F.col("rank") <= per_language)
-        .select("lang", "rank", "text", F.array(*map(excerpt, _EXCERPT_CHARS)).alias("excerpts"))
+        .orderBy("rank", "lang")
+        .limit(landmarks)
+        .select(_excerpts()[F.pmod(-F.col("rank"), len(_EXCERPT_CHARS))])
+        .toArrow()[0]
+        .combine_chunks()
     )
 
 
@@ -139,19 +140,25 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, leaving out rows that lack a language or a letter.
 
-    At most ``per_language`` distinct texts of each language are used, which also balances the
-    languages. Executors add up the normal equations, whose size is set by ``landmarks`` alone.
-    Without any usable row the model knows no language.
+    Every distinct text of a language enters the regression. Together they weigh at most as much as
+    ``per_language`` texts, so that a large language does not drown a small one. Executors add up
+    the normal equations, whose size is set by ``landmarks`` alone. Without any usable row the model
+    knows no language.
     """
     spark = labelled.sparkSession
-    sample = materialise(_training_sample(labelled, per_language), "language-sample")
-    languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
-    if not languages:
+    usable = labelled.select(
+        F.col("lang").cast("string").alias("lang"),
+        whole_text().alias("text"),
+        (F.pmod(F.xxhash64("text"), 1 << 52) / (1 << 52)).alias("draw"),
+    ).where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    counted = usable.groupBy("lang").agg(F.count_distinct("draw").alias("texts"))
+    sizes = materialise(counted, "language-sizes")
+    n_texts = dict(sizes.collect())
+    if not (languages := sorted(n_texts)):
         return LanguageModel((), np.zeros((0, 1 << _FEATURE_BITS), np.float32))
 
-    excerpt = F.col("excerpts")[F.pmod(-F.col("rank"), len(_EXCERPT_CHARS))]
-    passages = sample.orderBy("rank", "lang").limit(landmarks).select(excerpt).toArrow()[0]
-    blocks = presence_windows(passages.combine_chunks())
+    weights = np.array([min(1, per_language / n_texts[language]) for language in languages])
+    blocks = presence_windows(_landmark_passages(usable, sizes, landmarks))
     basis = np.concatenate([bits / _norms(bits) for _, _, bits in blocks])
     used = np.flatnonzero(basis.any(axis=0))
     shared_basis = spark.sparkContext.broadcast(basis[:, used])
@@ -164,10 +171,10 @@ def fit_languages(
         ]
         rows, kernel = map(np.concatenate, zip(*parts))
         labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()[rows]
-        total += kernel.T @ np.hstack([kernel, np.eye(len(languages))[labels]])
+        total += (kernel.T * weights[labels]) @ np.hstack([kernel, np.eye(len(languages))[labels]])
 
-    examples = sample.repartition(spark.sparkContext.defaultParallelism).select(
-        "lang", F.explode(F.array_append("excerpts", F.col("text"))).alias("text")
+    examples = usable.distinct().select(
+        "lang", F.explode(F.array_append(_excerpts(), F.col("text"))).alias("text")
     )
     equations = sum_arrays(examples, add_equations, (size, size + len(languages)))
     shared_basis.destroy()

@@ -63,6 +63,24 @@ def test_short_shouted_and_mixed_texts_go_to_their_main_language(model):
     assert all(0.3 < score <= 1 for score in column(found, "score", "doc_id"))
 
 
+def test_every_labelled_text_shapes_the_model():
+    labelled = [(n, speech(lang, 20, n), lang) for lang in ("ka", "ak") for n in range(300)]
+    rare = [(n, speech("kl", 20, n), "ka") for n in range(2)]
+    without, one, both = (
+        fit_languages(corpus([], *labelled, *rare[:n]), per_language=5, landmarks=10).weights
+        for n in range(3)
+    )
+    assert np.abs(one - without).max() > 1e-5 and np.abs(both - one).max() > 1e-5
+
+
+def test_a_large_language_does_not_drown_a_small_one():
+    sizes = {"ka": 2000, "kl": 10}
+    labelled = [(n, speech(lang, 20, n), lang) for lang in sizes for n in range(sizes[lang])]
+    model = fit_languages(corpus([], *labelled), per_language=10, landmarks=20)
+    outputs = model.outputs(pa.array([speech(lang, 2, "unseen") for lang in sizes]))
+    assert outputs.diagonal().min() > 0.6
+
+
 def test_texts_without_letters_or_in_no_known_language_are_rejected(model):
     known = [(None, speech("ka", 20)), (9, speech("ak", 2)), (9, speech("ak", 2))]
     documents = corpus([None, "", "12 + 3 = 😀", "съешь ещё этих мягких булок " * 9], *known)
