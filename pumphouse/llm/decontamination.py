@@ -87,15 +87,18 @@ class Alignment(NamedTuple):
 
 def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> Alignment:
     """The longest common subsequence, where each of the item's terms counts by its weight."""
-    best = np.zeros((len(item) + 1, len(text) + 1))
-    for row, gains in enumerate((item[:, None] == text) * weights[:, None]):
+    # Terms that only one side has cannot be part of it.
+    matches = item[:, None] == text
+    rows, columns = np.flatnonzero(matches.any(axis=1)), np.flatnonzero(matches.any(axis=0))
+    best = np.zeros((len(rows) + 1, len(columns) + 1))
+    for row, gains in enumerate(matches[rows][:, columns] * weights[rows, None]):
         best[row + 1, 1:] = np.maximum.accumulate(np.maximum(best[row, 1:], best[row, :-1] + gains))
-    places, row, column = [], len(item), len(text)
+    places, row, column = [], len(rows), len(columns)
     while best[row, column]:
-        column = int(np.searchsorted(best[row], best[row, column]))
-        row = int(np.searchsorted(best[:, column], best[row, column])) - 1
+        column = int(best[row].searchsorted(best[row, column]))
+        row = int(best[:, column].searchsorted(best[row, column])) - 1
         column -= 1
-        places.append(column)
+        places.append(int(columns[column]))
     share = best[-1, -1] / weights.sum(dtype=float)
     return Alignment(share, len(places), min(places, default=0), max(places, default=-1) + 1)
 
@@ -131,6 +134,8 @@ class _Matcher:
             self.items[number][offset - lead : offset + 2 * PASSAGE_TERMS]
             for number, offset, lead in zip(self.queries.rows, self.queries.starts, self.leads)
         ]
+        self.weights = [idf[term_slots(stretch)] for stretch in self.stretches]
+        self.totals = [weights.sum() for weights in self.weights]
         answers = [self.answers[number] for number in self.queries.rows]
         granted = _GRANTED * min(settings.min_share, settings.min_share_with_answer)
         self.index = TermIndex(self.stretches, answers, idf, granted, 2 * PASSAGE_TERMS)
@@ -163,12 +168,12 @@ class _Matcher:
     def verify(self, text: np.ndarray, at: int, query: int) -> tuple[Alignment, bool] | None:
         """Align the item around a query with the text around a passage; none if it is no leak."""
         rules, number = self.settings, self.queries.rows[query]
-        item, lead = self.stretches[query], self.leads[query]
+        item, weights, lead = self.stretches[query], self.weights[query], int(self.leads[query])
         first = max(at - lead - PASSAGE_TERMS, 0)
         nearby = text[first : at - lead + len(item) + PASSAGE_TERMS]
-        weights = self.space.idf[term_slots(item)]
-        present = weights @ (item[:, None] == nearby).any(axis=1) / weights.sum()
-        if present < min(rules.min_share, rules.min_share_with_answer):
+        ordered = np.sort(nearby)
+        present = weights @ (ordered.take(ordered.searchsorted(item), mode="clip") == item)
+        if present / self.totals[query] < min(rules.min_share, rules.min_share_with_answer):
             return None
 
         answer = self.answers[number]
@@ -188,7 +193,7 @@ class _Matcher:
         texts, best = passages.terms.per_text(), {}
         for passage, query, cosine in self.candidates(passages):
             row = passages.rows[passage]
-            if verified := self.verify(texts[row], passages.starts[passage], query):
+            if verified := self.verify(texts[row], int(passages.starts[passage]), query):
                 found, has_answer = verified
                 match = round(found.share, 4), has_answer, round(cosine, 2), found.start, found.end
                 pair = row, self.item_ids[self.queries.rows[query]]

@@ -66,10 +66,16 @@ class Passages:
         self.firsts = first_half[self.rows] + numbers
         self.starts = STRIDE * numbers
 
+    def _slots(self) -> np.ndarray:
+        """A sorted row for each passage. A term that both halves have stands there twice."""
+        slots = self.halves.take(self.firsts[:, None] + [0, 1], axis=0).reshape(-1, PASSAGE_TERMS)
+        slots.sort()
+        return slots
+
     @cached_property
     def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The non-zero term frequencies, in order of passage: passage, slot and count."""
-        slots = np.sort(np.hstack([self.halves[self.firsts], self.halves[self.firsts + 1]]))
+        slots = self._slots()
         is_new = np.ones(slots.shape, bool)
         is_new[:, 1:] = slots[:, 1:] != slots[:, :-1]
         cells = np.flatnonzero(is_new)
@@ -77,8 +83,12 @@ class Passages:
 
     def lengths(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
-        passages, slots, counts = self.counted
-        return np.sqrt(np.bincount(passages, (counts * idf.take(slots)) ** 2)).astype(np.float32)
+        weights, slots = idf.take(self.halves).astype(float), self._slots()
+        of_halves = np.einsum("ij,ij->i", weights, weights)
+        rows, places = np.divmod(np.flatnonzero(slots[:, 1:] == slots[:, :-1]), PASSAGE_TERMS - 1)
+        shared = np.bincount(rows, idf.take(slots[rows, places]).astype(float) ** 2, len(slots))
+        squares = of_halves[self.firsts] + of_halves[self.firsts + 1] + 2 * shared
+        return np.sqrt(squares).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -107,7 +117,7 @@ class TermSpace:
     def _cells(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """The half and the column of every term of the space that the passages have."""
         columns = self.columns.take(passages.halves).ravel()
-        cells = np.flatnonzero(columns)
+        cells = np.flatnonzero(columns > 0)
         return cells // STRIDE, columns[cells]
 
     def project(self, passages: Passages, weighted_basis: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 from pumphouse.llm.batches import balanced_ranges, offsets_of, spread
 from pumphouse.llm.latent_space import term_slots
 
-_HITS_AT_ONCE = 1 << 18
+_HITS_AT_ONCE = 1 << 14
 _ROUNDING = 1e-6
 
 
@@ -23,10 +23,10 @@ class TermPlaces:
         firsts = np.searchsorted(self.ordered, terms)
         return firsts, np.searchsorted(self.ordered, terms, "right") - firsts
 
-    def listed(self, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every occurrence within some :meth:`ranges`: its range and its place."""
-        numbers, steps = spread(counts)
-        return numbers, self.order[firsts[numbers] + steps]
+    def listed(self, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The places within some :meth:`ranges`, one range after the other."""
+        shifts = np.repeat(firsts - offsets_of(counts)[:-1], counts)
+        return self.order.take(shifts + np.arange(len(shifts)))
 
 
 class TermIndex:
@@ -53,11 +53,14 @@ class TermIndex:
             shares.append(own[is_rare])
         self.terms, self.shares = np.concatenate(terms), np.concatenate(shares)
         self.offsets = offsets_of([len(own) for own in terms])
-        self.owners = spread(np.diff(self.offsets))[0]
+        # A hit is one number, which sorts by item, then by place, then by the item's term.
+        owners, numbers = spread(np.diff(self.offsets))
+        self.term_bits = int(numbers.max(initial=0)).bit_length()
+        self.tags = owners << 32 + self.term_bits | numbers
         self.granted = 1 - np.array([own.sum() for own in shares])
         self.reach = slack + np.array([len(item) for item in items])
         # An answer is recognised by its four rarest terms, at their distances from its start.
-        self.steps = np.stack([np.resize(np.argsort(idf[term_slots(own)]), 4) for own in answers])
+        self.steps = np.stack([np.resize(np.argsort(-idf[term_slots(own)]), 4) for own in answers])
         self.marks = np.stack([own[steps] for own, steps in zip(answers, self.steps)])
 
     def matches(
@@ -69,20 +72,20 @@ class TermIndex:
         mark_firsts, mark_counts = places.ranges(self.marks[:, 0])
         loads = np.diff(offsets_of(counts)[self.offsets]) + mark_counts
         for low, high in balanced_ranges(loads, _HITS_AT_ONCE):
-            items, at = places.listed(mark_firsts[low:high], mark_counts[low:high])
-            items += low
-            at -= self.steps[items, 0]
+            items = np.repeat(np.arange(low, high), mark_counts[low:high])
+            at = places.listed(mark_firsts[low:high], mark_counts[low:high]) - self.steps[items, 0]
             seen = text.take(at[:, None] + self.steps[items], mode="clip")
             answers = np.sort(((items << 32) + at)[(seen == self.marks[items]).all(axis=1)])
 
             own = slice(self.offsets[low], self.offsets[high])
-            terms, at = places.listed(firsts[own], counts[own])
-            order = np.argsort(keys := (self.owners[own][terms] << 32) + at)
-            keys, at, items = keys[order], at[order], keys[order] >> 32
-            sums, reach = np.append(0, np.cumsum(self.shares[own][terms[order]])), self.reach[items]
+            at = places.listed(firsts[own], counts[own])
+            hits = np.sort(np.repeat(self.tags[own], counts[own]) | at << self.term_bits)
+            keys, terms = hits >> self.term_bits, hits & (1 << self.term_bits) - 1
+            items = keys >> 32
+            sums = np.append(0, np.cumsum(self.shares[self.offsets[items] + terms]))
+            reach = self.reach[items]
             found = sums[np.searchsorted(keys, keys + reach)] - sums[:-1] + self.granted[items]
             kept = np.flatnonzero(found >= min(share, share_with_answer) - _ROUNDING)
             keys, reach = keys[kept], reach[kept]
             before, after = np.searchsorted(answers, [keys - reach, keys + reach + 1])
-            kept = kept[(before < after) | (found[kept] >= share - _ROUNDING)]
-            yield items[kept], at[kept]
+            yield np.divmod(keys[(before < after) | (found[kept] >= share - _ROUNDING)], 1 << 32)

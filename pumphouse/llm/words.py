@@ -13,9 +13,6 @@ from pumphouse.llm.batches import flat_bytes, offsets_of, spread
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-# Bytes that can be part of a term: letters, digits and everything beyond ASCII.
-_IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-
 
 @dataclass(frozen=True)
 class Hashes:
@@ -40,9 +37,11 @@ class Words(Hashes):
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     values = values + np.uint64(seed * int(_GOLDEN) % (1 << 64))
-    values = (values ^ values >> 30) * _MIXERS[0]
-    values = (values ^ values >> 27) * _MIXERS[1]
-    return values ^ values >> 31
+    for shift, mixer in zip((30, 27), _MIXERS):
+        values ^= values >> shift
+        values *= mixer
+    values ^= values >> 31
+    return values
 
 
 def combine(columns) -> np.ndarray:
@@ -89,7 +88,7 @@ def split_words(texts: pa.Array) -> Words:
 def split_terms(texts: pa.Array) -> Words:
     """Words in lower case and without punctuation, so that reformatting leaves them alone."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
-    inside = _IN_TERM.take(data)
+    inside = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
     # In UTF-8, Latin-1 signs start with C2, general and CJK punctuation with E2 80 and E3 80.
     signs = np.flatnonzero(data == 0xC2)
     marks = np.flatnonzero((data[:-1] & 0xFE == 0xE2) & (data[1:] == 0x80))

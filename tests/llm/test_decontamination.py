@@ -10,7 +10,9 @@ import pytest
 from pumphouse.llm import latent_space
 from pumphouse.llm.batches import sum_arrays, texts_of
 from pumphouse.llm.decontamination import LeakSearch, common_subsequence, drop_leaks, find_leaks
-from pumphouse.llm.latent_space import Passages, TermSpace, fit_basis, term_weights
+from pumphouse.llm.latent_space import Passages, TermSpace, fit_basis, term_slots, term_weights
+from pumphouse.llm.term_index import TermIndex, TermPlaces
+from pumphouse.llm.words import split_terms
 from tests.llm.support import AWKWARD_TEXTS, corpus, edited, with_clashes, words
 from tests.support import frame, rows
 
@@ -126,6 +128,23 @@ def test_a_loose_match_leaks_only_with_the_answer():
     assert rows(found, "doc_id", "item_id", "answer_found") == [(0, 7, True)]
 
 
+def test_an_answer_is_looked_up_by_its_rarest_term(monkeypatch):
+    question, answer = " ".join(words(20, "question")), "the square of nine"
+    texts = [f"{question} {answer}", answer, "the of " * 5000 + f"{question} {answer}"]
+    item, answer, text = split_terms(pa.array(texts)).per_text()
+    idf = np.full((1 << 20) + 1, 9, np.float32)
+    idf[term_slots(text[:2])] = 1
+    visited, listed = [], TermPlaces.listed
+
+    def recording(places, firsts, counts):
+        visited.append(counts.sum())
+        return listed(places, firsts, counts)
+
+    monkeypatch.setattr(TermPlaces, "listed", recording)
+    ((_, places),) = TermIndex([item], [answer], idf, 0.2, 64).matches(text, 0.5, 0.35)
+    assert places.min() >= 10_000 and sum(visited) <= len(item)
+
+
 def test_loose_paraphrases_are_found_however_low_their_cosine():
     items = [words(22, f"item {n}") for n in range(40)]
 
