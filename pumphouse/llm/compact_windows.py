@@ -8,10 +8,11 @@ such compact window thus stands for all these passages, and a text of n shingles
 """
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, groupby, pairwise
+from itertools import accumulate, compress, count, groupby, islice, pairwise, repeat
+from operator import eq, ne, sub
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
 _CELLS_AT_ONCE = 1 << 15
 _ROUNDING = 1e-4
+# A run is followed by so many shingles at a time, and only its end one by one.
+_STRIDE = 12
 
 
 def cartesian_nodes(hashes: Hashes, min_width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,33 +66,43 @@ class _Run(NamedTuple):
     source_start: int
     source_end: int
 
-    def gap_to(self, later: "_Run") -> int:
-        """The distance to a later run, in whichever text it is greater."""
-        return max(later.start - self.end, abs(later.source_start - self.source_end))
-
 
 class _Source:
     """A text that passages may be copied from."""
 
     def __init__(self, hashes: list[int]):
-        self.hashes = hashes
-        self.places = defaultdict(list)
-        for place, value in enumerate(hashes):
-            self.places[value].append(place)
+        self.hashes, self.last_places = hashes, dict(zip(hashes, count()))
+        # All places of the shingles that have several, and for each place the one before.
+        self.repeated, self.previous = {}, np.full(len(hashes), -1)
+        for place in compress(count(), map(ne, map(self.last_places.get, hashes), count())):
+            self.repeated.setdefault(hashes[place], []).append(place)
+        for value, places in self.repeated.items():
+            places.append(self.last_places[value])
+            for earlier, later in pairwise(places):
+                self.previous[later] = earlier
+
+    def n_distinct(self, start: int, end: int) -> int:
+        """How many different shingles a stretch has."""
+        return int(np.count_nonzero(self.previous[start:end] < start))
 
     def runs(self, copy: list[int]) -> Iterator[_Run]:
         """Align greedily. A shingle that the source repeats is taken after the previous run."""
-        start = source_end = 0
-        while start < len(copy):
-            end = start + 1
-            if places := self.places.get(copy[start]):
-                shift = places[bisect_left(places, source_end) % len(places)] - start
-                limit = min(len(copy), len(self.hashes) - shift)
-                while end < limit and copy[end] == self.hashes[end + shift]:
-                    end += 1
-                source_end = end + shift
-                yield _Run(start, end, start + shift, source_end)
-            start = end
+        hashes, unread, source_end = self.hashes, enumerate(copy), 0
+        for start, value in unread:
+            if value not in self.last_places:
+                continue
+            places = self.repeated.get(value) or [self.last_places[value]]
+            shift = places[bisect_left(places, source_end) % len(places)] - start
+            end, limit = start, min(len(copy), len(hashes) - shift)
+            while (ahead := end + _STRIDE) <= limit:
+                if copy[end:ahead] != hashes[end + shift : ahead + shift]:
+                    break
+                end = ahead
+            while end < limit and copy[end] == hashes[end + shift]:
+                end += 1
+            source_end = end + shift
+            yield _Run(start, end, start + shift, source_end)
+            deque(islice(unread, end - start - 1), maxlen=0)
 
 
 class Holders:
@@ -177,23 +190,35 @@ class CompactWindows:
         """Passages of the copy, each with one of the source and their exact Jaccard similarity.
 
         The common runs are taken together, and split at their widest gap for as long as they are
-        too unlike their source or enclose much text of their own.
+        too unlike their source or enclose much text of their own. The source has all shingles
+        within the runs and none between them, so a union is counted without being built.
         """
-        pending = [list(source.runs(copy))]
+        if not (runs := list(source.runs(copy))):
+            return
+        starts, ends, lows, highs = zip(*runs)
+        foreign = [copy[end:start] for end, start in zip(ends, starts[1:])]
+        gaps = [max(len(own), abs(low - high)) for own, high, low in zip(foreign, highs, lows[1:])]
+        matched, pending = [0, *accumulate(map(sub, ends, starts))], [(0, len(runs) - 1)]
         while pending:
-            runs = pending.pop()
-            if not runs or runs[-1].end - runs[0].start < self.min_shingles:
+            first, last = pending.pop()
+            if ends[last] - starts[first] < self.min_shingles:
                 continue
-            if all(b.start - a.end <= self.min_shingles // 2 for a, b in pairwise(runs)):
-                low, high = min(r.source_start for r in runs), max(r.source_end for r in runs)
-                own, other = set(copy[runs[0].start : runs[-1].end]), set(source.hashes[low:high])
-                common = len(own & other)
-                if (similarity := common / (len(own) + len(other) - common)) >= self.threshold:
-                    yield _Run(runs[0].start, runs[-1].end, low, high), similarity
-                    continue
-            gaps = [earlier.gap_to(later) for earlier, later in pairwise(runs)]
-            cut = 1 + max(range(len(gaps)), key=lambda n: (gaps[n], -abs(2 * n - len(gaps))))
-            pending += [runs[:cut], runs[cut:]]
+            if first == last:
+                yield runs[first], 1.0
+                continue
+            if max(map(len, foreign[first:last])) <= self.min_shingles // 2:
+                low, high = min(lows[first : last + 1]), max(highs[first : last + 1])
+                n_foreign = len(set().union(*foreign[first:last]))
+                union = n_foreign + source.n_distinct(low, high)
+                if (matched[last + 1] - matched[first]) / union >= self.threshold:
+                    common = len(set(copy[starts[first] : ends[last]])) - n_foreign
+                    if (similarity := common / union) >= self.threshold:
+                        yield _Run(starts[first], ends[last], low, high), similarity
+                        continue
+            widest = max(gaps[first:last])
+            cuts = compress(range(first, last), map(eq, gaps[first:last], repeat(widest)))
+            _, cut = min((abs(2 * cut - first - last), cut) for cut in cuts)
+            pending += [(first, cut), (cut + 1, last)]
 
     def verify(self, batches: Batches):
         """Kernel: the passages of excerpts that are similar to their source's text, in words."""
