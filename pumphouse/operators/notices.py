@@ -3,7 +3,9 @@
 The operators work on batches and, where they say so, on streams.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import ALL_ROWS, EARLIER_ROWS, ROWS_SO_FAR, along_series
@@ -19,6 +21,9 @@ from pumphouse.sources.sizes import measured
 
 ACCEPTED = "accepted"
 
+# The prices and notices that a task is given to join and sort.
+ROWS_PER_TASK = 250_000
+
 NOTICE_WEEK = (*SOURCE, "fuel_type", "window_start")
 NOTICE_SCHEMA = (
     f"notice_id bigint, {OBSERVATION_SCHEMA}, withdrawn boolean, announced_at timestamp"
@@ -64,7 +69,26 @@ def winners(notices: DataFrame) -> DataFrame:
     return notices.groupBy(*SERIES_DAY).agg(newest.alias("notice")).select(*SERIES_DAY, "notice.*")
 
 
-def apply_winners(prices: DataFrame, winning: DataFrame) -> DataFrame:
+def series_partitions(spark: SparkSession, row_count: int) -> int | None:
+    """The partitions that give each task ``ROWS_PER_TASK``; none if Spark's own choice will do."""
+    needed = math.ceil(row_count / ROWS_PER_TASK)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return needed if needed > min(configured, spark.sparkContext.defaultParallelism) else None
+
+
+def _by_series(rows: DataFrame, partitions: int | None) -> DataFrame:
+    return rows.repartition(partitions, *SERIES) if partitions else rows.repartition(*SERIES)
+
+
+def keep_series(rows: DataFrame, series: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The rows of the listed series. A list too long to broadcast meets them in ``partitions``."""
+    listed = _by_series(series, partitions) if partitions else series
+    return rows.join(listed, list(SERIES), "left_semi")
+
+
+def apply_winners(
+    prices: DataFrame, winning: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """Observations after each winner has replaced or withdrawn all prices of its series and date.
 
     Both sides share one shuffle by series and one sort, which later windows reuse.
@@ -77,8 +101,7 @@ def apply_winners(prices: DataFrame, winning: DataFrame) -> DataFrame:
     stored = prices.select(*OBSERVATION, F.lit(False).alias("is_notice"))
     same_date = Window.partitionBy(*SERIES_DAY).orderBy("price_rm").rowsBetween(*ALL_ROWS)
     return (
-        stored.union(announced)
-        .repartition(*SERIES)
+        _by_series(stored.union(announced), partitions)
         .withColumn("stands", F.col("is_notice") == F.max("is_notice").over(same_date))
         .where(F.when(F.col("stands"), F.col("price_rm")).isNotNull())
         .select(*OBSERVATION)

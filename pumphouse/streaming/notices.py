@@ -97,10 +97,17 @@ class LivePriceBoard(TableJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         touched = self.standing.upsert(batch).select(*SERIES).distinct()
-        standing = self.standing.read().join(touched, list(SERIES), "left_semi")
+        announced = self.standing.read()
+        announced_rows = announced.count()
+        partitions = notices.series_partitions(self.spark, announced_rows)
+        standing = notices.keep_series(announced, touched, partitions)
         withdrawals = standing.where("withdrawn").groupBy(*SERIES).count()
         known = self._within_reach(withdrawals.agg(F.zeroifnull(F.max("count"))).first()[0])
-        prices = notices.apply_winners(known.join(touched, list(SERIES), "left_semi"), standing)
+
+        # A backlog may touch every series, so the tasks are sized for all rows within reach.
+        partitions = notices.series_partitions(self.spark, announced_rows + known.count())
+        reworked = notices.keep_series(known, touched, partitions)
+        prices = notices.apply_winners(reworked, standing, partitions)
         self.board.replace_keys(touched, notices.latest_moves(prices))
 
     def read(self) -> DataFrame:
