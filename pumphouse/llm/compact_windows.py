@@ -7,12 +7,11 @@ such compact window thus stands for all these passages, and a text of n shingles
 2n/t windows that are wide enough for a passage of t shingles.
 """
 
-from bisect import bisect_left
-from collections import deque
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, compress, count, groupby, islice, pairwise, repeat
-from operator import eq, ne, sub
+from itertools import accumulate, compress, groupby, pairwise, repeat
+from operator import eq, sub
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +27,8 @@ _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
 _CELLS_AT_ONCE = 1 << 15
 _ROUNDING = 1e-4
-# A run is followed by so many shingles at a time, and only its end one by one.
-_STRIDE = 12
+# A run is followed by so many shingles at a time.
+_STRIDE = 1 << 10
 
 
 def cartesian_nodes(hashes: Hashes, min_width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,39 +69,45 @@ class _Run(NamedTuple):
 class _Source:
     """A text that passages may be copied from."""
 
-    def __init__(self, hashes: list[int]):
-        self.hashes, self.last_places = hashes, dict(zip(hashes, count()))
-        # All places of the shingles that have several, and for each place the one before.
-        self.repeated, self.previous = {}, np.full(len(hashes), -1)
-        for place in compress(count(), map(ne, map(self.last_places.get, hashes), count())):
-            self.repeated.setdefault(hashes[place], []).append(place)
-        for value, places in self.repeated.items():
-            places.append(self.last_places[value])
-            for earlier, later in pairwise(places):
-                self.previous[later] = earlier
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.places = hashes, np.argsort(hashes, kind="stable")
+        self.ascending = hashes[self.places]
+        # For each place the one before with the same shingle, unless no shingle has several.
+        self.previous = None
+        if len(again := (self.ascending[1:] == self.ascending[:-1]).nonzero()[0]):
+            self.previous = np.full(len(hashes), -1)
+            self.previous[self.places[again + 1]] = self.places[again]
 
     def n_distinct(self, start: int, end: int) -> int:
         """How many different shingles a stretch has."""
+        if self.previous is None:
+            return end - start
         return int(np.count_nonzero(self.previous[start:end] < start))
 
-    def runs(self, copy: list[int]) -> Iterator[_Run]:
+    def runs(self, copy: Sequence[int]) -> Iterator[_Run]:
         """Align greedily. A shingle that the source repeats is taken after the previous run."""
-        hashes, unread, source_end = self.hashes, enumerate(copy), 0
-        for start, value in unread:
-            if value not in self.last_places:
-                continue
-            places = self.repeated.get(value) or [self.last_places[value]]
-            shift = places[bisect_left(places, source_end) % len(places)] - start
-            end, limit = start, min(len(copy), len(hashes) - shift)
-            while (ahead := end + _STRIDE) <= limit:
-                if copy[end:ahead] != hashes[end + shift : ahead + shift]:
-                    break
-                end = ahead
-            while end < limit and copy[end] == hashes[end + shift]:
-                end += 1
-            source_end = end + shift
-            yield _Run(start, end, start + shift, source_end)
-            deque(islice(unread, end - start - 1), maxlen=0)
+        hashes, values, places = self.hashes, self.ascending.data, self.places.data
+        copy = np.asarray(copy, hashes.dtype)
+        ranks, is_common = self.ascending.searchsorted(copy), np.zeros(len(copy) + 2, bool)
+        is_common[1:-1] = self.ascending.take(ranks, mode="clip") == copy
+        edges, source_end = (is_common[1:] != is_common[:-1]).nonzero()[0].tolist(), 0
+        for start, stop in zip(edges[::2], edges[1::2]):
+            while start < stop:
+                rank = ranks.item(start)
+                if self.previous is not None and places[rank] < source_end:
+                    last = bisect_right(values, values[rank], rank)
+                    rank += (bisect_left(places, source_end, rank, last) - rank) % (last - rank)
+                shift = places[rank] - start
+                end = min(stop, len(hashes) - shift)
+                for at in range(start + 1, end, _STRIDE):
+                    ahead = min(at + _STRIDE, end)
+                    differs = copy[at:ahead] != hashes[at + shift : ahead + shift]
+                    if (step := differs.tobytes().find(1)) >= 0:
+                        end = at + step
+                        break
+                source_end = end + shift
+                yield _Run(start, end, start + shift, source_end)
+                start = end
 
 
 class Holders:
@@ -133,7 +138,7 @@ class Holders:
     def source(self, number: int) -> _Source:
         """One of the sources, ready to be aligned with."""
         if number not in self._opened:
-            self._opened[number] = _Source(self.sources[number].tolist())
+            self._opened[number] = _Source(self.sources[number])
         return self._opened[number]
 
 
@@ -186,7 +191,9 @@ class CompactWindows:
             texts = [data[first:last].tobytes() for first, last in zip(firsts, lasts)]
             yield batch["doc_id"].take(rows), source_ids, starts, texts
 
-    def similar_passages(self, copy: list[int], source: _Source) -> Iterator[tuple[_Run, float]]:
+    def similar_passages(
+        self, copy: Sequence[int], source: _Source
+    ) -> Iterator[tuple[_Run, float]]:
         """Passages of the copy, each with one of the source and their exact Jaccard similarity.
 
         The common runs are taken together, and split at their widest gap for as long as they are
@@ -196,8 +203,10 @@ class CompactWindows:
         if not (runs := list(source.runs(copy))):
             return
         starts, ends, lows, highs = zip(*runs)
-        foreign = [copy[end:start] for end, start in zip(ends, starts[1:])]
-        gaps = [max(len(own), abs(low - high)) for own, high, low in zip(foreign, highs, lows[1:])]
+        sizes, most = list(map(sub, starts[1:], ends)), self.min_shingles // 2
+        foreign = [copy[end : end + size] if size <= most else () for end, size in zip(ends, sizes)]
+        is_distinct = len(set().union(*foreign)) == sum(map(len, foreign))
+        gaps = list(map(max, sizes, map(abs, map(sub, lows[1:], highs))))
         matched, pending = [0, *accumulate(map(sub, ends, starts))], [(0, len(runs) - 1)]
         while pending:
             first, last = pending.pop()
@@ -206,11 +215,14 @@ class CompactWindows:
             if first == last:
                 yield runs[first], 1.0
                 continue
-            if max(map(len, foreign[first:last])) <= self.min_shingles // 2:
+            if max(sizes[first:last]) <= most:
                 low, high = min(lows[first : last + 1]), max(highs[first : last + 1])
-                n_foreign = len(set().union(*foreign[first:last]))
+                n_matched = matched[last + 1] - matched[first]
+                n_foreign = ends[last] - starts[first] - n_matched
+                if not is_distinct:
+                    n_foreign = len(set().union(*foreign[first:last]))
                 union = n_foreign + source.n_distinct(low, high)
-                if (matched[last + 1] - matched[first]) / union >= self.threshold:
+                if n_matched / union >= self.threshold:
                     common = len(set(copy[starts[first] : ends[last]])) - n_foreign
                     if (similarity := common / union) >= self.threshold:
                         yield _Run(starts[first], ends[last], low, high), similarity
@@ -231,15 +243,15 @@ class CompactWindows:
             found = []
             for doc_id, source_id, at, copy, n in zip(*places, copies, distinct.indices.to_numpy()):
                 if not np.array_equal(held, sources[n]):
-                    held, source = sources[n], _Source(sources[n].tolist())
-                for run, similarity in self.similar_passages(copy.tolist(), source):
+                    held, source = sources[n], _Source(sources[n])
+                for run, similarity in self.similar_passages(copy.data, source):
                     own = doc_id, at + run.start, at + run.end + overhang
                     other = source_id, run.source_start, run.source_end + overhang
                     found.append((*own, *other, similarity))
             yield as_columns(found)
 
     def fingerprints(self, batches: Batches):
-        """Kernel: a hash of the words of every shortest passage in the ``stretches``."""
+        """Kernel: the hash, start and end of every shortest passage in the ``stretches``."""
         for batch in small_batches(batches):
             words = split_words(batch["text"])
             starts, ends = map(np.asarray, batch["stretches"].flatten().flatten())
@@ -247,7 +259,8 @@ class CompactWindows:
             rows = batch["stretches"].value_parent_indices().to_numpy()[stretch]
             firsts = words.offsets[rows] + starts[stretch] + step
             hashes = combine(words.values[firsts + word] for word in range(self.min_words))
-            yield batch["doc_id"].take(rows), starts[stretch] + step, hashes.view(np.int64)
+            starts = starts[stretch] + step
+            yield batch["doc_id"].take(rows), hashes.view(np.int64), starts, starts + self.min_words
 
     def hashed_excerpts(self, batches: Batches):
         """Kernel: the shingles of each document's ``stretches`` of words."""
@@ -295,6 +308,7 @@ class CompactWindows:
     def probes(self, batches: Batches):
         """Kernel: the excerpts that may repeat a passage at the ``stretches``, and their probes.
 
+        Shingles with the very same holders lead to the same sources, so only the lowest is listed.
         Beside them come the starts in question, and a family: the excerpt's commonest shingle that
         is not much commoner than its probes. Excerpts that need the same holders mostly share it.
         """
@@ -302,12 +316,14 @@ class CompactWindows:
             found = []
             lists = (_per_row(batch[name]) for name in ("shingles", "held", "stretches"))
             for row, (at, copy, held, own) in enumerate(zip(batch["start"].to_pylist(), *lists)):
-                holders = np.zeros(len(copy), np.int64)
-                holders[held[:, 0]] = held[:, 1]
+                holders, holder_sets = np.zeros((2, len(copy)), np.int64)
+                holders[held[:, 0]], holder_sets[held[:, 0]] = held[:, 1], held[:, 2]
                 words = at + np.arange(len(copy) - self.min_shingles + 1)
                 starts = np.flatnonzero(np.searchsorted(np.sort(own, None), words, "right") % 2)
                 if len(starts) and len(places := self.probe_places(copy, holders, starts)):
-                    listed = list({*zip(copy[places].tolist(), holders[places].tolist())})
+                    places = places[np.argsort(copy[places])]
+                    places = places[np.unique(holder_sets[places], return_index=True)[1]]
+                    listed = list(zip(copy[places].tolist(), holders[places].tolist()))
                     most = holders[holders <= 2 * holders[places].max()].max()
                     found.append((row, listed, starts.tolist(), copy[holders == most].min()))
             if found:
@@ -327,23 +343,33 @@ class CompactWindows:
         shingle, entries = holders.entries(distinct)
         lines = np.full(len(holders.sources), -1)
         lines[numbers] = np.arange(len(numbers))
+        lines = lines[holders.owners[entries]]
+        is_due = lines >= 0
         step, share = max(1, _CELLS_AT_ONCE // len(copy)), self.threshold
-        slabs, lines = (own[holders.owners[entries]] for own in np.divmod(lines, step))
-        losses = -share * (counts[inverse] == 1)
+        shingle, entries = shingle[is_due], entries[is_due]
+        slabs, lines = np.divmod(lines[is_due], step)
+        losses = share * (counts[inverse] == 1)
+        lost, places = losses.cumsum(), np.arange(len(copy))
+        # How far a passage that begins at each place must go on, to take in the next start.
+        lasts = np.append(starts + self.min_shingles - 1, len(copy))
+        reach = lasts[starts.searchsorted(places)] - places
+        # Each holder's sums lie so far below those of the one before that they never count for it.
+        apart = 8 * len(copy) + len(holders.shingles)
         for slab, first in enumerate(range(0, len(numbers), step)):
             own, listed = numbers[first : first + step], np.flatnonzero(slabs == slab)
-            table = np.full((len(own), len(distinct)), -1)
+            table = np.full((len(own), len(distinct)), -1, np.int32)
             table[lines[listed], shingle[listed]] = entries[listed]
-            table = table.take(inverse, axis=1)
-            is_common = table >= 0
-            gains = np.where(is_common, 1 - share + share * holders.is_single[table], losses)
-            sums = np.cumsum(gains, axis=1)
-            opening = np.where(is_common, sums - gains - share * holders.before[table], np.inf)
-            closing = np.where(is_common, sums - share * holders.through[table], -np.inf)
-            lowest = np.minimum.accumulate(opening, axis=1)[:, starts]
-            highest = np.maximum.accumulate(closing[:, ::-1], axis=1)[:, ::-1]
-            is_possible = highest[:, starts + self.min_shingles - 1] >= lowest - _ROUNDING
-            yield from compress(own, is_possible.any(axis=1))
+            table = table.take(inverse, axis=1).ravel()
+            common = np.flatnonzero(table >= 0)
+            line, entry = common // len(copy), table[common].astype(np.int64)
+            place = common - line * len(copy)
+            gains = 1 - share + share * holders.is_single[entry]
+            sums = (gains + losses[place]).cumsum() - lost[place] - apart * line
+            opening = sums - gains - share * holders.before[entry]
+            closing = np.append(sums - share * holders.through[entry], -np.inf)
+            highest = np.maximum.accumulate(closing[::-1])[::-1]
+            is_possible = highest[common.searchsorted(common + reach[place])] >= opening - _ROUNDING
+            yield from compress(own, np.bincount(line[is_possible]).tolist())
 
     def verify_tiles(self, batches: Batches, turns: tuple[int, int]):
         """Kernel: as :meth:`verify`, for the copies of each tile and its holders on ``side`` -1.
@@ -372,7 +398,7 @@ class CompactWindows:
                     due = [n for n in due.tolist() if doc_ids[rows[0] + n] < doc_ids[row]]
                     if len(due) > 1:
                         due = self.possible_sources(hashes[row], starts[row], holders, due)
-                    copy, at = hashes[row].tolist(), shifts[row]
+                    copy, at = hashes[row].data, shifts[row]
                     for n in due:
                         source_id, shift = doc_ids[rows[0] + n], shifts[rows[0] + n]
                         for run, similarity in self.similar_passages(copy, holders.source(n)):

@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pumphouse.functions.columns import ROWS_SO_FAR
+from pumphouse.llm.batches import Batches
+from pumphouse.llm.tiles import map_groups
+
+_INTERVALS_AT_ONCE = 1 << 13
 
 
 def along(keys: Sequence[str]) -> WindowSpec:
@@ -24,13 +29,31 @@ def sweep(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def overlaps(intervals: DataFrame, keys: Sequence[str], depth: int = 1) -> DataFrame:
-    """The longest stretches that at least ``depth`` intervals of the same keys cover throughout."""
-    opens = (F.col("step") == 1) & (F.col("depth") == depth)
-    closes = (F.col("step") == -1) & (F.col("depth") == depth - 1)
-    return (
-        sweep(intervals.select(*keys, "start", "end"), keys)
-        .where(opens | closes)
-        .withColumn("end", F.lead("at").over(along(keys)))
-        .where(opens & (F.col("at") < F.col("end")))
-        .select(*keys, F.col("at").alias("start"), "end")
-    )
+    """The longest stretches that at least ``depth`` intervals of the same keys cover throughout.
+
+    Keys are whole numbers, and the first names the document. Rows with a null are left out. With
+    starts and ends sorted apart, the depth is reached from start ``n + depth - 1`` to end ``n``.
+    """
+
+    def covered(batches: Batches):
+        for batch in batches:
+            *groups, starts, ends = (column.to_numpy() for column in batch.columns)
+            by_start, by_end = (np.lexsort([at, *groups[::-1]]) for at in (starts, ends))
+            opening = by_start[depth - 1 :]
+            closing = by_end[: len(opening)]
+
+            def meet(opened: np.ndarray, closed: np.ndarray) -> np.ndarray:
+                is_same = np.all([group[opened] == group[closed] for group in groups], axis=0)
+                return is_same & (starts[opened] <= ends[closed])
+
+            is_reached = meet(opening, closing)
+            opening, closing = opening[is_reached], closing[is_reached]
+            is_edge = np.ones(len(opening) + 1, bool)
+            is_edge[1:-1] = ~meet(opening[1:], closing[:-1])
+            opening, closing = opening[is_edge[:-1]], closing[is_edge[1:]]
+            is_kept = starts[opening] < ends[closing]
+            yield *(own[opening[is_kept]] for own in (*groups, starts)), ends[closing[is_kept]]
+
+    rows = intervals.select(*keys, "start", "end").dropna()
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    return map_groups(rows, keys[:1], covered, schema, _INTERVALS_AT_ONCE)

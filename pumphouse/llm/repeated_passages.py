@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pumphouse.functions.columns import ROWS_SO_FAR
 from pumphouse.llm.batches import flat_bytes, map_batches, texts_of
 from pumphouse.llm.compact_windows import FUNCTION_BITS, CompactWindows
+from pumphouse.llm.earliest import with_earliest
 from pumphouse.llm.intervals import along, overlaps, sweep
 from pumphouse.llm.tiles import map_tiles
 from pumphouse.llm.words import split_words
 from pumphouse.operators.joins import union_all
 from pumphouse.sources.scratch import materialise
+from pumphouse.sources.sizes import estimated_bytes
 
 _PAIR = ["doc_id", "source_id"]
 _PASSAGE_SCHEMA = (
@@ -53,20 +55,9 @@ def _one_text_each(documents: DataFrame) -> DataFrame:
 
 
 def _shared_windows(texts: DataFrame, method: CompactWindows) -> DataFrame:
-    """The windows whose signature several documents have, with the earliest as ``source_id``.
-
-    The sources are stored before they are joined back, since Spark splits no hot key of a join with
-    an aggregation.
-    """
-    windows = map_batches(texts, method.windows, "doc_id long, signature long, start int, end int")
-    sources = materialise(
-        windows.groupBy("signature")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-        .where(F.col("source_id") < F.col("latest"))
-        .drop("latest"),
-        "sources",
-    )
-    return windows.join(sources, "signature").select(*_PAIR, "start", "end", "signature")
+    """The windows whose signature several documents have, with the earliest as ``source_id``."""
+    windows = with_earliest(texts, method.windows, estimated_bytes(texts))
+    return windows.select(*_PAIR, "start", "end", F.col("hash").alias("signature"))
 
 
 def _beside_texts(stretches: DataFrame, texts: DataFrame, *fields: str) -> DataFrame:
@@ -77,7 +68,7 @@ def _beside_texts(stretches: DataFrame, texts: DataFrame, *fields: str) -> DataF
 def _candidates(windows: DataFrame, keys: list[str], method: CompactWindows) -> DataFrame:
     """The stretches of words, with a margin, where enough windows of the same keys overlap."""
     margin = method.min_words // 2
-    widened = overlaps(windows.repartition("doc_id"), keys, method.agreeing).withColumns(
+    widened = overlaps(windows, keys, method.agreeing).withColumns(
         {
             "start": F.greatest(F.col("start") - margin, F.lit(0)),
             "end": F.col("end") + method.min_words + margin,
@@ -129,10 +120,13 @@ def _open_sweep(
     return swept.withColumns({"is_open": is_open, "end": F.lead("at").over(order)})
 
 
+def _is_first_function() -> Column:
+    return F.col("signature") % (1 << FUNCTION_BITS) == 0
+
+
 def _unsettled(later: DataFrame, verified: DataFrame, method: CompactWindows) -> DataFrame:
     """A signature of each passage that is not verified though all its min-hashes occur earlier."""
-    is_first_function = F.col("signature") % (1 << FUNCTION_BITS) == 0
-    opened = F.when((F.col("step") == 1) & is_first_function, F.col("signature"))
+    opened = F.when((F.col("step") == 1) & _is_first_function(), F.col("signature"))
     latest = F.last(opened, ignorenulls=True).over(along(["doc_id"]).rowsBetween(*ROWS_SO_FAR))
     return (
         _open_sweep(later, verified, method.hashes, method)
@@ -153,32 +147,14 @@ def _unverified(
 
 def _verbatim(windows: DataFrame, texts: DataFrame, method: CompactWindows) -> DataFrame:
     """The repeats, word for word, among the shortest passages of some windows."""
-    passages = materialise(
-        map_batches(
-            _beside_texts(windows, texts, "start", "end"),
-            method.fingerprints,
-            "doc_id long, start long, fingerprint long",
-        ),
-        "fingerprints",
-    )
-    earliest = materialise(
-        passages.groupBy("fingerprint")
-        .agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("latest"))
-        .where(F.col("source.doc_id") < F.col("latest")),
-        "earliest-passages",
-    )
+    listed = _beside_texts(windows, texts, "start", "end")
     repeats = (
-        passages.join(earliest, "fingerprint")
-        .where(F.col("source.doc_id") < F.col("doc_id"))
-        .withColumns(
-            {
-                "source_id": F.col("source.doc_id"),
-                "shift": F.col("source.start") - F.col("start"),
-                "end": F.col("start") + method.min_words,
-            }
-        )
+        with_earliest(listed, method.fingerprints, estimated_bytes(texts))
+        .where(F.col("source_id") < F.col("doc_id"))
+        .withColumn("shift", F.col("source_start") - F.col("start"))
+        .withColumns({name: F.col(name).cast("long") for name in ("start", "end")})
     )
-    return overlaps(repeats.repartition("doc_id"), [*_PAIR, "shift"]).select(
+    return overlaps(repeats, [*_PAIR, "shift"]).select(
         "doc_id",
         F.col("start").alias("start_word"),
         F.col("end").alias("end_word"),
@@ -209,16 +185,18 @@ def _holder_excerpts(
 
 
 def _with_holder_counts(excerpts: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add as ``held`` the place of each shingle that occurs earlier, and its number of holders."""
+    """Add as ``held`` each shingle that occurs earlier: its place, holder count and holder hash."""
     counts = holders.groupBy("shingle").agg(
-        F.min("source_id").alias("source_id"), F.count("*").alias("holders")
+        F.min("source_id").alias("source_id"),
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64(*_SOURCE_EXCERPT)).alias("holder_set"),
     )
     held = (
         excerpts.select(*_EXCERPT, F.posexplode("shingles").alias("place", "shingle"))
         .join(materialise(counts.where(F.col("holders") > 1), "holder-counts"), "shingle")
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy(*_EXCERPT)
-        .agg(F.collect_list(F.struct("place", "holders")).alias("held"))
+        .agg(F.collect_list(F.struct("place", "holders", "holder_set")).alias("held"))
     )
     return excerpts.join(held, _EXCERPT)
 
@@ -313,11 +291,16 @@ def _near_copies(
             _beside_texts(stretches, copies.select(*_EXCERPT, "shingles", "held"), "start", "end"),
             method.probes,
             "doc_id long, start int, shingles array<long>, "
-            "held array<struct<place int, holders long>>, "
+            "held array<struct<place int, holders long, holder_set long>>, "
             "probes array<struct<shingle long, holders long>>, starts array<int>, family long",
         )
 
-    pending = materialise(probed(_with_holder_counts(excerpts, holders), unverified), "probes")
+    has_open_start = F.expr(
+        "own.doc_id = other.doc_id AND own.start < other.end"
+        f" AND other.start <= own.start + size(own.shingles) - {method.min_shingles}"
+    )
+    asking = excerpts.alias("own").join(unverified.alias("other"), has_open_start, "left_semi")
+    pending = materialise(probed(_with_holder_counts(asking, holders), unverified), "probes")
     if pending.isEmpty():
         return
     turn = _draw() * F.col("holders")
@@ -350,12 +333,13 @@ def find_repeats(documents: DataFrame, method: CompactWindows = CompactWindows()
     greatest of their texts; rows without an id are left out. An empty table gives no rows.
     """
     texts = _one_text_each(documents)
-    shared = materialise(_shared_windows(texts, method), "windows")
+    shared = _shared_windows(texts, method)
     later = shared.where(F.col("source_id") < F.col("doc_id"))
     verified = materialise(_verified(later.drop("signature"), texts, method), "passages")
     later = materialise(_unexplained(later, verified, method), "windows")
     unsettled = materialise(_unsettled(later, verified, method), "unsettled")
-    verbatim = _verbatim(shared.join(unsettled, "signature"), texts, method)
+    in_doubt = shared.where(_is_first_function()).join(unsettled, "signature")
+    verbatim = _verbatim(in_doubt, texts, method)
     is_contained = F.expr(
         "own.doc_id = other.doc_id"
         " AND own.start_word >= other.start_word AND own.end_word <= other.end_word"

@@ -87,24 +87,39 @@ def cut_tiles(members: DataFrame, block_weight: int, groups: DataFrame | None) -
     )
 
 
-def map_tiles(
-    rows: DataFrame, kernel: Callable[[Batches], Iterable[Sequence]], schema: str
+def map_groups(
+    rows: DataFrame,
+    order: Sequence[str],
+    kernel: Callable[[Batches], Iterable[Sequence]],
+    schema: str,
+    rows_at_once: int = _ROWS_AT_ONCE,
 ) -> DataFrame:
-    """Run a kernel over small batches of whole tiles, each in order of ``side``."""
+    """Run a kernel over small sorted batches, which keep rows of the same ``order[0]`` together."""
+    key = order[0]
 
-    def whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def whole_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                together = pa.concat_batches([*held, batch[first : first + _ROWS_AT_ONCE]])
-                tiles = together["tile"].to_numpy()
-                if complete := int(np.searchsorted(tiles, tiles[-1])):
+            for first in range(0, len(batch), rows_at_once):
+                held.append(batch[first : first + rows_at_once])
+                if held[0][key][0] != held[-1][key][-1]:
+                    together = pa.concat_batches(held)
+                    keys = together[key].to_numpy()
+                    complete = int(np.searchsorted(keys, keys[-1]))
                     yield together[:complete]
-                held = [together[complete:]]
-        yield from held
+                    held = [together[complete:]]
+        if held:
+            yield pa.concat_batches(held)
+
+    ordered = rows.repartition(key).sortWithinPartitions(*order)
+    return map_batches(ordered, lambda batches: kernel(whole_groups(batches)), schema)
+
 
-    ordered = rows.repartition("tile").sortWithinPartitions("tile", "side")
-    return map_batches(ordered, lambda batches: kernel(whole_tiles(batches)), schema)
+def map_tiles(
+    rows: DataFrame, kernel: Callable[[Batches], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Run a kernel over small batches of whole tiles, each in order of ``side``."""
+    return map_groups(rows, ["tile", "side"], kernel, schema)
 
 
 def tile_pairs(batch: pa.RecordBatch, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
